@@ -1,0 +1,93 @@
+"""The MLlib estimators behind each model name. A model may consist of several of them."""
+
+import random
+from collections.abc import Callable, Iterator
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+from cohortlens.domain import BOOSTING, FOREST, LINEAR, LOGISTIC, Settings
+
+SOLVER_TOLERANCE = 1e-10
+
+# MLlib sends all trees of a forest with every task, at every step of their growth. Trees are
+# independent, so the forest is grown as small groves side by side, several times as fast.
+TREES_PER_GROVE = 25
+
+
+def logistic(settings: Settings, n_train: int, family: str) -> LogisticRegression:
+    """Minimises the summed log loss plus half the squared coefficients.
+
+    MLlib averages the loss over the rows, so the penalty is divided by their number too.
+    """
+    return LogisticRegression(
+        family=family,
+        regParam=1 / n_train,
+        standardization=False,
+        maxIter=settings.solver_iterations,
+        tol=SOLVER_TOLERANCE,
+    )
+
+
+def _logistic_classifier(settings: Settings, n_train: int, binary: bool) -> list[Estimator]:
+    return [logistic(settings, n_train, "binomial" if binary else "multinomial")]
+
+
+def _forest_classifier(settings: Settings, *_) -> list[Estimator]:
+    return [
+        RandomForestClassifier(impurity="gini", featureSubsetStrategy="sqrt", **grove)
+        for grove in _groves(settings)
+    ]
+
+
+def _boosting_classifier(settings: Settings, *_) -> list[Estimator]:
+    return [GBTClassifier(lossType="logistic", **_boosting(settings))]
+
+
+def _linear_regressor(settings: Settings) -> list[Estimator]:
+    # One pass builds the normal equations. Iterations are only used if they are singular.
+    return [LinearRegression(solver="normal", maxIter=settings.solver_iterations, tol=1e-14)]
+
+
+def _forest_regressor(settings: Settings) -> list[Estimator]:
+    return [
+        RandomForestRegressor(featureSubsetStrategy="all", **grove) for grove in _groves(settings)
+    ]
+
+
+def _boosting_regressor(settings: Settings) -> list[Estimator]:
+    return [GBTRegressor(lossType="squared", **_boosting(settings))]
+
+
+def _groves(settings: Settings) -> Iterator[dict]:
+    seeds = random.Random(settings.seed)
+    for grown in range(0, settings.forest_trees, TREES_PER_GROVE):
+        yield {
+            "numTrees": min(TREES_PER_GROVE, settings.forest_trees - grown),
+            "maxDepth": settings.forest_depth,
+            "bootstrap": True,
+            "seed": seeds.getrandbits(31),
+        }
+
+
+def _boosting(settings: Settings) -> dict:
+    return {
+        "maxIter": settings.boosting_stages,
+        "maxDepth": settings.boosting_depth,
+        "stepSize": settings.learning_rate,
+        "subsamplingRate": 1.0,
+        "seed": settings.seed,
+    }
+
+
+CLASSIFIERS: dict[str, Callable[[Settings, int, bool], list[Estimator]]] = {
+    LOGISTIC: _logistic_classifier,
+    FOREST: _forest_classifier,
+    BOOSTING: _boosting_classifier,
+}
+REGRESSORS: dict[str, Callable[[Settings], list[Estimator]]] = {
+    LINEAR: _linear_regressor,
+    FOREST: _forest_regressor,
+    BOOSTING: _boosting_regressor,
+}

@@ -1,0 +1,281 @@
+"""The silhouette under plain Euclidean distance, exact or estimated.
+
+MLlib's evaluator knows only squared distances, which give a different number. A row's score
+needs its summed distance to every group. The two methods here differ only in how they get those
+sums, and both score every row against every row's contribution.
+
+Both take stored ``rows`` with a ``features`` array and rate several ``labelings`` (integer
+columns, each a way to group the rows) in the same passes. They return one row per labeling and
+``label``, with its ``n_rows`` and mean ``silhouette``.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cohortlens.operators.statistics import long_form
+from cohortlens.runtime import materialise, small_table
+
+# Exact method: a task compares two blocks of distinct vectors.
+MOST_VECTORS_PER_BLOCK = 32_768
+FEWEST_VECTORS_PER_BLOCK = 2_048
+FEWEST_BLOCKS = 6
+
+# Estimate: each group is cut into cells around about this many of its rows.
+ANCHORS_PER_GROUP = 256
+SHELLS_PER_ANCHOR = 24
+INNERMOST_SHELL = 1 / 8
+
+# Distance matrices are computed in square patches that stay in the processor's cache.
+PATCH_SIDE = 256
+# Below this share of the squared norms, a squared distance has lost digits to cancellation.
+CANCELLATION = 1e-10
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """All groups of all labelings, numbered from 0."""
+
+    columns: Sequence[str]
+    labelings: np.ndarray
+    labels: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, labelings: Sequence[str]) -> "_Groups":
+        memberships = long_form(rows, labelings, data_type="int")
+        found = sorted(memberships.groupBy("variable", "value").count().collect())
+        return cls(labelings, *(np.array([row[field] for row in found]) for field in range(3)))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        fields = (self.labelings.tolist(), self.labels.tolist(), self.sizes.tolist())
+        schema = "group bigint, labeling string, label int, n_rows bigint"
+        return small_table(spark, zip(range(len(self.sizes)), *fields), schema)
+
+    def membership(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Whether each row belongs to each group."""
+        values = [rows[str(labeling)].to_numpy() for labeling in self.labelings]
+        return np.column_stack(values) == self.labels
+
+    def score_totals(self, member: np.ndarray, sums: np.ndarray, copies=1) -> pa.RecordBatch:
+        """Each group's total score, from every row's summed distance to every group."""
+        totals, means = np.zeros(len(self.sizes)), sums / self.sizes
+        for group, size in enumerate(self.sizes):
+            rivals = self.labelings == self.labelings[group]
+            rivals[group] = False
+            if size > 1 and rivals.any():
+                own, nearest = sums[:, group] / (size - 1), means[:, rivals].min(axis=1)
+                larger = np.maximum(own, nearest)
+                scores = (nearest - own) / np.where(larger > 0, larger, 1)
+                totals[group] = np.sum(scores * copies, where=member[:, group])
+        return pa.record_batch({"group": np.arange(len(totals)), "total": totals})
+
+    def mean_scores(self, totals: DataFrame) -> DataFrame:
+        """The result table. A labeling is rated only if it has from 2 to n - 1 groups."""
+        groups = self.table(totals.sparkSession)
+        labeling = Window.partitionBy("labeling")
+        is_defined = F.count("*").over(labeling).between(2, F.sum("n_rows").over(labeling) - 1)
+        mean = F.when(is_defined, F.col("total") / F.col("n_rows"))
+        totals = totals.groupBy("group").agg(F.sum("total").alias("total"))
+        return groups.join(totals, "group").select(
+            "labeling", "label", "n_rows", mean.alias("silhouette")
+        )
+
+
+def overall_silhouette(per_group: DataFrame) -> DataFrame:
+    """Per labeling: its rows, its groups and the mean score of all rows."""
+    mean = F.sum(F.col("silhouette") * F.col("n_rows")) / F.sum("n_rows")
+    return per_group.groupBy("labeling").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").cast("int").alias("n_groups"),
+        mean.alias("silhouette"),
+    )
+
+
+def exact_silhouette(rows: DataFrame, labelings: Sequence[str]) -> DataFrame:
+    """Exact scores. The arithmetic is quadratic by definition; memory per task is constant.
+
+    Equal rows are merged and the rest hashed into blocks. A task takes two blocks and returns
+    one vector of distance sums per row, so no pair of rows is ever emitted or shuffled.
+    """
+    groups = _Groups.of(rows, labelings)
+    distinct = rows.groupBy("features", *labelings).agg(F.count("*").alias("copies"))
+    distinct = materialise(distinct.withColumn("id", F.monotonically_increasing_id()))
+    n_blocks = _block_count(distinct.count())
+
+    def compare_blocks(tile: pa.Table) -> pa.Table:
+        points, block = _matrix(tile["features"]), tile["block"].to_numpy()
+        weights = groups.membership(tile) * tile["copies"].to_numpy()[:, None].astype(float)
+        left, right = block == block.min(), block == block.max()
+        sums = np.zeros_like(weights)
+        # If the partner block is empty, the rows that did arrive have nothing to be compared to.
+        if block.min() < block.max() or tile["partner"][0].as_py() == block[0]:
+            sums[left], sums[right] = _distance_sums(
+                points[left], weights[left], points[right], weights[right]
+            )
+        return tile.select(["id", "copies", *labelings]).append_column("sums", _lists(sums))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            member, copies = groups.membership(batch), batch["copies"].to_numpy()
+            yield groups.score_totals(member, _matrix(batch["sums"]), copies)
+
+    identity = distinct.select("id", "copies", *labelings)
+    total_sums = F.array(*(F.sum(F.col("sums")[group]) for group in range(len(groups.sizes))))
+    tile = F.least("block", "partner") * n_blocks + F.greatest("block", "partner")
+    totals = (
+        distinct.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumn("tile", tile)
+        .repartition(n_blocks**2, "tile")
+        .groupBy("tile")
+        .applyInArrow(compare_blocks, f"{identity.schema.toDDL()}, sums array<double>")
+        .groupBy(identity.columns)
+        .agg(total_sums.cast("array<double>").alias("sums"))
+        .mapInArrow(score, "group bigint, total double")
+    )
+    return groups.mean_scores(totals)
+
+
+def estimated_silhouette(
+    rows: DataFrame, key: Sequence[str], labelings: Sequence[str]
+) -> DataFrame:
+    """Estimated scores in linear time, without sampling and without shuffling the rows.
+
+    One pass condenses each group into a bounded number of compact cells, of which only the size,
+    mean and spread are kept. A second pass scores every row against the cells.
+    """
+    groups = _Groups.of(rows, labelings)
+    context = rows.sparkSession.sparkContext
+    vectors = rows.select("features", *labelings)
+    anchors = context.broadcast(_anchors(rows, key, groups))
+    cells = context.broadcast(_cells(vectors, groups, anchors))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _matrix(batch["features"])
+            sums = [_sums_to_cells(points, group_cells) for group_cells in cells.value]
+            yield groups.score_totals(groups.membership(batch), np.column_stack(sums))
+
+    return groups.mean_scores(vectors.mapInArrow(score, "group bigint, total double"))
+
+
+def _block_count(n_vectors: int) -> int:
+    for_parallelism = min(FEWEST_BLOCKS, n_vectors // FEWEST_VECTORS_PER_BLOCK)
+    return max(1, for_parallelism, math.ceil(n_vectors / MOST_VECTORS_PER_BLOCK))
+
+
+def _distance_sums(
+    left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each side's distances to the other, summed with the other's weights per group."""
+    left_sums, right_sums = np.zeros_like(left_weights), np.zeros_like(right_weights)
+    left_norms, right_norms = _squared_norms(left), _squared_norms(right)
+    for rows in _patches(len(left)):
+        for columns in _patches(len(right)):
+            norms = left_norms[rows, None] + right_norms[columns]
+            squared = norms - 2 * left[rows] @ right[columns].T
+            if (close := squared < CANCELLATION * norms).any():
+                i, j = np.nonzero(close)
+                squared[i, j] = _squared_norms(left[rows][i] - right[columns][j])
+            distances = np.sqrt(squared, out=squared)
+            left_sums[rows] += distances @ right_weights[columns]
+            right_sums[columns] += distances.T @ left_weights[rows]
+    return left_sums, right_sums
+
+
+def _anchors(rows: DataFrame, key: Sequence[str], groups: _Groups) -> list[np.ndarray]:
+    """Some rows of each group, chosen by hash; all rows of a small group, which is then exact."""
+    lot = F.xxhash64(*key) / 2.0**64 + 0.5
+    chosen = (
+        long_form(rows.withColumn("lot", lot), groups.columns, ["features", "lot"], "int")
+        .withColumnsRenamed({"variable": "labeling", "value": "label"})
+        .join(F.broadcast(groups.table(rows.sparkSession)), ["labeling", "label"])
+        .select("group", "features", (F.col("lot") * F.col("n_rows")).alias("turn"))
+        .where(F.col("turn") <= ANCHORS_PER_GROUP)
+        .orderBy("turn")
+        .take(2 * ANCHORS_PER_GROUP * len(groups.sizes))
+    )
+    return [
+        np.array([row.features for row in chosen if row.group == group])
+        for group in range(len(groups.sizes))
+    ]
+
+
+def _cells(vectors: DataFrame, groups: _Groups, anchors: Broadcast) -> list[np.ndarray]:
+    """Per group, a row for each cell: its size, summed squared norms and summed vectors.
+
+    A cell holds the rows with the same nearest anchor at about the same distance, within a
+    factor of two. An outlier therefore never inflates the spread of ordinary rows.
+    """
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(pd.DataFrame)
+        for batch in batches:
+            all_points, member = _matrix(batch["features"]), groups.membership(batch)
+            for group, centres in enumerate(anchors.value):
+                points = all_points[member[:, group]]
+                nearest = np.argmin(_squared_norms(centres) - 2 * points @ centres.T, axis=1)
+                reach = np.linalg.norm(points - centres[nearest], axis=1)
+                shell = np.log2(np.maximum(reach / INNERMOST_SHELL, 1)).astype(int)
+                cell = nearest * SHELLS_PER_ANCHOR + np.minimum(shell, SHELLS_PER_ANCHOR - 1)
+                moments = np.column_stack([np.ones(len(points)), _squared_norms(points), points])
+                per_cell = pd.DataFrame(moments).groupby(cell).sum()
+                totals[group] = per_cell.add(totals[group], fill_value=0)
+        for group, total in totals.items():
+            cell, moments = total.index.to_numpy(int), _lists(total.to_numpy(float))
+            yield pa.record_batch({"group": np.full_like(cell, group), "cell": cell, "m": moments})
+
+    summed = (
+        vectors.mapInArrow(condense, "group bigint, cell bigint, m array<double>")
+        .groupBy("group", "cell")
+        .agg(Summarizer.sum(array_to_vector("m")).alias("moments"))
+        .collect()
+    )
+    summed.sort(key=lambda row: row.cell)
+    return [
+        np.array([row.moments.toArray() for row in summed if row.group == group])
+        for group in range(len(groups.sizes))
+    ]
+
+
+def _sums_to_cells(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each point's summed distance to a group, taking a cell's rows at their RMS distance."""
+    sizes = cells[:, 0]
+    mean_norms, means = cells[:, 1] / sizes, cells[:, 2:] / sizes[:, None]
+    sums = np.zeros(len(points))
+    for rows in _patches(len(points)):
+        point_norms = _squared_norms(points[rows])[:, None]
+        for columns in _patches(len(cells)):
+            norms = (1 - CANCELLATION) * (point_norms + mean_norms[columns])
+            squared = np.maximum(norms - 2 * points[rows] @ means[columns].T, 0)
+            sums[rows] += np.sqrt(squared) @ sizes[columns]
+    return sums
+
+
+def _patches(length: int) -> list[slice]:
+    return [slice(start, start + PATCH_SIDE) for start in range(0, length, PATCH_SIDE)]
+
+
+def _squared_norms(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
