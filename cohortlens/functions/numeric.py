@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER_TYPES = ("bigint", "int", "smallint", "tinyint", "double")
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
 DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 REPORTED_DECIMALS = 4

@@ -11,8 +11,8 @@ from cohortlens.domain import BOOSTING, FOREST, LINEAR, LOGISTIC, Settings
 
 SOLVER_TOLERANCE = 1e-10
 
-# MLlib sends all trees of a forest with every task, at every step of their growth. Trees are
-# independent, so the forest is grown as small groves side by side, several times as fast.
+# MLlib grows all trees of a forest in lockstep, with serial work between the steps. Trees are
+# independent, so the forest is grown as small groves side by side, which keeps the cores busy.
 TREES_PER_GROVE = 25
 
 
@@ -67,6 +67,7 @@ def _groves(settings: Settings) -> Iterator[dict]:
             "numTrees": min(TREES_PER_GROVE, settings.forest_trees - grown),
             "maxDepth": settings.forest_depth,
             "bootstrap": True,
+            "cacheNodeIds": True,
             "seed": seeds.getrandbits(31),
         }
 

@@ -1,7 +1,10 @@
 """Reduce the click and submission logs to one row per enrolment or student.
 
-Distinct sites are counted in two steps, by (owner, site) and then by owner, each combined before
-its shuffle. An account with a third of the log therefore sends one row per site and task.
+The click log is by far the largest table, and counting distinct sites is its costliest use.
+Site ids are therefore grouped in blocks of 64, and a block's visited sites are the bits of one
+integer. A course's sites have neighbouring ids, so far fewer rows are shuffled than one per
+visited site. The count is exact for any ids, and since every step combines before its shuffle,
+an account with a third of the log sends only a few rows from each task.
 """
 
 from collections.abc import Sequence
@@ -26,8 +29,8 @@ def click_totals() -> list[Column]:
 
 def activity_per_enrolment(clicks: DataFrame) -> DataFrame:
     """Total clicks, records and distinct sites per enrolment key found in the log."""
-    sites = F.count_distinct("id_site").alias("vle_sitios")
-    return clicks.groupBy(ENROLMENT_KEY).agg(*click_totals(), sites)
+    blocks = clicks.groupBy(*ENROLMENT_KEY, _site_block()).agg(*_block_totals(F.lit(True)))
+    return blocks.groupBy(ENROLMENT_KEY).agg(*_totals_of_blocks())
 
 
 def estimated_activity_per_enrolment(clicks: DataFrame) -> DataFrame:
@@ -39,31 +42,18 @@ def estimated_activity_per_enrolment(clicks: DataFrame) -> DataFrame:
 def activity_until(clicks: DataFrame, cutoff_days: Sequence[int]) -> DataFrame:
     """Each enrolment's activity up to every ``cutoff_day``, from one pass over the log."""
     day = F.col("date_interaction")
-    per_site = (
-        clicks.where(day <= max(cutoff_days))
-        .groupBy(*ENROLMENT_KEY, "id_site")
-        .agg(
-            F.array(
-                *(
-                    F.struct(
-                        F.lit(cutoff).alias("cutoff_day"),
-                        F.sum(F.when(day <= cutoff, F.col("sum_click"))).alias("clicks"),
-                        F.count_if(day <= cutoff).alias("records"),
-                    )
-                    for cutoff in cutoff_days
-                )
-            ).alias("until")
-        )
-    )
+
+    def totals_until(cutoff: int) -> Column:
+        return F.struct(F.lit(cutoff).alias("cutoff_day"), *_block_totals(day <= cutoff))
+
     return (
-        per_site.select(*ENROLMENT_KEY, "id_site", F.inline("until"))
+        clicks.where(day <= max(cutoff_days))
+        .groupBy(*ENROLMENT_KEY, _site_block())
+        .agg(F.array(*map(totals_until, cutoff_days)).alias("until"))
+        .select(*ENROLMENT_KEY, F.inline("until"))
         .where(F.col("records") > 0)
         .groupBy(*ENROLMENT_KEY, "cutoff_day")
-        .agg(
-            F.sum("clicks").alias("vle_total_clics"),
-            F.sum("records").alias("vle_interacciones"),
-            F.count("id_site").alias("vle_sitios"),
-        )
+        .agg(*_totals_of_blocks())
     )
 
 
@@ -124,3 +114,26 @@ def score_totals() -> list[Column]:
         F.count("id_assessment").alias("n_evaluaciones"),
         F.sum("is_banked").alias("n_banked"),
     ]
+
+
+def _site_block() -> Column:
+    return F.shiftright("id_site", 6)
+
+
+def _block_totals(counts: Column) -> list[Column]:
+    """Aggregates over one block's records for which ``counts`` holds."""
+    place = F.col("id_site").bitwiseAND(63).cast("int")
+    site_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return [
+        F.sum(F.when(counts, F.col("sum_click"))).alias("clicks"),
+        F.count_if(counts).alias("records"),
+        F.bit_or(F.when(counts, site_bit)).alias("visited"),
+    ]
+
+
+def _totals_of_blocks() -> list[Column]:
+    return [
+        F.sum("clicks").alias("vle_total_clics"),
+        F.sum("records").alias("vle_interacciones"),
+        F.coalesce(F.sum(F.bit_count("visited")), F.lit(0)).alias("vle_sitios"),
+    ]

@@ -2,4 +2,5 @@
 
 The source is a folder of Parquet tables or a ``Locations``. A job that writes also takes
 ``out_dir``; without one it writes to a new folder below ``spark.checkpoint.dir``.
+Each module lists its jobs in ``JOBS``, from which the command line is built.
 """

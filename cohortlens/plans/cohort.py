@@ -60,3 +60,12 @@ def read_workbooks(spark: SparkSession, source: Source) -> Workbooks:
 def label_workbooks(books: Workbooks) -> DataFrame:
     """The labelled assessment rows. A student's clicks count from whichever file they are in."""
     return label_cohort(books.sheet(ASSESSMENT_SHEET), books.sheet(CLICK_SHEET))
+
+
+JOBS = (
+    cohort_activity_rollup,
+    cohort_table,
+    workbook_ingest,
+    workbook_sheet_rows,
+    workbook_cohort_table,
+)

@@ -134,3 +134,15 @@ def _for_main_tasks(
         return work(enrolment_examples(rows, task, settings))
 
     return stack(in_parallel(spark, [partial(run, task) for task in MAIN_TASKS]))
+
+
+JOBS = (
+    pass_fail_study,
+    outcome_study,
+    score_study,
+    cohort_study,
+    workbook_study,
+    coefficient_importances,
+    tree_importances,
+    top_importances,
+)

@@ -161,3 +161,12 @@ def _refresh_activity(
         all_clicks = all_clicks.join(touched, ENROLMENT_KEY, "semi")
     activity.write(batch, rollups.activity_per_enrolment(all_clicks))
     return activity.read()
+
+
+JOBS = (
+    csv_header_check,
+    csv_rejected_lines,
+    csv_database_load,
+    enrolment_upsert,
+    delivery_analytic_refresh,
+)

@@ -120,3 +120,15 @@ def _filled(labelled: DataFrame) -> DataFrame:
         median_day = statistics.median(labelled, "date_registration")
         labelled = cleaning.fill_registration(labelled, median_day)
     return cleaning.fill_activity(labelled)
+
+
+JOBS = (
+    analytic_table,
+    analytic_view,
+    activity_rollup,
+    approx_activity_rollup,
+    assessment_rollup,
+    activity_type_by_outcome,
+    missing_profile,
+    dropped_rows_audit,
+)

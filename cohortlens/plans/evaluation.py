@@ -88,3 +88,16 @@ def _cases(spark: SparkSession, source: Source, tasks: Sequence[Task]) -> DataFr
 
 def _confusion_counts(spark: SparkSession, source: Source) -> DataFrame:
     return metrics.confusion_counts(_cases(spark, source, CLASSIFICATION_TASKS), SAVED_MODEL)
+
+
+JOBS = (
+    confusion_matrix,
+    binary_f1,
+    macro_metrics,
+    roc_auc,
+    approx_roc_auc,
+    error_metrics,
+    best_model,
+    metrics_report,
+    predictions_export,
+)

@@ -186,3 +186,21 @@ def _with_click_fences(rows: DataFrame) -> DataFrame:
 
 def _scatter(rows: DataFrame) -> DataFrame:
     return cleaning.scored(rows).select(SCATTER_COLUMNS)
+
+
+JOBS = (
+    value_frequencies,
+    describe_statistics,
+    approx_quartiles,
+    shape_report,
+    correlation_matrix,
+    score_histogram,
+    score_density,
+    clicks_box_summary,
+    clicks_outliers,
+    scatter_points,
+    scatter_grid,
+    course_summary,
+    course_describe,
+    exploration_report,
+)

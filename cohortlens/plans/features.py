@@ -122,3 +122,14 @@ def task_examples(
         return workbook_examples(read_workbooks(spark, source), settings)
     rows = materialise(cohort_table(spark, source))
     return Examples.prepare(rows, COHORT_ASSESSMENTS.key, task, COHORT_PREDICTORS, settings)
+
+
+JOBS = (
+    feature_catalog,
+    feature_matrix,
+    scaled_features,
+    cohort_features,
+    split_quotas,
+    stratified_split,
+    holdout_split,
+)

@@ -88,3 +88,6 @@ def early_pass_fail(
 def _with_ratings(sizes: DataFrame, cases: DataFrame, group: str) -> DataFrame:
     scores = metrics.classifier_scores(cases, [group])
     return sizes.join(scores.select(group, "accuracy", "f1_macro", "roc_auc"), group, "left")
+
+
+JOBS = (module_pass_fail_models, early_pass_fail)

@@ -93,3 +93,17 @@ def predict_task(
         )
         for model in fit_models(examples, models, settings)
     )
+
+
+JOBS = (
+    logistic_pass_fail,
+    logistic_outcome,
+    linear_score,
+    forest_pass_fail,
+    forest_outcome,
+    forest_score,
+    boosting_pass_fail,
+    boosting_outcome,
+    boosting_score,
+    cohort_predictions,
+)

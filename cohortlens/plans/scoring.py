@@ -72,3 +72,6 @@ def _score(enrolments: DataFrame, folder: OutputFolder) -> DataFrame:
 
 def _filled(enrolments: DataFrame, median_day: float | None) -> DataFrame:
     return cleaning.fill_registration(cleaning.fill_activity(enrolments), median_day)
+
+
+JOBS = (batch_scoring,)

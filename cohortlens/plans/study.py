@@ -67,6 +67,16 @@ def staged_study(
     return study.result(REPORT, "best_models")
 
 
+def study_stage(
+    spark: SparkSession, source: Source, out_dir: str, stage: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run a single stage of the study in ``out_dir``, and list which stages are done."""
+    study = Study(source, OutputFolder(spark, out_dir), settings)
+    study.run_stage(stage)
+    progress = [(name, study.is_done(name)) for name in STAGES]
+    return small_table(spark, progress, "stage string, done boolean")
+
+
 def summary_json_export(
     spark: SparkSession, source: Source, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -221,3 +231,6 @@ class Study:
 
     def _mark(self, stage: str, state: str) -> None:
         files.write_text(self.out.spark, self._marker(stage), state)
+
+
+JOBS = (full_study, staged_study, study_stage, summary_json_export)

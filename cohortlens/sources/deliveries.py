@@ -4,7 +4,7 @@ The input has one row per file: ``file_name``, ``table_name`` and ``content``. F
 chunks of lines before they are parsed, so a large file is shared among many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.csv_text import is_well_quoted, split_fields, split_lines
-from cohortlens.functions.numeric import parse_number
+from cohortlens.functions.numeric import NUMBER_TYPES, parse_number
 from cohortlens.functions.text import name_list
 from cohortlens.operators.combine import stack
 from cohortlens.operators.merging import first_per_key, last_per_key
@@ -48,44 +48,27 @@ def check_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def parse_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """One row per data line: its origin, its text and the typed columns of all ``tables``.
+    """One row per data line, for all ``tables`` in one pass over the files.
 
-    ``reason`` says why a line is rejected and is null if it is accepted. Columns of other tables
-    than the line's own are null. All tables are parsed in one pass over the files.
+    Beside its origin and text, a line has ``cells``, its fields in the order of its table's
+    columns, and ``reason``, which says why it is rejected and is null if it is accepted.
     """
-    types = {name: data_type for table in tables for name, data_type in table.columns.items()}
     line = F.col("line")
-    texts = (
-        _data_lines(files_for(files, tables), tables)
-        .withColumn("fields", split_fields(line))
-        .select(
-            *ORIGIN,
-            "table_name",
-            "line",
-            "has_columns",
-            (is_well_quoted(line) & (F.size("fields") == F.col("n_fields"))).alias("well_formed"),
-            *(F.nullif(F.get("fields", f"slots.{name}"), F.lit("")).alias(name) for name in types),
-        )
-    )
-    numbers = {
-        name: parse_number(F.col(name), data_type)
-        for name, data_type in types.items()
-        if data_type != "string"
-    }
-    bad_number = _any(F.isnotnull(name) & F.isnull(f"_{name}") for name in numbers)
-    null_key = _by_table(tables, lambda table: _any(map(F.isnull, table.key)))
+    cells = F.transform("places", lambda place: _null_if_empty(F.get("fields", place)))
+    types = _by_table(tables, lambda table: F.lit(list(table.columns.values())))
+    bad_number = F.array_contains(F.zip_with("cells", types, _is_bad_number), True)
+    null_key = _by_table(tables, lambda table: _any(_cell(table, c).isNull() for c in table.key))
     reason = (
-        F.when(~F.col("has_columns"), "missing_column")
-        .when(~F.col("well_formed"), "malformed")
+        F.when(F.array_contains("places", -1), "missing_column")
+        .when(~is_well_quoted(line) | (F.size("fields") != F.col("n_fields")), "malformed")
         .when(bad_number, "bad_number")
         .when(null_key, "null_key")
     )
-    return texts.withColumns({f"_{name}": number for name, number in numbers.items()}).select(
-        *ORIGIN,
-        "table_name",
-        reason.alias("reason"),
-        "line",
-        *(F.col(f"_{name}" if name in numbers else name).alias(name) for name in types),
+    return (
+        _data_lines(files_for(files, tables), tables)
+        .withColumn("fields", split_fields(line))
+        .withColumn("cells", cells)
+        .select(*ORIGIN, "table_name", reason.alias("reason"), "line", "cells")
     )
 
 
@@ -112,7 +95,7 @@ def unloaded_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     keyed = [table for table in tables if table.key]
     if not keyed:
         return rejected_lines(lines)
-    key = _by_table(keyed, lambda table: F.array(*(F.col(c).cast("string") for c in table.key)))
+    key = _by_table(keyed, lambda t: F.array(*(_value(t, name).cast("string") for name in t.key)))
     accepted = files_for(lines, keyed).where(F.isnull("reason"))
     holders = accepted.select("table_name", key.alias("key"), *ORIGIN)
     loaded = first_per_key(holders, ["table_name", "key"], ORIGIN).select(ORIGIN)
@@ -121,7 +104,8 @@ def unloaded_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _accepted_rows(lines: DataFrame, table: Table, choose: Callable[..., DataFrame]) -> DataFrame:
-    rows = files_for(lines, [table]).where(F.isnull("reason")).select(*table.columns, *ORIGIN)
+    values = (_value(table, name).alias(name) for name in table.columns)
+    rows = files_for(lines, [table]).where(F.isnull("reason")).select(*values, *ORIGIN)
     return (choose(rows, table.key, ORIGIN) if table.key else rows).drop(*ORIGIN)
 
 
@@ -131,21 +115,15 @@ def _with_header(files: DataFrame) -> DataFrame:
     names = split_fields(F.get("lines", F.col("header_no") - 1))
     return (
         files.select("file_name", "table_name", split_lines(F.col("content")).alias("lines"))
-        .withColumn("header_no", header_no)
+        .withColumn("header_no", F.coalesce(header_no, F.lit(0)))
         .withColumn("header", F.coalesce(names, F.array()))
     )
 
 
 def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The numbered lines after the header. ``slots`` gives each column's place in the line."""
-
-    def slot(name: str) -> Column:
-        owners = [table for table in tables if name in table.columns]
-        place = F.array_position("header", name).cast("int") - 1
-        return F.when(_meant_for(owners), place).alias(name)
-
-    names = dict.fromkeys(name for table in tables for name in table.columns)
-    required = _by_table(tables, lambda table: F.lit(table.required))
+    """The numbered lines after the header, with each column's place in them; -1 if it has none."""
+    columns = _by_table(tables, lambda table: F.lit(list(table.columns)))
+    places = F.transform(columns, lambda name: F.array_position("header", name).cast("int") - 1)
     chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
     chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
     chunked = _with_header(files).select(
@@ -153,8 +131,7 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
         "table_name",
         "header_no",
         F.size("header").alias("n_fields"),
-        (F.size(F.array_except(required, "header")) == 0).alias("has_columns"),
-        F.struct(*map(slot, names)).alias("slots"),
+        places.alias("places"),
         F.posexplode(chunks).alias("chunk_no", "chunk"),
     )
     return (
@@ -165,6 +142,23 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
+def _cell(table: Table, column: str) -> Column:
+    return F.get("cells", list(table.columns).index(column))
+
+
+def _value(table: Table, column: str) -> Column:
+    return _cell(table, column).try_cast(table.columns[column])
+
+
+def _null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def _is_bad_number(text: Column, data_type: Column) -> Column:
+    fails = (F.when(data_type == name, parse_number(text, name).isNull()) for name in NUMBER_TYPES)
+    return text.isNotNull() & F.coalesce(*fails, F.lit(False))
+
+
 def _meant_for(tables: Sequence[Table]) -> Column:
     return F.col("table_name").isin([table.name for table in tables])
 
@@ -173,5 +167,5 @@ def _by_table(tables: Sequence[Table], choose: Callable[[Table], Column]) -> Col
     return F.coalesce(*(F.when(_meant_for([table]), choose(table)) for table in tables))
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

@@ -34,3 +34,6 @@ def stream_click_file_load(
     arriving = Inputs(spark, source).stream(CSV_FILES, pace.files_per_batch)
     run_stream(deliveries.files_for(arriving, [CLICKS]), load, out, pace)
     return activity_per_course_day(clicks.read())
+
+
+JOBS = (stream_click_file_load,)

@@ -59,6 +59,7 @@ def stream_analytic_table(
     streamed = totals.drop(*ENROLMENT_KEY).dtypes
 
     def finished(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("n_evaluaciones", F.nullifzero("n_evaluaciones"))
         return cleaning.fill_activity(rows).select(ANALYTIC_COLUMNS)
 
     def before_any_event() -> DataFrame:
@@ -108,3 +109,6 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+JOBS = (stream_activity_rollup, stream_assessment_rollup, stream_analytic_table)

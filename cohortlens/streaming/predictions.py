@@ -35,3 +35,6 @@ def stream_prediction_metrics(
 
     run_stream(counts, apply, out, pace)
     return scores.read()
+
+
+JOBS = (stream_prediction_metrics,)

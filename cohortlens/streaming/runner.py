@@ -10,8 +10,14 @@ from cohortlens.runtime import small_table
 from cohortlens.sinks.batches import BatchedTable
 from cohortlens.sinks.folder import OutputFolder
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the students, so it is kept off the heap. Counting its entries would cost a
+# lookup for every write.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(lambda rows, batch_id: apply(batch_id + 1, rows))
     )
-    with _state_on_disk(out.spark):
+    with _state_defaults(out.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -56,13 +62,13 @@ def empty_table(folder: OutputFolder, like: DataFrame, key: list[str]) -> Batche
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the students, so keep it off the heap unless the user has chosen."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the user has not overridden while a query copies the session."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
