@@ -1,0 +1,27 @@
+"""Between Arrow list columns and NumPy matrices, inside a task."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Distances are computed in square patches that stay in the processor's cache.
+PATCH_SIDE = 256
+# Below this share of the squared norms, a squared distance has lost its digits to cancellation.
+CANCELLATION = 1e-10
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def patches(length: int) -> list[slice]:
+    return [slice(start, start + PATCH_SIDE) for start in range(0, length, PATCH_SIDE)]
+
+
+def squared_norms(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)

@@ -16,6 +16,7 @@ from cohortlens.schema import (
     WORKBOOKS,
     Table,
 )
+from cohortlens.sources import raw_files
 from cohortlens.sources.database import Database
 
 
@@ -53,7 +54,7 @@ class Inputs:
         if database := self._database(table):
             return database.read(self.spark, table)
         if folder := self._raw_folder(table):
-            return _raw_files(self.spark.read, folder, table)
+            return raw_files.read(self.spark, folder, table)
         return self.spark.read.parquet(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
@@ -66,7 +67,7 @@ class Inputs:
         # By default, a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         if folder := self._raw_folder(table):
-            return _raw_files(reader, folder, table)
+            return raw_files.stream(reader, folder, table)
         path = self._path(table)
         if files.is_file(self.spark, path):
             # A file stream wants a folder or a pattern, so name the single file by a pattern.
@@ -120,22 +121,3 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     }
     rows = rows.select(*present)
     return rows.withColumns(casts) if casts else rows
-
-
-def _raw_files(reader, folder: str, table: Table) -> DataFrame:
-    """The CSV files or workbooks anywhere below ``folder``, one row each, named by their path."""
-    found = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv" if table is CSV_FILES else "*.xlsx")
-        .load(folder)
-        .select(F.col("path").alias("file_name"), "content")
-    )
-    if table is WORKBOOKS:
-        return found
-    return found.select(
-        "file_name",
-        F.regexp_extract("file_name", r"([^/]*)\.csv\z", 1).alias("table_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )

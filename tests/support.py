@@ -173,3 +173,25 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = Tr
             "xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>"
         )
     return buffer.getvalue()
+
+
+def exact_logistic(
+    features: np.ndarray, truth: np.ndarray, is_train: np.ndarray, binary: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise log loss plus half the squared coefficients, until the gradient vanishes.
+
+    Returns the weights, intercept first, of each class that has any, and all rows' probabilities.
+    """
+    design = np.column_stack([np.ones(len(truth)), features])
+    x, targets = design[is_train], np.eye(truth.max() + 1)[truth[is_train]]
+    penalty = np.diag(np.r_[0.0, np.ones(features.shape[1])])
+    inverse_bound = np.linalg.inv(x.T @ x / 2 + penalty)
+    weights, free = np.zeros((targets.shape[1], x.shape[1])), slice(int(binary), None)
+
+    def softmax(rows: np.ndarray) -> np.ndarray:
+        odds = np.exp(rows @ weights.T)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    while np.abs(gradient := ((softmax(x) - targets).T @ x + weights @ penalty)[free]).max() > 1e-6:
+        weights[free] -= gradient @ inverse_bound
+    return weights[free], softmax(design)
