@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings, Task
-from cohortlens.models.examples import Examples
-from cohortlens.models.supervised import FittedModel, fit_models
+from cohortlens.models.examples import Examples, run_fits
+from cohortlens.models.supervised import FittedModel, fit_model
 from cohortlens.operators import metrics, reporting
 from cohortlens.operators.combine import join_groups, stack
 from cohortlens.runtime import in_parallel, small_table
@@ -27,7 +27,7 @@ class Comparison:
 
     def predictions(self) -> DataFrame:
         """Every model's test cases, with their keys."""
-        return self.folder.load("predictions")
+        return stack(self.folder.load(f"predictions/{name}") for name in self.task.models)
 
     def scores(self) -> DataFrame:
         """One row per model: split sizes, every metric and ``is_best``."""
@@ -53,9 +53,17 @@ def compare_models(
 ) -> Comparison:
     """Fit and rate the task's models. Each predicts once; all results come from those rows."""
     spark, task = folder.spark, examples.task
-    models = dict(zip(task.models, fit_models(examples, task.models, settings)))
-    cases = stack(predict_test_cases(examples, model) for model in models.values())
-    cases = folder.store("predictions", cases, partition_by=["model"])
+    train = examples.training_set()
+
+    def fit_and_predict(name: str) -> tuple[FittedModel, DataFrame]:
+        model = fit_model(examples, train, name, settings)
+        own_cases = folder.store(f"predictions/{name}", predict_test_cases(examples, model))
+        export_model(folder, task, name, own_cases)
+        return model, own_cases
+
+    fitted = run_fits(train, [partial(fit_and_predict, name) for name in task.models])
+    models = {model.name: model for model, _ in fitted}
+    cases = stack(own_cases for _, own_cases in fitted)
 
     def store_scores() -> None:
         best = folder.store("scores", _scores(examples, cases)).where("is_best").first()
@@ -65,11 +73,7 @@ def compare_models(
         if task.is_classification:
             folder.store("confusion", reporting.named_confusion(cases, CANDIDATE))
 
-    exports = [
-        partial(export_model, folder, task, name, cases.where(F.col("model") == name))
-        for name in models
-    ]
-    in_parallel(spark, [store_scores, store_confusion, *exports])
+    in_parallel(spark, [store_scores, store_confusion])
     return Comparison(task, folder)
 
 

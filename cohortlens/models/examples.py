@@ -1,7 +1,7 @@
 """The encoded and split rows that all models of one task share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.domain import DEFAULTS, Predictors, Settings, Task
 from cohortlens.operators.encoding import FeatureEncoder
 from cohortlens.operators.splitting import TEST, TRAIN, split_column
-from cohortlens.runtime import in_parallel, materialise
+from cohortlens.runtime import CONCURRENT_CALLS, T, in_parallel, materialise
 
 # A fit runs hundreds of short Spark jobs, so a task needs enough rows to be worth starting.
 # Partitions are added early to use a small cluster's cores, and then grow to their full size.
@@ -19,6 +19,12 @@ FEWEST_ROWS_PER_PARTITION = 20_000
 MOST_ROWS_PER_PARTITION = 400_000
 SMALL_CLUSTER_PARTITIONS = 16
 
+# On small inputs a fit spends most of its time between tasks, so several can share a core.
+FITS_PER_CORE = 4
+
+# A mean's further decimals depend on the order of its rows, and must not break ties in a tree.
+TARGET_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -74,12 +80,24 @@ class Examples:
 
     def training_set(self) -> DataFrame:
         """The train rows as MLlib wants them; classes are renumbered from 0 without gaps."""
-        label = F.col("y_true")
         if self.task.is_classification:
-            label = F.array_position(F.lit(list(self.train_classes)), label) - 1
+            label = F.array_position(F.lit(list(self.train_classes)), F.col("y_true")) - 1
+        else:
+            label = F.bround("y_true", TARGET_DECIMALS)
         return fitting_layout(self.train, self.key, self.n_train, label.cast("double"))
 
 
+def run_fits(rows: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
+    """Run ``fits`` on stored ``rows``, as many at a time as it takes to keep the cores busy.
+
+    Each fit caches its own copy of the rows, so those that fill the cluster alone take turns.
+    """
+    spark = rows.sparkSession
+    share_of_cores = max(rows.rdd.getNumPartitions(), 1) / spark.sparkContext.defaultParallelism
+    at_a_time = math.ceil(FITS_PER_CORE / share_of_cores)
+    return in_parallel(spark, fits, min(at_a_time, CONCURRENT_CALLS))
+
+
 def fitting_layout(
     rows: DataFrame, key: Sequence[str], n_rows: int, label: Column | None = None
 ) -> DataFrame:

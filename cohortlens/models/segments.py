@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.numeric import distance
-from cohortlens.models.examples import fitting_layout
-from cohortlens.runtime import in_parallel
+from cohortlens.models.examples import fitting_layout, run_fits
 
 # A start has settled when no centre moves further than this.
 SETTLED_MOVE = 1e-6
@@ -47,7 +46,7 @@ def fit_segmentations(
     vectors = fitting_layout(rows, key, n_rows)
     starts = [(k, settings.seed + i) for k in counts for i in range(settings.kmeans_starts)]
     fits = [partial(_run_start, vectors, k, seed, settings) for k, seed in starts]
-    runs = dict(zip(starts, in_parallel(rows.sparkSession, fits)))
+    runs = dict(zip(starts, run_fits(vectors, fits)))
     return {
         k: min((run for start, run in runs.items() if start[0] == k), key=lambda run: run[0])[1]
         for k in counts

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens import files
 from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, LINEAR, LOGISTIC, TASKS, Settings, Task
 from cohortlens.models.estimators import CLASSIFIERS, REGRESSORS
-from cohortlens.models.examples import Examples
-from cohortlens.runtime import in_parallel, small_table
+from cohortlens.models.examples import Examples, run_fits
+from cohortlens.runtime import small_table
 
 NO_CLASS = -1
 
@@ -150,11 +150,11 @@ def fit_models(
 ) -> list[FittedModel]:
     """Fit the named models side by side on the train rows of ``examples``."""
     train = examples.training_set()
-    fits = [partial(_fit, examples, train, name, settings) for name in names]
-    return in_parallel(train.sparkSession, fits)
+    return run_fits(train, [partial(fit_model, examples, train, name, settings) for name in names])
 
 
-def _fit(examples: Examples, train: DataFrame, name: str, settings: Settings) -> FittedModel:
+def fit_model(examples: Examples, train: DataFrame, name: str, settings: Settings) -> FittedModel:
+    """Fit one named model on ``train``, the ``training_set`` of ``examples``."""
     task, classes = examples.task, examples.train_classes
     if not task.is_classification:
         estimators = REGRESSORS[name](settings) if examples.n_train else []
@@ -169,8 +169,7 @@ def _fit(examples: Examples, train: DataFrame, name: str, settings: Settings) ->
             for place in range(len(classes))
         ]
     fits = [partial(estimator.copy().fit, rows) for estimator in estimators for rows in problems]
-    members = in_parallel(train.sparkSession, fits)
-    return FittedModel(task, name, examples.encoder.names, classes, members)
+    return FittedModel(task, name, examples.encoder.names, classes, run_fits(train, fits))
 
 
 def _is_one_vs_rest(name: str, classes: Sequence[int]) -> bool:

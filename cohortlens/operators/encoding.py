@@ -20,6 +20,10 @@ from cohortlens.runtime import small_table
 # Vectors are dense. More levels than this means that free text has got into a category column.
 MAX_FEATURES = 10_000
 
+# The last digits of a distributed sum depend on the order of the rows. They would decide on which
+# side of a tree's threshold a value halfway between two others falls, so they are not kept.
+STEADY_DIGITS = 12
+
 CATALOG_SCHEMA = (
     "position int, feature string, source_column string, level string, mean double, std double"
 )
@@ -55,7 +59,7 @@ class FeatureEncoder:
         numeric = [name for name in predictors.numeric if name in rows.columns]
         categorical = [name for name in predictors.categorical if name in rows.columns]
         profile = _profile(rows, numeric, categorical)
-        moments = {row.column: (row.mean, row.std) for row in profile if row.level is None}
+        moments = {row.column: (_steady(row.mean), _steady(row.std)) for row in profile}
         features = [Feature(name, name, None, *moments.get(name, (None, None))) for name in numeric]
         for name in categorical:
             sizes = {row.level: row.n for row in profile if row.column == name}
@@ -117,6 +121,10 @@ def _indicators(column: str, prefix: str, sizes: dict[str, int]) -> list[Feature
     ]
 
 
+def _steady(moment: float) -> float:
+    return float(f"{moment:.{STEADY_DIGITS}g}")
+
+
 def _number(column: str) -> Column:
     return F.coalesce(finite(F.col(column).cast("double")), F.lit(0.0))
 

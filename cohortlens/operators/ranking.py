@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never bring a group together in one task.
+"""Exact ranks and quantiles that never bring a large group together in one task.
 
 Spark's ``percentile`` keeps a group's distinct values in one buffer, and a window sorts a whole
 group in one task. Here equal values are counted first. The counts are range-partitioned into
@@ -6,6 +6,7 @@ slices, each slice is ranked on its own, and the totals of earlier slices are ad
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from cohortlens.runtime import materialise
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# Up to this many distinct values in all groups together, Spark's own aggregate is safe and faster.
+VALUES_PER_BUFFER = 200_000
+
 
 def with_ranks(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Place each row of ``counts``, which stands for ``n`` cases, in its group's value order.
@@ -52,18 +56,19 @@ def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Linearly interpolated quantiles, one column per fraction, for each group with a value."""
-    counts = (
-        rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("n"))
-    )
+    present = rows.where(F.col(value).isNotNull())
+    counts = materialise(present.groupBy(*group, value).agg(F.count("*").alias("n")))
+    if counts.count() <= VALUES_PER_BUFFER:
+        quantile = partial(F.percentile, frequency=F.col("n"))
+    else:
+        counts, quantile = with_ranks(counts, group, value), _quantile_from_ranks
     number = F.col(value).cast("double")
-    return (
-        with_ranks(counts, group, value)
-        .groupBy(*group)
-        .agg(*(_quantile(number, fraction).alias(name) for name, fraction in fractions.items()))
+    return counts.groupBy(*group).agg(
+        *(quantile(number, fraction).alias(name) for name, fraction in fractions.items())
     )
 
 
-def _quantile(value: Column, fraction: float) -> Column:
+def _quantile_from_ranks(value: Column, fraction: float) -> Column:
     position = (F.col("total") - 1) * fraction
     lower = F.min(F.when(F.col("through") > F.floor(position), value))
     upper = F.min(F.when(F.col("through") > F.ceil(position), value))

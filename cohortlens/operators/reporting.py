@@ -9,6 +9,7 @@ from cohortlens.domain import CLASSIFICATION_TASKS, MODEL_ORDER, TASKS, Task
 from cohortlens.functions.text import level_code
 from cohortlens.operators import metrics
 from cohortlens.operators.combine import join_groups
+from cohortlens.runtime import materialise
 
 # Scores closer than this differ only by the order in which they were summed.
 TIE_TOLERANCE = 1e-12
@@ -59,7 +60,8 @@ def named_confusion(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
             named_tasks,
         )
 
-    return metrics.confusion_grid(metrics.confusion_counts(predictions, group), group).select(
+    counts = materialise(metrics.confusion_counts(predictions, group))
+    return metrics.confusion_grid(counts, group).select(
         *group,
         "y_test",
         "y_pred",

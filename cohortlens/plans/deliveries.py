@@ -11,6 +11,7 @@ from cohortlens.operators.merging import UNCHANGED, changed_rows
 from cohortlens.plans.enrolments import ANALYTIC_TABLE, store_analytic_table
 from cohortlens.runtime import in_parallel, materialise, small_table
 from cohortlens.schema import (
+    ANALYTIC_SOURCES,
     ASSESSMENTS,
     CLICKS,
     CSV_FILES,
@@ -27,7 +28,6 @@ from cohortlens.sources import deliveries
 from cohortlens.sources.inputs import Inputs, Source
 
 QUARANTINE = "quarantine"
-ANALYTIC_SOURCES = (ENROLMENTS, REGISTRATIONS, ASSESSMENTS, SUBMISSIONS, CLICKS)
 
 
 def csv_header_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,9 +1,8 @@
 """The delivery jobs restated in DuckDB SQL. The tests compare each job with its statement."""
 
 from cohortlens.plans.database_sql import DECLARED_COLUMNS
-from cohortlens.plans.deliveries import ANALYTIC_SOURCES
 from cohortlens.plans.enrolments_sql import ANALYTIC_TABLE, KEY
-from cohortlens.schema import ENROLMENTS, Table
+from cohortlens.schema import ANALYTIC_SOURCES, ENROLMENTS, Table
 
 _QUOTED = '"(?:[^"]|"")*"'
 

@@ -92,8 +92,9 @@ def joined_enrolments(inputs: Inputs, columns: Sequence[str] = ANALYTIC_COLUMNS)
         (ACTIVITY_COLUMNS, inputs.activity),
         (SCORE_COLUMNS, inputs.scores),
     )
-    needed = [read() for provided, read in parts if set(provided) & set(columns)]
-    return cleaning.attach(cleaning.clean_enrolments(inputs.read(ENROLMENTS)), *needed)
+    needed = [read for provided, read in parts if set(provided) & set(columns)]
+    enrolments, *others = in_parallel(inputs.spark, [lambda: inputs.read(ENROLMENTS), *needed])
+    return cleaning.attach(cleaning.clean_enrolments(enrolments), *others)
 
 
 def analytic_rows(inputs: Inputs, columns: Sequence[str]) -> DataFrame:

@@ -18,9 +18,10 @@ from cohortlens.plans.exploration import explore
 from cohortlens.plans.features import enrolment_examples, task_examples
 from cohortlens.plans.segments import sweep
 from cohortlens.runtime import in_parallel, small_table
+from cohortlens.schema import ANALYTIC_SOURCES, COHORT_ASSESSMENTS, COHORT_CLICKS, WORKBOOKS
 from cohortlens.sinks.document import read_document, write_document
 from cohortlens.sinks.folder import OutputFolder
-from cohortlens.sources.inputs import Source
+from cohortlens.sources.inputs import Inputs, Source
 
 CLEANING = "cleaning"
 EXPLORATION = "exploration"
@@ -111,12 +112,16 @@ class Study:
         return Comparison(task, self.out.child(stage).child(task.name))
 
     def is_done(self, stage: str) -> bool:
-        """Whether the stage ran to its end, with these settings, after its inputs last changed."""
+        """Whether the stage ran to its end on this source, with these settings, and is current."""
         spark, marker = self.out.spark, self._marker(stage)
         return files.exists(spark, marker) and files.read_text(spark, marker) == self._done
 
     def run(self) -> None:
-        """Run every stage afresh."""
+        """Run every stage afresh. An unreadable source fails it before anything is replaced."""
+        inputs = Inputs(self.out.spark, self.source)
+        from_workbooks = inputs.locations.workbook_folder is not None
+        cohort = [WORKBOOKS] if from_workbooks else [COHORT_ASSESSMENTS, COHORT_CLICKS]
+        in_parallel(inputs.spark, [partial(inputs.read, t) for t in (*ANALYTIC_SOURCES, *cohort)])
         for stage in STAGES:
             self._mark(stage, "pending")
         self.resume()
@@ -224,7 +229,7 @@ class Study:
 
     @property
     def _done(self) -> str:
-        return f"done with {self.settings}"
+        return f"done for {Inputs(self.out.spark, self.source).locations} with {self.settings}"
 
     def _marker(self, stage: str) -> str:
         return self.out.child("_stages").path(stage)

@@ -70,11 +70,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(
+    spark: SparkSession, calls: Iterable[Callable[[], T]], at_a_time: int = CONCURRENT_CALLS
+) -> list[T]:
     """Run independent Spark actions side by side, so one's idle gaps go to the others.
 
     The calls inherit the caller's job group and tags. Results keep the order of ``calls``.
     """
-    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+    with ThreadPoolExecutor(at_a_time) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]

@@ -94,6 +94,7 @@ CLICKS = Table(
     },
 )
 DATABASE_TABLES = (COURSES, ASSESSMENTS, SITES, ENROLMENTS, REGISTRATIONS, SUBMISSIONS, CLICKS)
+ANALYTIC_SOURCES = (ENROLMENTS, REGISTRATIONS, CLICKS, SUBMISSIONS, ASSESSMENTS)
 
 # The second cohort as workbook sheets, spelled as the workbooks spell them.
 ASSESSMENT_SHEET = Table(

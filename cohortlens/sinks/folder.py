@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import files
 from cohortlens.runtime import in_parallel, shared_folder
 
+# Whatever the cluster's defaults: no partition of an earlier run survives, and a finished write
+# leaves its marker.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 # Standard CSV: quotes are doubled, and text is written exactly as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -59,6 +66,5 @@ class OutputFolder:
 
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]):
-    # In dynamic mode, partitions that only an earlier run had would survive.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS)
     return writer.partitionBy(*partition_by) if partition_by else writer

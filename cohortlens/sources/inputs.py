@@ -43,6 +43,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.locations = source if isinstance(source, Locations) else Locations(str(source))
+        self._opened: dict[Table, DataFrame] = {}
 
     def exists(self, table: Table) -> bool:
         if database := self._database(table):
@@ -51,11 +52,9 @@ class Inputs:
 
     def stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that it really has."""
-        if database := self._database(table):
-            return database.read(self.spark, table)
-        if folder := self._raw_folder(table):
-            return raw_files.read(self.spark, folder, table)
-        return self.spark.read.parquet(self._path(table))
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema, less any optional columns that it lacks."""
@@ -92,6 +91,13 @@ class Inputs:
             return database.scores(self.spark)
         return rollups.scores_per_enrolment(self.read(SUBMISSIONS), self.read(ASSESSMENTS))
 
+    def _open(self, table: Table) -> DataFrame:
+        if database := self._database(table):
+            return database.read(self.spark, table)
+        if folder := self._raw_folder(table):
+            return raw_files.read(self.spark, folder, table)
+        return self.spark.read.parquet(self._path(table))
+
     def _database(self, table: Table) -> Database | None:
         return self.locations.database if table in DATABASE_TABLES else None
 

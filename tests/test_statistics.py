@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 
 from cohortlens.domain import STUDY_VARIABLES
-from cohortlens.operators import charts, statistics
-from cohortlens.operators.ranking import exact_quantiles
+from cohortlens.operators import charts, ranking, statistics
 from cohortlens.plans import exploration
 from cohortlens.plans.enrolments_sql import ANALYTIC_TABLE
 from cohortlens.plans.exploration_sql import CLICKS_OUTLIERS, SCATTER_POINTS
@@ -49,7 +48,9 @@ def test_correlation_uses_pairwise_complete_rows(spark):
     assert matrix["c", "c"] == (4, 1.0)
 
 
-def test_quantiles_are_exact_when_groups_span_many_slices(spark):
+@pytest.mark.parametrize("values_per_buffer", [10**6, 0], ids=["one_buffer", "many_slices"])
+def test_quantiles_are_exact(spark, monkeypatch, values_per_buffer):
+    monkeypatch.setattr(ranking, "VALUES_PER_BUFFER", values_per_buffer)
     random = np.random.default_rng(0)
     groups = {
         "large": random.lognormal(size=5000),
@@ -61,7 +62,8 @@ def test_quantiles_are_exact_when_groups_span_many_slices(spark):
     fractions = {"low": 0.0, "third": 1 / 3, "half": 0.5, "most": 0.99, "high": 1.0}
     with session_settings(spark, MANY_SLICES):
         table = small_table(spark, rows, "kind string, x double")
-        found = {row[0]: row[1:] for row in exact_quantiles(table, ["kind"], "x", fractions).collect()}
+        quantiles = ranking.exact_quantiles(table, ["kind"], "x", fractions).collect()
+    found = {row[0]: row[1:] for row in quantiles}
     for name, values in groups.items():
         assert found[name] == pytest.approx(np.quantile(values, list(fractions.values())))
 

@@ -120,9 +120,11 @@ def test_nothing_is_trained_on_a_database_with_problems(spark, tmp_path):
     assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["validation"]
 
 
-def test_the_full_study_fails_without_its_sources(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        study.full_study(spark, str(tmp_path), str(tmp_path / "out"))
+def test_a_missing_source_fails_the_full_study_before_it_writes(spark, tmp_path):
+    data = write_tables(tmp_path, {table: ODD_TABLES[table] for table in schema.DATABASE_TABLES})
+    with pytest.raises(AnalysisException, match="assess_detail"):
+        study.full_study(spark, data, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_top_features_are_the_best_models_most_important_ones(finished):
