@@ -1,4 +1,4 @@
-"""Numbers: parsing, guarded arithmetic and vector distances."""
+"""Numbers: parsing, guarded ratios and arithmetic on vectors."""
 
 import math
 
@@ -52,9 +52,9 @@ def total_if(condition: Column, count: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays."""
-    return _array_sum(F.zip_with(left, right, lambda a, b: a * b))
+def linear_function(weights: Column, features: Column) -> Column:
+    """The intercept, which is the first of ``weights``, plus the others times ``features``."""
+    return _array_sum(F.zip_with(weights, F.array_prepend(features, 1.0), lambda w, x: w * x))
 
 
 def distance(left: Column, right: Column) -> Column:

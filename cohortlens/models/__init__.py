@@ -1 +1 @@
-"""Supervised models and segmentation, fitted with MLlib."""
+"""Supervised models and segmentation."""

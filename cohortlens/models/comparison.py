@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings, Task
-from cohortlens.models.examples import Examples, run_fits
-from cohortlens.models.supervised import FittedModel, fit_model
+from cohortlens.models.examples import Examples
+from cohortlens.models.fitted import FittedModel
+from cohortlens.models.mllib import run_fits
+from cohortlens.models.supervised import FIT
 from cohortlens.operators import metrics, reporting
 from cohortlens.operators.combine import join_groups, stack
 from cohortlens.runtime import in_parallel, small_table
@@ -53,15 +55,14 @@ def compare_models(
 ) -> Comparison:
     """Fit and rate the task's models. Each predicts once; all results come from those rows."""
     spark, task = folder.spark, examples.task
-    train = examples.training_set()
 
     def fit_and_predict(name: str) -> tuple[FittedModel, DataFrame]:
-        model = fit_model(examples, train, name, settings)
+        model = FIT[name](examples, settings)
         own_cases = folder.store(f"predictions/{name}", predict_test_cases(examples, model))
         export_model(folder, task, name, own_cases)
         return model, own_cases
 
-    fitted = run_fits(train, [partial(fit_and_predict, name) for name in task.models])
+    fitted = run_fits(examples.rows, [partial(fit_and_predict, name) for name in task.models])
     models = {model.name: model for model, _ in fitted}
     cases = stack(own_cases for _, own_cases in fitted)
 

@@ -1,26 +1,15 @@
 """The encoded and split rows that all models of one task share."""
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Predictors, Settings, Task
 from cohortlens.operators.encoding import FeatureEncoder
 from cohortlens.operators.splitting import TEST, TRAIN, split_column
-from cohortlens.runtime import CONCURRENT_CALLS, T, in_parallel, materialise
-
-# A fit runs hundreds of short Spark jobs, so a task needs enough rows to be worth starting.
-# Partitions are added early to use a small cluster's cores, and then grow to their full size.
-FEWEST_ROWS_PER_PARTITION = 20_000
-MOST_ROWS_PER_PARTITION = 400_000
-SMALL_CLUSTER_PARTITIONS = 16
-
-# On small inputs a fit spends most of its time between tasks, so several can share a core.
-FITS_PER_CORE = 4
+from cohortlens.runtime import in_parallel, materialise
 
 # A mean's further decimals depend on the order of its rows, and must not break ties in a tree.
 TARGET_DECIMALS = 9
@@ -28,7 +17,10 @@ TARGET_DECIMALS = 9
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` has the key columns, ``split``, ``y_true`` and the standardised ``features``."""
+    """``rows`` has the key columns, ``split``, ``y_true`` and the standardised ``features``.
+
+    The rows of a regression task all count as class 0.
+    """
 
     task: Task
     key: Sequence[str]
@@ -78,39 +70,15 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == TEST)
 
-    def training_set(self) -> DataFrame:
-        """The train rows as MLlib wants them; classes are renumbered from 0 without gaps."""
-        if self.task.is_classification:
-            label = F.array_position(F.lit(list(self.train_classes)), F.col("y_true")) - 1
-        else:
-            label = F.bround("y_true", TARGET_DECIMALS)
-        return fitting_layout(self.train, self.key, self.n_train, label.cast("double"))
-
-
-def run_fits(rows: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
-    """Run ``fits`` on stored ``rows``, as many at a time as it takes to keep the cores busy.
-
-    Each fit caches its own copy of the rows, so those that fill the cluster alone take turns.
-    """
-    spark = rows.sparkSession
-    share_of_cores = max(rows.rdd.getNumPartitions(), 1) / spark.sparkContext.defaultParallelism
-    at_a_time = math.ceil(FITS_PER_CORE / share_of_cores)
-    return in_parallel(spark, fits, min(at_a_time, CONCURRENT_CALLS))
-
-
-def fitting_layout(
-    rows: DataFrame, key: Sequence[str], n_rows: int, label: Column | None = None
-) -> DataFrame:
-    """Store feature vectors in partitions and an order that depend only on the rows themselves.
+    @property
+    def can_learn(self) -> bool:
+        """Whether there are train rows, and for a classifier more than one class among them."""
+        return len(self.train_classes) > (1 if self.task.is_classification else 0)
 
-    MLlib draws its random numbers by partition and position. A fixed layout makes a seeded fit
-    repeatable on any cluster, and also after the loss of an executor.
-    """
-    n_partitions = max(
-        min(math.ceil(n_rows / FEWEST_ROWS_PER_PARTITION), SMALL_CLUSTER_PARTITIONS),
-        math.ceil(n_rows / MOST_ROWS_PER_PARTITION),
-        1,
-    )
-    labels = [] if label is None else [label.alias("label")]
-    laid_out = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-    return materialise(laid_out.select(array_to_vector("features").alias("features"), *labels))
+    @property
+    def label(self) -> Column:
+        """The truth as the fitting methods want it: train classes numbered from 0 without gaps."""
+        if not self.task.is_classification:
+            return F.bround("y_true", TARGET_DECIMALS).alias("label")
+        classes = F.lit(list(self.train_classes)).cast("array<int>")
+        return (F.array_position(classes, F.col("y_true")) - 1).alias("label")

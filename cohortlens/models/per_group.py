@@ -1,107 +1,75 @@
 """A separate binary logistic regression for every group of rows.
 
-MLlib fits one model at a time, with dozens of Spark jobs each. That suits a large group, but not
-thousands of small ones. Groups are therefore counted first: a small one is solved inside one
-task, all of them in a single shuffle, and a large one is fitted by MLlib across the cluster.
-Both ways minimise the same objective.
+Passes over the cluster suit a large group, but not thousands of small ones. Groups are therefore
+measured first: all small ones are solved in a single shuffle, each inside one task, and every
+large one is solved across the cluster. Both ways use the same solver.
 """
 
 from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.moments import varies
-from cohortlens.functions.numeric import dot
-from cohortlens.models.estimators import logistic
+from cohortlens.functions.numeric import linear_function
+from cohortlens.models import solvers
 from cohortlens.operators.combine import look_up, stack
 from cohortlens.runtime import in_parallel, materialise, small_table, spread
 from cohortlens.sinks.folder import OutputFolder
 
-# The most feature values (rows times features) that one task solves for: 80 MB of doubles.
-VALUES_PER_TASK = 10_000_000
-NEWTON_TOLERANCE = 1e-10
+# The most feature values (rows times features) that one task solves for: 8 MB of doubles.
+VALUES_PER_TASK = 1_000_000
 
 
 def fit_per_group(
     train: DataFrame,
     group: str,
+    n_features: int,
     staging: OutputFolder,
     settings: Settings = DEFAULTS,
-    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """``intercept`` and ``coefficients`` for each group whose 0/1 ``y_true`` has both classes."""
-    spark = train.sparkSession
-    schema = f"{group} {dict(train.dtypes)[group]}, intercept double, coefficients array<double>"
-    sizes = materialise(
+    """The ``weights``, intercept first, of each group whose 0/1 ``y_true`` has both classes."""
+    schema = f"{group} {dict(train.dtypes)[group]}, weights array<double>"
+    is_large = F.col("n") * n_features > VALUES_PER_TASK
+    groups = materialise(
         train.groupBy(group)
-        .agg(
-            F.count("*").alias("n"),
-            varies(F.col("y_true")).alias("has_both_classes"),
-            (F.sum(F.size("features")) > values_per_task).alias("is_large"),
-        )
+        .agg(F.count("*").alias("n"), varies(F.col("y_true")).alias("has_both_classes"))
         .where("has_both_classes")
-        .select(group, "n", F.when(F.col("is_large"), F.monotonically_increasing_id()).alias("part"))
+        .select(group, F.when(is_large, F.monotonically_increasing_id()).alias("part"))
     )
-    # Each large group gets a partition, so that its fit reads no other group's rows.
-    rows = train.select(group, "y_true", "features").join(sizes.drop("n"), group)
+    # Each large group gets a partition, so that its passes read no other group's rows.
+    rows = train.select(group, "y_true", "features").join(groups, group)
     rows = staging.store("train_rows", rows, partition_by=["part"])
 
-    def solve_in_task(members: pd.DataFrame) -> pd.DataFrame:
-        features, truth = np.stack(members["features"]), members["y_true"].to_numpy()
-        weights = _newton(features, truth, settings.solver_iterations)
-        return pd.DataFrame([(members[group].iloc[0], weights[0], weights[1:])])
+    def solve(total: solvers.Total) -> list[float]:
+        _, weights = solvers.logistic_regression(total, n_features, settings.solver_iterations)
+        return weights.tolist()
 
-    def solve_on_cluster(name, n: int, part: int) -> tuple:
-        members = rows.where(F.col("part") == part).select(
-            array_to_vector("features").alias("features"), F.col("y_true").alias("label")
-        )
-        model = logistic(settings, n, "binomial").fit(members)
-        return name, model.intercept, model.coefficients.toArray().tolist()
+    def solve_in_task(members: pa.Table) -> pa.Table:
+        weights = solve(solvers.total_in_task(members))
+        return pa.table({group: members[group][:1], "weights": [weights]})
+
+    def solve_on_cluster(name: object, part: int) -> tuple:
+        return name, solve(solvers.total_on_cluster(rows.where(F.col("part") == part)))
 
     small = spread(rows.where(F.isnull("part")), group).groupBy(group)
-    large = [partial(solve_on_cluster, *size) for size in sizes.dropna(subset="part").collect()]
+    large = [partial(solve_on_cluster, *row) for row in groups.dropna().collect()]
     return stack(
         [
-            small.applyInPandas(solve_in_task, schema),
-            small_table(spark, in_parallel(spark, large), schema),
+            small.applyInArrow(solve_in_task, schema),
+            small_table(staging.spark, in_parallel(staging.spark, large), schema),
         ]
     )
 
 
 def predict_per_group(rows: DataFrame, models: DataFrame, group: str) -> DataFrame:
     """Replace ``features`` by ``y_score`` and ``y_pred``; rows without a model are left out."""
-    margin = F.col("intercept") + dot(F.col("features"), F.col("coefficients"))
+    margin = linear_function(F.col("weights"), F.col("features"))
     return (
         look_up(rows, models, [group])
-        .where(F.isnotnull("intercept"))
+        .where(F.isnotnull("weights"))
         .select(*rows.drop("features").columns, (1 / (1 + F.exp(-margin))).alias("y_score"))
         .withColumn("y_pred", (F.col("y_score") > 0.5).cast("int"))
     )
-
-
-def _newton(features: np.ndarray, truth: np.ndarray, iterations: int) -> np.ndarray:
-    """The intercept and coefficients that minimise log loss plus half the squared coefficients."""
-    x = np.column_stack([np.ones(len(truth)), features])
-    penalised = np.r_[0.0, np.ones(features.shape[1])]
-
-    def objective(weights: np.ndarray) -> float:
-        margins = x @ weights
-        return np.sum(np.logaddexp(0, margins) - truth * margins) + penalised @ weights**2 / 2
-
-    weights = np.zeros(x.shape[1])
-    for _ in range(iterations):
-        p = (1 + np.tanh(x @ weights / 2)) / 2
-        gradient = x.T @ (p - truth) + penalised * weights
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalised), gradient)
-        current = objective(weights)
-        if gradient @ step < NEWTON_TOLERANCE * current:
-            return weights - step
-        while objective(weights - step) > current:
-            step /= 2
-        weights -= step
-    return weights

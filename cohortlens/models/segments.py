@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.numeric import distance
-from cohortlens.models.examples import fitting_layout, run_fits
+from cohortlens.models.mllib import fitting_layout, run_fits
 
 # A start has settled when no centre moves further than this.
 SETTLED_MOVE = 1e-6

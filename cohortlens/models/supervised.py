@@ -1,177 +1,25 @@
-"""Fitted classifiers and regressors with one interface: predict, explain, save."""
+"""Supervised models by name. To add one, register its fit function here and list it in ``Task``."""
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, LINEAR, LOGISTIC, Settings
+from cohortlens.models.examples import Examples
+from cohortlens.models.fitted import FittedModel
+from cohortlens.models.linear import LinearModel
+from cohortlens.models.mllib import run_fits
+from cohortlens.models.trees import Boosting, Forest
 
-from cohortlens import files
-from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, LINEAR, LOGISTIC, TASKS, Settings, Task
-from cohortlens.models.estimators import CLASSIFIERS, REGRESSORS
-from cohortlens.models.examples import Examples, run_fits
-from cohortlens.runtime import small_table
-
-NO_CLASS = -1
-
-
-@dataclass(frozen=True)
-class FittedModel:
-    """A named model of one task, made of MLlib ``members``.
-
-    A forest's members are its groves. Boosting has one member per class if there are more than
-    two. With a single train class, or no train rows, there is nothing to learn and no member.
-    """
-
-    task: Task
-    name: str
-    feature_names: Sequence[str]
-    classes: Sequence[int]
-    members: Sequence[Transformer]
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``y_pred`` and, for a classifier, all class ``probabilities``."""
-        keep = rows.drop("features").columns
-        rows = rows.withColumn("features", array_to_vector("features"))
-        outputs = []
-        for number, member in enumerate(self.members):
-            name = f"_member_{number}"
-            rows = member.transform(rows, self._only_output(member, name))
-            outputs.append(vector_to_array(name) if self.task.is_classification else F.col(name))
-        if not self.task.is_classification:
-            return rows.select(*keep, self._average(outputs).alias("y_pred"))
-        rows = rows.select(*keep, F.array(*outputs).alias("_outputs"))
-        rows = rows.select(*keep, self._probabilities(F.col("_outputs")).alias("probabilities"))
-        return rows.withColumn("y_pred", self._most_probable(F.col("probabilities")))
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """A linear model's coefficient for each class and standardised feature, and its size."""
-        entries = (
-            (self.task.name, label, feature, float(value), float(abs(value)))
-            for label, values in self._coefficients().items()
-            for feature, value in zip(self.feature_names, values)
-        )
-        schema = "task string, class_label int, feature string, coefficient double"
-        return small_table(spark, entries, f"{schema}, importance double")
-
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Per feature: its share of the impurity decrease, or its lowest class's |coefficient|."""
-        values = np.zeros(len(self.feature_names))
-        if self.members and self.name in (LOGISTIC, LINEAR):
-            coefficients = self._coefficients()
-            values = np.abs(coefficients[min(coefficients)])
-        elif self.members:
-            values = self._weights() @ [m.featureImportances.toArray() for m in self.members]
-            values /= values.sum() or 1.0
-        entries = (
-            (self.task.name, self.name, feature, float(value))
-            for feature, value in zip(self.feature_names, values)
-        )
-        schema = "task string, model string, feature string, importance double"
-        return small_table(spark, entries, schema)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in ``folder``, replacing an earlier one."""
-        PipelineModel(list(self.members)).write().overwrite().save(files.join(folder, "members"))
-        description = {
-            "task": self.task.name,
-            "name": self.name,
-            "feature_names": self.feature_names,
-            "classes": self.classes,
-        }
-        files.write_text(spark, files.join(folder, "model.json"), json.dumps(description))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FittedModel":
-        description = json.loads(files.read_text(spark, files.join(folder, "model.json")))
-        task = {task.name: task for task in TASKS}[description.pop("task")]
-        members = PipelineModel.load(files.join(folder, "members")).stages
-        return cls(task=task, members=members, **description)
-
-    def _only_output(self, member: Transformer, name: str) -> dict:
-        """Parameters under which ``member`` computes the one column that is needed of it."""
-        if not self.task.is_classification:
-            return {member.predictionCol: name}
-        return {member.probabilityCol: name, member.rawPredictionCol: "", member.predictionCol: ""}
-
-    def _probabilities(self, outputs: Column) -> Column:
-        members = [outputs[number] for number in range(len(self.members))]
-        if not self.classes:
-            return F.lit(None).cast("array<double>")
-        if not members:
-            shares = [F.lit(1.0)]
-        elif _is_one_vs_rest(self.name, self.classes):
-            total = sum(member[1] for member in members)
-            shares = [member[1] / total for member in members]
-        else:
-            places = range(len(self.classes))
-            shares = [self._average([member[place] for member in members]) for place in places]
-        by_class = dict(zip(self.classes, shares))
-        return F.array(*(by_class.get(label, F.lit(0.0)) for label in range(self.task.n_classes)))
-
-    def _most_probable(self, probabilities: Column) -> Column:
-        """Ties go to the lower class."""
-        if self.task.is_binary:
-            return (probabilities[1] > 0.5).cast("int")
-        return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
-
-    def _average(self, outputs: list[Column]) -> Column:
-        if not outputs:
-            return F.lit(None).cast("double")
-        weights = self._weights().tolist()
-        return sum(output * weight for output, weight in zip(outputs, weights)) / sum(weights)
-
-    def _weights(self) -> np.ndarray:
-        """Groves count by their trees; other members count equally."""
-        if self.name == FOREST:
-            return np.array([member.getOrDefault("numTrees") for member in self.members], float)
-        return np.ones(len(self.members))
-
-    def _coefficients(self) -> dict[int, np.ndarray]:
-        if not self.task.is_classification:
-            labels = [NO_CLASS]
-        else:
-            labels = [1] if self.task.is_binary else self.classes
-        if not self.members:
-            return dict.fromkeys(labels, np.zeros(len(self.feature_names)))
-        (member,) = self.members
-        if self.name == LINEAR:
-            return {NO_CLASS: member.coefficients.toArray()}
-        return dict(zip(labels, member.coefficientMatrix.toArray()))
+FIT: dict[str, Callable[[Examples, Settings], FittedModel]] = {
+    LOGISTIC: LinearModel.fit,
+    LINEAR: LinearModel.fit,
+    FOREST: Forest.fit,
+    BOOSTING: Boosting.fit,
+}
 
 
 def fit_models(
     examples: Examples, names: Sequence[str], settings: Settings = DEFAULTS
 ) -> list[FittedModel]:
-    """Fit the named models side by side on the train rows of ``examples``."""
-    train = examples.training_set()
-    return run_fits(train, [partial(fit_model, examples, train, name, settings) for name in names])
-
-
-def fit_model(examples: Examples, train: DataFrame, name: str, settings: Settings) -> FittedModel:
-    """Fit one named model on ``train``, the ``training_set`` of ``examples``."""
-    task, classes = examples.task, examples.train_classes
-    if not task.is_classification:
-        estimators = REGRESSORS[name](settings) if examples.n_train else []
-    elif len(classes) > 1:
-        estimators = CLASSIFIERS[name](settings, examples.n_train, task.is_binary)
-    else:
-        estimators = []
-    problems = [train]
-    if _is_one_vs_rest(name, classes):
-        problems = [
-            train.withColumn("label", (F.col("label") == place).cast("double"))
-            for place in range(len(classes))
-        ]
-    fits = [partial(estimator.copy().fit, rows) for estimator in estimators for rows in problems]
-    return FittedModel(task, name, examples.encoder.names, classes, run_fits(train, fits))
-
-
-def _is_one_vs_rest(name: str, classes: Sequence[int]) -> bool:
-    """MLlib's boosting knows only two classes."""
-    return name == BOOSTING and len(classes) > 2
+    """Fit the named models on the train rows of ``examples``."""
+    return run_fits(examples.rows, [partial(FIT[name], examples, settings) for name in names])

@@ -17,14 +17,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.matrices import CANCELLATION, patches, squared_norms, to_lists, to_matrix
 from cohortlens.operators.silhouette.groups import TOTALS_SCHEMA, Groups, memberships
-from cohortlens.operators.silhouette.matrices import (
-    CANCELLATION,
-    patches,
-    squared_norms,
-    to_lists,
-    to_matrix,
-)
 
 # A cell holds a group's rows that have the same nearest anchor at the same distance, within a
 # factor of two. An outlier therefore never inflates the variances of ordinary rows.

@@ -20,6 +20,7 @@ from cohortlens.domain import (
 )
 from cohortlens.models.comparison import compare_models
 from cohortlens.models.examples import Examples
+from cohortlens.models.linear import LinearModel
 from cohortlens.models.supervised import fit_models
 from cohortlens.operators.combine import stack
 from cohortlens.operators.reporting import top_features
@@ -99,8 +100,7 @@ def coefficient_importances(
     """Give each standardised feature's coefficient, per class, in the main tasks' linear models."""
 
     def explain(examples: Examples) -> DataFrame:
-        (model,) = fit_models(examples, [examples.task.linear_model], settings)
-        return model.coefficients(spark)
+        return LinearModel.fit(examples, settings).coefficients(spark)
 
     return _for_main_tasks(spark, source, settings, explain)
 

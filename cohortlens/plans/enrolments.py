@@ -46,7 +46,7 @@ def analytic_view(spark: SparkSession, source: Source, name: str = VIEW_NAME) ->
         inputs.scores().select(*ENROLMENT_KEY, "score_medio"),
     )
     view.createOrReplaceTempView(name)
-    return spark.table(name)
+    return view
 
 
 def activity_rollup(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.domain import DEFAULTS, ENROLMENT_PREDICTORS, LOGISTIC, PASS_FAIL, Settings
+from cohortlens.domain import DEFAULTS, ENROLMENT_PREDICTORS, PASS_FAIL, Settings
 from cohortlens.models.comparison import predict_test_cases
+from cohortlens.models.linear import LinearModel
 from cohortlens.models.per_group import fit_per_group, predict_per_group
-from cohortlens.models.supervised import fit_models
 from cohortlens.operators import cleaning, metrics, rollups
 from cohortlens.operators.combine import stack
 from cohortlens.operators.splitting import TEST, TRAIN
@@ -33,7 +33,7 @@ def module_pass_fail_models(
     """
     out = OutputFolder.open(spark, out_dir, "module_pass_fail_models")
     examples = task_examples(spark, source, PASS_FAIL, settings)
-    models = fit_per_group(examples.train, MODULE, out, settings)
+    models = fit_per_group(examples.train, MODULE, len(examples.encoder.names), out, settings)
     test = examples.test.select(*ENROLMENT_KEY, F.col("y_true").alias("y_test"), "features")
     cases = out.store("predictions", predict_per_group(test, models, MODULE))
     sizes = examples.rows.groupBy(MODULE).agg(
@@ -71,7 +71,7 @@ def early_pass_fail(
         so_far = activity.where(F.col("cutoff_day") == day).drop("cutoff_day")
         rows = materialise(cleaning.fill_activity(cleaning.attach(enrolments, so_far)))
         examples = enrolment_examples(rows, PASS_FAIL, settings)
-        (model,) = fit_models(examples, [LOGISTIC], settings)
+        model = LinearModel.fit(examples, settings)
         sizes = rows.agg(
             F.lit(day).alias("cutoff_day"),
             F.coalesce(F.sum("vle_interacciones"), F.lit(0)).alias("n_interactions"),

@@ -24,54 +24,66 @@ from cohortlens.plans.features import task_examples
 from cohortlens.sources.inputs import Source
 
 
-def logistic_pass_fail(spark: SparkSession, source: Source) -> DataFrame:
+def logistic_pass_fail(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict passing with a penalised logistic regression."""
-    return predict_task(spark, source, PASS_FAIL, [LOGISTIC]).drop("model")
+    return predict_task(spark, source, PASS_FAIL, [LOGISTIC], settings).drop("model")
 
 
-def forest_pass_fail(spark: SparkSession, source: Source) -> DataFrame:
+def forest_pass_fail(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict passing with a random forest."""
-    return predict_task(spark, source, PASS_FAIL, [FOREST]).drop("model")
+    return predict_task(spark, source, PASS_FAIL, [FOREST], settings).drop("model")
 
 
-def boosting_pass_fail(spark: SparkSession, source: Source) -> DataFrame:
+def boosting_pass_fail(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict passing with gradient-boosted trees."""
-    return predict_task(spark, source, PASS_FAIL, [BOOSTING]).drop("model")
+    return predict_task(spark, source, PASS_FAIL, [BOOSTING], settings).drop("model")
 
 
-def logistic_outcome(spark: SparkSession, source: Source) -> DataFrame:
+def logistic_outcome(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the four-level outcome with a multinomial logistic regression."""
-    return predict_task(spark, source, OUTCOME, [LOGISTIC]).drop("model")
+    return predict_task(spark, source, OUTCOME, [LOGISTIC], settings).drop("model")
 
 
-def forest_outcome(spark: SparkSession, source: Source) -> DataFrame:
+def forest_outcome(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the four-level outcome with a random forest."""
-    return predict_task(spark, source, OUTCOME, [FOREST]).drop("model")
+    return predict_task(spark, source, OUTCOME, [FOREST], settings).drop("model")
 
 
-def boosting_outcome(spark: SparkSession, source: Source) -> DataFrame:
+def boosting_outcome(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the four-level outcome with boosted trees, each class against the rest."""
-    return predict_task(spark, source, OUTCOME, [BOOSTING]).drop("model", "probabilities")
+    return predict_task(spark, source, OUTCOME, [BOOSTING], settings).drop("model", "probabilities")
 
 
-def linear_score(spark: SparkSession, source: Source) -> DataFrame:
+def linear_score(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the mean score by least squares."""
-    return predict_task(spark, source, SCORE, [LINEAR]).drop("model")
+    return predict_task(spark, source, SCORE, [LINEAR], settings).drop("model")
 
 
-def forest_score(spark: SparkSession, source: Source) -> DataFrame:
+def forest_score(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the mean score with a random forest."""
-    return predict_task(spark, source, SCORE, [FOREST]).drop("model")
+    return predict_task(spark, source, SCORE, [FOREST], settings).drop("model")
 
 
-def boosting_score(spark: SparkSession, source: Source) -> DataFrame:
+def boosting_score(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict the mean score with gradient-boosted trees."""
-    return predict_task(spark, source, SCORE, [BOOSTING]).drop("model")
+    return predict_task(spark, source, SCORE, [BOOSTING], settings).drop("model")
 
 
-def cohort_predictions(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_predictions(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict with all three classifiers whether each second-cohort assessment gets finished."""
-    return predict_task(spark, source, COMPLETION, COMPLETION.models)
+    return predict_task(spark, source, COMPLETION, COMPLETION.models, settings)
 
 
 def predict_task(

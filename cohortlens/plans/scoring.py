@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.domain import (
-    CLASS_TARGETS,
-    DEFAULTS,
-    ENROLMENT_PREDICTORS,
-    LOGISTIC,
-    PASS_FAIL,
-    Settings,
-)
-from cohortlens.models.supervised import FittedModel, fit_models
+from cohortlens.domain import CLASS_TARGETS, DEFAULTS, ENROLMENT_PREDICTORS, PASS_FAIL, Settings
+from cohortlens.models.linear import LinearModel
 from cohortlens.operators import cleaning, statistics
 from cohortlens.operators.encoding import FeatureEncoder
 from cohortlens.plans.enrolments import joined_enrolments
@@ -22,7 +15,7 @@ from cohortlens.sinks.folder import OutputFolder
 from cohortlens.sources.inputs import Inputs, Source
 
 FILL_VALUES = "fill_values"
-CLASSIFIER = "classifier"
+CLASSIFIER = "classifier.json"
 
 
 def batch_scoring(
@@ -50,8 +43,7 @@ def _train(labelled: DataFrame, folder: OutputFolder, settings: Settings) -> Non
     spark = folder.spark
     median_day = statistics.median(labelled, "date_registration")
     examples = enrolment_examples(_filled(labelled, median_day), PASS_FAIL, settings)
-    (model,) = fit_models(examples, [LOGISTIC], settings)
-    model.save(spark, folder.path(CLASSIFIER))
+    LinearModel.fit(examples, settings).save(spark, folder.path(CLASSIFIER))
     folder.store_all(
         {
             FEATURE_CATALOG: examples.encoder.catalog(spark),
@@ -61,7 +53,7 @@ def _train(labelled: DataFrame, folder: OutputFolder, settings: Settings) -> Non
 
 
 def _score(enrolments: DataFrame, folder: OutputFolder) -> DataFrame:
-    model = FittedModel.load(folder.spark, folder.path(CLASSIFIER))
+    model = LinearModel.load(folder.spark, folder.path(CLASSIFIER))
     encoder = FeatureEncoder.from_catalog(folder.load(FEATURE_CATALOG))
     filled = _filled(enrolments, folder.load(FILL_VALUES).first().date_registration)
     labelled = cleaning.is_labelled().alias("labelled")

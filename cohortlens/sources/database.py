@@ -39,6 +39,7 @@ class Dialect:
     big_integer: str
     exact_text: str
     list_tables: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 MYSQL = Dialect(
@@ -46,6 +47,8 @@ MYSQL = Dialect(
     big_integer="SIGNED",
     exact_text="CAST({} AS BINARY)",
     list_tables="SELECT table_name FROM information_schema.tables WHERE table_schema = DATABASE()",
+    # Without a cursor, the connector holds a whole result in memory, whatever the fetch size.
+    options={"useCursorFetch": "true"},
 )
 DERBY = Dialect(
     quote='"',
@@ -166,4 +169,4 @@ class Database:
 
     @property
     def _properties(self) -> dict[str, str]:
-        return {"fetchsize": "10000", **self.options}
+        return {"fetchsize": "10000", **self.dialect.options, **self.options}

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from cohortlens.runtime import build_session
 from tests.odd_tables import ODD_TABLES
+from tests.planted_tables import planted_tables
 from tests.support import write_tables
 
 
@@ -41,7 +43,29 @@ def odd_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def planted_data(tmp_path_factory) -> str:
+    """The odd rows among some hundred generated ones whose outcomes follow their activity."""
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     """Every table, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(ODD_TABLES, []))
+
+
+@pytest.fixture(scope="module")
+def start_all(request):
+    """Start the Spark work of all selected cases of a test at once, and return their futures.
+
+    On small tables a job mostly waits for the scheduler, so jobs finish sooner side by side.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, work):
+        cases = (item for item in request.session.items if item.function is test)
+        return {case: pool.submit(work, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

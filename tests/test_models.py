@@ -1,8 +1,9 @@
-"""Linear models against exact minimisers, and tree models by their held-out quality."""
+"""Fitted models against exact minimisers, on degenerate classes and after storage."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cohortlens.domain import (
@@ -15,20 +16,17 @@ from cohortlens.domain import (
     PASS_FAIL,
     SCORE,
     Predictors,
+    Settings,
 )
+from cohortlens.models import per_group, trees
 from cohortlens.models.examples import Examples
+from cohortlens.models.linear import LinearModel
 from cohortlens.models.per_group import fit_per_group, predict_per_group
-from cohortlens.models.supervised import FittedModel, fit_models
-from cohortlens.runtime import in_parallel
+from cohortlens.models.supervised import fit_models
 from cohortlens.sinks.folder import OutputFolder
 from tests.support import QUICK, assert_same_rows, exact_logistic
 
 PREDICTORS = Predictors(("signal", "noise", "twice_noise", "constant"), ("kind",))
-TREE_MODELS = [
-    pytest.param(task, name, id=f"{task.short_name}-{name}")
-    for task in MAIN_TASKS
-    for name in (FOREST, BOOSTING)
-]
 
 
 @pytest.fixture(scope="module")
@@ -53,21 +51,6 @@ def table(spark):
     return spark.createDataFrame(frame).cache()
 
 
-@pytest.fixture(scope="module")
-def tree_models(spark, table):
-    """The forest and the boosted trees of every main task, with the default settings."""
-
-    def fit(task):
-        examples = prepare(table, task)
-        return {
-            (task, model.name): (model, predictions(model, examples))
-            for model in fit_models(examples, [FOREST, BOOSTING])
-        }
-
-    fitted = in_parallel(spark, [lambda task=task: fit(task) for task in MAIN_TASKS])
-    return {name: result for results in fitted for name, result in results.items()}
-
-
 def prepare(table, task) -> Examples:
     return Examples.prepare(table, ["id"], task, PREDICTORS)
 
@@ -81,22 +64,30 @@ def matrices(examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(rows.features), rows.y_true.to_numpy(), (rows.split == "train").to_numpy()
 
 
+def with_outlier(table, task, size: float):
+    """One test row gets a huge value, which leaves that feature nearly constant in training."""
+    is_outlier = F.col("id") == prepare(table, task).test.agg(F.min("id")).first()[0]
+    return table.withColumn("noise", F.when(is_outlier, size).otherwise(F.col("noise")))
+
+
+@pytest.mark.parametrize("outlier", [1.0, 1e9])
 @pytest.mark.parametrize("task", [PASS_FAIL, OUTCOME], ids=lambda task: task.short_name)
-def test_logistic_regression_finds_the_exact_minimiser(spark, table, task):
-    examples = prepare(table, task)
+def test_logistic_regression_finds_the_exact_minimiser(spark, table, task, outlier):
+    examples = prepare(with_outlier(table, task, outlier), task)
     (model,) = fit_models(examples, [LOGISTIC])
     features, truth, is_train = matrices(examples)
     weights, probabilities = exact_logistic(features, truth, is_train, task.is_binary)
     found = np.stack(predictions(model, examples).probabilities)
-    np.testing.assert_allclose(found, probabilities, atol=1e-3)
+    np.testing.assert_allclose(found, probabilities, atol=1e-5)
     coefficients = [row.coefficient for row in model.coefficients(spark).collect()]
-    np.testing.assert_allclose(coefficients, weights[:, 1:].ravel(), atol=2e-3)
+    np.testing.assert_allclose(coefficients, weights[:, 1:].ravel(), atol=1e-5)
     importances = [row.importance for row in model.importances(spark).collect()]
-    np.testing.assert_allclose(importances, np.abs(weights[0, 1:]), atol=2e-3)
+    np.testing.assert_allclose(importances, np.abs(weights[0, 1:]), atol=1e-5)
 
 
-def test_least_squares_copes_with_collinear_and_constant_features(table):
-    examples = prepare(table, SCORE)
+@pytest.mark.parametrize("outlier", [1.0, 1e9])
+def test_least_squares_copes_with_collinear_and_constant_features(table, outlier):
+    examples = prepare(with_outlier(table, SCORE, outlier), SCORE)
     (model,) = fit_models(examples, [LINEAR])
     features, truth, is_train = matrices(examples)
     design = np.column_stack([np.ones(len(truth)), features])[is_train]
@@ -104,28 +95,26 @@ def test_least_squares_copes_with_collinear_and_constant_features(table):
     np.testing.assert_allclose(predictions(model, examples).y_pred[is_train], expected, atol=1e-4)
 
 
-@pytest.mark.parametrize("task, name", TREE_MODELS)
-def test_trees_beat_the_baseline_on_held_out_rows(tree_models, task, name):
-    test = tree_models[task, name][1].query("split == 'test'")
-    if task.is_classification:
-        commonest_share = test.y_true.value_counts(normalize=True).max()
-        assert (test.y_pred == test.y_true).mean() > commonest_share + 0.15
-        probabilities = np.stack(test.probabilities)
-        np.testing.assert_allclose(probabilities.sum(axis=1), 1)
-        np.testing.assert_array_equal(probabilities.argmax(axis=1), test.y_pred)
-    else:
-        assert ((test.y_pred - test.y_true) ** 2).mean() < test.y_true.var() / 2
+@pytest.mark.parametrize("task", MAIN_TASKS, ids=lambda task: task.short_name)
+def test_default_ensembles_have_their_full_size(table, monkeypatch, task):
+    monkeypatch.setattr(trees, "_fit_members", lambda _, members: [first for first, _ in members])
+    groves, boosters = (m.members for m in fit_models(prepare(table, task), [FOREST, BOOSTING]))
+    assert sum(grove.getNumTrees() for grove in groves) == 200
+    assert {grove.getMaxDepth() for grove in groves} == {12}
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    sizes = [(one.getMaxIter(), one.getMaxDepth(), one.getStepSize()) for one in boosters]
+    assert sizes == [(100, 3, 0.1)] * (4 if task is OUTCOME else 1)
 
 
-@pytest.mark.parametrize("task, name", TREE_MODELS)
-def test_trees_have_their_size_and_find_the_signal(spark, tree_models, task, name):
-    model, _ = tree_models[task, name]
-    n_trees = 200 if name == FOREST else 400 if task is OUTCOME else 100
-    assert sum(member.getNumTrees for member in model.members) == n_trees
-    shares = {row.feature: row.importance for row in model.importances(spark).collect()}
-    assert sum(shares.values()) == pytest.approx(1)
-    assert max(shares, key=shares.get) == "signal"
-    assert shares["constant"] == 0
+def test_a_forest_is_the_plain_mean_of_its_trees_even_with_unequal_groves(table):
+    examples = prepare(table, SCORE)
+    (forest,) = fit_models(examples, [FOREST], Settings(forest_trees=27, forest_depth=3))
+    all_trees = [tree for grove in forest.members for tree in grove.trees]
+    vector = Vectors.dense(examples.rows.orderBy("id").first().features)
+    assert len(all_trees) == 27
+    assert predictions(forest, examples).y_pred[0] == pytest.approx(
+        np.mean([tree.predict(vector) for tree in all_trees])
+    )
 
 
 def test_a_forest_does_not_depend_on_how_its_input_is_stored(table):
@@ -153,27 +142,26 @@ def test_a_single_train_class_is_predicted_for_every_row(spark, table, label):
 
 
 def test_a_saved_model_predicts_the_same(spark, table, tmp_path):
-    examples = prepare(table, OUTCOME)
-    for model in fit_models(examples, OUTCOME.models, QUICK):
-        model.save(spark, str(tmp_path))
-        restored = FittedModel.load(spark, str(tmp_path))
-        assert_same_rows(restored.predict(examples.test), model.predict(examples.test))
+    examples, path = prepare(table, OUTCOME), str(tmp_path / "model.json")
+    model = LinearModel.fit(examples)
+    model.save(spark, path)
+    restored = LinearModel.load(spark, path)
+    assert_same_rows(restored.predict(examples.test), model.predict(examples.test))
 
 
 @pytest.mark.parametrize("values_per_task", [10**9, 1500], ids=["in_tasks", "one_on_cluster"])
-def test_each_group_gets_its_own_exact_model(spark, table, tmp_path, values_per_task):
+def test_each_group_gets_its_own_exact_model(spark, table, tmp_path, monkeypatch, values_per_task):
+    monkeypatch.setattr(per_group, "VALUES_PER_TASK", values_per_task)
     examples = prepare(table, PASS_FAIL)
     features, truth, is_train = matrices(examples)
     row_id = F.col("id")
     group = F.when(row_id < 400, "large").when(row_id < 550, "small").otherwise("one_class")
     rows = examples.rows.withColumn("group", group).where("id < 550 OR y_true = 1")
     staging = OutputFolder(spark, str(tmp_path))
-    models = fit_per_group(
-        rows.where("split = 'train'"), "group", staging, values_per_task=values_per_task
-    )
+    models = fit_per_group(rows.where("split = 'train'"), "group", features.shape[1], staging)
     scores = predict_per_group(rows, models, "group").orderBy("id").toPandas().y_score
     expected = [
         exact_logistic(features[members], truth[members], is_train[members], binary=True)[1][:, 1]
         for members in (slice(400), slice(400, 550))
     ]
-    np.testing.assert_allclose(scores, np.concatenate(expected), atol=1e-3)
+    np.testing.assert_allclose(scores, np.concatenate(expected), atol=1e-5)

@@ -53,7 +53,7 @@ def test_a_stored_model_scores_unlabelled_rows_without_refitting(
 
     unlabelled = [row for row in odd_tables.ENROLMENTS if row[-1] in (None, "pass")]
     data = write_tables(tmp_path / "data", {**ODD_TABLES, schema.ENROLMENTS: unlabelled})
-    monkeypatch.delattr(scoring, "fit_models")
+    monkeypatch.delattr(scoring.LinearModel, "fit")
     again = scoring.batch_scoring(spark, data, model_dir=str(tmp_path / "first" / "model"))
     assert_same_rows(again, scores.where("NOT labelled"))
 
