@@ -7,19 +7,35 @@ for every delivered line. These expressions can.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The patterns read a line with a comma appended. Possessive quantifiers keep them linear in the
-# line's length.
+_FIRST_LINE = r"\A((?:\r?\n)*+)([^\n]*?)(?:\r?\n|\z)"
+
+# These patterns read a line with a comma appended. Possessive quantifiers keep them linear in
+# the line's length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
 _WELL_QUOTED_LINE = rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+\z'
 
 
-def split_lines(content: Column) -> Column:
-    """A file's lines, empty ones too, without line ends or a leading byte-order mark."""
-    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_lines(text: Column) -> Column:
+    """The lines, empty ones too, without their LF or CRLF."""
     return F.split(text, r"\r?\n")
 
 
+def split_chunks(text: Column, lines_each: int) -> Column:
+    """``text`` in pieces of so many whole lines; the last may have fewer."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{lines_each}}}+"), 0)
+
+
+def first_line(text: Column) -> tuple[Column, Column]:
+    """The number, from 1, and the text of the first line that isn't empty; '' if there is none."""
+    blanks, line = (F.regexp_extract(text, _FIRST_LINE, group) for group in (1, 2))
+    return F.size(split_lines(blanks)), line
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, unquoted. A badly quoted field is taken as it stands."""
     quoted_fields = F.regexp_extract_all(_terminated(line), F.lit(_FIELD), 1)

@@ -14,8 +14,12 @@ WHITE_SPACE = (
 
 
 def strip(text: Column) -> Column:
-    """``text`` without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """``text`` without outer Unicode white space.
+
+    Trimming by a character set is slow, and needless if both end bytes are visible ASCII.
+    """
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def level_code(text: Column, levels: Sequence[str]) -> Column:

@@ -15,7 +15,6 @@ from cohortlens.operators.combine import join_groups, stack
 from cohortlens.operators.ranking import with_ranks
 from cohortlens.operators.statistics import SKETCH_ACCURACY
 
-MACRO_COLUMNS = ["precision_macro", "recall_macro", "f1_macro", "accuracy"]
 CONFUSION_COLUMNS = ["tp", "fp", "tn", "fn"]
 
 # Evenly spaced quantiles that stand in for one class's scores in the estimated area.

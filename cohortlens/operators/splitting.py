@@ -76,8 +76,8 @@ def split_column(
     bucket = F.shiftright(draw, 64 - BUCKET_BITS).alias("bucket")
     label = F.col(stratify) if stratify else F.lit(0)
 
-    counts = materialise(rows.groupBy(label.alias("label"), bucket).count())
-    sizes = counts.groupBy(target.alias("target"), "label").agg(F.sum("count").alias("n_rows"))
+    counts = materialise(rows.groupBy(target.alias("target"), label.alias("label"), bucket).count())
+    sizes = counts.groupBy("target", "label").agg(F.sum("count").alias("n_rows"))
     classes = class_quotas(sizes, settings.test_share).collect()
     if not classes:
         return F.lit(TRAIN)
@@ -85,28 +85,30 @@ def split_column(
         quotas = {row.label: row.n_test for row in classes}
     else:
         label, quotas = F.lit(0), {0: classes[0].total_test}
-        counts = counts.groupBy(label.alias("label"), "bucket").agg(F.sum("count").alias("count"))
+        pooled = counts.groupBy("target", label.alias("label"), "bucket")
+        counts = pooled.agg(F.sum("count").alias("count"))
 
     lots = rows.select(label.alias("label"), bucket, lot.alias("lot"))
     lot_type = lots.schema["lot"].dataType.simpleString()
     is_test = F.lit(False)
     for last in _last_test_lots(lots, counts, quotas):
         last_lot = F.struct(*map(F.lit, last.lot)).cast(lot_type)
-        is_test |= (label == last.label) & (lot <= last_lot)
+        is_test |= label.isin(last.label) & (lot <= last_lot)
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
 def _last_test_lots(lots: DataFrame, counts: DataFrame, quotas: dict[int, int]) -> list[Row]:
     """The lot that fills the quota, for each label whose quota is not 0."""
     quota = F.coalesce(*(F.when(F.col("label") == label, n) for label, n in quotas.items()))
-    per_label = Window.partitionBy("label")
-    before = F.sum("count").over(per_label.orderBy("bucket")) - F.col("count")
+    by_bucket = Window.partitionBy("target", "label").orderBy("bucket")
+    by_lot = Window.partitionBy("label", "bucket").orderBy("lot")
+    before = F.sum("count").over(by_bucket) - F.col("count")
     last_bucket_per_label = counts.withColumn("needed", quota - before).where(
         F.col("needed").between(1, F.col("count"))
     )
     return (
         lots.join(F.broadcast(last_bucket_per_label), ["label", "bucket"])
-        .withColumn("place", F.row_number().over(per_label.orderBy("lot")))
+        .withColumn("place", F.row_number().over(by_lot))
         .where(F.col("place") == F.col("needed"))
         .select("label", "lot")
         .collect()

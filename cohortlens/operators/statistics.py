@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.moments import (
@@ -12,8 +12,8 @@ from cohortlens.functions.moments import (
     sample_skewness,
 )
 from cohortlens.operators.combine import join_groups
-from cohortlens.operators.ranking import QUARTILES, exact_quantiles
-from cohortlens.runtime import small_table
+from cohortlens.operators.ranking import QUARTILES, exact_quantiles, with_ranks
+from cohortlens.runtime import materialise, small_table
 
 DESCRIBE_COLUMNS = ["n", "mean", "std", "min_value", *QUARTILES, "max_value"]
 
@@ -135,11 +135,12 @@ def frequencies(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def ranked_counts(rows: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column``, null included, largest first; equal sizes share a rank."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("n"))
-    # The window runs over distinct sizes, of which N rows can form fewer than the root of 2N.
-    as_large = F.sum("count").over(Window.orderBy(F.desc("n")))
-    rank = (as_large - F.col("count") + 1).cast("int")
-    ranks = counts.groupBy("n").count().select("n", rank.alias("size_rank"))
+    counts = materialise(rows.groupBy(column).agg(F.count("*").alias("n")))
+    values_per_size = counts.groupBy(F.lit(column), "n").count().toDF("variable", "size", "n")
+    larger = F.col("total") - F.col("through")
+    ranks = with_ranks(values_per_size, ["variable"], "size").select(
+        F.col("size").alias("n"), (larger + 1).cast("int").alias("size_rank")
+    )
     return counts.join(ranks, "n").select(column, "n", "size_rank").orderBy("size_rank", column)
 
 

@@ -132,8 +132,8 @@ def delivery_analytic_refresh(
     stored = dict(zip(ANALYTIC_SOURCES, copies))
     delivered = {table: deliveries.latest_rows(lines, table) for table in stored}
     writes = [partial(stored[table].write, batch, rows) for table, rows in delivered.items()]
-    quarantine = BatchedTable(out.child(QUARANTINE))
-    in_parallel(spark, [*writes, partial(quarantine.write, batch, deliveries.rejected_lines(lines))])
+    quarantine, rejected = BatchedTable(out.child(QUARANTINE)), deliveries.rejected_lines(lines)
+    in_parallel(spark, [*writes, partial(quarantine.write, batch, rejected)])
 
     joined = cleaning.attach(
         cleaning.clean_enrolments(stored[ENROLMENTS].read()),

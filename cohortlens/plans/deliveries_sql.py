@@ -119,6 +119,7 @@ FROM merged LEFT JOIN student_info AS stored USING ({KEY})
 """
 
 DELIVERY_ANALYTIC_REFRESH = f"""
-WITH {JUDGED_LINES}, {", ".join(f"{table.name} AS ({_merged(table)})" for table in ANALYTIC_SOURCES)}
+WITH {JUDGED_LINES},
+{", ".join(f"{table.name} AS ({_merged(table)})" for table in ANALYTIC_SOURCES)}
 {ANALYTIC_TABLE}
 """

@@ -70,7 +70,8 @@ SCORE_HISTOGRAM = f"""
 WITH {_SCORES}
 SELECT bin::INT AS bin, origin + bin * width AS bin_low, origin + (bin + 1) * width AS bin_high,
        count(value) AS n
-FROM (SELECT *, unnest(range(n_bins)) AS bin FROM (SELECT DISTINCT n_bins, origin, width FROM binned))
+FROM (SELECT *, unnest(range(n_bins)) AS bin
+      FROM (SELECT DISTINCT n_bins, origin, width FROM binned))
 LEFT JOIN (SELECT value, least(floor((value - origin + 1e-9) / width)::INT, n_bins - 1) AS bin
            FROM binned) USING (bin)
 GROUP BY ALL
@@ -118,9 +119,12 @@ FROM ({SCATTER_POINTS}) GROUP BY ALL
 """
 
 COURSE_SUMMARY = f"""
-SELECT code_module, code_presentation, module_presentation_length, count(id_student) AS n_enrolments,
-       count(*) FILTER (target_ord = 0) AS n_withdrawn, count(*) FILTER (target_ord = 1) AS n_fail,
-       count(*) FILTER (target_ord = 2) AS n_pass, count(*) FILTER (target_ord = 3) AS n_distinction,
+SELECT code_module, code_presentation, module_presentation_length,
+       count(id_student) AS n_enrolments,
+       count(*) FILTER (target_ord = 0) AS n_withdrawn,
+       count(*) FILTER (target_ord = 1) AS n_fail,
+       count(*) FILTER (target_ord = 2) AS n_pass,
+       count(*) FILTER (target_ord = 3) AS n_distinction,
        avg(target_bin) AS pass_rate, avg(score_medio) AS mean_score,
        median(vle_total_clics::DOUBLE) AS median_clicks
 FROM courses FULL JOIN ({ANALYTIC_TABLE}) USING (code_module, code_presentation) GROUP BY ALL

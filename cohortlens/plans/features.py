@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.domain import (
     CLASS_TARGETS,

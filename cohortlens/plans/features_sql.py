@@ -40,7 +40,8 @@ FROM ({_ENROLMENT_ENTRIES})
 """
 
 FEATURE_MATRIX = f"""
-SELECT {_ENROLMENT}, list(raw ORDER BY position) AS features FROM ({_ENROLMENT_ENTRIES}) GROUP BY ALL
+SELECT {_ENROLMENT}, list(raw ORDER BY position) AS features
+FROM ({_ENROLMENT_ENTRIES}) GROUP BY ALL
 """
 
 SCALED_FEATURES = f"""

@@ -122,16 +122,16 @@ class Study:
         from_workbooks = inputs.locations.workbook_folder is not None
         cohort = [WORKBOOKS] if from_workbooks else [COHORT_ASSESSMENTS, COHORT_CLICKS]
         in_parallel(inputs.spark, [partial(inputs.read, t) for t in (*ANALYTIC_SOURCES, *cohort)])
-        for stage in STAGES:
-            self._mark(stage, "pending")
+        self._invalidate(list(STAGES))
         self.resume()
 
     def resume(self) -> None:
         """Run the stages that are not done; independent ones run side by side."""
+        pending = self._invalidate([stage for stage in STAGES if not self.is_done(stage)])
 
         def finish(*stages: str) -> None:
-            pending = [stage for stage in stages if not self.is_done(stage)]
-            in_parallel(self.out.spark, [partial(self.run_stage, stage) for stage in pending])
+            steps = [partial(self._execute, stage) for stage in stages if stage in pending]
+            in_parallel(self.out.spark, steps)
 
         def main_cohort() -> None:
             finish(CLEANING)
@@ -144,9 +144,17 @@ class Study:
         """Run one stage. The stages that build on it then count as not done."""
         if waiting := [needed for needed in STAGES[stage] if not self.is_done(needed)]:
             raise RuntimeError(f"stage {stage} needs the stages {waiting} to be run first")
-        for other, needs in STAGES.items():
-            if stage in (other, *needs):
-                self._mark(other, "pending")
+        self._invalidate([stage])
+        self._execute(stage)
+
+    def _invalidate(self, stages: list[str]) -> list[str]:
+        """Mark ``stages`` and all that build on them as pending, and return those."""
+        affected = [stage for stage, needs in STAGES.items() if {stage, *needs} & set(stages)]
+        for stage in reversed(affected):
+            self._mark(stage, "pending")
+        return affected
+
+    def _execute(self, stage: str) -> None:
         steps = {
             CLEANING: self._clean,
             EXPLORATION: self._explore,

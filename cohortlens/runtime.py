@@ -57,7 +57,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are costly to process over the session's full shuffle width.
 
-    Adaptive execution would judge them by their size and pack them into a few tasks.
+    Adaptive execution would go by their size and pack them into a few tasks.
     """
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(width, *columns)

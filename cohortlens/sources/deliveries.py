@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.csv_text import is_well_quoted, split_fields, split_lines
+from cohortlens.functions import csv_text
 from cohortlens.functions.numeric import NUMBER_TYPES, parse_number
 from cohortlens.functions.text import name_list
 from cohortlens.operators.combine import stack
@@ -33,7 +33,8 @@ def files_for(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 def check_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per file: its data lines, the columns its header lacks or adds, and whether it is usable."""
     required = _by_table(tables, lambda table: F.lit(table.required))
-    n_lines = F.greatest(F.size(F.array_remove("lines", "")) - 1, F.lit(0))
+    lines = F.array_remove(csv_text.split_lines(F.col("text")), "")
+    n_lines = F.greatest(F.size(lines) - 1, F.lit(0))
     return (
         _with_header(files_for(files, tables))
         .select(
@@ -56,17 +57,18 @@ def parse_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     line = F.col("line")
     cells = F.transform("places", lambda place: _null_if_empty(F.get("fields", place)))
     types = _by_table(tables, lambda table: F.lit(list(table.columns.values())))
+    malformed = ~csv_text.is_well_quoted(line) | (F.size("fields") != F.col("n_fields"))
     bad_number = F.array_contains(F.zip_with("cells", types, _is_bad_number), True)
     null_key = _by_table(tables, lambda table: _any(_cell(table, c).isNull() for c in table.key))
     reason = (
         F.when(F.array_contains("places", -1), "missing_column")
-        .when(~is_well_quoted(line) | (F.size("fields") != F.col("n_fields")), "malformed")
+        .when(malformed, "malformed")
         .when(bad_number, "bad_number")
         .when(null_key, "null_key")
     )
     return (
         _data_lines(files_for(files, tables), tables)
-        .withColumn("fields", split_fields(line))
+        .withColumn("fields", csv_text.split_fields(line))
         .withColumn("cells", cells)
         .select(*ORIGIN, "table_name", reason.alias("reason"), "line", "cells")
     )
@@ -110,13 +112,14 @@ def _accepted_rows(lines: DataFrame, table: Table, choose: Callable[..., DataFra
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``lines``, and the number and names of the first one that isn't empty."""
-    header_no = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
-    names = split_fields(F.get("lines", F.col("header_no") - 1))
+    """Each file's ``text``, and the number and the names of its header line."""
+    text = csv_text.without_byte_order_mark(F.col("content"))
+    header_no, line = csv_text.first_line(F.col("text"))
+    names = F.when(F.col("header") != "", csv_text.split_fields(F.col("header")))
     return (
-        files.select("file_name", "table_name", split_lines(F.col("content")).alias("lines"))
-        .withColumn("header_no", F.coalesce(header_no, F.lit(0)))
-        .withColumn("header", F.coalesce(names, F.array()))
+        files.select("file_name", "table_name", text.alias("text"))
+        .withColumns({"header_no": header_no, "header": line})
+        .withColumn("header", names.otherwise(F.array()))
     )
 
 
@@ -124,8 +127,7 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The numbered lines after the header, with each column's place in them; -1 if it has none."""
     columns = _by_table(tables, lambda table: F.lit(list(table.columns)))
     places = F.transform(columns, lambda name: F.array_position("header", name).cast("int") - 1)
-    chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
-    chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK))
+    chunks = csv_text.split_chunks(F.col("text"), LINES_PER_CHUNK)
     chunked = _with_header(files).select(
         "file_name",
         "table_name",
@@ -136,7 +138,7 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
     return (
         spread(chunked, "file_name", "chunk_no")
-        .select("*", F.posexplode("chunk").alias("offset", "line"))
+        .select("*", F.posexplode(csv_text.split_lines(F.col("chunk"))).alias("offset", "line"))
         .withColumn("line_no", F.col("chunk_no") * LINES_PER_CHUNK + F.col("offset") + 1)
         .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
     )

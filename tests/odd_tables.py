@@ -132,6 +132,8 @@ CSV_FILES = [
     csv_file("d1", "student_registration", ",".join(schema.REGISTRATIONS.columns), "1,AA,J,,"),
     csv_file("d1", "courses", ",".join(schema.COURSES.columns)),
     csv_file("d2", "courses"),
+    csv_file("d3", "courses", BYTE_ORDER_MARK, "\r", ""),
+    csv_file("d4", "courses", "\r", ",".join(schema.COURSES.columns) + "\r", "AA,J,1", "BB,J,2\r"),
     csv_file("d1", "notes", "nothing to load"),
     ("d1/unnamed.csv", None, "a,b\n1,2"),
 ]

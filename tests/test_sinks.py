@@ -54,9 +54,8 @@ def test_a_half_written_batch_is_invisible(spark, folder, tmp_path):
 
 def test_a_document_keeps_types_nulls_and_odd_keys(spark, tmp_path):
     path, name = tmp_path / "document.json", 'Été "a/b"'
-    figures = small_table(
-        spark, [(name, 3, 1e-20 / 3, None, "12")], "name string, n int, x double, y double, z string"
-    )
+    schema = "name string, n int, x double, y double, z string"
+    figures = small_table(spark, [(name, 3, 1e-20 / 3, None, "12")], schema)
     content = leaves(figures, ["top", F.col("name")], [(key, key) for key in "nxyz"])
     write_document(str(path), content, sections=[["top", "nothing"]])
     values = {"n": 3, "x": 1e-20 / 3, "y": None, "z": "12"}

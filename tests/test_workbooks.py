@@ -24,7 +24,7 @@ FULL = {
         [2.5, "s<&>", None],
     ],
     ASSESS: [
-        ["status", "weight", "guid_student_id", "assessment_type", "status", "num_of_prev_attempts"],
+        "status weight guid_student_id assessment_type status num_of_prev_attempts".split(),
         [" Finished\r", 7.5, "a", RICH_TEXT, "ignored", "2"],
         [],
         [STYLED_BLANK, ""],
