@@ -148,6 +148,7 @@ class Settings:
 
     seed: int = 42
     test_share: float = 0.25
+    encode_from_train: bool = False
     forest_trees: int = 200
     forest_depth: int = 12
     boosting_stages: int = 100

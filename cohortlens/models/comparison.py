@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings, Task
+from cohortlens.functions.text import level_code
 from cohortlens.models.examples import Examples
 from cohortlens.models.fitted import FittedModel
 from cohortlens.models.mllib import run_fits
@@ -47,7 +48,7 @@ class Comparison:
         """``scores``, cut down to the columns that mean something for the task."""
         counts = metrics.CONFUSION_COLUMNS if self.task.is_binary else []
         columns = ["model", "n_train", "n_test", *counts, *self.task.metrics.values(), "is_best"]
-        return self.scores().select(columns)
+        return self.scores().select(columns).orderBy(level_code(F.col("model"), self.task.models))
 
 
 def compare_models(

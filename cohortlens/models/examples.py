@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +43,17 @@ class Examples:
     ) -> "Examples":
         """Encode and split those rows of a stored ``table`` that have the task's target.
 
-        Levels and scaling come from all these rows, before the split.
+        Levels and scaling come from all these rows, unless ``settings.encode_from_train`` is set.
         """
         table = table.where(F.col(task.target).isNotNull())
         stratify = task.target if task.is_classification else None
-        encoder, split = in_parallel(
-            table.sparkSession,
-            [
-                lambda: FeatureEncoder.fit(table, predictors),
-                lambda: split_column(table, key, stratify, settings),
-            ],
-        )
+        draw_split = partial(split_column, table, key, stratify, settings)
+        if settings.encode_from_train:
+            split = draw_split()
+            encoder = FeatureEncoder.fit(table.where(split == TRAIN), predictors)
+        else:
+            fit_encoder = partial(FeatureEncoder.fit, table, predictors)
+            split, encoder = in_parallel(table.sparkSession, [draw_split, fit_encoder])
         target = F.col(task.target).alias("y_true")
         rows = materialise(table.select(*key, split.alias("split"), target, encoder.scaled()))
         label = F.col("y_true") if task.is_classification else F.lit(0)

@@ -14,11 +14,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def join_groups(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Left join on grouping columns, in which null is a value like any other."""
+def join_groups(
+    left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on grouping columns, in which null is a value like any other."""
     renamed = {name: f"_right_{name}" for name in group}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -59,7 +59,7 @@ class FeatureEncoder:
         numeric = [name for name in predictors.numeric if name in rows.columns]
         categorical = [name for name in predictors.categorical if name in rows.columns]
         profile = _profile(rows, numeric, categorical)
-        moments = {row.column: (_steady(row.mean), _steady(row.std)) for row in profile}
+        moments = {row.column: _steady(row.mean, row.std) for row in profile}
         features = [Feature(name, name, None, *moments.get(name, (None, None))) for name in numeric]
         for name in categorical:
             sizes = {row.level: row.n for row in profile if row.column == name}
@@ -121,8 +121,9 @@ def _indicators(column: str, prefix: str, sizes: dict[str, int]) -> list[Feature
     ]
 
 
-def _steady(moment: float) -> float:
-    return float(f"{moment:.{STEADY_DIGITS}g}")
+def _steady(mean: float, std: float) -> tuple[float, float]:
+    decimals = STEADY_DIGITS - math.ceil(math.log10(std or abs(mean) or 1))
+    return round(mean, decimals), round(std, decimals)
 
 
 def _number(column: str) -> Column:

@@ -1,10 +1,12 @@
 """Choose among, and compare, rows that share a primary key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.combine import join_groups
+
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
@@ -18,6 +20,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``stored`` with the ``incoming`` rows added or put in place of those with the same key.
+
+    While the incoming keys are few enough to broadcast, the stored rows are not shuffled.
+    """
+    return join_groups(stored, incoming.select(*key), key, "anti").unionByName(incoming)
+
+
 def changed_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``incoming`` rows that are new or differ from the stored ones, with their ``action``."""
     values = F.struct(*incoming.drop(*key).columns)
@@ -31,7 +41,9 @@ def changed_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     )
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     """An aggregate, not a window: a key repeated in a third of the rows shrinks in every task."""
     chosen = pick(F.struct(*rows.drop(*key).columns), F.struct(*order)).alias("_chosen")
     return rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*").select(*rows.columns)

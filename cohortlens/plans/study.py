@@ -198,7 +198,8 @@ class Study:
         )
         report = stack([reporting.metric_report(self._scores()), clusterings])
         # The report has a row per model and metric, so it is written as a single file.
-        folder.export_csv("metrics_csv", folder.store("metrics", report.coalesce(1)))
+        one_file = report.coalesce(1).sortWithinPartitions("tarea", "modelo", "metrica")
+        folder.export_csv("metrics_csv", folder.store("metrics", one_file))
 
     def _report_winners(self, folder: OutputFolder) -> None:
         pass_fail = self.comparison(PASS_FAIL)

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens import files
-from cohortlens.operators.merging import last_per_key
+from cohortlens.operators.merging import last_per_key, upserted
+from cohortlens.runtime import materialise
 from cohortlens.sinks.folder import OutputFolder
 
 BATCH = "batch"
@@ -46,8 +46,7 @@ class BatchedTable:
     def write(self, batch: int, rows: DataFrame) -> None:
         """Apply ``rows``, which hold no key twice, as batch number ``batch``."""
         if self.key and batch % SNAPSHOT_INTERVAL == 0 and (earlier := self._needed(batch - 1)):
-            versions = self._versions(earlier).unionByName(rows.withColumn(BATCH, F.lit(batch)))
-            rows = last_per_key(versions, self.key, [BATCH]).drop(BATCH)
+            rows = upserted(self._merged(earlier), materialise(rows), self.key)
         self.folder.store(f"{BATCH}={batch}", rows)
 
     def read(self) -> DataFrame:
@@ -55,10 +54,16 @@ class BatchedTable:
         needed = self._needed()
         if not needed:
             raise FileNotFoundError(f"no batch has been written to {self.folder.root}")
-        versions = self._versions(needed)
-        if self.key and len(needed) > 1:
-            versions = last_per_key(versions, self.key, [BATCH])
-        return versions.drop(BATCH)
+        return self._merged(needed)
+
+    def _merged(self, batches: list[int]) -> DataFrame:
+        snapshot, *later = batches
+        if not self.key or not later:
+            return self._versions(batches).drop(BATCH)
+        changes = self._versions(later)
+        if len(later) > 1:
+            changes = last_per_key(changes, self.key, [BATCH])
+        return upserted(self._versions([snapshot]), changes, self.key).drop(BATCH)
 
     def _needed(self, through: int | None = None) -> list[int]:
         batches = [batch for batch in self._finished() if through is None or batch <= through]

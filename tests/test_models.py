@@ -117,6 +117,13 @@ def test_a_forest_is_the_plain_mean_of_its_trees_even_with_unequal_groves(table)
     )
 
 
+def test_encoding_can_be_fitted_on_the_train_rows_alone(table):
+    settings = Settings(encode_from_train=True)
+    features, _, is_train = matrices(Examples.prepare(table, ["id"], SCORE, PREDICTORS, settings))
+    np.testing.assert_allclose(features[is_train].mean(axis=0), 0, atol=1e-9)
+    assert np.abs(features.mean(axis=0)).max() > 1e-3
+
+
 def test_a_forest_does_not_depend_on_how_its_input_is_stored(table):
     def predict(rows):
         examples = prepare(rows, PASS_FAIL)

@@ -9,7 +9,7 @@ from cohortlens.runtime import small_table
 from cohortlens.sinks.batches import SNAPSHOT_INTERVAL, BatchedTable
 from cohortlens.sinks.document import leaves, read_document, write_document
 from cohortlens.sinks.folder import OutputFolder
-from tests.support import in_order, tuples
+from tests.support import final_plan, in_order, tuples
 
 
 @pytest.fixture
@@ -33,6 +33,9 @@ def test_an_upsert_replaces_whole_rows_and_null_is_a_key(spark, folder):
     table.write(0, rows(spark, (1, "a"), (2, "b"), (None, "c")))
     table.write(1, rows(spark, (1, None), (3, "d"), (None, "e")))
     assert tuples(table.read()) == [(1, None), (2, "b"), (3, "d"), (None, "e")]
+    assert "hashpartitioning" not in final_plan(table.read())
+    table.write(2, rows(spark, (3, "f")))
+    assert tuples(table.read()) == [(1, None), (2, "b"), (3, "f"), (None, "e")]
 
 
 def test_a_snapshot_makes_earlier_batches_unnecessary(spark, folder):

@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever their batches, order and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlens.plans import enrolments_sql, evaluation_sql
 from cohortlens.schema import CLICKS, CSV_FILES, SAVED_PREDICTIONS, SUBMISSIONS
+from cohortlens.sinks import batches
 from cohortlens.sinks.batches import BatchedTable
+from cohortlens.sources.inputs import Locations
 from cohortlens.streaming import click_files, click_files_sql, enrolments, predictions
 from cohortlens.streaming.runner import STATE_DEFAULTS, Pace
-from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, assert_same_rows, run_sql, write_tables
+from tests.odd_tables import CLICK_HEADER, ODD_TABLES
+from tests.support import arrow_table, assert_same_rows, run_sql, tuples, write_tables
 
 STREAMED = (CLICKS, SUBMISSIONS, CSV_FILES, SAVED_PREDICTIONS)
 PARTS = 3
@@ -50,6 +54,8 @@ def test_a_restart_neither_loses_nor_recounts_rows(spark, tmp_path, monkeypatch,
     static = {table: rows for table, rows in ODD_TABLES.items() if table not in STREAMED}
     data = write_tables(tmp_path / "data", static)
     write = BatchedTable.write
+    # The batch that is interrupted and replayed is then also a snapshot.
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
 
     def run():
         return job(spark, data, str(tmp_path / "out"), Pace(files_per_batch=1))
@@ -66,3 +72,28 @@ def test_a_restart_neither_loses_nor_recounts_rows(spark, tmp_path, monkeypatch,
         patch.setattr(BatchedTable, "write", stop_before_the_commit)
         run()
     assert_same_rows(run(), run_sql(data, sql))
+
+
+def test_a_running_stream_loads_csv_files_as_they_land_in_a_folder(spark, tmp_path):
+    inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    arguments = (spark, Locations(csv_folder=str(inbox)), str(out_dir), Pace(interval="1 second"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(click_files.stream_click_file_load, *arguments)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for student in (1, 2):
+                delivery = tmp_path / f"delivery_{student}"
+                delivery.mkdir()
+                lines = [CLICK_HEADER, f"{student},1,AA,J,5,3", "too,few"]
+                (delivery / "student_vle.csv").write_text("\n".join(lines))
+                delivery.rename(inbox / delivery.name)
+                query.processAllAvailable()
+            # The call above may have ended with a trigger that listed the folder just too early.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result()) == [("AA", "J", 5, 6, 2, 2)]
+    assert spark.read.parquet(str(out_dir / "quarantine")).count() == 2

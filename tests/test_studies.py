@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cohortlens import schema
-from cohortlens.domain import MAIN_TASKS, PASS_FAIL, TASKS, Settings
+from cohortlens.domain import MAIN_TASKS, OUTCOME, PASS_FAIL, TASKS, Settings
 from cohortlens.plans import comparisons, study
 from cohortlens.plans.exploration_sql import DESCRIBE_STATISTICS
 from cohortlens.plans.study import Study
@@ -68,6 +69,14 @@ def test_reported_metrics_follow_from_the_written_predictions(finished, task):
                 assert value == pytest.approx(expected[task.metrics[name]])
 
 
+def test_confusion_matrices_count_the_stored_predictions(finished):
+    comparison = finished[0].comparison(OUTCOME)
+    cases = Counter(comparison.predictions().select("model", "y_test", "y_pred").collect())
+    cells = comparison.confusion().collect()
+    assert len(cells) == 3 * 4 * 4
+    assert {(row.model, row.y_test, row.y_pred): row.n for row in cells if row.n} == cases
+
+
 def test_summary_is_one_document_with_profile_and_results(finished, tiny_data):
     document = json.loads(Path(finished[0].summary_path).read_text("utf-8"))
     for row in run_sql(tiny_data, DESCRIBE_STATISTICS):
