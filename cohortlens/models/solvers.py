@@ -3,7 +3,7 @@
 MLlib's logistic regression is not used, because it divides each feature by its deviation over the
 train rows. One stuck click counter among the test rows makes that deviation tiny; the optimizer
 then gives up and returns all-zero coefficients without an error. Newton's method is indifferent
-to scale, and needs about ten passes over the rows instead of fifty.
+to scale, and needs only about ten passes over the rows.
 
 A solver never sees the rows. It is given a ``Total``, which sums a small matrix over them.
 """

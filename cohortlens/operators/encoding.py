@@ -6,6 +6,7 @@ feature's name, and is fitted in a single aggregation.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ CATALOG_SCHEMA = (
     "position int, feature string, source_column string, level string, mean double, std double"
 )
 
+Value = Column | float
+
 
 class Feature(NamedTuple):
     """One vector entry: a numeric column, or the indicator of one ``level`` of a category."""
@@ -38,13 +41,8 @@ class Feature(NamedTuple):
     mean: float | None
     std: float | None
 
-    def raw(self) -> Column:
-        if self.level is None:
-            return _number(self.source_column)
-        return (_category(self.source_column) == self.level).cast("double")
-
-    def scaled(self) -> Column:
-        return (self.raw() - self.mean) / self.std if self.std else F.lit(0.0)
+    def standardise(self, value: Value) -> Value:
+        return (value - self.mean) / self.std if self.std else 0.0
 
 
 @dataclass(frozen=True)
@@ -83,11 +81,31 @@ class FeatureEncoder:
 
     def raw(self) -> Column:
         """The unscaled vector, with missing numbers as 0."""
-        return F.array(*(entry.raw() for entry in self.features)).alias("features")
+        return self._vector(lambda _, value: value)
 
     def scaled(self) -> Column:
         """The standardised vector; a constant feature is 0."""
-        return F.array(*(entry.scaled() for entry in self.features)).alias("features")
+        return self._vector(Feature.standardise)
+
+    def _vector(self, convert: Callable[[Feature, Value], Value]) -> Column:
+        """One expression per source column, so the generated code doesn't grow with the levels."""
+        parts = []
+        for column in dict.fromkeys(entry.source_column for entry in self.features):
+            entries = [entry for entry in self.features if entry.source_column == column]
+            if entries[0].level is None:
+                parts.append(F.array(F.lit(convert(entries[0], _number(column)))))
+            else:
+                levels = F.lit([entry.level for entry in entries])
+                place = F.array_position(levels, _category(column)).cast("int")
+                off, on = ([convert(entry, flag) for entry in entries] for flag in (0.0, 1.0))
+                parts.append(_switched_on(place, F.lit(off), F.lit(on)))
+        return F.concat(*parts).alias("features")
+
+
+def _switched_on(place: Column, off: Column, on: Column) -> Column:
+    """The array ``off`` with the entry at ``place`` taken from ``on``; place 0 is none."""
+    pieces = F.slice(off, 1, place - 1), F.slice(on, place, 1), F.slice(off, place + 1, F.size(off))
+    return F.when(place > 0, F.concat(*pieces)).otherwise(off)
 
 
 def _profile(rows: DataFrame, numeric: list[str], categorical: list[str]) -> list[Row]:
