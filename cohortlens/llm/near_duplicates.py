@@ -195,8 +195,9 @@ def _compare(entrants: DataFrame, sets: DataFrame, alike: Similarity) -> DataFra
     ]
     sized = entrants.join(sets.select("node", "n_shingles"), "node")
     layout = sized.groupBy("arena").agg(*n_blocks).where(F.col("n_front") > 0)
-    front, back, dice = F.col("n_front"), F.col("n_back"), F.xxhash64("node")
-    block = F.when(challenges, F.pmod(dice, front)).otherwise(front + F.pmod(dice, back))
+    front, back = F.col("n_front"), F.col("n_back")
+    on_own_side = F.pmod(F.xxhash64("node"), F.when(challenges, front).otherwise(back))
+    block = on_own_side + F.when(challenges, 0).otherwise(front)
     # A block's challengers meet each other in any tile of theirs; only the last needs its own.
     partners = F.filter(
         F.sequence(F.lit(0), front + F.when(challenges, back).otherwise(0) - 1),
