@@ -141,7 +141,7 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     )
     both = followers.select("arena", F.explode(F.array("node", "arena")).alias("node")).distinct()
     roles = {"label": F.col("node"), "challenges": F.col("node") == F.col("arena")}
-    return materialise(both.withColumns(roles))
+    return both.withColumns(roles)
 
 
 def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -185,16 +185,18 @@ def _too_original(sets: DataFrame, alike: Similarity) -> DataFrame:
 def _compare(entrants: DataFrame, sets: DataFrame, alike: Similarity) -> DataFrame:
     """Links from each arena's challengers, as ``node``, to the ``other`` entrants that are alike.
 
-    Challengers and the rest are hashed into blocks separately. A tile pairs a block of challengers
-    with itself or a later block, so two entrants that don't challenge never meet.
+    Entrants without a set are left out. Challengers and the rest are hashed into blocks separately.
+    A tile pairs a block of challengers with a later one, so two entrants that don't challenge never
+    meet.
     """
     challenges, weight = F.col("challenges"), F.col("n_shingles") + NODE_WEIGHT
     n_blocks = [
         F.ceil(F.sum(F.when(side, weight).otherwise(0)) / alike.block_weight).alias(name)
         for name, side in {"n_front": challenges, "n_back": ~challenges}.items()
     ]
-    sized = entrants.join(sets.select("node", "n_shingles"), "node")
-    layout = sized.groupBy("arena").agg(*n_blocks).where(F.col("n_front") > 0)
+    sizes = sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles"))
+    entrants = materialise(entrants.join(sizes, "node"))
+    layout = entrants.groupBy("arena").agg(*n_blocks).where(F.col("n_front") > 0)
     front, back = F.col("n_front"), F.col("n_back")
     on_own_side = F.pmod(F.xxhash64("node"), F.when(challenges, front).otherwise(back))
     block = on_own_side + F.when(challenges, 0).otherwise(front)
