@@ -4,6 +4,7 @@ Each language has a Zstandard dictionary of raw content: excerpts of its own tex
 compressed with every dictionary, and belongs to the language that makes it smallest.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -16,19 +17,21 @@ from pyspark.sql import functions as F
 from cohortlens.llm.corpus import unicode_text
 
 UNDETERMINED = "und"
-EXCERPTS = 256
+EXCERPTS = 1024
 EXCERPT_CHARS = 256
-MAX_LANGUAGES = 500
+MAX_LANGUAGES = 200
 MIN_MARGIN = 0.01
-LEVEL = 3
 # A long text would soon serve as its own dictionary, so it is compressed window by window.
-WINDOW_BYTES = 2048
+WINDOW_BYTES = 1024
+# Zstandard stores a block raw if it gains little, and a short text would tie in all languages. A
+# run of zeros after each window is gain enough.
+BALLAST = bytes(40)
 
 
 def fit_dictionaries(
     labelled: DataFrame, excerpts: int = EXCERPTS, max_languages: int = MAX_LANGUAGES
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` that has a ``text`` with a letter.
+    """A dictionary for each ``lang`` that has a ``text`` with a letter, commonest first.
 
     It is a sample of at most ``excerpts`` pieces of ``EXCERPT_CHARS`` code points, drawn by hash
     from the whole of all its texts. So row order and copies don't matter. Rows with a null in either
@@ -41,17 +44,18 @@ def fit_dictionaries(
         .select("lang", F.explode(pieces).alias("excerpt"))
         .where(F.col("excerpt").rlike(r"\p{L}"))
         .groupBy("lang", F.pmod(draw, F.lit(excerpts)).alias("place"))
-        .agg(F.min_by("excerpt", draw).alias("excerpt"))
+        .agg(F.min_by("excerpt", draw).alias("excerpt"), F.count("*").alias("n"))
         .limit(max_languages * excerpts + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("place", "ascending")])
     )
-    content: dict[str, list[bytes]] = {}
-    for lang, excerpt in zip(sample["lang"].to_pylist(), _folded(sample["excerpt"])):
-        content.setdefault(lang, []).append(excerpt.as_py())
+    content, volume = defaultdict(list), Counter()
+    for row, excerpt in zip(sample.to_pylist(), _folded(sample["excerpt"]).to_pylist()):
+        content[row["lang"]].append(excerpt)
+        volume[row["lang"]] += row["n"]
     if len(content) > max_languages:
         raise ValueError(f"there are more than max_languages={max_languages} languages")
-    return {lang: b"\n".join(parts) for lang, parts in content.items()}
+    return {lang: b"\n".join(content[lang]) for lang, _ in volume.most_common()}
 
 
 def identify_languages(
@@ -64,18 +68,18 @@ def identify_languages(
 
     Only ``text`` is looked at: all of it, lower-cased. The score is the margin, the share of bytes
     that the best language saves against the second best; it is 1 if there is no second. Ties go to
-    the first language by name. A row is rejected if its score is under ``min_margin``, and keeps its
+    the earlier dictionary. A row is rejected if its score is under ``min_margin``, and keeps its
     best guess. A null text, or one without a letter, is ``und`` with score 0 and is rejected.
     Without dictionaries all texts are ``und``, and those with a letter aren't rejected.
 
     Null and repeated ids pass through, other columns are ignored, and no rows give no rows. Nothing
     is shuffled.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(dictionaries[language]) for language in languages]
+        compressors = [_compressor(content) for content in dictionaries.values()]
         names = pa.array([*languages, UNDETERMINED])
         for texts in batches:
             lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -99,24 +103,27 @@ def _closest(
     """For each text, the compressor that makes it smallest and its margin."""
     if len(compressors) < 2:
         return np.zeros(len(texts), int), np.full(len(texts), float(len(compressors)))
-    folded = [memoryview(text.as_buffer()) for text in _folded(texts)]
+    folded = _folded(texts).to_pylist()
     # One dictionary at a time stays in the processor's cache.
     sizes = np.array([[_compressed_size(text, c) for text in folded] for c in compressors])
     smallest, second = np.sort(sizes, axis=0)[:2]
     return sizes.argmin(axis=0), (second - smallest) / np.maximum(second, 1)
 
 
-def _compressed_size(text: memoryview, compressor: zstandard.ZstdCompressor) -> int:
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
     starts = range(0, len(text), WINDOW_BYTES)
-    return sum(len(compressor.compress(text[start : start + WINDOW_BYTES])) for start in starts)
+    return sum(len(compressor.compress(text[at : at + WINDOW_BYTES] + BALLAST)) for at in starts)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL,
-        source_size=WINDOW_BYTES,
-        dict_size=len(content),
+    reach = max(len(content) + 2 * WINDOW_BYTES, 1 << 12).bit_length()
+    parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        strategy=zstandard.STRATEGY_GREEDY,
+        window_log=reach,
+        chain_log=reach - 1,
+        hash_log=reach - 2,
+        search_log=3,
         min_match=4,
         write_content_size=False,
     )
