@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 SLAB_BYTES = 2 << 20
 
 
-def slabs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of about ``SLAB_BYTES`` of ``column``, which bounds working memory."""
+def slabs(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLAB_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``n_bytes`` of ``column``, which bounds working memory."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for run in runs(starts // SLAB_BYTES):
+        for run in runs(starts // n_bytes):
             yield batch[run]
 
 

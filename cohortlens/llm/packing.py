@@ -4,12 +4,12 @@ With attention masked at document borders, a piece of n tokens costs n + w n^2.
 longest first, and each goes to the cheapest sequence that still has room for it, so that the
 sequences of a training step take about equally long.
 
-Each task packs its own documents, in pools of a few thousand sequences. A pool pads less than one
-sequence in all, so nothing would be gained by shuffling the tokens.
+Each task packs its own documents, in pools of a few thousand sequences. That costs less than one
+sequence of padding per pool, so nothing would be gained by shuffling the tokens.
 """
 
 import heapq
-import json
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cohortlens.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, slabs
+from cohortlens.llm.arrays import binary_array, offsets_of, slabs
 from cohortlens.llm.bpe import ID_TYPE
 from cohortlens.llm.corpus import unicode_text
-from cohortlens.llm.word_cache import WordCache
+from cohortlens.llm.word_cache import CALL_BYTES, WordCache
+from cohortlens.llm.word_encoder import WordEncoder
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -34,20 +34,21 @@ PIECE_SCHEMA = (
 )
 # A sequence's id is its partition's number, followed by this many bits that count within it.
 SEQUENCE_BITS = 32
-WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences of ``capacity`` tokens, in which ``end_id`` closes each document.
 
-    ``attention_weight`` is w, which is 1 / (6 d) for a transformer of width d. A pool is packed as
-    soon as it holds ``pool_tokens``.
+    ``attention_weight`` is w, which is 1 / (6 d) for a transformer of width d. ``slack`` is the
+    share of padding that is accepted so that fewer documents have to be cut. A pool is packed as soon
+    as it holds ``pool_tokens``.
     """
 
     capacity: int = 1024
     end_id: int = 0
     attention_weight: float = 1 / (6 * 1024)
+    slack: float = 0.005
     pool_tokens: int = 4_000_000
 
     def cost(self, length: int) -> float:
@@ -76,11 +77,10 @@ def pack_documents(
     other, other columns are ignored, and no rows give no rows. The sequences depend on which rows
     share a partition but not on their order, so a task that is run again makes the same ones.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_byte_level(json.loads(definition))
+    encoder = WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     rows = documents.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
     rows = rows.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    return rows.mapInArrow(partial(_pack_partition, definition, packing), PIECE_SCHEMA)
+    return rows.mapInArrow(partial(_pack_partition, encoder, packing), PIECE_SCHEMA)
 
 
 def training_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -103,14 +103,15 @@ def training_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataF
 
 
 def balance(lengths: Sequence[int], packing: Packing) -> list[Piece]:
-    """Pack documents of these ``lengths`` into as few sequences as hold all their tokens.
+    """Pack documents of these ``lengths`` into as few sequences as hold them and the slack.
 
     A document that fits nowhere fills the roomiest sequence, and its rest waits for its turn.
     """
-    capacity = packing.capacity
+    capacity, total = packing.capacity, sum(lengths)
+    n_sequences = max(math.ceil(total / capacity), int(total * (1 + packing.slack) / capacity))
     waiting = sorted((-length, document, 0) for document, length in enumerate(lengths))
     # Lengths only fall, so a sequence that has room for one piece has room for the next.
-    by_fill = [(0, 0.0, sequence) for sequence in range(-(-sum(lengths) // capacity))]
+    by_fill = [(0, 0.0, sequence) for sequence in range(n_sequences)]
     with_room: list[tuple[float, int, int]] = []
     pieces = []
     while waiting:
@@ -132,15 +133,15 @@ def balance(lengths: Sequence[int], packing: Packing) -> list[Piece]:
 
 
 def _pack_partition(
-    definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]
+    encoder: WordEncoder, packing: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     next_sequence = first["part"][0].as_py() << SEQUENCE_BITS
-    cache = WordCache(_WordEncoder(definition))
+    cache = WordCache(encoder.start())
     encoded = (
         pa.record_batch({"doc_id": slab["doc_id"], "ids": cache.encode(slab["text"])})
-        for slab in slabs(chain([first], batches), "text")
+        for slab in slabs(chain([first], batches), "text", CALL_BYTES)
     )
     for pool in _pools(encoded, packing.pool_tokens):
         pieces = _pack_pool(pool, packing, next_sequence)
@@ -178,39 +179,3 @@ def _pack_pool(pool: pa.RecordBatch, packing: Packing, first_sequence: int) -> p
             "ids": binary_array(cut, offsets_of(length)),
         }
     )
-
-
-class _WordEncoder:
-    """Has the tokenizer encode many words per call, and tells their ids apart by counting bytes."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def __call__(self, words: pa.StringArray) -> pa.ListArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids: list[int] = []
-        for at in range(0, len(listed), WORDS_PER_CALL):
-            ids += self._tokenizer.encode_batch_fast(
-                [listed[at : at + WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-        flat = np.array(ids, np.int32)
-        return list_array(flat, offsets_of(self._token_bytes[flat]).searchsorted(flat_bytes(words)[1]))
-
-
-def _require_byte_level(definition: dict) -> None:
-    """Only under these settings are a text's ids those of its words in a row."""
-    splitter = definition.get("pre_tokenizer") or {}
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or definition.get("normalizer")
-        or not all(token["special"] for token in definition.get("added_tokens", []))
-    ):
-        raise ValueError("the tokenizer must be a plain byte-level BPE")
