@@ -15,7 +15,7 @@ DISTANCE_FLOOR = 0.01
 
 
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
-    """Up to ``n_lists`` centroids with about equal shares of the sample, and none without a share."""
+    """Up to ``n_lists`` centroids with about equal, non-empty shares of the sample."""
     centroids = _unit(np.array(_bisect(sample, min(n_lists, len(sample)))))
     for _ in range(SETTLING_PASSES):
         nearest = _nearest(sample, centroids)
@@ -25,7 +25,7 @@ def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Centroids, each linked to its nearest others and, to keep the graph in one piece, the next."""
+    """Centroids, each linked to its nearest others and, to keep the graph whole, the next."""
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
@@ -41,8 +41,8 @@ class CentroidGraph:
     def postings(self, points: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
         """The lists that each point is stored in, nearest first, with -1 for unused replicas.
 
-        A point near a boundary also goes to lists within ``ratio`` times its least distance. It skips
-        one whose centroid is nearer to that of a list it is in: the same queries visit both.
+        A point near a boundary also goes to lists within ``ratio`` times its least distance. It
+        skips one whose centroid is nearer to that of a list it is in: the same queries visit both.
         """
         distances = self.distances(points)
         lists = _smallest(distances, replicas)

@@ -11,10 +11,10 @@ from cohortlens.runtime import materialise
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that reaches a smaller one, with the smallest as its ``component``.
 
-    ``links`` has the columns ``node`` and ``other``. Large-star and small-star steps alternate until
-    every component is a star (Kiveris and others, "Connected components in MapReduce and beyond",
-    2014), so a long chain takes a logarithmic number of them. Minima are combined within each task,
-    and the joins are between checkpoints, where adaptive execution splits a hub's links.
+    ``links`` has the columns ``node`` and ``other``. Large-star and small-star steps alternate
+    until every component is a star (Kiveris and others, "Connected components in MapReduce and
+    beyond", 2014), so a long chain takes a logarithmic number of them. Minima are combined within
+    each task, and the joins are between checkpoints, where adaptive execution splits a hub's links.
     """
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")

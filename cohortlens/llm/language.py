@@ -34,8 +34,8 @@ def fit_dictionaries(
     """A dictionary for each ``lang`` that has a ``text`` with a letter, commonest first.
 
     It is a sample of at most ``excerpts`` pieces of ``EXCERPT_CHARS`` code points, drawn by hash
-    from the whole of all its texts. So row order and copies don't matter. Rows with a null in either
-    column teach nothing. More than ``max_languages`` languages are an error.
+    from the whole of all its texts. So row order and copies don't matter. Rows with a null in
+    either column teach nothing. More than ``max_languages`` languages are an error.
     """
     pieces = F.regexp_extract_all(unicode_text(), F.lit(f"(?s).{{1,{EXCERPT_CHARS}}}"), 0)
     draw = F.xxhash64("excerpt")

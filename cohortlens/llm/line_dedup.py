@@ -25,10 +25,10 @@ def remove_repeats(
     """The ``carry`` columns of each row, its ``text`` without repeats, and what was ``removed``.
 
     Units are equal if they differ only in case and white space. The earliest occurrence in the
-    corpus stays: that in the document of lowest ``rank``, and there the first. The others go, unless
-    an unbroken run of them has fewer than ``min_words`` words, because a lone "Yes." repeats by
-    chance. Blank units stay. ``removed`` lists ``start`` and ``end`` in code points of the original
-    text, and the ``kept_doc_id`` and ``kept_start`` of the occurrence that stayed.
+    corpus stays: that in the document of lowest ``rank``, and there the first. The others go,
+    unless an unbroken run of them has fewer than ``min_words`` words, because a lone "Yes." repeats
+    by chance. Blank units stay. ``removed`` lists ``start`` and ``end`` in code points of the
+    original text, and the ``kept_doc_id`` and ``kept_start`` of the occurrence that stayed.
 
     A null text stays null, an empty one stays empty, and long ones are read whole. Null ranks come
     last, and a hash of the text decides ties. Rows that are equal in id, rank and text are one

@@ -4,8 +4,8 @@ Equal shingle sets are merged into one node first. Nodes that agree in a band of
 bucket, and every pair in a bucket is a candidate. The pairs are never listed, and none is skipped
 unless it can't change a class:
 
-1. Each node is compared with one hub, the most central node of its buckets, and takes the hub as its
-   label if they are alike. That settles a group of near copies in linear time, however large.
+1. Each node is compared with one hub, the most central node of its buckets, and takes the hub as
+   its label if they are alike. That settles a group of near copies in linear time, however large.
 2. A bucket with several labels is still open. A node in it drops out if so many of its shingles are
    its own that it can't be like any other, which disposes of pages that only share boilerplate.
 3. The remaining outsiders are compared with all the rest, in tiles of bounded size.
@@ -59,7 +59,7 @@ def near_duplicate_classes(documents: DataFrame, alike: Similarity = Similarity(
     component and is kept. Rows that share an id are one document, linked by any of its texts, and
     each comes back. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty()).toDF("node", "text")
     sketches = materialise(
         texts.mapInArrow(partial(_banded, alike), f"{SET_COLUMNS}, bands array<long>")
     )
@@ -95,7 +95,8 @@ def drop_near_duplicates(documents: DataFrame, alike: Similarity = Similarity())
         .where(~F.col("kept") | (F.col("n") > 1))
     )
     single = documents.join(lookup_table(verdicts.select("doc_id")), "doc_id", "anti")
-    repeated = documents.join(lookup_table(verdicts.where("kept").select("doc_id")), "doc_id", "semi")
+    shared_ids = lookup_table(verdicts.where("kept").select("doc_id"))
+    repeated = documents.join(shared_ids, "doc_id", "semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     first = repeated.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
     return single.unionByName(first.select("row.*"))
@@ -224,7 +225,7 @@ def _compare(entrants: DataFrame, sets: DataFrame, alike: Similarity) -> DataFra
 
 
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare each challenger with all after it. Nodes already known to be connected are skipped."""
+    """Compare each challenger with all after it. Nodes known to be connected are skipped."""
     tile = tile.sort_by([("challenges", "descending"), ("node", "ascending")])
     nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
     shingles = tile["shingles"].combine_chunks()

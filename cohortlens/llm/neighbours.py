@@ -2,8 +2,9 @@
 
 Only the centroids and a graph over them are held in memory (Chen and others, "SPANN", 2021). Every
 vector is posted to the list of its nearest centroid and, if it lies near a boundary, to a few more.
-A query walks the graph, and visits the lists whose centroids are within a ratio of the nearest one's
-distance. That ratio is not guessed: it is set from the exact neighbours of a sample of the queries.
+A query walks the graph, and visits the lists whose centroids are within a ratio of the nearest
+one's distance. That ratio is not guessed: it is set from the exact neighbours of a sample of the
+queries.
 
 One more coordinate gives all vectors the same length, which turns the largest inner product into
 the least distance. Scores are always computed on the original vectors, in double precision.
@@ -34,10 +35,10 @@ SEGMENT_BITS = 32
 class IndexSettings:
     """There is a list for every ``list_size`` vectors, up to ``max_lists``.
 
-    The centroids are fitted on at most ``sample_size`` vectors, and all vectors are indexed. Each is
-    stored in up to ``replicas`` lists within ``boundary_ratio`` times its least distance. A list is
-    hashed into segments of about ``segment_size``, and a query visits them all. The pruning ratio is
-    set so that ``trial_queries`` queries reach ``target_recall``.
+    The centroids are fitted on at most ``sample_size`` vectors, and all vectors are indexed. Each
+    is stored in up to ``replicas`` lists within ``boundary_ratio`` times its least distance. A list
+    is hashed into segments of about ``segment_size``, and a query visits them all. The pruning
+    ratio is set so that ``trial_queries`` queries reach ``target_recall``.
     """
 
     list_size: int = 128
@@ -91,17 +92,19 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, gets all others if
-    there are fewer than ``k``, and ties go to the smaller id. A row takes no part if its id or vector
-    is null, if the vector is zero or holds a null or non-finite number, or if it hasn't the commonest
-    length. Rows that share an id count as one, with their best score. Other columns are ignored, and
-    no rows give no rows.
+    Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, gets all others
+    if there are fewer than ``k``, and ties go to the smaller id. A row takes no part if its id or
+    vector is null, if the vector is zero or holds a null or non-finite number, or if it hasn't the
+    commonest length. Rows that share an id count as one, with their best score. Other columns are
+    ignored, and no rows give no rows.
     """
     index = build_index(vectors, settings)
     return search(index, queries, k) if index else _no_matches(queries)
 
 
-def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex | None:
+def build_index(
+    vectors: DataFrame, settings: IndexSettings = IndexSettings()
+) -> VectorIndex | None:
     """An index of all usable vectors, if there is one."""
     vectors = _usable(vectors)
     shape = (

@@ -41,8 +41,8 @@ class Packing:
     """Sequences of ``capacity`` tokens, in which ``end_id`` closes each document.
 
     ``attention_weight`` is w, which is 1 / (6 d) for a transformer of width d. ``slack`` is the
-    share of padding that is accepted so that fewer documents have to be cut. A pool is packed as soon
-    as it holds ``pool_tokens``.
+    share of padding that is accepted so that fewer documents have to be cut. A pool is packed as
+    soon as it holds ``pool_tokens``.
     """
 
     capacity: int = 1024
@@ -72,10 +72,11 @@ def pack_documents(
     token in a text is ordinary text. ``start`` counts the document's ids before the piece, and
     ``offset`` the sequence's. ``ids`` holds little-endian unsigned 32-bit numbers.
 
-    A null or empty text is just the end id. A long one fills whole sequences, and its rest is packed.
-    Equal lengths go in the order of ``doc_id``. Repeated rows and rows without id are packed like any
-    other, other columns are ignored, and no rows give no rows. The sequences depend on which rows
-    share a partition but not on their order, so a task that is run again makes the same ones.
+    A null or empty text is just the end id. A long one fills whole sequences, and its rest is
+    packed. Equal lengths go in the order of ``doc_id``. Repeated rows and rows without id are
+    packed like any other, other columns are ignored, and no rows give no rows. The sequences depend
+    on which rows share a partition but not on their order, so a task that is run again makes the
+    same ones.
     """
     encoder = WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     rows = documents.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
@@ -84,7 +85,7 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded with the end id, piece ``lengths`` and ``cost``."""
+    """Per ``sequence_id``: its ``ids`` padded with the end id, piece ``lengths`` and ``cost``."""
     padding = F.lit(np.array(packing.end_id, ID_TYPE).tobytes())
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda done, more: F.concat(done, more))
     return (

@@ -91,7 +91,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack the documents into training sequences, and list where each piece lies."""
     return packing_manifest(read_table(spark, folder, "documents"), tokenizer_dir)
 
@@ -100,16 +102,21 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """The pieces of ``packing.pack_documents``, each with a checksum in place of its ids."""
     pieces = packing.pack_documents(documents, vocabulary_file(PACKING_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the twenty nearest of all embeddings for every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
-def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode each document and decode it again, with a digest of either result."""
     ranks = bpe.read_ranks(vocabulary_file(MULTILINGUAL_RANKS, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)

@@ -38,10 +38,10 @@ def assign_shards(
     """The ``carry`` columns of each row, with its ``size``, its ``shard`` and its ``slot`` there.
 
     Rows with an equal ``group`` value, null included, get consecutive slots of one shard. Slots
-    count from 0 without gaps. The result doesn't depend on the input's partitioning: groups of equal
-    size go in the order of their values. A null or negative size counts as 0. Repeated rows and rows
-    with a null ``row_id`` get slots of their own, other columns are ignored, and no rows give no
-    rows. Only the carried columns are shuffled, so a long text costs just its digest.
+    count from 0 without gaps. The result doesn't depend on the input's partitioning: groups of
+    equal size go in the order of their values. A null or negative size counts as 0. Repeated rows
+    and rows with a null ``row_id`` get slots of their own, other columns are ignored, and no rows
+    give no rows. Only the carried columns are shuffled, so a long text costs just its digest.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -1,8 +1,9 @@
 """Web archives as seekable Zstandard bundles, with an index from record ids to their places.
 
-Tasks write the bundles straight to the archive's folder, through PyArrow's file systems, under names
-that no other attempt uses. The index is a Parquet table that Spark commits, and only the bundles
-that it names belong to the archive. So what a lost or duplicated task leaves behind is never read.
+Tasks write the bundles straight to the archive's folder, through PyArrow's file systems, under
+names that no other attempt uses. The index is a Parquet table that Spark commits, and only the
+bundles that it names belong to the archive. So what a lost or duplicated task leaves behind is
+never read.
 """
 
 import uuid
@@ -26,7 +27,6 @@ from cohortlens.llm.arrays import SLAB_BYTES, slabs
 from cohortlens.llm.corpus import lookup_table, text_or_empty
 from cohortlens.llm.seekable import FrameReader, FrameWriter
 from cohortlens.runtime import materialise, spread
-from cohortlens.sinks.folder import OutputFolder
 
 INDEX, BUNDLES = "index", "bundles"
 INDEX_SCHEMA = pa.schema(
@@ -71,29 +71,35 @@ def write_archive(
 ) -> DataFrame:
     """Archive each row's ``page_id``, ``url`` and ``html`` in ``folder``, and return the index.
 
-    Of pages with equal payloads that are large enough, that with the largest id is the response, and
-    the others are revisits of it. Ties go by record id, and a null id is smallest. A null text is an
-    empty payload, and one longer than a frame gets a frame to itself. A null address is
+    Of pages with equal payloads that are large enough, that with the largest id is the response,
+    and the others are revisits of it. Ties go by record id, and a null id is smallest. A null text
+    is an empty payload, and one longer than a frame gets a frame to itself. A null address is
     ``about:blank``, and what may not stand in one is percent-encoded. Repeated rows give repeated
     records. Other columns are ignored, and no rows give an empty index.
 
-    ``captured`` dates the records; it is now by default. An earlier index is replaced.
+    ``captured`` dates the records; it is now by default. A folder takes only one archive.
     """
     spark = pages.sparkSession
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, _bundle_folder(spark, folder), layout, date)
     records = _with_originals(pages, layout.revisit_bytes)
     index = records.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA))
-    return OutputFolder(spark, folder).store(INDEX, index)
+    index.write.parquet(files.join(folder, INDEX))
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each record lies: its bundle, its frame there, and its offset in that frame."""
+    return spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(files.join(folder, INDEX))
 
 
 def read_records(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
     """The archive's records as in ``RECORD_SCHEMA``, or those whose index entry meets ``where``.
 
-    Only the frames that hold them are read. A revisit has a null payload, and the id of the response
-    in ``refers_to``. A damaged bundle is an error.
+    Only the frames that hold them are read. A revisit has a null payload, and the id of the
+    response in ``refers_to``. A damaged bundle is an error.
     """
-    index = OutputFolder(spark, folder).load(INDEX)
+    index = read_index(spark, folder)
     wanted = index if where is None else index.where(where)
     places = wanted.select("bundle", "frame", "offset", "length")
     places = places.withColumn("stretch", F.floor(F.col("frame") / FRAMES_PER_READ))
@@ -165,8 +171,8 @@ def _write_bundles(
                 for page in chain([first], pages):
                     record = warc_records.page_record(page, date)
                     frame, offset = frames.append(record)
-                    place = {"bundle": name, "frame": frame, "offset": offset, "length": len(record)}
-                    yield {"record_id": page["record_id"], "page_id": page["page_id"], **place}
+                    entry = page["record_id"], page["page_id"], name, frame, offset, len(record)
+                    yield dict(zip(INDEX_SCHEMA.names, entry))
                     if sink.tell() >= layout.bundle_bytes:
                         break
                 frames.finish()

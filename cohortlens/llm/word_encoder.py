@@ -28,7 +28,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         if not _is_plain_byte_level(parsed):
-            raise ValueError("the tokenizer must be a plain byte-level BPE, with ids in merge order")
+            raise ValueError("the tokenizer must be a plain byte-level BPE with ids in merge order")
         hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
         to_bytes = dict(enumerate(hidden, start=0x100))
         special = {token["content"] for token in parsed["added_tokens"]}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.runtime import small_table
 
+TEXTS = "doc_id long, text string"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
@@ -17,7 +18,7 @@ CLASHING_NAMES = (
 ).split()
 
 
-def documents(spark, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
+def documents(spark, rows: Iterable[Sequence], schema: str = TEXTS) -> DataFrame:
     """A table of ``rows`` that also has a column of every clashing name."""
     table = small_table(spark, rows, schema).coalesce(3)
     return table.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("clash")))
@@ -38,7 +39,7 @@ def by_id(rows: DataFrame) -> dict:
 
 def awkward_texts() -> list[str]:
     """Mixtures of everything at which a tokenizer's split pattern changes its mind."""
-    parts = [" ", " ", "\n", "\r\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\0", "﻿"]
-    parts += "the 's 'LL ' 12 ½ ... é é 漢字 😀 Жук <|endoftext|> — aaaa".split()
+    parts = [" ", " ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\0", "\ufeff"]
+    parts += "the 's 'LL ' 12 ½ ... é e\u0301 漢字 😀 Жук <|endoftext|> — aaaa".split()
     dice = random.Random(0)
     return ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(1500)]

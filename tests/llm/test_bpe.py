@@ -21,8 +21,9 @@ def ranks():
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
@@ -31,7 +32,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     found = bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks, ["doc_id", "ids"])
     encode = library_encoder(ranks)
     assert tuples(found) == in_order(
-        (n, np.array(encode(text or ""), "<u4").tobytes(), (text or "").encode()) for n, text in rows
+        (n, np.array(encode(text or ""), "<u4").tobytes(), (text or "").encode())
+        for n, text in rows
     )
     assert "Exchange" not in final_plan(found)
 
@@ -54,6 +56,6 @@ def test_texts_without_tokens_and_broken_input(spark, ranks):
     assert tuples(bpe.encode(documents(spark, [(1, None)]), ranks)) == [(1, b"")]
     # The stray byte and the unknown id are made up for the test.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
-    assert tuples(bpe.decode(bpe.encode(broken, ranks), ranks)) == [(1, "a�".encode())]
+    assert tuples(bpe.decode(bpe.encode(broken, ranks), ranks)) == [(1, "a\ufffd".encode())]
     with pytest.raises(PythonException, match="not in the vocabulary"):
         bpe.decode(spark.sql("SELECT 1 AS doc_id, X'FFFFFFFF' AS ids"), ranks).collect()

@@ -31,7 +31,8 @@ def test_fingerprints_add_lane_by_lane(spark):
 
 
 def test_updates_equal_a_fresh_fingerprint(spark):
-    pairs = [("a\nb\nc", "a\nx"), ("a\na", "a"), ("", "b\nc"), ("a", None), (None, None), ("a", "b\na")]
+    pairs = [("a\nb\nc", "a\nx"), ("a\na", "a"), ("", "b\nc"), ("a", "b\na")]
+    pairs += [("a", None), (None, None)]
     old, new = F.col("old"), F.col("new")
     stored = fp.from_hex(fp.to_hex(fp.fingerprint(old)))
     rows = documents(spark, pairs, "old string, new string").select(
@@ -46,7 +47,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     pairs = [(k, "\n".join(LINES[:20]), "\n".join(LINES[k : k + 20])) for k in (0, 1, 5, 10, 20)]
     pairs += [(30, None, ""), (31, None, "a")]
     likeness = fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b")))
-    found = dict(documents(spark, pairs, "k int, a string, b string").select("k", likeness).collect())
+    table = documents(spark, pairs, "k int, a string, b string")
+    found = dict(table.select("k", likeness).collect())
     assert (found.pop(0), found.pop(30), found.pop(31)) == (1, 1, 0)
     for k, value in found.items():
         assert 0 <= value < 1

@@ -51,8 +51,10 @@ def test_paragraphs_and_another_rank(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, LINE), (1, None), (2, ""), *[(3, f"{LINE}\n{LINE}")] * 2, (4, f"{LINE}\n" * 30_000)]
+    rows = [(None, LINE), (1, None), (2, ""), *[(3, f"{LINE}\n{LINE}")] * 2]
+    rows += [(4, f"{LINE}\n" * 30_000)]
     found = remove_repeats(documents(spark, rows)).select("doc_id", "text", F.size("removed"))
-    expected = [(None, "", 1), (1, None, 0), (2, "", 0), *[(3, f"{LINE}\n", 1)] * 2, (4, "", 30_000)]
+    expected = [(None, "", 1), (1, None, 0), (2, "", 0), *[(3, f"{LINE}\n", 1)] * 2]
+    expected += [(4, "", 30_000)]
     assert tuples(found) == in_order(expected)
     assert remove_repeats(documents(spark, [])).collect() == []

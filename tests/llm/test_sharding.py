@@ -12,9 +12,8 @@ SCHEMA = "doc_id long, team string, weight long"
 
 
 def assign(table, shards, **options):
-    return assign_shards(
-        table, shards, group=F.col("team"), size=F.col("weight"), carry=["doc_id", "team"], **options
-    )
+    group, size = F.col("team"), F.col("weight")
+    return assign_shards(table, shards, group=group, size=size, carry=["doc_id", "team"], **options)
 
 
 def random_rows(n):
@@ -62,7 +61,7 @@ def test_many_lots_level_the_shards_around_a_hot_group(spark, tmp_path):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None), (1, None, 5), (2, "a", -3), (3, "b", 5), (3, "b", 5), (4, "", 2**40)]
+    rows = [(None, None, None), (1, None, 5), (2, "a", -3), *[(3, "b", 5)] * 2, (4, "", 2**40)]
     found = assign(documents(spark, rows, SCHEMA), 40).collect()
     assert len(found) == len(rows)
     assert checked_loads(found) == {0: 2**40, 1: 10, 2: 5, 3: 0}
