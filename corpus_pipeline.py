@@ -22,8 +22,8 @@ BESIDE_TEXT = [name for name in DOCUMENT_COLUMNS if name != "text"]
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and those without a text or a letter.
 
-    The languages are learned from the labelled documents. A null label is filled with the prediction.
-    Repeated rows and rows without id are judged like any other.
+    The languages are learned from the labelled documents. A null label is filled with the
+    prediction. Repeated rows and rows without id are judged like any other.
     """
     judged = identify_languages(docs, fit_dictionaries(docs), carry=DOCUMENT_COLUMNS)
     kept = judged.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred"))
@@ -68,11 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored under its name and read again."""
+    """Apply all stages to ``documents``. Each result is written to a new folder and read again."""
     out = OutputFolder.open(spark, out_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = out.store(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(out.path(name))
+        docs = spark.read.parquet(out.path(name))
     return docs
 
 
