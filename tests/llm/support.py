@@ -39,7 +39,7 @@ def by_id(rows: DataFrame) -> dict:
 
 def awkward_texts() -> list[str]:
     """Mixtures of everything at which a tokenizer's split pattern changes its mind."""
-    parts = [" ", " ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\0", "\ufeff"]
+    parts = ["\r\n", *"  \n\t\xa0\u2003\u3000\x85\x1c\0\ufeff"]
     parts += "the 's 'LL ' 12 ½ ... é e\u0301 漢字 😀 Жук <|endoftext|> — aaaa".split()
     dice = random.Random(0)
     return ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(1500)]
