@@ -21,6 +21,8 @@ AGE_BANDS = ("0-35", "35-55", "55<=")
 
 PASSING_OUTCOMES = ("Pass", "Distinction")
 MISSING_CATEGORY = "None"
+# Vectors are dense. More levels than this suggests that free text has got into a category column.
+MAX_FEATURES = 10_000
 
 
 @dataclass(frozen=True)
@@ -144,11 +146,18 @@ BINARY_TASKS = tuple(task for task in TASKS if task.is_binary)
 
 @dataclass(frozen=True)
 class Settings:
-    """How a study splits its rows and fits its models."""
+    """How a study splits its rows and fits its models.
+
+    A tree tries up to ``tree_bins`` - 1 thresholds per numeric feature: quantiles that MLlib takes
+    from a seeded sample of 10,000 train rows, or ``tree_bins`` squared if that is more. Needing
+    more than ``max_features`` features is an error.
+    """
 
     seed: int = 42
     test_share: float = 0.25
     encode_from_train: bool = False
+    max_features: int = MAX_FEATURES
+    tree_bins: int = 32
     forest_trees: int = 200
     forest_depth: int = 12
     boosting_stages: int = 100

@@ -10,7 +10,6 @@ from cohortlens.domain import DEFAULTS, Settings, Task
 from cohortlens.functions.text import level_code
 from cohortlens.models.examples import Examples
 from cohortlens.models.fitted import FittedModel
-from cohortlens.models.mllib import run_fits
 from cohortlens.models.supervised import FIT
 from cohortlens.operators import metrics, reporting
 from cohortlens.operators.combine import join_groups, stack
@@ -63,7 +62,7 @@ def compare_models(
         export_model(folder, task, name, own_cases)
         return model, own_cases
 
-    fitted = run_fits(examples.rows, [partial(fit_and_predict, name) for name in task.models])
+    fitted = in_parallel(spark, [partial(fit_and_predict, name) for name in task.models])
     models = {model.name: model for model, _ in fitted}
     cases = stack(own_cases for _, own_cases in fitted)
 

@@ -1,13 +1,15 @@
 """The encoded and split rows that all models of one task share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Predictors, Settings, Task
+from cohortlens.models.mllib import fitting_layout, tree_vector
 from cohortlens.operators.encoding import FeatureEncoder
 from cohortlens.operators.splitting import TEST, TRAIN, split_column
 from cohortlens.runtime import in_parallel, materialise
@@ -31,6 +33,7 @@ class Examples:
     n_test: int
     train_classes: tuple[int, ...]
     test_classes: tuple[int, ...]
+    _laying_out: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(
@@ -48,12 +51,26 @@ class Examples:
         table = table.where(F.col(task.target).isNotNull())
         stratify = task.target if task.is_classification else None
         draw_split = partial(split_column, table, key, stratify, settings)
+        encode = partial(
+            FeatureEncoder.fit, predictors=predictors, max_features=settings.max_features
+        )
         if settings.encode_from_train:
             split = draw_split()
-            encoder = FeatureEncoder.fit(table.where(split == TRAIN), predictors)
+            encoder = encode(table.where(split == TRAIN))
         else:
-            fit_encoder = partial(FeatureEncoder.fit, table, predictors)
-            split, encoder = in_parallel(table.sparkSession, [draw_split, fit_encoder])
+            split, encoder = in_parallel(table.sparkSession, [draw_split, partial(encode, table)])
+        return cls.of(table, key, task, encoder, split)
+
+    @classmethod
+    def of(
+        cls,
+        table: DataFrame,
+        key: Sequence[str],
+        task: Task,
+        encoder: FeatureEncoder,
+        split: Column,
+    ) -> "Examples":
+        """All rows of ``table``, with a given encoding and ``split``."""
         target = F.col(task.target).alias("y_true")
         rows = materialise(table.select(*key, split.alias("split"), target, encoder.scaled()))
         label = F.col("y_true") if task.is_classification else F.lit(0)
@@ -83,3 +100,13 @@ class Examples:
             return F.bround("y_true", TARGET_DECIMALS).alias("label")
         classes = F.lit(list(self.train_classes)).cast("array<int>")
         return (F.array_position(classes, F.col("y_true")) - 1).alias("label")
+
+    def tree_rows(self) -> DataFrame:
+        """The train rows' ``features`` and ``label``, laid out once for all tree models."""
+        with self._laying_out:
+            return self._tree_rows
+
+    @cached_property
+    def _tree_rows(self) -> DataFrame:
+        vector = tree_vector(self.encoder.n_numeric, len(self.encoder.features))
+        return fitting_layout(self.train, self.key, self.n_train, vector, self.label)

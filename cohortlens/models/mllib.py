@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from threading import Condition
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.runtime import CONCURRENT_CALLS, T, in_parallel, materialise
+from cohortlens.runtime import T, in_parallel, materialise
 
 # A fit runs hundreds of short Spark jobs, so a task needs enough rows to be worth starting.
 # Partitions are added early to use a small cluster's cores, and then grow to their full size.
@@ -15,11 +18,48 @@ MOST_ROWS_PER_PARTITION = 400_000
 SMALL_CLUSTER_PARTITIONS = 8
 
 # On small inputs a fit spends most of its time between tasks, so several can share a core.
-FITS_PER_CORE = 4
+FITS_PER_CORE = 3
 
 
-def fitting_layout(rows: DataFrame, key: Sequence[str], n_rows: int, *extra: Column) -> DataFrame:
-    """Store feature vectors in partitions and an order that depend only on the rows themselves.
+class FitBudget:
+    """Lets a fit start once the partitions of all running fits leave room for its own."""
+
+    def __init__(self):
+        self._partitions = 0
+        self._changed = Condition()
+
+    def run(self, fit: Callable[[], T], partitions: int, room: int) -> T:
+        """A fit that is too large for the ``room`` runs alone."""
+        with self._changed:
+            self._changed.wait_for(lambda: self._partitions <= max(room - partitions, 0))
+            self._partitions += partitions
+        try:
+            return fit()
+        finally:
+            with self._changed:
+                self._partitions -= partitions
+                self._changed.notify_all()
+
+
+# A process has one Spark context, so this is the budget of all its studies, tasks and models.
+_BUDGET = FitBudget()
+
+
+def tree_vector(n_numeric: int, n_features: int) -> Column:
+    """The standardised ``features`` as trees need them: indicators 0 or 1, and declared binary.
+
+    MLlib looks for a numeric feature's thresholds in a sample, which a rare level may not be in.
+    """
+    values = F.transform("features", lambda x, i: F.when(i < n_numeric, x).otherwise(_is_on(x)))
+    places = [{"idx": place} for place in range(n_features)]
+    kinds = {"numeric": places[:n_numeric], "binary": places[n_numeric:]}
+    attributes = {kind: own for kind, own in kinds.items() if own}
+    described = {"attrs": attributes, "num_attrs": n_features}
+    return array_to_vector(values).alias("features", metadata={"ml_attr": described})
+
+
+def fitting_layout(rows: DataFrame, key: Sequence[str], n_rows: int, *columns: Column) -> DataFrame:
+    """Store ``columns`` in partitions and an order that depend only on the rows themselves.
 
     MLlib draws its random numbers by partition and position. A fixed layout makes a seeded fit
     repeatable on any cluster, and also after the loss of an executor.
@@ -30,15 +70,19 @@ def fitting_layout(rows: DataFrame, key: Sequence[str], n_rows: int, *extra: Col
         1,
     )
     laid_out = rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-    return materialise(laid_out.select(array_to_vector("features").alias("features"), *extra))
+    return materialise(laid_out.select(*columns))
 
 
 def run_fits(rows: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
     """Run ``fits`` on stored ``rows``, as many at a time as it takes to keep the cores busy.
 
-    Each fit caches its own copy of the rows, so those that fill the cluster alone take turns.
+    Each fit caches its own copy of the rows, so all calls share one budget, however they are
+    nested. A fit must not call this function itself.
     """
-    spark = rows.sparkSession
-    share_of_cores = max(rows.rdd.getNumPartitions(), 1) / spark.sparkContext.defaultParallelism
-    at_a_time = math.ceil(FITS_PER_CORE / share_of_cores)
-    return in_parallel(spark, fits, min(at_a_time, CONCURRENT_CALLS))
+    spark, partitions = rows.sparkSession, max(rows.rdd.getNumPartitions(), 1)
+    room = FITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return in_parallel(spark, [partial(_BUDGET.run, fit, partitions, room) for fit in fits])
+
+
+def _is_on(standardised_indicator: Column) -> Column:
+    return (standardised_indicator > 0).cast("double")

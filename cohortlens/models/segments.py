@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def fit_segmentations(
     n_rows = rows.count()
     if n_rows == 0:
         return dict.fromkeys(counts, Segmentation([]))
-    vectors = fitting_layout(rows, key, n_rows)
+    vectors = fitting_layout(rows, key, n_rows, array_to_vector("features").alias("features"))
     starts = [(k, settings.seed + i) for k in counts for i in range(settings.kmeans_starts)]
     fits = [partial(_run_start, vectors, k, seed, settings) for k, seed in starts]
     runs = dict(zip(starts, run_fits(vectors, fits)))

@@ -5,9 +5,12 @@ train rows. One stuck click counter among the test rows makes that deviation tin
 then gives up and returns all-zero coefficients without an error. Newton's method is indifferent
 to scale, and needs only about ten passes over the rows.
 
-A solver never sees the rows. It is given a ``Total``, which sums a small matrix over them.
+A solver never sees the rows. It is given a ``Total``, which sums a small matrix over them. Nor does
+it hold a whole Hessian, only the blocks along its diagonal, so memory is linear in the features.
+These precondition conjugate gradients, whose Hessian-vector products take a pass each.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations_with_replacement
@@ -24,10 +27,11 @@ from cohortlens.matrices import to_lists, to_matrix
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Total = Callable[[Statistic], np.ndarray]
 
-# Every task holds a square matrix with this many rows at most: 128 MB.
-MAX_WEIGHTS = 4096
+FEATURES_PER_BLOCK = 128
 # Newton's method ends when its next step would lower the objective by less than this share.
 CONVERGED = 1e-12
+# Conjugate gradients end at this share of their first error. Newton's steps may be rough.
+ROUGHLY, PRECISELY = 1e-4, 1e-18
 # Relative variation below this is rounding noise: the feature is constant, or a copy of others.
 NOISE = 1e-12
 
@@ -57,19 +61,31 @@ def total_in_task(rows: pa.Table | pa.RecordBatch) -> Total:
 
 
 def least_squares(total: Total, n_features: int) -> np.ndarray:
-    """The intercept and coefficients with the least squared error, in two passes.
+    """The intercept and coefficients with the least squared error.
 
     A constant feature gets 0, and collinear features share their effect.
     """
-    _check_size(n_features + 1)
     (sums,) = total(lambda x, y: np.column_stack([x, y]).sum(axis=0, keepdims=True))
-    n_rows, means = sums[0], sums[1:] / sums[0]
-    covariance = total(partial(_centred_products, means)) / n_rows
-    std = np.sqrt(np.diag(covariance))[:-1]
-    scale = np.where(std > NOISE * np.maximum(np.abs(means[:-1]), 1), std, np.inf)
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    coefficients = np.linalg.lstsq(correlation, covariance[:-1, -1] / scale, NOISE)[0] / scale
-    return np.r_[means[-1] - coefficients @ means[:-1], coefficients]
+    n_rows, means, mean_truth = sums[0], sums[1:-1] / sums[0], sums[-1] / sums[0]
+    blocks = _Blocks(1, n_features)
+
+    def moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        centred = x[:, 1:] - means
+        squares = (part.T @ part for part in blocks.columns(centred))
+        return np.vstack([blocks.split((y - mean_truth) @ centred), *squares]) / n_rows
+
+    with_truth, covariances = blocks.unstack(total(moments))
+    std = np.sqrt(np.diagonal(covariances, axis1=1, axis2=2))
+    scale = np.where(std > NOISE * np.maximum(np.abs(blocks.split(means)), 1), std, np.inf)
+
+    def correlation_times(vector: np.ndarray) -> np.ndarray:
+        product = total(partial(_covariance_times, means, blocks.join(vector / scale)))
+        return blocks.split(product) / n_rows / scale
+
+    inverses = np.linalg.pinv(covariances / scale[:, None] / scale[..., None], NOISE, True)
+    solution = _solve(correlation_times, with_truth / scale, inverses, PRECISELY)
+    (coefficients,) = blocks.join(solution / scale)
+    return np.r_[mean_truth - coefficients @ means, coefficients]
 
 
 def logistic_regression(
@@ -82,47 +98,117 @@ def logistic_regression(
     """
     weights = np.zeros((n_classes, n_features + 1))
     free = slice(0 if multinomial else 1, None)
-    _check_size(weights[free].size)
-    penalised = np.resize(np.arange(n_features + 1) > 0, weights[free].size).astype(float)
+    blocks = _Blocks(*weights[free].shape)
+    is_intercept = blocks.split(np.resize(np.arange(n_features + 1) == 0, weights[free].shape))
+    curvature = np.eye(is_intercept.shape[1]) * ~is_intercept[:, None]
     # Shifting all intercepts of a multinomial model changes nothing, so that direction is pinned.
-    curvature = np.diag(penalised) + multinomial * np.outer(1 - penalised, 1 - penalised)
+    curvature += multinomial * is_intercept[:, None] * is_intercept[..., None]
+
+    def hessian_times(at: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        product = total(partial(_log_loss_hessian_times, at, free, blocks.join(vector)))
+        return blocks.split(product) + _times(curvature, vector)
 
     lowest, step = np.inf, np.zeros_like(weights)
     for _ in range(iterations):
         trial = weights - step
-        sums = total(partial(_log_loss_terms, trial, free))
-        penalties = penalised * trial[free].ravel()
-        objective = sums[0, 0] + penalties @ penalties / 2
+        sums = total(partial(_log_loss_terms, trial, free, blocks))
+        penalties = blocks.split(trial[free]) * ~is_intercept
+        objective = sums[0, 0] + np.vdot(penalties, penalties) / 2
         if objective > lowest * (1 + CONVERGED):
             step /= 2
             continue
-        weights, lowest, gradient = trial, objective, sums[0, 1:] + penalties
-        step[free].flat = np.linalg.solve(sums[1:, 1:] + curvature, gradient)
-        if gradient @ step[free].ravel() < CONVERGED * objective:
+        slopes, hessians = blocks.unstack(sums[1:])
+        weights, lowest, gradient = trial, objective, slopes + penalties
+        inverses = np.linalg.inv(hessians + curvature)
+        solution = _solve(partial(hessian_times, weights), gradient, inverses, ROUGHLY)
+        step[free] = blocks.join(solution)
+        if np.vdot(gradient, solution) < CONVERGED * objective:
             return weights - step
     raise ArithmeticError(f"logistic regression did not converge in {iterations} iterations")
 
 
-def _log_loss_terms(weights: np.ndarray, free: slice, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The log loss and its gradient in the first row, and its Hessian below the gradient."""
+class _Blocks:
+    """Regroups a matrix of classes by features into equal blocks, each with all the classes."""
+
+    def __init__(self, n_classes: int, n_features: int):
+        self.n_classes, self.n_features = n_classes, n_features
+        self.count = math.ceil(n_features / FEATURES_PER_BLOCK)
+        self.width = math.ceil(n_features / self.count)
+
+    def columns(self, matrix: np.ndarray) -> np.ndarray:
+        """Each block's columns of ``matrix``. The last is filled up with zeros."""
+        padded = np.pad(matrix, ((0, 0), (0, self.count * self.width - self.n_features)))
+        return padded.reshape(len(matrix), self.count, self.width).swapaxes(0, 1)
+
+    def split(self, weights: np.ndarray) -> np.ndarray:
+        return self.columns(np.atleast_2d(weights)).reshape(self.count, -1)
+
+    def join(self, vector: np.ndarray) -> np.ndarray:
+        by_class = vector.reshape(self.count, self.n_classes, self.width).swapaxes(0, 1)
+        return by_class.reshape(self.n_classes, -1)[:, : self.n_features]
+
+    def unstack(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A split vector, and below it each block's square matrix."""
+        return rows[: self.count], rows[self.count :].reshape(self.count, rows.shape[1], -1)
+
+
+def _solve(
+    matrix_times: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    block_inverses: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Preconditioned conjugate gradients. A single block is the whole matrix and needs no pass."""
+    direction = _times(block_inverses, target)
+    if len(block_inverses) == 1:
+        return direction
+    solution, residual = np.zeros_like(target), target
+    error = first_error = np.vdot(residual, direction)
+    for _ in range(target.size):
+        if error <= tolerance * first_error:
+            return solution
+        product = matrix_times(direction)
+        length = error / np.vdot(direction, product)
+        solution, residual = solution + length * direction, residual - length * product
+        corrected = _times(block_inverses, residual)
+        error, earlier = np.vdot(residual, corrected), error
+        direction = corrected + error / earlier * direction
+    raise ArithmeticError("conjugate gradients did not converge")
+
+
+def _times(matrices: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return (matrices @ vector[..., None])[..., 0]
+
+
+def _log_shares(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     margins = x @ weights.T
-    log_shares = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
-    truth = y[:, None] == np.arange(len(weights))
-    shares = np.exp(log_shares[:, free])
-    hessian = np.zeros(weights[free].shape * 2)
-    for a, b in combinations_with_replacement(range(shares.shape[1]), 2):
-        hessian[a, :, b] = hessian[b, :, a] = (x.T * (shares[:, a] * ((a == b) - shares[:, b]))) @ x
-    terms = np.zeros((weights[free].size + 1,) * 2)
-    terms[0] = np.r_[-log_shares[truth].sum(), ((shares - truth[:, free]).T @ x).ravel()]
-    terms[1:, 1:] = hessian.reshape(weights[free].size, -1)
-    return terms
-
-
-def _centred_products(means: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    centred = np.column_stack([x[:, 1:], y]) - means
-    return centred.T @ centred
-
-
-def _check_size(n_weights: int) -> None:
-    if n_weights > MAX_WEIGHTS:
-        raise ValueError(f"a linear model can have {MAX_WEIGHTS} weights, not {n_weights}")
+    return margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
+
+
+def _log_loss_terms(
+    weights: np.ndarray, free: slice, blocks: _Blocks, x: np.ndarray, y: np.ndarray
+) -> np.ndarray:
+    """The log loss in the first row, then its gradient, then the blocks of its Hessian."""
+    log_shares, truth = _log_shares(weights, x), y[:, None] == np.arange(len(weights))
+    shares, parts = np.exp(log_shares[:, free]), blocks.columns(x)
+    hessians = np.zeros((blocks.count, *(blocks.n_classes, blocks.width) * 2))
+    for a, b in combinations_with_replacement(range(blocks.n_classes), 2):
+        weighted = parts.swapaxes(1, 2) * (shares[:, a] * ((a == b) - shares[:, b]))
+        hessians[:, a, :, b] = hessians[:, b, :, a] = weighted @ parts
+    gradient = blocks.split((shares - truth[:, free]).T @ x)
+    loss = np.full_like(gradient[:1], -log_shares[truth].sum())
+    return np.vstack([loss, gradient, hessians.reshape(-1, gradient.shape[1])])
+
+
+def _log_loss_hessian_times(
+    weights: np.ndarray, free: slice, vector: np.ndarray, x: np.ndarray, _: np.ndarray
+) -> np.ndarray:
+    shares, moves = np.exp(_log_shares(weights, x)[:, free]), x @ vector.T
+    return (shares * (moves - (shares * moves).sum(axis=1, keepdims=True))).T @ x
+
+
+def _covariance_times(
+    means: np.ndarray, vector: np.ndarray, x: np.ndarray, _: np.ndarray
+) -> np.ndarray:
+    centred = x[:, 1:] - means
+    return vector @ centred.T @ centred

@@ -7,8 +7,8 @@ from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, LINEAR, LOGISTIC, Sett
 from cohortlens.models.examples import Examples
 from cohortlens.models.fitted import FittedModel
 from cohortlens.models.linear import LinearModel
-from cohortlens.models.mllib import run_fits
 from cohortlens.models.trees import Boosting, Forest
+from cohortlens.runtime import in_parallel
 
 FIT: dict[str, Callable[[Examples, Settings], FittedModel]] = {
     LOGISTIC: LinearModel.fit,
@@ -22,4 +22,5 @@ def fit_models(
     examples: Examples, names: Sequence[str], settings: Settings = DEFAULTS
 ) -> list[FittedModel]:
     """Fit the named models on the train rows of ``examples``."""
-    return run_fits(examples.rows, [partial(FIT[name], examples, settings) for name in names])
+    fits = [partial(FIT[name], examples, settings) for name in names]
+    return in_parallel(examples.rows.sparkSession, fits)

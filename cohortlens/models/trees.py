@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, Settings
 from cohortlens.models.examples import Examples
 from cohortlens.models.fitted import FittedModel
-from cohortlens.models.mllib import fitting_layout, run_fits
+from cohortlens.models.mllib import run_fits, tree_vector
 
 # MLlib grows all trees of a forest in lockstep, with serial work between the steps. Trees are
 # independent, so the forest is grown as small groves side by side, which keeps the cores busy.
@@ -28,11 +28,17 @@ class Ensemble(FittedModel):
     """A model made of one or more MLlib tree ensembles, its ``members``."""
 
     members: Sequence[Model]
+    n_numeric: int
+
+    @classmethod
+    def _of(cls, examples: Examples, name: str, members: Sequence[Model]) -> "Ensemble":
+        encoder, classes = examples.encoder, examples.train_classes
+        return cls(examples.task, name, encoder.names, classes, members, encoder.n_numeric)
 
     def _member_outputs(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         """Add each member's prediction, or its array of class probabilities, computed once."""
         keep, outputs = rows.drop("features").columns, []
-        rows = rows.withColumn("features", array_to_vector("features"))
+        rows = rows.withColumn("features", tree_vector(self.n_numeric, len(self.feature_names)))
         for number, member in enumerate(self.members):
             name = f"_member_{number}"
             if self.task.is_classification:
@@ -67,6 +73,7 @@ class Forest(Ensemble):
             grove(
                 numTrees=min(TREES_PER_GROVE, settings.forest_trees - grown),
                 maxDepth=settings.forest_depth,
+                maxBins=settings.tree_bins,
                 bootstrap=True,
                 cacheNodeIds=True,
                 seed=seeds.getrandbits(31),
@@ -74,7 +81,7 @@ class Forest(Ensemble):
             for grown in range(0, settings.forest_trees, TREES_PER_GROVE)
         ]
         members = _fit_members(examples, [(estimator, F.col("label")) for estimator in groves])
-        return cls(examples.task, FOREST, examples.encoder.names, examples.train_classes, members)
+        return cls._of(examples, FOREST, members)
 
     def _estimate(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         rows, groves = self._member_outputs(rows)
@@ -89,7 +96,10 @@ class Forest(Ensemble):
 
 
 class Boosting(Ensemble):
-    """Gradient-boosted trees. MLlib boosts two classes, so more are each set against the rest."""
+    """Gradient-boosted trees. MLlib boosts two classes, so more are each set against the rest.
+
+    Its first tree has weight 1, and the learning rate applies from the second on.
+    """
 
     @classmethod
     def fit(cls, examples: Examples, settings: Settings = DEFAULTS) -> "Boosting":
@@ -99,6 +109,7 @@ class Boosting(Ensemble):
             lossType="logistic" if task.is_classification else "squared",
             maxIter=settings.boosting_stages,
             maxDepth=settings.boosting_depth,
+            maxBins=settings.tree_bins,
             stepSize=settings.learning_rate,
             subsamplingRate=1.0,
             seed=settings.seed,
@@ -106,7 +117,7 @@ class Boosting(Ensemble):
         label = F.col("label")
         targets = [label == place for place in range(len(classes))] if len(classes) > 2 else [label]
         members = _fit_members(examples, [(booster(), target) for target in targets])
-        return cls(task, BOOSTING, examples.encoder.names, classes, members)
+        return cls._of(examples, BOOSTING, members)
 
     def _estimate(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         rows, outputs = self._member_outputs(rows)
@@ -122,7 +133,7 @@ def _fit_members(examples: Examples, members: list[tuple[Estimator, Column]]) ->
     """Fit each estimator to its target, an expression of the train rows' ``label``."""
     if not examples.can_learn:
         return []
-    train = fitting_layout(examples.train, examples.key, examples.n_train, examples.label)
+    train = examples.tree_rows()
     fits = [
         partial(estimator.fit, train.withColumn("label", target.cast("double")))
         for estimator, target in members

@@ -13,14 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.domain import MISSING_CATEGORY, Predictors
+from cohortlens.domain import MAX_FEATURES, MISSING_CATEGORY, Predictors
 from cohortlens.functions.moments import population_deviation
 from cohortlens.functions.numeric import finite
 from cohortlens.runtime import small_table
 
-# Vectors are dense. More levels than this means that free text has got into a category column.
-MAX_FEATURES = 10_000
-
 # The last digits of a distributed sum depend on the order of the rows. They would decide on which
 # side of a tree's threshold a value halfway between two others falls, so they are not kept.
 STEADY_DIGITS = 12
@@ -52,11 +49,16 @@ class FeatureEncoder:
     features: tuple[Feature, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, predictors: Predictors) -> "FeatureEncoder":
-        """Learn the encoding of those ``predictors`` that ``rows`` has."""
+    def fit(
+        cls, rows: DataFrame, predictors: Predictors, max_features: int = MAX_FEATURES
+    ) -> "FeatureEncoder":
+        """Learn the encoding of those ``predictors`` that ``rows`` has.
+
+        The levels are held in memory, so more than ``max_features`` of them are an error.
+        """
         numeric = [name for name in predictors.numeric if name in rows.columns]
         categorical = [name for name in predictors.categorical if name in rows.columns]
-        profile = _profile(rows, numeric, categorical)
+        profile = _profile(rows, numeric, categorical, max_features)
         moments = {row.column: _steady(row.mean, row.std) for row in profile}
         features = [Feature(name, name, None, *moments.get(name, (None, None))) for name in numeric]
         for name in categorical:
@@ -74,6 +76,11 @@ class FeatureEncoder:
     def names(self) -> list[str]:
         return [entry.feature for entry in self.features]
 
+    @property
+    def n_numeric(self) -> int:
+        """How many features come before the indicators."""
+        return sum(entry.level is None for entry in self.features)
+
     def catalog(self, spark: SparkSession) -> DataFrame:
         """The encoding as a table, one row per feature."""
         entries = ((position, *entry) for position, entry in enumerate(self.features))
@@ -108,7 +115,9 @@ def _switched_on(place: Column, off: Column, on: Column) -> Column:
     return F.when(place > 0, F.concat(*pieces)).otherwise(off)
 
 
-def _profile(rows: DataFrame, numeric: list[str], categorical: list[str]) -> list[Row]:
+def _profile(
+    rows: DataFrame, numeric: list[str], categorical: list[str], max_features: int
+) -> list[Row]:
     """Moments of each numeric column and the size of each category level."""
 
     def cell(name: str, level: Column, value: Column) -> Column:
@@ -124,10 +133,10 @@ def _profile(rows: DataFrame, numeric: list[str], categorical: list[str]) -> lis
             F.avg("value").alias("mean"),
             population_deviation(F.col("value")).alias("std"),
         )
-        .take(MAX_FEATURES + 1)
+        .take(max_features + 1)
     )
-    if len(profile) > MAX_FEATURES:
-        raise ValueError(f"the columns {categorical} would need over {MAX_FEATURES} features")
+    if len(profile) > max_features:
+        raise ValueError(f"the columns {categorical} need more than max_features={max_features}")
     return profile
 
 

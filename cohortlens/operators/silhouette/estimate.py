@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.matrices import CANCELLATION, patches, squared_norms, to_lists, to_matrix
-from cohortlens.operators.silhouette.groups import TOTALS_SCHEMA, Groups, memberships
+from cohortlens.operators.silhouette.groups import MAX_GROUPS, TOTALS_SCHEMA, Groups, memberships
 
 # A cell holds a group's rows that have the same nearest anchor at the same distance, within a
 # factor of two. An outlier therefore never inflates the variances of ordinary rows.
@@ -28,10 +28,10 @@ INNERMOST_SHELL = 1 / 8
 
 
 def estimated_silhouette(
-    rows: DataFrame, key: Sequence[str], labelings: Sequence[str]
+    rows: DataFrame, key: Sequence[str], labelings: Sequence[str], max_groups: int = MAX_GROUPS
 ) -> DataFrame:
     """Each group's mean silhouette; on standardised features it is typically within 0.001."""
-    groups = Groups.of(rows, labelings)
+    groups = Groups.of(rows, labelings, max_groups)
     context = rows.sparkSession.sparkContext
     vectors = rows.select("features", *labelings)
     anchors = context.broadcast(_anchors(rows, key, labelings, groups))

@@ -19,6 +19,7 @@ STUDIES = {
     comparisons.score_study: SCORE,
     comparisons.cohort_study: COMPLETION,
 }
+TREE_JOBS = [job for job in predictions.JOBS if job.__name__.startswith(("forest", "boosting"))]
 
 
 def job_name(job) -> str:
@@ -31,6 +32,14 @@ def predicted(spark, planted_data, start_all):
     return start_all(test_held_out_quality, lambda job: job(spark, planted_data).toPandas())
 
 
+@pytest.fixture(scope="module")
+def tree_results(spark, small_data, start_all):
+    def run(job):
+        return job(spark, small_data).where("split = 'test'").toPandas()
+
+    return start_all(test_default_trees_beat_their_baselines_on_generated_tables, run)
+
+
 @pytest.fixture(scope="module")
 def scoreboards(spark, planted_data, start_all):
     def run(job):
@@ -74,6 +83,15 @@ def test_held_out_quality(request, predicted, job):
             np.testing.assert_array_equal(np.stack(rows.probabilities).argmax(axis=1), rows.y_pred)
 
 
+@pytest.mark.parametrize("job", TREE_JOBS, ids=job_name)
+def test_default_trees_beat_their_baselines_on_generated_tables(request, tree_results, job):
+    test = tree_results[request.node].result()
+    if test.y_true.dtype == float:
+        assert ((test.y_pred - test.y_true) ** 2).mean() < test.y_true.var(ddof=0)
+    else:
+        assert (test.y_pred == test.y_true).mean() > test.y_true.value_counts(normalize=True).max()
+
+
 @pytest.mark.parametrize("job", STUDIES, ids=job_name)
 def test_a_study_marks_its_best_model(request, scoreboards, job):
     task = STUDIES[job]

@@ -1,5 +1,7 @@
 """Fitted models against exact minimisers, on degenerate classes and after storage."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,11 +20,12 @@ from cohortlens.domain import (
     Predictors,
     Settings,
 )
-from cohortlens.models import per_group, trees
+from cohortlens.models import mllib, per_group, solvers, trees
 from cohortlens.models.examples import Examples
 from cohortlens.models.linear import LinearModel
 from cohortlens.models.per_group import fit_per_group, predict_per_group
 from cohortlens.models.supervised import fit_models
+from cohortlens.runtime import in_parallel
 from cohortlens.sinks.folder import OutputFolder
 from tests.support import QUICK, assert_same_rows, exact_logistic
 
@@ -95,6 +98,21 @@ def test_least_squares_copes_with_collinear_and_constant_features(table, outlier
     np.testing.assert_allclose(predictions(model, examples).y_pred[is_train], expected, atol=1e-4)
 
 
+@pytest.mark.parametrize("outlier", [1.0, 1e9])
+def test_solving_in_blocks_gives_the_same_fit(table, monkeypatch, outlier):
+    features, truth, is_train = matrices(prepare(with_outlier(table, OUTCOME, outlier), OUTCOME))
+    x, y = np.column_stack([np.ones(len(truth)), features])[is_train], truth[is_train]
+
+    def fitted():
+        total, n_features = (lambda statistic: statistic(x, y)), features.shape[1]
+        logistic = solvers.logistic_regression(total, n_features, 100, 4, multinomial=True)
+        return x @ np.vstack([logistic, solvers.least_squares(total, n_features)]).T
+
+    whole = fitted()
+    monkeypatch.setattr(solvers, "FEATURES_PER_BLOCK", 2)
+    np.testing.assert_allclose(fitted(), whole, atol=1e-5)
+
+
 @pytest.mark.parametrize("task", MAIN_TASKS, ids=lambda task: task.short_name)
 def test_default_ensembles_have_their_full_size(table, monkeypatch, task):
     monkeypatch.setattr(trees, "_fit_members", lambda _, members: [first for first, _ in members])
@@ -110,13 +128,71 @@ def test_a_forest_is_the_plain_mean_of_its_trees_even_with_unequal_groves(table)
     examples = prepare(table, SCORE)
     (forest,) = fit_models(examples, [FOREST], Settings(forest_trees=27, forest_depth=3))
     all_trees = [tree for grove in forest.members for tree in grove.trees]
-    vector = Vectors.dense(examples.rows.orderBy("id").first().features)
+    numeric, indicators = np.split(examples.rows.orderBy("id").first().features, [forest.n_numeric])
+    vector = Vectors.dense(np.r_[numeric, indicators > 0])
     assert len(all_trees) == 27
     assert predictions(forest, examples).y_pred[0] == pytest.approx(
         np.mean([tree.predict(vector) for tree in all_trees])
     )
 
 
+@pytest.fixture(scope="module")
+def rare_levels(spark) -> Examples:
+    """Eight levels of 20 rows among 200,000, which are all that have a score."""
+    is_rare = F.col("id") < 160
+    kind = F.when(is_rare, F.format_string("rare%d", F.col("id") % 8)).otherwise("common")
+    score = F.when(is_rare, 100.0).otherwise(0.0)
+    rows = spark.range(200_000).withColumns({"kind": kind, "score_medio": score})
+    return Examples.prepare(rows, ["id"], SCORE, Predictors((), ("kind",)))
+
+
+@pytest.mark.parametrize("seed", [1, 3, 4])
+def test_trees_find_every_rare_level_in_a_large_table(rare_levels, seed):
+    settings = Settings(seed=seed, forest_trees=3, boosting_stages=1, boosting_depth=8)
+    for model in fit_models(rare_levels, [FOREST, BOOSTING], settings):
+        found = model.predict(rare_levels.rows.where("id < 200")).toPandas()
+        np.testing.assert_allclose(found.y_pred, found.y_true, atol=1e-9)
+
+
+def test_a_task_is_laid_out_once_and_nested_fits_share_one_budget(spark, table, monkeypatch):
+    examples, running, seen = prepare(table, OUTCOME), [], []
+    monkeypatch.setattr(mllib, "FITS_PER_CORE", 3.5 / spark.sparkContext.defaultParallelism)
+
+    def fit():
+        running.append(None)
+        seen.append(len(running))
+        time.sleep(0.2)
+        running.pop()
+
+    def model():
+        rows = examples.tree_rows()
+        mllib.run_fits(rows, [fit] * 4)
+        return id(rows)
+
+    assert len(set(in_parallel(spark, [model] * 4))) == 1
+    assert (len(seen), max(seen)) == (16, 3)
+
+
+def test_eleven_hundred_regions_need_no_whole_hessian():
+    random = np.random.default_rng(0)
+    regions = np.r_[np.arange(1100), random.integers(1100, size=900)]
+    truth = (regions + random.integers(2, size=len(regions))) % 4
+    features = np.eye(1100)[regions][:, 1:]
+    x = np.column_stack([np.ones(len(truth)), (features - features.mean(0)) / features.std(0)])
+    sizes = []
+
+    def total(statistic):
+        sizes.append((matrix := statistic(x, truth)).size)
+        return matrix
+
+    weights = solvers.logistic_regression(total, 1099, 100, n_classes=4, multinomial=True)
+    odds = np.exp(x @ weights.T)
+    gradient = (odds / odds.sum(axis=1, keepdims=True) - np.eye(4)[truth]).T @ x
+    gradient[:, 1:] += weights[:, 1:]
+    assert np.abs(gradient).max() < 1e-4
+    assert max(sizes) < weights.size**2 / 8
+
+
 def test_encoding_can_be_fitted_on_the_train_rows_alone(table):
     settings = Settings(encode_from_train=True)
     features, _, is_train = matrices(Examples.prepare(table, ["id"], SCORE, PREDICTORS, settings))
