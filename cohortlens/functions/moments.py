@@ -39,7 +39,12 @@ def pearson(x: Column, y: Column) -> Column:
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(varies(x) & varies(y), within_one(r))
+
+
+def within_one(r: Column) -> Column:
+    """A correlation without the rounding error that may take it past -1 or 1."""
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
 def _when_defined(value: Column, fewest: int, statistic: Column) -> Column:

@@ -1,8 +1,9 @@
 """Descriptive statistics of many columns at once. Each variable skips its own nulls."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.moments import (
@@ -10,7 +11,9 @@ from cohortlens.functions.moments import (
     sample_deviation,
     sample_kurtosis,
     sample_skewness,
+    within_one,
 )
+from cohortlens.functions.numeric import ratio
 from cohortlens.operators.combine import join_groups
 from cohortlens.operators.ranking import QUARTILES, exact_quantiles, with_ranks
 from cohortlens.runtime import materialise, small_table
@@ -102,17 +105,23 @@ def estimated_quartiles(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of variables, over the rows that have both.
 
-    One pass computes the matrix's upper triangle; the lower one mirrors it.
+    One wide aggregate takes the moments of the rows that lack the same variables. Those of a pair
+    are then pooled over the few patterns that have both. The lower triangle mirrors the upper.
     """
-    values = F.array(*(F.col(name).cast("double") for name in variables))
-    a, b = F.col("a"), F.col("b")
+    n, pair = F.col("n"), Window.partitionBy("i", "j")
+    pooled_mean = {s: F.sum(n * F.col(f"{s}.mean")).over(pair) / F.sum(n).over(pair) for s in "ab"}
+
+    def scatter(within: str, one: str, other: str) -> Column:
+        return F.sum(n * (F.col(within) + F.col(f"shift_{one}") * F.col(f"shift_{other}")))
+
+    squares = scatter("a.variance", "a", "a") * scatter("b.variance", "b", "b")
+    r = F.try_divide(scatter("covariance", "a", "b"), F.sqrt(squares))
+    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     triangle = (
-        rows.select(values.alias("values"))
-        .select("values", F.posexplode("values").alias("i", "a"))
-        .select("i", "a", F.posexplode("values").alias("j", "b"))
-        .where((F.col("i") <= F.col("j")) & a.isNotNull() & b.isNotNull())
+        _pair_moments(rows, variables)
+        .withColumns({f"shift_{s}": F.col(f"{s}.mean") - mean for s, mean in pooled_mean.items()})
         .groupBy("i", "j")
-        .agg(F.count("*").alias("n"), pearson(a, b).alias("r"))
+        .agg(F.sum(n).alias("n"), F.when(both_vary, within_one(r)).alias("r"))
     )
     numbered = list(enumerate(variables))
     matrix = small_table(
@@ -133,6 +142,45 @@ def frequencies(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
 
 
+def associations(
+    rows: DataFrame, variables: Sequence[str], label: str, classes: Mapping[str, str]
+) -> DataFrame:
+    """Cross each variable with ``label``, whose values ``classes`` maps to their count columns.
+
+    There is a row per ``variable`` and ``level``. Pearson's ``chi_square``, its ``dof`` and
+    ``cramers_v`` are those of the variable's whole table, without the classes that never occur.
+    """
+    counts = materialise(
+        long_form(rows, variables, [label], data_type="string")
+        .groupBy("variable", F.col("value").alias("level"))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.count_if(F.col(label) == value).alias(name) for value, name in classes.items()),
+        )
+    )
+    names, total = list(classes.values()), F.sum("n")
+    n_classes = sum((F.sum(name) > 0).cast("int") for name in names)
+    margins = counts.groupBy("variable").agg(
+        F.array(*(F.sum(name) / total for name in names)).alias("shares")
+    )
+    expected = (F.col("n") * F.col("shares")[place] for place in range(len(names)))
+    deviation = sum(ratio((F.col(name) - e) ** 2, e) for name, e in zip(names, expected))
+    dof = (F.count("*") - 1) * (n_classes - 1)
+    chi_square = F.when(dof > 0, F.sum(deviation)).otherwise(0.0)
+    most = total * (F.least(F.count("*"), n_classes) - 1)
+    # Both broadcast tables have one row per variable.
+    tests = (
+        counts.join(F.broadcast(margins), "variable")
+        .groupBy("variable")
+        .agg(
+            chi_square.alias("chi_square"),
+            dof.cast("int").alias("dof"),
+            F.sqrt(F.try_divide(chi_square, most)).alias("cramers_v"),
+        )
+    )
+    return counts.join(F.broadcast(tests), "variable")
+
+
 def ranked_counts(rows: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column``, null included, largest first; equal sizes share a rank."""
     counts = materialise(rows.groupBy(column).agg(F.count("*").alias("n")))
@@ -144,6 +192,30 @@ def ranked_counts(rows: DataFrame, column: str) -> DataFrame:
     return counts.join(ranks, "n").select(column, "n", "size_rank").orderBy("size_rank", column)
 
 
+def _pair_moments(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per pattern of nulls and pair ``i`` <= ``j`` in it: the moments of ``a``, ``b`` and both."""
+    values = [F.col(name).cast("double") for name in variables]
+    pairs = list(combinations(range(len(values)), 2))
+
+    def moments(value: Column) -> Column:
+        measures = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+        return F.struct(*(measure(value).alias(name) for name, measure in measures.items()))
+
+    patterns = rows.groupBy(*(value.isNull() for value in values)).agg(
+        F.count("*").alias("n"),
+        F.array(*map(moments, values)).alias("moments"),
+        F.array(*(F.covar_pop(values[i], values[j]) for i, j in pairs)).alias("covariances"),
+    )
+    pairs += [(i, i) for i in range(len(values))]
+    covariances = F.concat("covariances", "moments.variance")
+    i, j = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
+    return (
+        patterns.select("n", "moments", F.posexplode(covariances).alias("pair", "covariance"))
+        .withColumns({"i": i, "j": j, "a": F.col("moments")[i], "b": F.col("moments")[j]})
+        .where(F.isnotnull("a.mean") & F.isnotnull("b.mean"))
+    )
+
+
 def _for_every_variable(statistics: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Keep a row for each variable even if the input was empty."""
     names = small_table(statistics.sparkSession, zip(variables), "variable string")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.domain import ENROLMENT_PREDICTORS, OUTCOMES, STUDY_VARIABLES
+from cohortlens.domain import ENROLMENT_PREDICTORS, OUTCOMES, PASSING_OUTCOMES, STUDY_VARIABLES
 from cohortlens.operators import charts, cleaning, statistics
 from cohortlens.operators.combine import stack
 from cohortlens.operators.ranking import QUARTILES, exact_quantiles
@@ -18,6 +18,7 @@ from cohortlens.sources.inputs import Inputs, Source
 
 OUTCOME, CLICKS, SCORE = "final_result", "vle_total_clics", "score_medio"
 CATEGORIES = (OUTCOME, *ENROLMENT_PREDICTORS.categorical, "imd_band", "age_band")
+BACKGROUND = (*ENROLMENT_PREDICTORS.categorical, "imd_ord", "age_ord")
 SCATTER_COLUMNS = [*ENROLMENT_KEY, CLICKS, SCORE, "target_bin"]
 CLICKS_PER_CELL, POINTS_PER_CELL = 50, 5
 
@@ -28,6 +29,18 @@ def value_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     return statistics.frequencies(enrolments, CATEGORIES)
 
 
+def outcome_association(spark: SparkSession, source: Source) -> DataFrame:
+    """Cross each background category with the outcome, and measure their association."""
+    enrolments = cleaning.labelled_enrolments(Inputs(spark, source).read(ENROLMENTS))
+    counts = {name: f"n_{name.lower()}" for name in OUTCOMES}
+    passed = sum(F.col(counts[name]) for name in PASSING_OUTCOMES)
+    return statistics.associations(enrolments, BACKGROUND, OUTCOME, counts).select(
+        *["variable", "level", "n", *counts.values()],
+        (passed / F.col("n")).alias("pass_rate"),
+        *["chi_square", "dof", "cramers_v"],
+    )
+
+
 def describe_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of the study variables."""
     return statistics.describe(_study_variables(spark, source), STUDY_VARIABLES)
@@ -190,6 +203,7 @@ def _scatter(rows: DataFrame) -> DataFrame:
 
 JOBS = (
     value_frequencies,
+    outcome_association,
     describe_statistics,
     approx_quartiles,
     shape_report,

@@ -28,6 +28,38 @@ SELECT variable, value, count(*) AS n FROM (
 ) GROUP BY ALL
 """
 
+OUTCOME_ASSOCIATION = f"""
+WITH cases AS (
+    UNPIVOT (SELECT final_result, target_bin, gender, region, highest_education, disability,
+                    imd_ord::VARCHAR AS imd_ord, age_ord::VARCHAR AS age_ord
+             FROM ({ANALYTIC_TABLE}))
+    ON COLUMNS(* EXCLUDE (final_result, target_bin)) INTO NAME variable VALUE level
+), levels AS (
+    SELECT variable, level, count(*) AS n,
+           count(*) FILTER (final_result = 'Withdrawn') AS n_withdrawn,
+           count(*) FILTER (final_result = 'Fail') AS n_fail,
+           count(*) FILTER (final_result = 'Pass') AS n_pass,
+           count(*) FILTER (final_result = 'Distinction') AS n_distinction,
+           avg(target_bin) AS pass_rate
+    FROM cases GROUP BY ALL
+), cells AS (
+    SELECT variable, level, final_result, total, coalesce(seen, 0) AS seen,
+           n * m / total AS expected
+    FROM levels
+    JOIN (SELECT variable, final_result, count(*) AS m FROM cases GROUP BY ALL) USING (variable)
+    JOIN (SELECT variable, count(*) AS total FROM cases GROUP BY ALL) USING (variable)
+    LEFT JOIN (SELECT variable, level, final_result, count(*) AS seen FROM cases GROUP BY ALL)
+    USING (variable, level, final_result)
+), tests AS (
+    SELECT variable, total, sum((seen - expected) ** 2 / expected) AS chi_square,
+           count(DISTINCT level) - 1 AS l, count(DISTINCT final_result) - 1 AS c
+    FROM cells GROUP BY ALL
+)
+SELECT levels.*, chi_square, (l * c)::INT AS dof,
+       sqrt(chi_square / nullif(total * least(l, c), 0)) AS cramers_v
+FROM levels JOIN tests USING (variable)
+"""
+
 DESCRIBE_STATISTICS = f"SELECT variable, {_STATISTICS} FROM ({_CELLS}) GROUP BY ALL"
 
 COURSE_DESCRIBE = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import runtime
 from cohortlens.operators.cleaning import label_cohort
+from cohortlens.operators.statistics import correlations
 from cohortlens.plans import enrolments, evaluation
 from cohortlens.sources.inputs import Inputs
 from tests.support import final_plan, session_settings
@@ -48,6 +49,12 @@ def test_a_dominant_student_is_joined_by_many_tasks(spark):
     assert "skew=true" in plan
 
 
+def test_correlations_aggregate_the_rows_without_exploding_them(spark):
+    rows = spark.range(100).selectExpr("id AS a", "id * id AS b", "nullif(id % 5, 0) AS c")
+    plan = final_plan(correlations(rows, rows.columns))
+    assert "Generate" not in plan[plan.rindex("HashAggregate") :]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     stored = runtime.materialise(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert runtime.shared_folder(spark).removeprefix("file:") in stored.getCheckpointFile().get()
