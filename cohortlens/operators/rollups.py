@@ -17,6 +17,8 @@ from cohortlens.schema import COURSE_KEY, ENROLMENT_KEY
 
 ACTIVITY_COLUMNS = ["vle_total_clics", "vle_interacciones", "vle_sitios"]
 SCORE_COLUMNS = ["score_medio", "n_evaluaciones", "n_banked"]
+BLOCK_KEY = [*ENROLMENT_KEY, "site_block"]
+SUM_KEY = [*ENROLMENT_KEY, "awaited_assessment"]
 
 # Selects 1,024 HyperLogLog registers, for which an error of 10% is three standard errors.
 SITE_ESTIMATE_ERROR = 0.035
@@ -29,8 +31,31 @@ def click_totals() -> list[Column]:
 
 def activity_per_enrolment(clicks: DataFrame) -> DataFrame:
     """Total clicks, records and distinct sites per enrolment key found in the log."""
-    blocks = clicks.groupBy(*ENROLMENT_KEY, _site_block()).agg(*_block_totals(F.lit(True)))
-    return blocks.groupBy(ENROLMENT_KEY).agg(*_totals_of_blocks())
+    return activity_of_blocks(site_blocks(clicks))
+
+
+def site_blocks(clicks: DataFrame) -> DataFrame:
+    """Totals per ``BLOCK_KEY``. Unlike distinct counts, they can be added to later ones."""
+    return clicks.groupBy(*ENROLMENT_KEY, _site_block()).agg(*_block_totals(F.lit(True)))
+
+
+def site_blocks_and_scores(clicks: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Both logs in one aggregate. Submissions, which need their course, lie in the null block."""
+    events = clicks.unionByName(submissions, allowMissingColumns=True)
+    totals = [*_block_totals(F.isnull("id_assessment")), *score_totals()]
+    return events.groupBy(*ENROLMENT_KEY, _site_block()).agg(*totals)
+
+
+def merged_blocks(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``site_blocks`` of two parts of the log together."""
+    merges = {"clicks": F.sum, "records": F.sum, "visited": F.bit_or}
+    blocks = earlier.unionByName(later).groupBy(BLOCK_KEY)
+    return blocks.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def activity_of_blocks(blocks: DataFrame, *more_totals: Column) -> DataFrame:
+    """From ``site_blocks`` to the activity of each enrolment."""
+    return blocks.groupBy(ENROLMENT_KEY).agg(*_totals_of_blocks(), *more_totals)
 
 
 def estimated_activity_per_enrolment(clicks: DataFrame) -> DataFrame:
@@ -116,8 +141,44 @@ def score_totals() -> list[Column]:
     ]
 
 
+def score_sums(submissions: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Totals per ``SUM_KEY`` that can be added to later ones.
+
+    Submissions to an unknown assessment are kept under its id, because it may still be delivered.
+    """
+    courses = assessments.select("id_assessment", *COURSE_KEY, F.lit(True).alias("known"))
+    score = finite(F.col("score"))
+    return (
+        submissions.where(F.isnotnull("id_assessment"))
+        .join(courses, "id_assessment", "left")
+        .withColumn("awaited_assessment", F.when(F.isnull("known"), F.col("id_assessment")))
+        .groupBy(SUM_KEY)
+        .agg(F.sum(score).alias("points"), F.count(score).alias("n_scores"), *score_totals()[1:])
+    )
+
+
+def merged_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``score_sums`` of two sets of submissions together."""
+    totals = (F.sum(name).alias(name) for name in later.drop(*SUM_KEY).columns)
+    return earlier.unionByName(later).groupBy(SUM_KEY).agg(*totals)
+
+
+def scores_of_sums(sums: DataFrame, assessments: DataFrame) -> DataFrame:
+    """From ``score_sums`` to ``scores_per_enrolment``."""
+    awaited = sums.drop(*COURSE_KEY).withColumn("id_assessment", F.col("awaited_assessment"))
+    return (
+        sums.where(F.isnull("awaited_assessment"))
+        .unionByName(with_course(awaited, assessments).drop("id_assessment"))
+        .groupBy(ENROLMENT_KEY)
+        .agg(
+            F.try_divide(F.sum("points"), F.sum("n_scores")).alias("score_medio"),
+            *(F.sum(name).alias(name) for name in SCORE_COLUMNS[1:]),
+        )
+    )
+
+
 def _site_block() -> Column:
-    return F.shiftright("id_site", 6)
+    return F.shiftright("id_site", 6).alias("site_block")
 
 
 def _block_totals(counts: Column) -> list[Column]:

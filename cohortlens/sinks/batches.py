@@ -43,19 +43,26 @@ class BatchedTable:
         """The highest finished batch; None if the table has never been written."""
         return max(self._finished(), default=None)
 
+    def has(self, batch: int) -> bool:
+        return batch in self._finished()
+
     def write(self, batch: int, rows: DataFrame) -> None:
         """Apply ``rows``, which hold no key twice, as batch number ``batch``."""
         if self.key and batch % SNAPSHOT_INTERVAL == 0 and (earlier := self._needed(batch - 1)):
             rows = upserted(self._merged(earlier), materialise(rows), self.key)
         self.folder.store(f"{BATCH}={batch}", rows)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        needed = self._needed()
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table's current rows, or those that it had after batch ``through``."""
+        needed = self._needed(through)
         if not needed:
             raise FileNotFoundError(f"no batch has been written to {self.folder.root}")
         return self._merged(needed)
 
+    def written(self, batch: int) -> DataFrame:
+        """The rows that one batch holds."""
+        return self._versions([batch]).drop(BATCH)
+
     def _merged(self, batches: list[int]) -> DataFrame:
         snapshot, *later = batches
         if not self.key or not later:

@@ -1,19 +1,19 @@
 """Per-enrolment totals and the analytic table, kept current while clicks and submissions arrive.
 
-Totals live in Spark's state store, so a batch costs what it brings, not what came before it.
+Totals live in Spark's state store, so no click is read twice. Streams have no distinct count. The
+state therefore has a row per enrolment and block of 64 sites, and after each batch the blocks of
+the changed enrolments are added up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cleaning, rollups
 from cohortlens.operators.cleaning import ANALYTIC_COLUMNS
-from cohortlens.operators.combine import stack
+from cohortlens.operators.combine import join_groups
 from cohortlens.plans.enrolments import ANALYTIC_TABLE, analytic_rows
-from cohortlens.runtime import materialise
 from cohortlens.schema import ASSESSMENTS, CLICKS, ENROLMENT_KEY, SUBMISSIONS
 from cohortlens.sinks.batches import BatchedTable
 from cohortlens.sinks.folder import OutputFolder
@@ -26,10 +26,13 @@ def stream_activity_rollup(
 ) -> DataFrame:
     """Keep clicks, records and distinct sites per enrolment current as the click log arrives."""
     out = OutputFolder.open(spark, out_dir, "stream_activity_rollup")
-    events = _click_events(Inputs(spark, source), pace)
-    totals = events.groupBy(ENROLMENT_KEY).agg(*_activity_totals())
-    table = empty_table(out.child("activity"), totals, ENROLMENT_KEY)
-    run_stream(totals, table.write, out, pace)
+    blocks = rollups.site_blocks(Inputs(spark, source).stream(CLICKS, pace.files_per_batch))
+    table = empty_table(out.child("activity"), rollups.activity_of_blocks(blocks), ENROLMENT_KEY)
+
+    def apply(batch: int, changed: DataFrame) -> None:
+        table.write(batch, rollups.activity_of_blocks(changed))
+
+    _run_by_enrolment(blocks, apply, out, pace)
     return table.read()
 
 
@@ -54,9 +57,10 @@ def stream_analytic_table(
     aggregation, so it doesn't matter which of them runs ahead.
     """
     inputs, out = Inputs(spark, source), OutputFolder.open(spark, out_dir, "stream_analytic_table")
-    events = stack([_click_events(inputs, pace), _submission_events(inputs, pace)])
-    totals = events.groupBy(ENROLMENT_KEY).agg(*_activity_totals(), *rollups.score_totals())
-    streamed = totals.drop(*ENROLMENT_KEY).dtypes
+    clicks = inputs.stream(CLICKS, pace.files_per_batch)
+    blocks = rollups.site_blocks_and_scores(clicks, _submission_events(inputs, pace))
+    scores = [F.max(name).alias(name) for name in rollups.SCORE_COLUMNS]
+    streamed = rollups.activity_of_blocks(blocks, *scores).drop(*ENROLMENT_KEY).dtypes
 
     def finished(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("n_evaluaciones", F.nullifzero("n_evaluaciones"))
@@ -71,10 +75,10 @@ def stream_analytic_table(
     enrolments = out.load("enrolments")
 
     def apply(batch: int, changed: DataFrame) -> None:
-        # A join may skip input that it finds no use for, but every state update has to run.
-        table.write(batch, finished(enrolments.join(materialise(changed), ENROLMENT_KEY)))
+        totals = rollups.activity_of_blocks(changed, *scores)
+        table.write(batch, finished(enrolments.join(totals, ENROLMENT_KEY)))
 
-    run_stream(totals, apply, out, pace)
+    _run_by_enrolment(blocks, apply, out, pace)
     return table.read()
 
 
@@ -83,32 +87,18 @@ def _submission_events(inputs: Inputs, pace: Pace) -> DataFrame:
     return rollups.with_course(submissions, inputs.read(ASSESSMENTS))
 
 
-def _click_events(inputs: Inputs, pace: Pace) -> DataFrame:
-    """An event per click record, and one more for each enrolment's first visit to a site.
-
-    Streams have no distinct count. Counting first visits is exact, and keeps one small state
-    entry per visited site instead of an ever-growing set per enrolment.
-    """
-    clicks = inputs.stream(CLICKS, pace.files_per_batch)
-    visits = clicks.where(F.isnotnull("id_site")).select(*ENROLMENT_KEY, "id_site")
-    first_visits = visits.mapInArrow(_distinct_per_batch, visits.schema).dropDuplicates()
-    records = clicks.select(*ENROLMENT_KEY, "sum_click", F.lit(True).alias("is_record"))
-    return stack([records, first_visits.withColumnRenamed("id_site", "new_site")])
-
-
-def _activity_totals() -> list[Column]:
-    return [
-        F.sum("sum_click").alias("vle_total_clics"),
-        F.count("is_record").alias("vle_interacciones"),
-        F.count("new_site").alias("vle_sitios"),
-    ]
+def _run_by_enrolment(
+    blocks: DataFrame, apply: Callable[[int, DataFrame], None], out: OutputFolder, pace: Pace
+) -> None:
+    """Like ``run_stream``, but ``apply`` gets all blocks of each changed enrolment."""
+    stored = empty_table(out.child("site_blocks"), blocks, rollups.BLOCK_KEY)
 
+    def apply_to_enrolments(batch: int, changed: DataFrame) -> None:
+        stored.write(batch, changed)
+        touched = stored.written(batch).select(ENROLMENT_KEY)
+        apply(batch, join_groups(stored.read(), touched, ENROLMENT_KEY, "semi"))
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, which streaming deduplication doesn't do itself."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+    run_stream(blocks, apply_to_enrolments, out, pace)
 
 
 JOBS = (stream_activity_rollup, stream_assessment_rollup, stream_analytic_table)
