@@ -22,8 +22,6 @@ SELECT table_name, ordinal_position AS position, column_name,
 FROM information_schema.columns JOIN ({_ROW_COUNTS}) USING (table_name)
 """
 
-TABLE_INVENTORY = f"SELECT DISTINCT table_name, n_rows, n_columns FROM ({INSPECT_DATABASE})"
-
 VALIDATE_DATABASE = f"""
 WITH absent AS (
     SELECT table_name AS check_name, column_name AS name

@@ -14,6 +14,7 @@ from cohortlens.schema import (
     ANALYTIC_SOURCES,
     ASSESSMENTS,
     CLICKS,
+    COURSE_KEY,
     CSV_FILES,
     DATABASE_TABLES,
     ENROLMENT_KEY,
@@ -67,7 +68,7 @@ def csv_database_load(spark: SparkSession, source: Source, out_dir: str | None =
     written = in_parallel(spark, [quarantine, *(partial(load, t) for t in DATABASE_TABLES)])
     every_table = small_table(spark, [(t.name,) for t in DATABASE_TABLES], "table_name string")
     received = [
-        files.select("table_name", F.lit("n_files").alias("tally")),
+        deliveries.file_names(files).select("table_name", F.lit("n_files").alias("tally")),
         lines.select("table_name", F.lit("n_lines").alias("tally")),
     ]
     tallies = ("n_files", "n_lines", "n_loaded", "n_rejected", "n_duplicates")
@@ -108,7 +109,8 @@ def delivery_analytic_refresh(
 
     A run applies, as one numbered batch, the files that its ledger doesn't list yet. The ledger
     is written last, so a run that stopped is repeated under the same number and replaces
-    whatever it left behind. No file is ever applied twice.
+    whatever it left behind. No file is ever applied twice. Click and submission totals are carried
+    from batch to batch, so a later one reads only the rows that it brings.
     """
     inputs = Inputs(spark, source)
     out = OutputFolder.open(spark, out_dir, "delivery_analytic_refresh")
@@ -116,11 +118,12 @@ def delivery_analytic_refresh(
     batch = (ledger.last_batch() or 0) + 1
 
     files = deliveries.files_for(inputs.read(CSV_FILES), ANALYTIC_SOURCES)
+    names = deliveries.file_names(files).select("file_name")
     if batch > 1:
-        new_names = materialise(files.select("file_name").join(ledger.read(), "file_name", "anti"))
-        if new_names.isEmpty():
+        names = materialise(names.join(ledger.read(), "file_name", "anti"))
+        if names.isEmpty():
             return out.load(ANALYTIC_TABLE)
-        files = files.join(new_names, "file_name", "semi")
+        files = files.join(names, "file_name", "semi")
     parsed = deliveries.parse_lines(files, ANALYTIC_SOURCES)
     lines, *copies = in_parallel(
         spark,
@@ -138,11 +141,11 @@ def delivery_analytic_refresh(
     joined = cleaning.attach(
         cleaning.clean_enrolments(stored[ENROLMENTS].read()),
         stored[REGISTRATIONS].read(),
-        _refresh_activity(out, batch, stored[CLICKS].read(), delivered[CLICKS]),
-        rollups.scores_per_enrolment(stored[SUBMISSIONS].read(), stored[ASSESSMENTS].read()),
+        _refresh_activity(out, batch, stored[CLICKS]),
+        _refresh_scores(out, batch, stored[SUBMISSIONS], stored[ASSESSMENTS]),
     )
     table = store_analytic_table(joined, out)
-    ledger.write(batch, files.select("file_name"))
+    ledger.write(batch, names)
     return table
 
 
@@ -151,16 +154,29 @@ def _stored_copy(inputs: Inputs, out: OutputFolder, table: Table) -> BatchedTabl
     return BatchedTable.starting_with(out.child(table.name), partial(inputs.read, table), table.key)
 
 
-def _refresh_activity(
-    out: OutputFolder, batch: int, all_clicks: DataFrame, new_clicks: DataFrame
+def _refresh_activity(out: OutputFolder, batch: int, clicks: BatchedTable) -> DataFrame:
+    totals = BatchedTable(out.child("site_blocks"))
+    if totals.has(batch - 1):
+        new = rollups.site_blocks(clicks.written(batch))
+        totals.write(batch, rollups.merged_blocks(totals.written(batch - 1), new))
+    else:
+        totals.write(batch, rollups.site_blocks(clicks.read()))
+    return rollups.activity_of_blocks(totals.written(batch))
+
+
+def _refresh_scores(
+    out: OutputFolder, batch: int, submissions: BatchedTable, assessments: BatchedTable
 ) -> DataFrame:
-    """The stored click totals. After the first batch, only touched enrolments are aggregated."""
-    activity = BatchedTable(out.child("activity"), ENROLMENT_KEY)
-    if batch > 1:
-        touched = materialise(new_clicks.select(ENROLMENT_KEY).distinct())
-        all_clicks = all_clicks.join(touched, ENROLMENT_KEY, "semi")
-    activity.write(batch, rollups.activity_per_enrolment(all_clicks))
-    return activity.read()
+    """The totals start afresh only if a correction moves an assessment to another course."""
+    totals, current = BatchedTable(out.child("score_sums")), assessments.read()
+    placing = [*ASSESSMENTS.key, *COURSE_KEY]
+    moved = assessments.read(batch - 1).select(placing).subtract(current.select(placing))
+    if totals.has(batch - 1) and moved.isEmpty():
+        new = rollups.score_sums(submissions.written(batch), current)
+        totals.write(batch, rollups.merged_sums(totals.written(batch - 1), new))
+    else:
+        totals.write(batch, rollups.score_sums(submissions.read(), current))
+    return rollups.scores_of_sums(totals.written(batch), current)
 
 
 JOBS = (

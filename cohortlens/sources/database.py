@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortlens.operators.combine import stack
 from cohortlens.schema import (
@@ -21,18 +23,28 @@ from cohortlens.schema import (
 )
 
 RANGE_COLUMN = "id_student"
+BUCKETS_PER_COUNT = 4096
+# Ids are counted more finely until no bucket of several holds more than this share of a range.
+LARGEST_BUCKET = 0.25
 
 
 class DatabaseUnavailable(ConnectionError):
     """The database could not be reached with the given settings."""
 
 
+class _Bucket(NamedTuple):
+    lowest: int
+    highest: int
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Dialect:
     """What differs between database products.
 
     Databases compare text without regard to trailing spaces, and often to case and accents.
-    ``exact_text`` is a further grouping expression that keeps such values apart.
+    ``exact_text`` is a further grouping expression that keeps such values apart. ``list_tables``
+    gives the name that each table is known by, and how the database spells it.
     """
 
     quote: str
@@ -46,7 +58,10 @@ MYSQL = Dialect(
     quote="`",
     big_integer="SIGNED",
     exact_text="CAST({} AS BINARY)",
-    list_tables="SELECT table_name FROM information_schema.tables WHERE table_schema = DATABASE()",
+    list_tables=(
+        "SELECT table_name AS known_as, table_name AS spelling "
+        "FROM information_schema.tables WHERE table_schema = DATABASE()"
+    ),
     # Without a cursor, the connector holds a whole result in memory, whatever the fetch size.
     options={"useCursorFetch": "true"},
 )
@@ -54,7 +69,10 @@ DERBY = Dialect(
     quote='"',
     big_integer="BIGINT",
     exact_text="LENGTH({})",
-    list_tables="SELECT LOWER(tablename) AS table_name FROM sys.systables WHERE tabletype <> 'S'",
+    list_tables=(
+        "SELECT LOWER(tablename) AS known_as, tablename AS spelling "
+        "FROM sys.systables WHERE tabletype <> 'S'"
+    ),
 )
 DIALECTS = {"jdbc:mysql:": MYSQL, "jdbc:mariadb:": MYSQL, "jdbc:derby:": DERBY}
 
@@ -76,21 +94,17 @@ class Database:
 
     def table_names(self, spark: SparkSession) -> set[str]:
         """The tables that exist. Raises ``DatabaseUnavailable`` if there is no connection."""
-        try:
-            return {name for (name,) in self._query(spark, self.dialect.list_tables).collect()}
-        except (Py4JJavaError, PySparkException) as error:
-            raise DatabaseUnavailable(
-                "cannot reach the database; check its URL, the credentials and the JDBC jar"
-            ) from error
+        return set(self._spellings(spark))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A whole table. Spark asks the database only for the columns that a job uses."""
         self._require(spark, table)
-        whole = spark.read.jdbc(self.url, table.name, properties=self._properties)
-        if RANGE_COLUMN not in whole.columns:
-            return whole
-        ranges = self._student_ranges(spark, table)
-        return spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self._properties)
+        return self._read(spark, table.name)
+
+    def read_named(self, spark: SparkSession, name: str) -> DataFrame:
+        """Any table that ``table_names`` lists, however it is spelt."""
+        spelling = self._spellings(spark)[name].replace(self.dialect.quote, 2 * self.dialect.quote)
+        return self._read(spark, self._quoted(spelling))
 
     def row_count(self, spark: SparkSession, table: Table) -> DataFrame:
         """One row with ``n_rows``, counted by the database."""
@@ -119,6 +133,22 @@ class Database:
         }
         return self._per_enrolment(spark, SUBMISSIONS, join, totals)
 
+    def _spellings(self, spark: SparkSession) -> dict[str, str]:
+        try:
+            return dict(self._query(spark, self.dialect.list_tables).collect())
+        except (Py4JJavaError, PySparkException) as error:
+            raise DatabaseUnavailable(
+                "cannot reach the database; check its URL, the credentials and the JDBC jar"
+            ) from error
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        whole = spark.read.jdbc(self.url, table, properties=self._properties)
+        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
+        if RANGE_COLUMN not in integers:
+            return whole
+        ranges = self._student_ranges(spark, table)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties)
+
     def _per_enrolment(
         self, spark: SparkSession, table: Table, join: str, totals: Mapping[str, tuple[str, str]]
     ) -> DataFrame:
@@ -132,20 +162,23 @@ class Database:
                 f"SELECT {', '.join(key + aggregates)} FROM {table.name} t {join} "
                 f"WHERE {students} GROUP BY {', '.join(key + exact)}",
             )
-            for students in self._student_ranges(spark, table)
+            for students in self._student_ranges(spark, table.name)
         )
         return stack(parts).select(
             *(F.col(name).cast(ENROLMENTS.columns[name]) for name in ENROLMENT_KEY),
             *(F.col(name).cast(data_type) for name, (_, data_type) in totals.items()),
         )
 
-    def _student_ranges(self, spark: SparkSession, table: Table) -> list[str]:
-        """Conditions that cover every row exactly once, those without a student too."""
+    def _student_ranges(self, spark: SparkSession, table: str) -> list[str]:
+        """Conditions of about equal row counts that cover every row once, null ids included."""
         student = self._quoted(RANGE_COLUMN)
-        bounds = f"SELECT MIN({student}) AS lowest, MAX({student}) AS highest FROM {table.name}"
-        low, high = (int(bound or 0) for bound in self._query(spark, bounds).first())
-        steps = range(1, self.connections)
-        cuts = sorted({low + (high - low) * step // self.connections for step in steps})
+        buckets = self._student_buckets(spark, table) if self.connections > 1 else []
+        total, before, starts = sum(bucket.n_rows for bucket in buckets), 0, {}
+        for bucket in buckets:
+            middle = before + bucket.n_rows // 2
+            starts.setdefault(middle * self.connections // total, bucket.lowest)
+            before += bucket.n_rows
+        cuts = sorted(starts.values())[1:]
         if not cuts:
             return ["1 = 1"]
         return [
@@ -154,6 +187,29 @@ class Database:
             f"{student} >= {cuts[-1]}",
         ]
 
+    def _student_buckets(self, spark: SparkSession, table: str) -> list[_Bucket]:
+        """A histogram of the ids, counted by the database, that is finer where they are dense."""
+        student = self._quoted(RANGE_COLUMN)
+
+        def count(parent: str, step: str, inside: str) -> list[_Bucket]:
+            ids = f"SELECT {student} AS id, {parent} AS parent, {step} AS step FROM {table}"
+            rows = self._query(
+                spark,
+                "SELECT MIN(id) AS lowest, MAX(id) AS highest, COUNT(*) AS n "
+                f"FROM ({ids} WHERE {inside}) ids GROUP BY parent, step",
+            )
+            return [_Bucket(*map(int, row)) for row in rows.collect()]
+
+        buckets = count("0", "0", f"{student} IS NOT NULL")
+        most = LARGEST_BUCKET * sum(bucket.n_rows for bucket in buckets) / self.connections
+        while coarse := [b for b in buckets if b.n_rows > most and b.lowest < b.highest]:
+            width = max(b.highest - b.lowest for b in coarse) // BUCKETS_PER_COUNT + 1
+            inside = [f"{student} BETWEEN {b.lowest} AND {b.highest}" for b in coarse]
+            parents = " ".join(f"WHEN {test} THEN {n}" for n, test in enumerate(inside))
+            finer = count(f"CASE {parents} END", f"FLOOR({student} / {width})", " OR ".join(inside))
+            buckets = sorted(set(buckets).difference(coarse).union(finer))
+        return buckets
+
     def _require(self, spark: SparkSession, *tables: Table) -> None:
         if missing := {table.name for table in tables} - self.table_names(spark):
             raise LookupError(f"the database lacks the tables {sorted(missing)}")

@@ -1,7 +1,9 @@
 """Delivered CSV files as typed rows, with a verdict on every line.
 
-The input has one row per file: ``file_name``, ``table_name`` and ``content``. Files are cut into
-chunks of lines before they are parsed, so a large file is shared among many tasks.
+The input has one row per file: ``file_name``, ``table_name`` and ``content``. A file may also come
+in several parts that each repeat its header. A part's ``line_offset`` then turns its own line
+numbers into the file's. Either is cut into chunks of lines before it is parsed, so a large file is
+shared among many tasks.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -30,6 +32,11 @@ def files_for(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return files.where(_meant_for(tables))
 
 
+def file_names(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``table_name``, once per file."""
+    return files.where(_line_offset(files) == 0).select("file_name", "table_name")
+
+
 def check_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per file: its data lines, the columns its header lacks or adds, and whether it is usable."""
     required = _by_table(tables, lambda table: F.lit(table.required))
@@ -37,10 +44,13 @@ def check_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     n_lines = F.greatest(F.size(lines) - 1, F.lit(0))
     return (
         _with_header(files_for(files, tables))
+        .select("file_name", "table_name", "header", n_lines.alias("n_lines"))
+        .groupBy("file_name", "table_name")
+        .agg(F.sum("n_lines").alias("n_lines"), F.max("header").alias("header"))
         .select(
             "file_name",
             "table_name",
-            n_lines.cast("bigint").alias("n_lines"),
+            "n_lines",
             name_list(F.array_except(required, "header")).alias("missing"),
             name_list(F.array_except("header", required)).alias("extra"),
         )
@@ -117,7 +127,8 @@ def _with_header(files: DataFrame) -> DataFrame:
     header_no, line = csv_text.first_line(F.col("text"))
     names = F.when(F.col("header") != "", csv_text.split_fields(F.col("header")))
     return (
-        files.select("file_name", "table_name", text.alias("text"))
+        files.withColumn("line_offset", _line_offset(files))
+        .select("file_name", "table_name", "line_offset", text.alias("text"))
         .withColumns({"header_no": header_no, "header": line})
         .withColumn("header", names.otherwise(F.array()))
     )
@@ -132,6 +143,7 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
         "file_name",
         "table_name",
         "header_no",
+        "line_offset",
         F.size("header").alias("n_fields"),
         places.alias("places"),
         F.posexplode(chunks).alias("chunk_no", "chunk"),
@@ -141,9 +153,14 @@ def _data_lines(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
         .select("*", F.posexplode(csv_text.split_lines(F.col("chunk"))).alias("offset", "line"))
         .withColumn("line_no", F.col("chunk_no") * LINES_PER_CHUNK + F.col("offset") + 1)
         .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+        .withColumn("line_no", F.col("line_no") + F.col("line_offset"))
     )
 
 
+def _line_offset(files: DataFrame) -> Column:
+    return F.col("line_offset") if "line_offset" in files.columns else F.lit(0)
+
+
 def _cell(table: Table, column: str) -> Column:
     return F.get("cells", list(table.columns).index(column))
 

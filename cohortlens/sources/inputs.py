@@ -1,6 +1,9 @@
 """Where a job's input tables are, and how they are read."""
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +22,23 @@ from cohortlens.schema import (
 from cohortlens.sources import raw_files
 from cohortlens.sources.database import Database
 
+SUFFIX = ".parquet"
+
 
 @dataclass(frozen=True)
 class Locations:
     """The inputs of a job. Tables with no place of their own are ``<folder>/<table>.parquet``.
 
-    ``database`` holds the seven source tables. ``csv_folder`` holds deliveries of
-    ``<table>.csv`` files, and ``workbook_folder`` the second cohort's ``.xlsx`` files.
+    ``database`` holds the seven source tables, or else ``catalog`` does, a database in Spark's own
+    catalog. ``csv_folder`` holds deliveries of ``<table>.csv`` files, and ``workbook_folder`` the
+    second cohort's ``.xlsx`` files.
     """
 
     folder: str | None = None
     database: Database | None = None
     csv_folder: str | None = None
     workbook_folder: str | None = None
+    catalog: str | None = None
 
 
 Source = str | Locations
@@ -48,8 +55,51 @@ class Inputs:
     def exists(self, table: Table) -> bool:
         if database := self._database(table):
             return table.name in database.table_names(self.spark)
+        if self._in_catalog(table):
+            return self.spark.catalog.tableExists(catalog_name(self.locations.catalog, table.name))
         return files.exists(self.spark, self._raw_folder(table) or self._path(table))
 
+    def table_names(self) -> list[str]:
+        """Every table that the database, the catalog or else the folder holds, declared or not."""
+        if database := self.locations.database:
+            return sorted(database.table_names(self.spark))
+        if catalog := self.locations.catalog:
+            listed = self.spark.sql(f"SHOW TABLES IN {catalog_name(catalog)}")
+            return sorted(row.tableName for row in listed.where("NOT isTemporary").collect())
+        entries = files.children(self.spark, self.locations.folder)
+        return sorted(name.removesuffix(SUFFIX) for name in entries if name.endswith(SUFFIX))
+
+    def named(self, name: str) -> DataFrame:
+        """One of ``table_names``, with the columns and types that it really has."""
+        if database := self.locations.database:
+            return database.read_named(self.spark, name)
+        if catalog := self.locations.catalog:
+            return self.spark.table(catalog_name(catalog, name))
+        return self.spark.read.parquet(files.join(self.locations.folder, name + SUFFIX))
+
+    def sql_relation(self, table: Table) -> str:
+        """How any session's SQL can name a table of the catalog or the folder."""
+        if self._in_catalog(table):
+            return catalog_name(self.locations.catalog, table.name)
+        return catalog_name("parquet", files.qualified(self.spark, self._path(table)))
+
+    def version(self, tables: Sequence[Table]) -> str:
+        """A digest that changes with the source or with ``tables``, and gives away no secret.
+
+        Files count by name, size and time of change. A database has no such record, so it counts by
+        the rows that it hands over.
+        """
+        in_files = [table for table in tables if not self._database(table) and self.exists(table)]
+        paths = [self._raw_folder(table) or self._path(table) for table in in_files]
+        fetch = {CLICKS: self.activity, SUBMISSIONS: self.scores}
+        fetched = [fetch.get(t, partial(self.read, t))() for t in tables if self._database(t)]
+        checksums = [
+            rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))).first()[0]
+            for rows in (raw_files.listing(self.spark, paths), *fetched)
+        ]
+        url = self.locations.database and self.locations.database.url
+        return hashlib.sha256(repr((self.locations, url, checksums)).encode()).hexdigest()
+
     def stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that it really has."""
         if table not in self._opened:
@@ -58,16 +108,23 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema, less any optional columns that it lacks."""
-        return conform(self.stored(table), table)
+        stored = self.stored(table)
+        return stored if self._raw_folder(table) else conform(stored, table)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
-        """The table's files, present and future, as a stream with the declared schema."""
+        """The table's files, present and future, as a stream with the declared schema.
+
+        Like ``read``, it refuses a table that lacks a column. Of a folder of CSV files, which may
+        be of any size, only the names are streamed.
+        """
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default, a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         if folder := self._raw_folder(table):
-            return raw_files.stream(reader, folder, table)
+            return raw_files.stream_names(reader, folder)
         path = self._path(table)
+        if not raw_files.listing(self.spark, [path]).isEmpty():
+            self.read(table)
         if files.is_file(self.spark, path):
             # A file stream wants a folder or a pattern, so name the single file by a pattern.
             path = files.join(self.locations.folder, f"{{{table.name}.parquet}}")
@@ -96,8 +153,13 @@ class Inputs:
             return database.read(self.spark, table)
         if folder := self._raw_folder(table):
             return raw_files.read(self.spark, folder, table)
+        if self._in_catalog(table):
+            return self.named(table.name)
         return self.spark.read.parquet(self._path(table))
 
+    def _in_catalog(self, table: Table) -> bool:
+        return self.locations.catalog is not None and table in DATABASE_TABLES
+
     def _database(self, table: Table) -> Database | None:
         return self.locations.database if table in DATABASE_TABLES else None
 
@@ -106,9 +168,17 @@ class Inputs:
         return folders.get(table)
 
     def _path(self, table: Table) -> str:
+        if self._in_catalog(table):
+            details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_relation(table)}")
+            return details.where("col_name = 'Location'").first().data_type
         if self.locations.folder is None:
             raise ValueError(f"no location was given for table {table.name}")
-        return files.join(self.locations.folder, f"{table.name}.parquet")
+        return files.join(self.locations.folder, table.name + SUFFIX)
+
+
+def catalog_name(*parts: str) -> str:
+    """A name in Spark's SQL, quoted so that any text is safe in it."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

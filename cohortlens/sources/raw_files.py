@@ -1,49 +1,112 @@
-"""The CSV files or workbooks anywhere below a folder, one row each, named by their path."""
+"""The CSV files or workbooks anywhere below a folder, named by their path."""
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cohortlens.runtime import small_table
+from cohortlens.operators.combine import look_up, stack
+from cohortlens.runtime import materialise, small_table
 from cohortlens.schema import CSV_FILES, WORKBOOKS, Table
 
 PATTERNS = {CSV_FILES: "*.csv", WORKBOOKS: "*.xlsx"}
+LINES_PER_PART = 1000
 
 
 def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """All files. Spark lists empty ones but skips them when reading, so they are added back."""
-    found = _binary_files(spark.read, folder, table)
-    paths = (unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles())
-    empty = small_table(spark, zip(paths), "file_name string").join(found, "file_name", "anti")
-    return _declared(found.unionByName(empty.withColumn("content", F.lit(b""))), table)
+    """A row per workbook, or per part of a CSV file as ``sources.deliveries`` takes them."""
+    if table is CSV_FILES:
+        return _csv_parts(spark, [folder])
+    found = _binary_files(spark.read, folder, PATTERNS[table]).select("file_name", "content")
+    return found.unionByName(_empty_files(found, found).withColumn("content", F.lit(b"")))
 
 
-def stream(reader: DataStreamReader, folder: str, table: Table) -> DataFrame:
-    """The files that have any content, as they arrive."""
-    return _declared(_binary_files(reader, folder, table), table)
+def read_named_csv(names: DataFrame) -> DataFrame:
+    """The parts of the few files that one batch of ``stream_names`` lists."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.file_name) for row in names.collect()]
+    return _csv_parts(names.sparkSession, paths)
+
+
+def stream_names(reader: DataStreamReader, folder: str) -> DataFrame:
+    """``file_name`` and ``table_name`` of the CSV files that have any content, as they arrive."""
+    return _binary_files(reader, folder, PATTERNS[CSV_FILES]).select("file_name", _table_name())
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The name, size and time of change of every file at or below ``paths``. None is opened."""
+    return _binary_files(spark.read, list(paths), "*").drop("content")
+
+
+def _csv_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Files of any size, read in splits. A CSV file is UTF-8, and is named after its table."""
+    text = spark.read.text(
+        paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=PATTERNS[CSV_FILES]
+    )
+    lines = _numbered_lines(text)
+    numbered = F.struct("line_no", "line")
+    headers = (
+        lines.where(~F.col("line").isin("\n", "\r\n"))
+        .groupBy("file_name")
+        .agg(F.min(numbered).alias("header"))
+    )
+    before = F.floor((F.col("line_no") - 1) / LINES_PER_PART) * LINES_PER_PART
+    bodies = lines.groupBy("file_name", before.alias("before")).agg(
+        F.array_join(F.sort_array(F.collect_list(numbered))["line"], "").alias("body")
+    )
+    after_header = F.coalesce(F.col("header.line_no") <= F.col("before"), F.lit(False))
+    parts = look_up(bodies, headers, ["file_name"]).select(
+        "file_name",
+        F.concat_ws("", F.when(after_header, F.col("header.line")), "body").alias("content"),
+        (F.col("before") - after_header.cast("int")).alias("line_offset"),
+    )
+    everything = stack([parts, _empty_files(text, lines)]).fillna({"content": "", "line_offset": 0})
+    return materialise(everything.select("*", _table_name()))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """A split numbers its own lines, and then learns how many the file's earlier splits had."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = materialise(
+        text.select(
+            F.replace(path, F.lit(":///"), F.lit(":/")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("line"),
+        )
+    )
+    through = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("n"), F.max("place").alias("last"))
+        .select("file_name", "split", (through - F.col("last")).alias("shift"))
+    )
+    return look_up(lines, shifts, ["file_name", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
+def _empty_files(scan: DataFrame, found: DataFrame) -> DataFrame:
+    """Spark lists empty files, but skips them when it reads."""
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles())
+    listed = small_table(scan.sparkSession, zip(paths), "file_name string")
+    return listed.join(found.select("file_name").distinct(), "file_name", "anti")
 
 
 def _binary_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, table: Table
+    reader: DataFrameReader | DataStreamReader, location: str | list[str], pattern: str
 ) -> DataFrame:
     return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", PATTERNS[table])
-        .load(folder)
-        .select(F.col("path").alias("file_name"), "content")
+        .option("pathGlobFilter", pattern)
+        .load(location)
+        .withColumnRenamed("path", "file_name")
     )
 
 
-def _declared(files: DataFrame, table: Table) -> DataFrame:
-    """A CSV file is UTF-8 text, and is named after the table that it is meant for."""
-    if table is WORKBOOKS:
-        return files
-    return files.select(
-        "file_name",
-        F.regexp_extract("file_name", r"([^/]*)\.csv\z", 1).alias("table_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def _table_name() -> Column:
+    return F.regexp_extract("file_name", r"([^/]*)\.csv\z", 1).alias("table_name")

@@ -2,12 +2,16 @@
 
 import io
 import posixpath
+import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import numpy as np
 
+# How the format writes characters that XML can't hold, and an underscore that would look like one.
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
+
 
 class Workbook:
     """An opened workbook. ``sheets`` maps each sheet's name to its part in the archive."""
@@ -54,7 +58,7 @@ class Workbook:
             return "TRUE" if value == "1" else "FALSE"
         if kind == "n" and not value.isdigit():
             return np.format_float_positional(float(value), trim="-")
-        return value
+        return _unescaped(value)
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
         """Stream a part's elements of one name, freeing each after use."""
@@ -66,7 +70,15 @@ class Workbook:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") or item.findall("{*}r/{*}t"))
+    runs = item.findall("{*}t") or item.findall("{*}r/{*}t")
+    return "".join(_unescaped(run.text or "") for run in runs)
+
+
+def _unescaped(text: str) -> str:
+    def decode(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPES.sub(decode, text)
 
 
 def _column_number(address: str) -> int:

@@ -8,7 +8,7 @@ from cohortlens.runtime import materialise, small_table
 from cohortlens.schema import CLICKS, CSV_FILES
 from cohortlens.sinks.batches import BatchedTable
 from cohortlens.sinks.folder import OutputFolder
-from cohortlens.sources import deliveries
+from cohortlens.sources import deliveries, raw_files
 from cohortlens.sources.inputs import Inputs, Source
 from cohortlens.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -27,6 +27,8 @@ def stream_click_file_load(
     quarantine = BatchedTable(out.child(QUARANTINE))
 
     def load(batch: int, files: DataFrame) -> None:
+        if "content" not in files.columns:
+            files = raw_files.read_named_csv(files)
         lines = materialise(deliveries.parse_lines(files, [CLICKS]))
         quarantine.write(batch, deliveries.rejected_lines(lines))
         clicks.write(batch, deliveries.first_rows(lines, CLICKS))

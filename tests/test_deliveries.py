@@ -1,17 +1,28 @@
 """Loading and merging delivered CSV files. The damaged lines are made up for the tests."""
 
+import re
+
 import pytest
 
+from cohortlens.operators.rollups import ACTIVITY_COLUMNS, SCORE_COLUMNS
 from cohortlens.plans import deliveries as jobs
 from cohortlens.plans.deliveries_sql import DELIVERY_ANALYTIC_REFRESH, ENROLMENT_UPSERT
 from cohortlens.plans.enrolments import activity_rollup
 from cohortlens.runtime import small_table
-from cohortlens.schema import ASSESSMENTS, CLICKS, CSV_FILES, DATABASE_TABLES
-from cohortlens.sources import deliveries
-from cohortlens.sources.inputs import Locations
+from cohortlens.schema import (
+    ASSESSMENTS,
+    CLICKS,
+    CSV_FILES,
+    DATABASE_TABLES,
+    ENROLMENTS,
+    SUBMISSIONS,
+)
+from cohortlens.sinks.folder import OutputFolder
+from cohortlens.sources import deliveries, raw_files
+from cohortlens.sources.inputs import Inputs, Locations
 from tests import odd_tables
 from tests.odd_tables import CLICK_HEADER, ODD_TABLES, csv_file
-from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, records, run_sql, session_settings, tuples, write_tables
 
 LONG_NOTE = 'a "long", long note ' * 20_000
 VERDICTS = {
@@ -67,6 +78,27 @@ def test_a_large_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark):
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 2
 
 
+def test_a_file_on_disk_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path):
+    blanks, last = raw_files.LINES_PER_PART + 5, 6000
+    data = ("" if n % 10 == 0 else f"{n},1,AA,J,1,1" for n in range(blanks + 2, last))
+    contents = {
+        "a+b/student_vle.csv": "\r\n".join([*[""] * blanks, CLICK_HEADER, *data]),
+        "c d/student_vle.csv": "",
+        "c d/vle.csv": "\n\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    whole = [(f"file:{tmp_path}/{name}", name[4:-4], text) for name, text in contents.items()]
+    whole = small_table(spark, whole, CSV_FILES.ddl)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        parts = Inputs(spark, Locations(csv_folder=str(tmp_path))).read(CSV_FILES)
+    assert parts.count() == 8
+    assert tuples(deliveries.file_names(parts)) == tuples(deliveries.file_names(whole))
+    for step in (deliveries.check_headers, deliveries.parse_lines):
+        assert tuples(step(parts, DATABASE_TABLES)) == tuples(step(whole, DATABASE_TABLES))
+
+
 def test_loaded_folder_is_a_typed_source_and_a_rerun_changes_nothing(spark, tmp_path):
     for delivery in ("d1", "d 2"):
         (tmp_path / "in" / delivery).mkdir(parents=True)
@@ -100,3 +132,44 @@ def test_refresh_in_interrupted_batches_equals_one_refresh(spark, odd_data, tmp_
         refreshed = records(jobs.delivery_analytic_refresh(spark, data, out_dir))
         assert_same_rows(refreshed, run_sql(data, DELIVERY_ANALYTIC_REFRESH))
     assert_same_rows(jobs.delivery_analytic_refresh(spark, odd_data, out_dir), refreshed)
+
+
+def test_a_later_refresh_reads_no_stored_click_or_submission(spark, tmp_path, monkeypatch):
+    def file(delivery, table, *lines):
+        return csv_file(delivery, table.name, ",".join(table.columns), *lines)
+
+    tables = {
+        **ODD_TABLES,
+        ENROLMENTS: [(1, module, "J", *[None] * 8, "Pass") for module in ("AA", "BB")],
+        ASSESSMENTS: [(1, "AA", "J", None, None, None)],
+        SUBMISSIONS: [(1, 1, 0, 1, 10.0), (2, 1, 0, None, 20.0)],
+        CLICKS: [(1, 7, "AA", "J", 0, 1), (1, None, "AA", "J", 0, None)],
+    }
+    first = [file("d1", CLICKS, "1,7,AA,J,1,2")]
+    adding = [
+        file("d2", CLICKS, "1,7,AA,J,1,4", "1,700,AA,J,1,8"),
+        file("d2", ASSESSMENTS, "1,AA,J,Quiz,1,1", "2,AA,J,Quiz,1,1"),
+        file("d2", SUBMISSIONS, "1,1,0,0,60"),
+    ]
+    moving = [file("d3", ASSESSMENTS, "1,BB,J,Quiz,1,1")]
+    store, read = OutputFolder.store, []
+
+    def recording(folder, name, rows, *more, **options):
+        read.extend(rows.inputFiles())
+        return store(folder, name, rows, *more, **options)
+
+    def refresh(files):
+        read.clear()
+        data = write_tables(tmp_path / str(len(files)), {**tables, CSV_FILES: files})
+        table = jobs.delivery_analytic_refresh(spark, data, str(tmp_path / "out"))
+        return tuples(table.select("code_module", *ACTIVITY_COLUMNS, *SCORE_COLUMNS))
+
+    monkeypatch.setattr(OutputFolder, "store", recording)
+    assert refresh(first)[0] == ("AA", 3, 3, 1, 10.0, 1, 1)
+    assert refresh(first + adding)[0] == ("AA", 15, 5, 2, 30.0, 3, 1)
+    logs = re.findall(r"/(student_vle|student_assessment)/batch=(\d+)/", " ".join(read))
+    assert set(logs) == {("student_vle", "2"), ("student_assessment", "2")}
+    assert refresh(first + adding + moving) == [
+        ("AA", 15, 5, 2, 20.0, 1, None),
+        ("BB", 0, 0, 0, 35.0, 2, 1),
+    ]

@@ -9,11 +9,13 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens import schema
-from cohortlens.plans import database, database_sql, enrolments, enrolments_sql
+from cohortlens.plans import database, database_sql, enrolments, enrolments_sql, study
 from cohortlens.sources.database import Database, DatabaseUnavailable
 from cohortlens.sources.inputs import Inputs, Locations
+from cohortlens.streaming.enrolments import stream_activity_rollup
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, assert_same_rows, final_plan, run_sql, tuples, write_tables
 
@@ -25,21 +27,33 @@ def literal(value) -> str:
 
 
 @pytest.fixture(scope="module")
-def url(spark, tmp_path_factory):
-    """The odd tables, less ``courses``, in a database."""
+def new_database(spark, tmp_path_factory):
+    """Makes a database of some tables, and returns its URL and a function that runs SQL there."""
     log_file = str(tmp_path_factory.mktemp("derby") / "derby.log")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", log_file)
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
-    execute = connection.createStatement().execute
-    types = {"string": "VARCHAR(50)", "tinyint": "SMALLINT"}
-    for table in set(schema.DATABASE_TABLES) - {schema.COURSES}:
-        columns = (f'"{name}" {types.get(kind, kind)}' for name, kind in table.columns.items())
-        execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
-        for row in ODD_TABLES[table]:
-            execute(f"INSERT INTO {table.name} VALUES ({', '.join(map(literal, row))})")
-    yield url
-    connection.close()
+    types, connections = {"string": "VARCHAR(50)", "tinyint": "SMALLINT"}, []
+
+    def create(tables):
+        url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+        connections.append(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true"))
+        execute = connections[-1].createStatement().execute
+        for table, rows in tables.items():
+            columns = (f'"{name}" {types.get(kind, kind)}' for name, kind in table.columns.items())
+            execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
+            for row in rows:
+                execute(f"INSERT INTO {table.name} VALUES ({', '.join(map(literal, row))})")
+        return url, execute
+
+    yield create
+    for connection in connections:
+        connection.close()
+
+
+@pytest.fixture(scope="module")
+def url(new_database):
+    """The odd tables, less ``courses``, in a database."""
+    tables = set(schema.DATABASE_TABLES) - {schema.COURSES}
+    return new_database({table: ODD_TABLES[table] for table in tables})[0]
 
 
 @pytest.mark.parametrize("connections", [1, 3])
@@ -62,6 +76,36 @@ def test_the_database_does_the_aggregating(spark, url):
     assert "Aggregate(" not in plan
 
 
+@pytest.mark.parametrize("table", [schema.ENROLMENTS, schema.CLICKS], ids=lambda table: table.name)
+def test_connections_get_about_equal_shares_of_the_rows(spark, new_database, small_data, table):
+    url, _ = new_database({})
+    students = Inputs(spark, small_data).read(table).select("id_student")
+    students.write.jdbc(url, table.name, properties={"numPartitions": "1"})
+    read = Database(url, connections=8).read(spark, table)
+    sizes = [n for _, n in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (8, students.count())
+    assert max(sizes) < sum(sizes) / 5
+
+
+def test_a_version_tells_databases_and_their_contents_apart(spark, new_database):
+    tables = {schema.CLICKS: [(1, 1, "AA", "J", 0, 5)]}
+    (url, execute), (other_url, _) = new_database(tables), new_database(tables)
+
+    def version(url):
+        return Inputs(spark, Locations(database=Database(url))).version(list(tables))
+
+    before = version(url)
+    assert version(url) == before != version(other_url)
+    execute('UPDATE student_vle SET "sum_click" = 6')
+    assert version(url) != before
+
+
+def test_a_misspelt_table_in_a_database_is_discovered(spark, new_database):
+    url, _ = new_database({schema.Table('"Coarses"', {"note": "string"}): [(None,), ("",)]})
+    found = database.discover_tables(spark, Locations(database=Database(url)))
+    assert tuples(found) == [("coarses", False, 1, "note", "string", 2, 1, 1)]
+
+
 def test_a_database_is_validated_in_place(spark, url):
     checks = database.validate_database(spark, Locations(database=Database(url)))
     assert tuples(checks.where("NOT ok")) == [("courses", False, None, None, False, 1)]
@@ -96,6 +140,30 @@ def test_validation_of_an_empty_folder_has_no_outcome_check(spark, tmp_path):
     assert [(row.found, row.n_problems) for row in checks] == [(False, 7)] * 7
 
 
+def test_unreadable_tables_are_reported_and_stop_nothing(spark, tmp_path):
+    broken = {schema.SITES, schema.COURSES}
+    data = write_tables(tmp_path, {t: ODD_TABLES[t] for t in set(schema.DATABASE_TABLES) - broken})
+    (tmp_path / "vle.parquet").mkdir()
+    # The corrupt file is made up for the test.
+    (tmp_path / "courses.parquet").write_bytes(b"PAR1 but no more")
+    pq.write_table(pa.table({"a.b": [math.nan, None, None]}), tmp_path / "extra.parquet")
+
+    checks = database.validate_database(spark, data)
+    assert checks.count() == 8
+    assert tuples(checks.where("NOT ok")) == [
+        ("courses", True, None, None, False, 2),
+        ("vle", True, None, None, False, 2),
+    ]
+    assert study.staged_study(spark, data).isEmpty()
+    sizes = tuples(database.table_inventory(spark, data))
+    assert len(sizes) == 8 and {("extra", 3, 1), ("vle", None, None)} < set(sizes)
+    found = database.discover_tables(spark, data, str(tmp_path / "out"))
+    assert tuples(found.where("NOT declared")) == [("extra", False, 1, "a.b", "double", 3, 1, 2)]
+    assert found.select("table_name").distinct().count() == 6
+    assert tuples(spark.read.parquet(str(tmp_path / "out/unreadable"))) == [("courses",), ("vle",)]
+    assert spark.read.parquet(str(tmp_path / "out/preview")).count() == 12
+
+
 def test_inspection_stores_two_rows_of_each_table(spark, odd_data, tmp_path):
     database.inspect_database(spark, odd_data, str(tmp_path))
     sizes = spark.read.parquet(str(tmp_path / "preview")).groupBy("table_name").count()
@@ -111,8 +179,9 @@ def test_stored_columns_are_brought_to_their_declared_types(spark, tmp_path):
     assert tuples(rows) == [(1, 1, 1, 1, 71.5), (2, 2, 2, 2, None)]
 
 
-def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, tmp_path):
+@pytest.mark.parametrize("job", [enrolments.activity_rollup, stream_activity_rollup])
+def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, tmp_path, job):
     clicks = arrow_table(schema.CLICKS, ODD_TABLES[schema.CLICKS]).drop_columns("sum_click")
     pq.write_table(clicks, tmp_path / "student_vle.parquet")
     with pytest.raises(ValueError, match="student_vle lacks.*sum_click"):
-        enrolments.activity_rollup(spark, str(tmp_path))
+        job(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """Streams end at the batch result, whatever their batches, order and restarts."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -74,6 +75,18 @@ def test_a_restart_neither_loses_nor_recounts_rows(spark, tmp_path, monkeypatch,
     assert_same_rows(run(), run_sql(data, sql))
 
 
+@pytest.mark.parametrize(
+    "job", [enrolments.stream_activity_rollup, enrolments.stream_analytic_table]
+)
+def test_clicks_are_read_once_into_one_aggregate_without_python(spark, odd_data, monkeypatch, job):
+    streams = []
+    monkeypatch.setattr(enrolments, "run_stream", lambda updates, *_: streams.append(updates))
+    job(spark, odd_data)
+    plan = streams[0]._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate") == len(re.findall("StreamingRelation.*sum_click", plan)) == 1
+    assert not re.search("Python|Arrow|Deduplicate", plan)
+
+
 def test_a_running_stream_loads_csv_files_as_they_land_in_a_folder(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
@@ -85,7 +98,7 @@ def test_a_running_stream_loads_csv_files_as_they_land_in_a_folder(spark, tmp_pa
         (query,) = spark.streams.active
         try:
             for student in (1, 2):
-                delivery = tmp_path / f"delivery_{student}"
+                delivery = tmp_path / f"delivery [{student}]"
                 delivery.mkdir()
                 lines = [CLICK_HEADER, f"{student},1,AA,J,5,3", "too,few"]
                 (delivery / "student_vle.csv").write_text("\n".join(lines))

@@ -6,6 +6,7 @@ from cohortlens.plans import cohort
 from cohortlens.plans.features import workbook_examples
 from cohortlens.schema import WORKBOOKS
 from cohortlens.sources.inputs import Locations
+from cohortlens.sources.xlsx import Workbook
 from tests.support import in_order, tuples, workbook, write_tables
 
 ASSESS, CLICK = "Assesss_detail", "VLE_clickStream"
@@ -116,3 +117,15 @@ def test_every_file_of_a_folder_is_reported(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     report = cohort.workbook_ingest(spark, Locations(workbook_folder=str(tmp_path)))
     assert [(path.rpartition("/")[2], *rest) for path, *rest in tuples(report)] == REPORT
+
+
+@pytest.mark.parametrize("shared_strings", [True, False])
+def test_escaped_characters_are_decoded_once(shared_strings):
+    cells = {
+        "finished_x000D_": "finished\r",
+        "_x005F_x000D_": "_x000D_",
+        "_xD83D__xde00_ _x12_": "\N{GRINNING FACE} _x12_",
+        b't="str"><f>A1</f><v>a_x0009_b</v></c>': "a\tb",
+    }
+    ((_, found),) = Workbook(workbook({"Sheet": [list(cells)]}, shared_strings)).rows("Sheet")
+    assert list(found.values()) == list(cells.values())
