@@ -1,7 +1,7 @@
 """The whole study, as stages that each store their results and can be resumed."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from cohortlens.plans.exploration import explore
 from cohortlens.plans.features import enrolment_examples, task_examples
 from cohortlens.plans.segments import sweep
 from cohortlens.runtime import in_parallel, small_table
-from cohortlens.schema import ANALYTIC_SOURCES, COHORT_ASSESSMENTS, COHORT_CLICKS, WORKBOOKS
+from cohortlens.schema import ANALYTIC_SOURCES, COHORT_ASSESSMENTS, COHORT_CLICKS, WORKBOOKS, Table
 from cohortlens.sinks.document import read_document, write_document
 from cohortlens.sinks.folder import OutputFolder
 from cohortlens.sources.inputs import Inputs, Source
@@ -112,16 +112,14 @@ class Study:
         return Comparison(task, self.out.child(stage).child(task.name))
 
     def is_done(self, stage: str) -> bool:
-        """Whether the stage ran to its end on this source, with these settings, and is current."""
-        spark, marker = self.out.spark, self._marker(stage)
-        return files.exists(spark, marker) and files.read_text(spark, marker) == self._done
+        """Whether the stage ran to its end on the source as it is now, with these settings."""
+        spark, marker, done = self.out.spark, self._marker(stage), self._done
+        return files.exists(spark, marker) and files.read_text(spark, marker) == done
 
     def run(self) -> None:
         """Run every stage afresh. An unreadable source fails it before anything is replaced."""
         inputs = Inputs(self.out.spark, self.source)
-        from_workbooks = inputs.locations.workbook_folder is not None
-        cohort = [WORKBOOKS] if from_workbooks else [COHORT_ASSESSMENTS, COHORT_CLICKS]
-        in_parallel(inputs.spark, [partial(inputs.read, t) for t in (*ANALYTIC_SOURCES, *cohort)])
+        in_parallel(inputs.spark, [partial(inputs.read, table) for table in _sources(inputs)])
         self._invalidate(list(STAGES))
         self.resume()
 
@@ -162,8 +160,9 @@ class Study:
             SECOND_COHORT: self._model_second_cohort,
             REPORT: self._report,
         }
+        done = self._done
         steps[stage](self.out.child(stage))
-        self._mark(stage, self._done)
+        self._mark(stage, done)
 
     def _clean(self, folder: OutputFolder) -> None:
         analytic_table(folder.spark, self.source, folder.root)
@@ -236,9 +235,11 @@ class Study:
     def _scores(self) -> DataFrame:
         return stack(self.comparison(task).scores() for task in TASKS)
 
-    @property
+    @cached_property
     def _done(self) -> str:
-        return f"done for {Inputs(self.out.spark, self.source).locations} with {self.settings}"
+        """Taken before the first stage runs, so that a change during the run is noticed later."""
+        inputs = Inputs(self.out.spark, self.source)
+        return f"done for source {inputs.version(_sources(inputs))} with {self.settings}"
 
     def _marker(self, stage: str) -> str:
         return self.out.child("_stages").path(stage)
@@ -247,4 +248,10 @@ class Study:
         files.write_text(self.out.spark, self._marker(stage), state)
 
 
+def _sources(inputs: Inputs) -> list[Table]:
+    from_workbooks = inputs.locations.workbook_folder is not None
+    cohort = [WORKBOOKS] if from_workbooks else [COHORT_ASSESSMENTS, COHORT_CLICKS]
+    return [*ANALYTIC_SOURCES, *cohort]
+
+
 JOBS = (full_study, staged_study, study_stage, summary_json_export)

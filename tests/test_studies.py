@@ -118,6 +118,17 @@ def test_stages_run_with_other_settings_do_not_count(finished):
     assert not Study(done.source, done.out, Settings(seed=1)).is_done("models")
 
 
+def test_stages_count_only_while_their_source_is_unchanged(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", ODD_TABLES)
+    out = OutputFolder(spark, str(tmp_path / "out"))
+    monkeypatch.setattr(Study, "_clean", lambda *_: None)
+    Study(data, out).run_stage("cleaning")
+    write_tables(tmp_path / "data", {schema.SITES: []})
+    assert Study(data, out).is_done("cleaning")
+    write_tables(tmp_path / "data", {schema.CLICKS: ODD_TABLES[schema.CLICKS][1:]})
+    assert not Study(data, out).is_done("cleaning")
+
+
 def test_a_stage_needs_the_stages_before_it(spark, tiny_data, tmp_path):
     with pytest.raises(RuntimeError, match="cleaning"):
         study.study_stage(spark, tiny_data, str(tmp_path), "models")
