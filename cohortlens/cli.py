@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from cohortlens.domain import DEFAULTS
 from cohortlens.plans import (
+    catalog,
     cohort,
     comparisons,
+    cross_validation,
     database,
     deliveries,
     enrolments,
@@ -39,6 +41,7 @@ from cohortlens.streaming.runner import CATCH_UP, Pace
 JOB_MODULES = (
     database,
     deliveries,
+    catalog,
     enrolments,
     cohort,
     exploration,
@@ -48,6 +51,7 @@ JOB_MODULES = (
     pass_fail,
     segments,
     comparisons,
+    cross_validation,
     evaluation,
     study,
     enrolment_streams,
@@ -89,12 +93,14 @@ def _locations(options: argparse.Namespace) -> Locations:
     if options.jdbc_url:
         jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
         connection = Database(options.jdbc_url, jdbc_options, options.connections)
-    return Locations(options.data, connection, options.csv_folder, options.workbook_folder)
+    folders = options.csv_folder, options.workbook_folder
+    return Locations(options.data, connection, *folders, options.catalog)
 
 
 def _job_keywords(options: argparse.Namespace) -> dict:
     given = vars(options)
-    keywords = {name: given[name] for name in ("out_dir", "model_dir", "stage") if name in given}
+    passed_on = ("out_dir", "model_dir", "stage", "database")
+    keywords = {name: given[name] for name in passed_on if name in given}
     if "set" in given:
         keywords["settings"] = replace(DEFAULTS, **dict(options.set))
     if "interval" in given:
@@ -121,6 +127,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     add("--jdbc-url", help="database that holds the seven source tables")
     add("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
     add("--connections", type=int, default=Database.connections, help="parallel reads per table")
+    add("--catalog", help="database in Spark's catalog that holds the seven source tables")
     add("--csv-folder", help="folder of delivered <table>.csv files")
     add("--workbook-folder", help="folder of the second cohort's .xlsx files")
     add = command.add_argument_group("session").add_argument
@@ -138,6 +145,8 @@ def _add_job_options(command: argparse.ArgumentParser, signature: inspect.Signat
     if "out_dir" in takes:
         required = takes["out_dir"].default is inspect.Parameter.empty
         add("--out", dest="out_dir", required=required, help="folder for the job's outputs")
+    if "database" in takes:
+        add("--database", default=takes["database"].default, help="name of the database to set up")
     if "model_dir" in takes:
         add("--model-dir", help="stored model to score with, instead of training one")
     if "settings" in takes:

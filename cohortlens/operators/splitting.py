@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.numeric import wide
+from cohortlens.operators.ranking import with_ranks
 from cohortlens.runtime import materialise
 
 TRAIN, TEST = "train", "test"
@@ -97,6 +98,20 @@ def split_column(
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
+def deal_folds(rows: DataFrame, unit: str, n_folds: int, seed: int) -> DataFrame:
+    """Each distinct ``unit`` with its ``fold``, dealt in turn in the order of their lots.
+
+    So the folds differ by at most one unit. If there are fewer units than folds, there are no rows.
+    """
+    lot = F.struct(F.xxhash64(F.lit(seed), unit).alias("draw"), unit).alias("lot")
+    lots = rows.select(lot).distinct().withColumns({"deck": F.lit(unit), "n": F.lit(1)})
+    return (
+        with_ranks(lots, ["deck"], "lot")
+        .where(F.col("total") >= n_folds)
+        .select(f"lot.{unit}", (F.col("below") % n_folds).cast("int").alias("fold"))
+    )
+
+
 def _last_test_lots(lots: DataFrame, counts: DataFrame, quotas: dict[int, int]) -> list[Row]:
     """The lot that fills the quota, for each label whose quota is not 0."""
     quota = F.coalesce(*(F.when(F.col("label") == label, n) for label, n in quotas.items()))

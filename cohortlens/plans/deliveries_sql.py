@@ -1,7 +1,7 @@
 """The delivery jobs restated in DuckDB SQL. The tests compare each job with its statement."""
 
 from cohortlens.plans.database_sql import DECLARED_COLUMNS
-from cohortlens.plans.enrolments_sql import ANALYTIC_TABLE, KEY
+from cohortlens.plans.enrolments_sql import ANALYTIC_TABLE, ANALYTIC_VIEW, KEY
 from cohortlens.schema import ANALYTIC_SOURCES, ENROLMENTS, Table
 
 _QUOTED = '"(?:[^"]|"")*"'
@@ -68,13 +68,13 @@ FROM lines
 """
 
 
-def delivered_rows(table: Table) -> str:
-    """SQL over ``lines`` for a table's accepted rows, the last one per primary key."""
+def delivered_rows(table: Table, way: str = "DESC") -> str:
+    """SQL over ``lines`` for a table's accepted rows: per key the last, or for ASC the first."""
     columns = ", ".join(f"cell['{name}']::{kind} AS {name}" for name, kind in table.columns.items())
     return f"""
         SELECT {columns} FROM lines WHERE table_name = '{table.name}' AND reason IS NULL
         QUALIFY row_key IS NULL
-             OR row_number() OVER (PARTITION BY row_key ORDER BY file_name DESC, line_no DESC) = 1
+             OR row_number() OVER (PARTITION BY row_key ORDER BY (file_name, line_no) {way}) = 1
     """
 
 
@@ -123,3 +123,9 @@ WITH {JUDGED_LINES},
 {", ".join(f"{table.name} AS ({_merged(table)})" for table in ANALYTIC_SOURCES)}
 {ANALYTIC_TABLE}
 """
+
+CATALOG_DATABASE_SETUP = f"""
+WITH {JUDGED_LINES},
+{", ".join(f"{table.name} AS ({delivered_rows(table, 'ASC')})" for table in ANALYTIC_SOURCES)}
+{ANALYTIC_VIEW}
+"""

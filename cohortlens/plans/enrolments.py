@@ -19,8 +19,9 @@ from cohortlens.schema import (
     SITES,
     SUBMISSIONS,
 )
+from cohortlens.sinks.catalog import create_analytic_view
 from cohortlens.sinks.folder import OutputFolder
-from cohortlens.sources.inputs import Inputs, Source
+from cohortlens.sources.inputs import Inputs, Source, catalog_name
 
 ANALYTIC_TABLE = "analytic_table"
 MISSING_VALUES = "missing_values"
@@ -37,7 +38,11 @@ def analytic_table(spark: SparkSession, source: Source, out_dir: str | None = No
 
 
 def analytic_view(spark: SparkSession, source: Source, name: str = VIEW_NAME) -> DataFrame:
-    """Publish every enrolment, uncleaned, with targets, activity and mean score as a SQL view."""
+    """Publish every enrolment, uncleaned, with targets, activity and mean score as a SQL view.
+
+    The view goes into the catalog, where other sessions find it for as long as that lasts. Over a
+    JDBC source it stays in this session, so that no credentials are stored.
+    """
     inputs = Inputs(spark, source)
     view = cleaning.attach(
         cleaning.with_targets(inputs.read(ENROLMENTS)),
@@ -45,7 +50,11 @@ def analytic_view(spark: SparkSession, source: Source, name: str = VIEW_NAME) ->
         inputs.activity(),
         inputs.scores().select(*ENROLMENT_KEY, "score_medio"),
     )
-    view.createOrReplaceTempView(name)
+    if inputs.locations.database:
+        view.createOrReplaceTempView(name)
+    else:
+        spark.catalog.dropTempView(name)
+        create_analytic_view(spark, catalog_name(name), inputs.sql_relation)
     return view
 
 

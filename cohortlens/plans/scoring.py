@@ -1,17 +1,30 @@
 """Jobs that store a pass/fail model with its preprocessing, and score enrolments with it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import CLASS_TARGETS, DEFAULTS, ENROLMENT_PREDICTORS, PASS_FAIL, Settings
 from cohortlens.models.linear import LinearModel
-from cohortlens.operators import cleaning, statistics
+from cohortlens.models.stored import StoredModel
+from cohortlens.operators import cleaning, rollups, statistics
 from cohortlens.operators.encoding import FeatureEncoder
+from cohortlens.operators.merging import upserted
+from cohortlens.plans.deliveries import QUARANTINE
 from cohortlens.plans.enrolments import joined_enrolments
 from cohortlens.plans.features import FEATURE_CATALOG, enrolment_examples
 from cohortlens.runtime import materialise, small_table
-from cohortlens.schema import ENROLMENT_KEY
+from cohortlens.schema import (
+    CLICKS,
+    CSV_FILES,
+    ENROLMENT_KEY,
+    ENROLMENTS,
+    REGISTRATIONS,
+    STORED_MODELS,
+)
 from cohortlens.sinks.folder import OutputFolder
+from cohortlens.sources import deliveries
 from cohortlens.sources.inputs import Inputs, Source
 
 FILL_VALUES = "fill_values"
@@ -39,6 +52,33 @@ def batch_scoring(
     return out.store("scores", _score(enrolments, OutputFolder(spark, model_dir)))
 
 
+def stored_model_scoring(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Score the newly delivered enrolments with the latest model in ``stored_models``.
+
+    Their stored registrations and clicks count beside the delivered ones. Nothing is fitted, and
+    rejected lines are kept aside. It is an error if no model has been stored.
+    """
+    inputs, out = Inputs(spark, source), OutputFolder.open(spark, out_dir, "stored_model_scoring")
+    model = StoredModel.latest(inputs.read(STORED_MODELS))
+    files = inputs.read(CSV_FILES)
+    lines = materialise(deliveries.parse_lines(files, [ENROLMENTS, REGISTRATIONS, CLICKS]))
+    delivered = partial(deliveries.latest_rows, lines)
+    enrolments = cleaning.attach(
+        cleaning.clean_enrolments(delivered(ENROLMENTS)),
+        upserted(inputs.read(REGISTRATIONS), delivered(REGISTRATIONS), ENROLMENT_KEY),
+        rollups.activity_per_enrolment(inputs.read(CLICKS).unionByName(delivered(CLICKS))),
+    )
+    scores = _filled(enrolments, model.registration_median).select(
+        *ENROLMENT_KEY,
+        F.lit(model.model_id).cast("bigint").alias("model_id"),
+        model.probability(ENROLMENT_PREDICTORS).alias("probability"),
+    )
+    scores = scores.withColumn("y_pred", (F.col("probability") > 0.5).cast("int"))
+    return out.store_all({"scores": scores, QUARANTINE: deliveries.rejected_lines(lines)})["scores"]
+
+
 def _train(labelled: DataFrame, folder: OutputFolder, settings: Settings) -> None:
     spark = folder.spark
     median_day = statistics.median(labelled, "date_registration")
@@ -66,4 +106,4 @@ def _filled(enrolments: DataFrame, median_day: float | None) -> DataFrame:
     return cleaning.fill_registration(cleaning.fill_activity(enrolments), median_day)
 
 
-JOBS = (batch_scoring,)
+JOBS = (batch_scoring, stored_model_scoring)

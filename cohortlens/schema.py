@@ -142,3 +142,18 @@ SAVED_PREDICTIONS = Table(
         "y_score": "double",
     },
 )
+
+# Logistic pass/fail models of earlier runs. A feature without a level is a numeric predictor.
+STORED_MODELS = Table(
+    "stored_models",
+    {
+        "model_id": "bigint",
+        "registration_median": "double",
+        "intercept": "double",
+        "features": (
+            "array<struct<source_column:string,level:string,"
+            "mean:double,std:double,coefficient:double>>"
+        ),
+    },
+    ["model_id"],
+)

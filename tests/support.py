@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cohortlens.domain import Settings
-from cohortlens.schema import Table
+from cohortlens.schema import STORED_MODELS, Table
 
 # For tests of how jobs fit together. Tests of the models themselves use the default settings.
 QUICK = Settings(forest_trees=5, forest_depth=4, boosting_stages=3, kmeans_starts=2)
@@ -27,6 +27,12 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    STORED_MODELS.columns["features"]: pa.list_(
+        pa.struct(
+            dict.fromkeys(["source_column", "level"], pa.string())
+            | dict.fromkeys(["mean", "std", "coefficient"], pa.float64())
+        )
+    ),
 }
 
 
