@@ -37,7 +37,8 @@ def stream_names(reader: DataStreamReader, folder: str) -> DataFrame:
 
 def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The name, size and time of change of every file at or below ``paths``. None is opened."""
-    return _binary_files(spark.read, list(paths), "*").drop("content")
+    found = _binary_files(spark.read, list(paths), "*")
+    return found.select("file_name", "length", F.unix_millis("modificationTime").alias("changed"))
 
 
 def _csv_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
