@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import files
@@ -31,6 +31,13 @@ def unicode_text(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
 
+def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """A checkpoint of ``rows`` and how many of them meet ``condition``, from the same pass."""
+    seen = Observation()
+    stored = materialise(rows.observe(seen, F.count_if(condition).alias("n")))
+    return stored, seen.get["n"]
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Make ``rows``, a few fixed-width columns, ready for a large table to be joined to them.
 

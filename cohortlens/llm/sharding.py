@@ -1,26 +1,28 @@
 """Shards of near-equal size by longest-processing-time scheduling.
 
 Groups that must stay together are taken largest first, and a heap gives each to the shard with the
-least load. No machine sees all groups. The heavy ones, of which there can only be few, are
-scheduled first. The others are hashed into lots of bounded size, and each lot continues the
+least load. No machine sees all groups. The heavy ones, of which there are at most ``MOST_HEAVY``,
+are scheduled first. The others are hashed into lots of bounded size, and each lot continues the
 schedule from its share of the heavy groups' loads. With one lot this is the sequential algorithm.
 """
 
 import heapq
 import math
+import random
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.corpus import materialise_counting
 from cohortlens.runtime import materialise
 
-GROUPS_PER_LOT = 100_000
-# A group is heavy if fewer than this many of its size fill a shard, which bounds their number.
-HEAVY_PER_SHARD = 64
+GROUPS_PER_LOT = 10_000
+# A group is heavy if fewer than this many of its size fill a lot's share of a shard.
+HEAVY_PER_SHARE = 8
+MOST_HEAVY = 500_000
 HEAVY_LOT = -1
 MIN_SALTS = 64
 
@@ -54,15 +56,15 @@ def assign_shards(
         )
     )
     n_rows, total = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    lots = max(1, math.ceil(n_rows / groups_per_lot))
 
     # A group's rows are numbered in salted parts, because one group may be much of the table.
-    items = items.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(max(lots, MIN_SALTS))))
+    salts = max(n_rows // groups_per_lot, MIN_SALTS)
+    items = items.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(salts)))
     parts = materialise(
         items.groupBy("group", "salt").agg(F.count("*").alias("n"), F.sum("size").alias("load"))
     )
     groups = parts.groupBy("group").agg(F.sum("n").alias("n"), F.sum("load").alias("load"))
-    placed = _place_groups(groups, shards, lots, total // (shards * HEAVY_PER_SHARD))
+    placed = _place_groups(groups, total, shards, groups_per_lot)
     placed_parts = parts.join(placed, "group").select(
         "group", "salt", "shard", (F.col("first") + _rows_before(["group"], "salt")).alias("first")
     )
@@ -78,9 +80,9 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def schedule(sizes: Sequence[int], loads: Sequence[float], first_shard: int = 0) -> list[int]:
-    """The least-loaded shard for each of ``sizes`` in turn. Ties go from ``first_shard`` on."""
-    heap = sorted((load, (n - first_shard) % len(loads), n) for n, load in enumerate(loads))
+def schedule(sizes: Sequence[int], loads: Sequence[float], turns: Sequence[int]) -> list[int]:
+    """The least-loaded shard for each of ``sizes`` in turn. Ties go in the order of ``turns``."""
+    heap = sorted((loads[shard], turn, shard) for turn, shard in enumerate(turns))
     chosen = []
     for size in sizes:
         load, turn, shard = heap[0]
@@ -89,16 +91,20 @@ def schedule(sizes: Sequence[int], loads: Sequence[float], first_shard: int = 0)
     return chosen
 
 
-def _place_groups(groups: DataFrame, shards: int, lots: int, heavy_above: int) -> DataFrame:
+def _place_groups(groups: DataFrame, total: int, shards: int, groups_per_lot: int) -> DataFrame:
     """Each ``group`` with its ``shard`` and its ``first`` slot."""
-    heavy = F.col("load") > heavy_above
-    sizes = sorted((row.load for row in groups.where(heavy).select("load").collect()), reverse=True)
-    heavy_loads = np.bincount(np.array(schedule(sizes, [0] * shards), int), sizes, shards)
+    groups, n_groups = materialise_counting(groups, F.lit(True))
+    lots = max(1, math.ceil(n_groups / groups_per_lot))
+    heavy = F.col("load") > total // min(lots * shards * HEAVY_PER_SHARE, MOST_HEAVY)
+    sizes = sorted(groups.where(heavy).select("load").toArrow()["load"].to_pylist(), reverse=True)
+    chosen = np.array(schedule(sizes, [0] * shards, range(shards)), int)
+    heavy_share = (np.bincount(chosen, sizes, shards) / lots).tolist()
     lot = F.when(heavy, HEAVY_LOT).otherwise(F.pmod(F.xxhash64("group"), F.lit(lots)))
     groups = groups.withColumn("lot", lot)
     schema = groups.withColumns({"shard": F.lit(0), "first": F.col("n")}).schema
-    place = partial(_place_lot, (heavy_loads / lots).tolist())
-    placed = materialise(groups.groupBy("lot").applyInArrow(lambda table: place(table), schema))
+    placed = materialise(
+        groups.groupBy("lot").applyInArrow(lambda own: _place_lot(heavy_share, own), schema)
+    )
     lot_starts = (
         placed.groupBy("lot", "shard")
         .agg(F.sum("n").alias("n"))
@@ -115,7 +121,11 @@ def _place_lot(heavy_share: list[float], groups: pa.Table) -> pa.Table:
     groups = groups.take(order.sort_by([("load", "descending"), ("value", "ascending")])["row"])
     lot = groups["lot"][0].as_py()
     loads = [0] * len(heavy_share) if lot == HEAVY_LOT else heavy_share
-    chosen = schedule(groups["load"].to_pylist(), loads, max(lot, 0))
+    # Later lots break ties in orders of their own, so that their remainders don't pile up.
+    turns = list(range(len(loads)))
+    if lot > 0:
+        random.Random(lot).shuffle(turns)
+    chosen = schedule(groups["load"].to_pylist(), loads, turns)
     filled, first = [0] * len(loads), []
     for shard, n in zip(chosen, groups["n"].to_pylist()):
         first.append(filled[shard])
