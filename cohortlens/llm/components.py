@@ -5,6 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.corpus import materialise_counting
 from cohortlens.runtime import materialise
 
 
@@ -22,12 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in cycle((_large_star, _small_star)):
         edges = materialise(edges.distinct())
         ends = edges.toDF("node", "other").union(edges.select("low", "high"))
-        minima = materialise(
+        minima, unsettled = materialise_counting(
             ends.groupBy("node")
             .agg(F.min("other").alias("component"), F.count("*").alias("degree"))
-            .where(F.col("component") < F.col("node"))
+            .where(F.col("component") < F.col("node")),
+            F.col("degree") > 1,
         )
-        if minima.where(F.col("degree") > 1).isEmpty():
+        if not unsettled:
             return minima.drop("degree")
         edges = step(edges, minima)
 

@@ -45,6 +45,6 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     broadcasts. Otherwise both sides of the join are plain shuffles, which is the one shape in which
     adaptive execution splits a hot key; it can't when a side comes straight from an aggregate.
     """
-    rows = materialise(rows)
+    rows, n_rows = materialise_counting(rows, F.lit(True))
     allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(rows) if allowed and rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if allowed and n_rows <= BROADCAST_ROWS else rows

@@ -10,9 +10,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from cohortlens.llm.arrays import changes, offsets_of
+from cohortlens.llm.words import absorb, word_hashes
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
@@ -23,7 +23,6 @@ VALUE_BITS = 53
 MISS_RATE = 2e-6
 # How far, in standard errors, an estimate may fall below the threshold and still be verified.
 ESTIMATE_ERRORS = 5.5
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ShingleSets(NamedTuple):
@@ -39,15 +38,16 @@ class ShingleSets(NamedTuple):
     def of(self, row: int) -> np.ndarray:
         return self.hashes[self.offsets[row] : self.offsets[row + 1]]
 
-    def shared(self, row: int, other: int) -> int:
-        """The size of the intersection of two sets, the first of which isn't empty."""
-        own, theirs = self.of(row), self.of(other)
-        return np.count_nonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs)
+    def shared(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The sizes of one set's intersections with some ``others``. None of them may be empty."""
+        own, theirs = self.of(row), np.concatenate([self.of(other) for other in others.tolist()])
+        common = own.take(own.searchsorted(theirs), mode="clip") == theirs
+        return np.add.reduceat(common, offsets_of(self.sizes[others])[:-1])
 
 
 def shingle_sets(texts: pa.StringArray, width: int) -> ShingleSets:
     """Every run of ``width`` words. Fewer words make one shingle, and no word makes none."""
-    words, owners = _word_hashes(texts)
+    words, owners = word_hashes(pc.ascii_lower(texts))
     n_words = np.bincount(owners, minlength=len(texts))
     # Zeros after each text keep its shingles from reaching into the next.
     starts = offsets_of(n_words + width)
@@ -55,7 +55,7 @@ def shingle_sets(texts: pa.StringArray, width: int) -> ShingleSets:
     padded[np.arange(len(words)) + width * owners] = words
     rolled = np.zeros(starts[-1], np.uint64)
     for place in range(width):
-        _absorb(rolled, padded[place : place + len(rolled)])
+        absorb(rolled, padded[place : place + len(rolled)])
     counts = np.maximum(n_words - width + 1, n_words > 0)
     hashes = np.concatenate([np.sort(rolled[s : s + n]) for s, n in zip(starts, counts)])
     offsets = offsets_of(counts)
@@ -87,7 +87,7 @@ def borrowing_order() -> np.ndarray:
     """For each bucket, a column with all buckets in a fixed pseudo-random order."""
     keys = np.zeros(BUCKETS * BUCKETS, np.uint64)
     for _ in range(3):
-        _absorb(keys, np.arange(len(keys), dtype=np.uint64))
+        absorb(keys, np.arange(len(keys), dtype=np.uint64))
     return keys.reshape(BUCKETS, BUCKETS).argsort(axis=0, kind="stable")
 
 
@@ -110,7 +110,7 @@ def band_keys(registers: np.ndarray, width: int, lenders: np.ndarray) -> np.ndar
     n_bands = BUCKETS // width
     keys = np.tile(np.arange(n_bands, dtype=np.uint64) << np.uint64(32), (len(registers), 1))
     for place in range(width):
-        _absorb(keys, dense.reshape(-1, BUCKETS)[:, place * n_bands : (place + 1) * n_bands])
+        absorb(keys, dense.reshape(-1, BUCKETS)[:, place * n_bands : (place + 1) * n_bands])
     return keys.view(np.int64)
 
 
@@ -127,11 +127,12 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     """How many registers are expected to agree between disjoint sets of these sizes."""
     # A bucket's minimum is exponentially distributed. Two minima collide if they fall into the same
     # one of the 2^10 equal steps between a power of two and the next.
-    rate, other_rates = size / BUCKETS, other_sizes / BUCKETS
+    distinct_sizes, places = np.unique(other_sizes, return_inverse=True)
+    rate, other_rates = size / BUCKETS, distinct_sizes / BUCKETS
     both, powers = rate + other_rates, 0.5 ** np.arange(1, 33)
     above = np.exp(-np.outer(both, powers))
     steps = (above - above**2) @ powers / (1 << MANTISSA_BITS)
-    return BUCKETS * rate * other_rates / both * steps
+    return (BUCKETS * rate * other_rates / both * steps)[places]
 
 
 def lowest_estimate(threshold: float, size: int) -> float:
@@ -140,20 +141,3 @@ def lowest_estimate(threshold: float, size: int) -> float:
     In a small set, two shingles that share a bucket move the estimate by one part in its ``size``.
     """
     return threshold - ESTIMATE_ERRORS * np.sqrt(threshold * (1 - threshold) / BUCKETS) - 1 / size
-
-
-def _word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, with A to Z lower-cased, and the row that it came from."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.binary()).dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    hashes = known[words.indices.to_numpy()]
-    real = hashes != np.uint64(xxhash.xxh3_64_intdigest(b""))
-    return hashes[real], pc.list_parent_indices(split).to_numpy()[real]
-
-
-def _absorb(state: np.ndarray, values: np.ndarray) -> None:
-    state += values
-    state *= GOLDEN_RATIO
-    state ^= state >> np.uint64(32)

@@ -12,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cohortlens.llm.arrays import flat_bytes, list_array, offsets_of
+from cohortlens.llm.words import GOLDEN_RATIO
 
 PADDING = -1
 NO_MERGE = np.iinfo(np.int32).max
 # A row takes time quadratic in its width. The rare longer piece is merged through a heap.
 WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512)
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PairTable:

@@ -4,8 +4,9 @@ Equal shingle sets are merged into one node first. Nodes that agree in a band of
 bucket, and every pair in a bucket is a candidate. The pairs are never listed, and none is skipped
 unless it can't change a class:
 
-1. Each node is compared with one hub, the most central node of its buckets, and takes the hub as
-   its label if they are alike. That settles a group of near copies in linear time, however large.
+1. Each node meets one hub, the most central node of its buckets, and a block of that hub's other
+   followers. If they connect it to the hub, it takes the hub as its label. That settles a group of
+   near copies in linear time, however large.
 2. A bucket with several labels is still open. A node in it drops out if so many of its shingles are
    its own that it can't be like any other, which disposes of pages that only share boilerplate.
 3. The remaining outsiders are compared with all the rest, in tiles of bounded size.
@@ -27,6 +28,7 @@ from cohortlens.llm import hyperminhash
 from cohortlens.llm.arrays import binary_array, flat_bytes, list_array, slabs
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.corpus import lookup_table, text_or_empty
+from cohortlens.llm.hyperminhash import ShingleSets, estimate_jaccard, lowest_estimate
 from cohortlens.matrices import to_lists
 from cohortlens.runtime import materialise
 
@@ -103,15 +105,15 @@ def drop_near_duplicates(documents: DataFrame, alike: Similarity = Similarity())
 
 
 def _links(texts: DataFrame, nodes: DataFrame, alike: Similarity) -> DataFrame:
-    """Confirmed links that connect all candidate pairs that are alike."""
+    """Edges that connect exactly the nodes that confirmed links do."""
     members = materialise(_bucket_members(nodes, alike))
     suspects = texts.join(lookup_table(members.select("node").distinct()), "node", "semi")
     schema = f"{SET_COLUMNS}, registers binary, shingles array<long>"
     sets = materialise(suspects.distinct().mapInArrow(partial(_full_sets, alike), schema))
 
     hub_links = materialise(_compare(_around_hubs(members), sets, alike))
-    labels = hub_links.groupBy(F.col("other").alias("member")).agg(F.min("node").alias("label"))
-    contested = materialise(_open_buckets(members, labels.withColumnRenamed("member", "node")))
+    labels = hub_links.groupBy("other").agg(F.min("node")).toDF("node", "label")
+    contested = materialise(_open_buckets(members, labels))
     sets = sets.join(lookup_table(contested.select("node").distinct()), "node", "semi")
     sets = sets.join(lookup_table(_too_original(sets, alike)), ["node", "digest"], "anti")
     return hub_links.union(_compare(contested, sets, alike))
@@ -184,13 +186,14 @@ def _too_original(sets: DataFrame, alike: Similarity) -> DataFrame:
 
 
 def _compare(entrants: DataFrame, sets: DataFrame, alike: Similarity) -> DataFrame:
-    """Links from each arena's challengers, as ``node``, to the ``other`` entrants that are alike.
+    """Compare each arena's challengers with all its entrants, and return the edges of its tiles.
 
     Entrants without a set are left out. Challengers and the rest are hashed into blocks separately.
     A tile pairs a block of challengers with a later one, so two entrants that don't challenge never
     meet.
     """
-    challenges, weight = F.col("challenges"), F.col("n_shingles") + NODE_WEIGHT
+    challenges = F.col("challenges")
+    weight = F.least(F.col("n_shingles") + NODE_WEIGHT, F.lit(alike.block_weight))
     n_blocks = [
         F.ceil(F.sum(F.when(side, weight).otherwise(0)) / alike.block_weight).alias(name)
         for name, side in {"n_front": challenges, "n_back": ~challenges}.items()
@@ -201,54 +204,69 @@ def _compare(entrants: DataFrame, sets: DataFrame, alike: Similarity) -> DataFra
     front, back = F.col("n_front"), F.col("n_back")
     on_own_side = F.pmod(F.xxhash64("node"), F.when(challenges, front).otherwise(back))
     block = on_own_side + F.when(challenges, 0).otherwise(front)
-    # A block's challengers meet each other in any tile of theirs; only the last needs its own.
+    # A block's nodes meet each other in its first tile. Only a lone block needs one to itself.
     partners = F.filter(
         F.sequence(F.lit(0), front + F.when(challenges, back).otherwise(0) - 1),
-        lambda partner: (partner != F.col("block")) | (partner == front + back - 1),
+        lambda partner: (partner != F.col("block")) | (front + back == 1),
     )
     tiles = (
         entrants.join(lookup_table(layout), "arena")
         .withColumn("block", block)
         .join(sets.drop("digest"), "node")
-        .withColumn("partner", F.explode(partners))
+        .select("*", F.posexplode(partners).alias("turn", "partner"))
         .select(
             F.struct("arena", F.least("block", "partner"), F.greatest("block", "partner"))
             .cast("struct<arena:long,front:long,back:long>")
             .alias("tile"),
-            (F.col("block") <= F.col("partner")).alias("challenges"),
-            *["node", "label", "registers", "shingles"],
+            *["block", "turn", "node", "label", "registers", "shingles"],
         )
     )
     return tiles.groupBy("tile").applyInArrow(
-        lambda tile: _links_in_tile(tile, alike.percent), "node long, other long"
+        lambda tile: _connect_tile(tile, alike.percent), "node long, other long"
     )
 
 
-def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare each challenger with all after it. Nodes known to be connected are skipped."""
-    tile = tile.sort_by([("challenges", "descending"), ("node", "ascending")])
-    nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
+def _connect_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Merge the labels of nodes that are alike, skipping pairs that are connected already.
+
+    The earliest label wins. Each ``other`` whose label changed is returned with the new one as
+    ``node``.
+    """
+    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
+    labels = tile["label"].to_numpy()
+    _, first_rows, label_numbers = np.unique(labels, return_index=True, return_inverse=True)
+    leaders = first_rows[label_numbers]
     shingles = tile["shingles"].combine_chunks()
-    sets = hyperminhash.ShingleSets(
+    sets = ShingleSets(
         shingles.values.to_numpy().view(np.uint64), shingles.offsets.to_numpy().astype(np.int64)
     )
-    registers = flat_bytes(tile["registers"].combine_chunks())[0].view(np.uint16)
-    registers, sizes, found = registers.reshape(len(tile), -1), sets.sizes, []
-    for row in np.flatnonzero(tile["challenges"].to_numpy()):
-        size = sizes[row]
-        possible = (100 * sizes >= percent * size) & (100 * size >= percent * sizes)
-        others = row + np.flatnonzero((possible & (labels != labels[row]))[row:])
-        estimates = hyperminhash.estimate_jaccard(
-            registers[row], size, registers[others], sizes[others]
-        )
-        for other in others[estimates >= hyperminhash.lowest_estimate(percent / 100, size)]:
-            if labels[other] != labels[row]:
-                shared = sets.shared(row, other)
-                if 100 * shared >= percent * (size + sizes[other] - shared):
-                    labels[labels == labels[other]] = labels[row]
-                    found.append((row, other))
-    ends = nodes[np.array(found, int).reshape(-1, 2)]
-    return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
+    packed, _ = flat_bytes(tile["registers"].combine_chunks())
+    registers = packed.view(np.uint16).reshape(len(tile), -1)
+    blocks, turns = tile["block"].to_numpy(), tile["turn"].to_numpy()
+    first_to_meet = np.where(turns == 0, np.arange(len(tile)), blocks.searchsorted(blocks, "right"))
+    for row, first in enumerate(first_to_meet):
+        others = first + np.flatnonzero(leaders[first:] != leaders[row])
+        for other in _alike(sets, registers, row, others, percent):
+            earlier, later = sorted((leaders[row], leaders[other]))
+            leaders[leaders == later] = earlier
+    merged = pa.table({"node": labels[leaders], "other": tile["node"]})
+    return merged.filter(labels[leaders] != labels)
+
+
+def _alike(
+    sets: ShingleSets, registers: np.ndarray, row: int, others: np.ndarray, percent: int
+) -> np.ndarray:
+    """Narrow ``others`` down by their sizes, then by their registers, then by their full sets."""
+    sizes = sets.sizes
+    size, theirs = sizes[row], sizes[others]
+    others = others[(100 * theirs >= percent * size) & (100 * size >= percent * theirs)]
+    if len(others):
+        estimates = estimate_jaccard(registers[row], size, registers[others], sizes[others])
+        others = others[estimates >= lowest_estimate(percent / 100, size)]
+    if len(others):
+        shared = sets.shared(row, others)
+        others = others[100 * shared >= percent * (size + sizes[others] - shared)]
+    return others
 
 
 def _banded(alike: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +286,7 @@ def _full_sets(alike: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield _describe(slab, sets, registers=registers, shingles=shingles)
 
 
-def _describe(slab: pa.RecordBatch, sets: hyperminhash.ShingleSets, **more) -> pa.RecordBatch:
+def _describe(slab: pa.RecordBatch, sets: ShingleSets, **more) -> pa.RecordBatch:
     digests = pa.array([xxhash.xxh3_128_digest(sets.of(row)) for row in range(len(slab))])
     return pa.record_batch(
         {"node": slab["node"], "n_shingles": sets.sizes, "digest": digests, **more}

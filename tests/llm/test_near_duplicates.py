@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm import hyperminhash
+from cohortlens.llm import hyperminhash, near_duplicates
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from cohortlens.runtime import small_table
@@ -59,6 +59,20 @@ def test_classes_equal_brute_force(spark, alike, settings):
         assert tuples(near_duplicate_classes(documents(spark, rows), alike)) == brute_force(rows)
 
 
+def test_a_loose_crowd_without_its_original_is_settled_around_hubs(spark, monkeypatch):
+    dice, original, entrants = random.Random(6), words(1, 130), []
+    rows = [(n, edited(original, 2, dice)) for n in range(800)]
+    compare = near_duplicates._compare
+
+    def recording(arenas, *more):
+        entrants.append(arenas)
+        return compare(arenas, *more)
+
+    monkeypatch.setattr(near_duplicates, "_compare", recording)
+    assert tuples(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
+    assert entrants[-1].where("challenges").count() < len(rows) / 100
+
+
 def test_odd_rows(spark):
     text, long_text = prose(1, 50), prose(2, 100_000)
     rows = [(None, text), (None, text), (1, text), (1, text), (2, text), (3, None), (4, None)]
