@@ -1,94 +1,104 @@
-"""Removing repeated lines or paragraphs from a whole corpus, by their digests."""
+"""Removing repeated lines, paragraphs and passages from a whole corpus, by their digests."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import lookup_table
-from cohortlens.llm.spans import matches, rewrite
-from cohortlens.runtime import materialise
+from cohortlens.llm.arrays import changes, slabs
+from cohortlens.llm.corpus import unicode_text
+from cohortlens.llm.spans import rewrite
+from cohortlens.llm.units import units_of
 
-# A unit includes the line ends that close it. Paragraphs are separated by empty lines.
-LINES = r"[^\r\n]++(?:\r\n?|\n)?"
-PARAGRAPHS = rf"(?:{LINES})++[\r\n]*+"
+# How many line feeds separate two units.
+LINES, PARAGRAPHS = 1, 2
 MIN_WORDS = 5
+LAST_RANK = 2**63 - 1
+DOCUMENT = ["rank", "version"]
+UNIT_SCHEMA = (
+    "rank long, version int, digest long, words int, start int, end int, head int, tail int, "
+    "beaten boolean"
+)
 
 
 def remove_repeats(
     documents: DataFrame,
-    unit: str = LINES,
+    unit: int = LINES,
     min_words: int = MIN_WORDS,
-    rank: Sequence[str | Column] = ("doc_id",),
+    rank: str | Column = "doc_id",
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The ``carry`` columns of each row, its ``text`` without repeats, and what was ``removed``.
+    """The ``carry`` columns of each row, its ``text`` without repeats, and the spans ``removed``.
 
-    Units are equal if they differ only in case and white space. The earliest occurrence in the
-    corpus stays: that in the document of lowest ``rank``, and there the first. The others go,
-    unless an unbroken run of them has fewer than ``min_words`` words, because a lone "Yes." repeats
-    by chance. Blank units stay. ``removed`` lists ``start`` and ``end`` in code points of the
-    original text, and the ``kept_doc_id`` and ``kept_start`` of the occurrence that stayed.
+    Units are equal if they differ only in case and white space; they are compared by 64-bit
+    digests. The earliest occurrence in the corpus stays: that in the document of lowest integer
+    ``rank``, and there the first. The others go, unless an unbroken run of them has fewer than
+    ``min_words`` words, because a lone "Yes." repeats by chance. A repeated passage of 30 words or
+    more goes wherever it stands in its lines, but for at most 18 words at either end; a shorter one
+    of 16 or more may. Spans have ``start`` and ``end`` in code points of the original text.
 
     A null text stays null, an empty one stays empty, and long ones are read whole. Null ranks come
-    last, and a hash of the text decides ties. Rows that are equal in id, rank and text are one
+    last, and a hash of id and text decides ties. Rows that are equal in id, rank and text are one
     document, and each gets its result. Other columns are ignored, and no rows give no rows.
     """
-    keys = [F.col(key) if isinstance(key, str) else key for key in rank]
-    order = [F.struct(key.isNull().alias("missing"), key.alias("value")) for key in keys]
-    document = F.struct(*order, F.xxhash64("text").alias("version"), "doc_id")
-    rows = documents.select(F.struct(*carry).alias("carried"), "text", document.alias("document"))
-    removals = _removals(materialise(_units(rows, unit)), min_words)
+    rows = documents.select(
+        F.coalesce(rank, F.lit(LAST_RANK)).cast("long").alias("rank"),
+        F.hash("doc_id", "text").alias("version"),
+        F.struct(*carry).alias("carried"),
+        "text",
+    )
+    texts = rows.select(*DOCUMENT, unicode_text().alias("text"))
+    units = texts.mapInArrow(partial(_units, unit), UNIT_SCHEMA)
+    removals = _runs(_repeats(units), min_words)
     text = rewrite(F.col("text"), F.col("removed"), lambda *_: F.lit(""))
-    return rows.join(materialise(removals), "document", "left").select(
+    return rows.join(removals, DOCUMENT, "left").select(
         "carried.*", text.alias("text"), F.coalesce("removed", F.array()).alias("removed")
     )
 
 
-def _units(rows: DataFrame, unit: str) -> DataFrame:
-    """The ``digest``, word count and place of every unit that isn't blank."""
-    units = rows.select("document", F.posexplode(_filled(matches(F.col("text"), unit))))
-    normal = F.trim(F.regexp_replace(F.lower("col.value"), r"(?U)\s{2,}|[^\S ]", " "))
-    return units.withColumn("normal", normal).select(
-        "document",
-        "pos",
-        "col.start",
-        "col.end",
-        F.substring(F.unhex(F.sha2("normal", 256)), 1, 16).alias("digest"),
-        (F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" "))) + 1).alias(
-            "words"
-        ),
-    )
+def _units(line_breaks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every unit once, marked ``beaten`` if its own batch already has an earlier occurrence."""
+    for batch in batches:
+        parts = []
+        for slab in slabs([batch], "text"):
+            found = units_of(slab["text"], line_breaks)
+            owners = slab.select(DOCUMENT).take(found.pop("row"))
+            parts.append(pa.record_batch({name: owners[name] for name in DOCUMENT} | found))
+        order = ["digest", *DOCUMENT, "start"]
+        units = pa.concat_batches(parts).sort_by([(name, "ascending") for name in order])
+        new_digest, *new_place = (changes(units[name].to_numpy()) for name in order)
+        units = units.append_column("beaten", pa.array(~new_digest))
+        yield units.filter(np.logical_or.reduce([new_digest, *new_place]))
+
 
+def _repeats(units: DataFrame) -> DataFrame:
+    """All occurrences but the earliest of each digest.
 
-def _filled(units: Column) -> Column:
-    return F.filter(units, lambda unit: unit["value"].rlike(r"(?U)\S"))
+    Only each batch's earliest has to meet the others, so a line that most documents hold is no hot
+    key. Those that are beaten already are dealt out by their documents.
+    """
+    salt = F.when(F.col("beaten"), F.col("version"))
+    place = F.rank().over(Window.partitionBy("digest", salt).orderBy(*DOCUMENT, "start"))
+    return units.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
 
 
-def _removals(units: DataFrame, min_words: int) -> DataFrame:
-    """For each ``document`` that loses a unit, the sorted spans that are ``removed``."""
-    place = F.struct("document", "start")
-    # A minimum is combined within each task, so a line that most documents hold is no hot key.
-    earliest = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("kept"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
-    in_document = Window.partitionBy("document").orderBy("pos")
-    span = F.struct(
-        "start",
-        "end",
-        F.col("kept.document.doc_id").alias("kept_doc_id"),
-        F.col("kept.start").alias("kept_start"),
-    )
+def _runs(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the repeats joined where they touch or overlap, as sorted spans ``removed``."""
+    in_order = Window.partitionBy(DOCUMENT).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        units.join(lookup_table(earliest), "digest")
-        .where(place != F.col("kept"))
-        .select("document", "pos", "words", span.alias("span"))
-        .distinct()
-        .withColumn("run", F.col("pos") - F.row_number().over(in_document))
-        .withColumn("run_words", F.sum("words").over(Window.partitionBy("document", "run")))
-        .where(F.col("run_words") >= min_words)
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
+        repeats.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*DOCUMENT, "run")
+        .agg(
+            F.min(F.col("start") + F.col("head")).alias("start"),
+            F.max(F.col("end") - F.col("tail")).alias("end"),
+            F.sum("words").alias("words"),
+        )
+        .where(F.col("words") >= min_words)
+        .groupBy(DOCUMENT)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )

@@ -79,7 +79,7 @@ def archived_pages(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove the lines that occurred earlier in the corpus, and list where they stood."""
+    """Remove the lines and passages that occurred earlier, and list where they stood."""
     cleaned = line_dedup.remove_repeats(read_table(spark, folder, "documents"))
     lost = F.aggregate("removed", F.lit(0), lambda total, s: total + s["end"] - s["start"])
     return cleaned.select(

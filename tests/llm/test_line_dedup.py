@@ -1,6 +1,5 @@
 import random
 import re
-from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -9,52 +8,85 @@ from tests.llm.support import NO_BROADCAST, by_id, documents, prose
 from tests.support import in_order, session_settings, tuples
 
 LINE = prose(0, 8)
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20", **NO_BROADCAST}
 
 
 def brute_force(rows):
-    first, results = {}, {}
+    seen, results = set(), {}
     for doc_id, text in sorted(rows):
-        units = []
-        for line in re.finditer(r"[^\r\n]+(\r\n?|\n)?", text):
-            if normal := tuple(line[0].lower().split()):
-                kept = first.setdefault(normal, (doc_id, line.start()))
-                units.append((kept != (doc_id, line.start()), len(normal), (*line.span(), *kept)))
-        runs = [list(run) for repeated, run in groupby(units, lambda unit: unit[0]) if repeated]
-        spans = [span for run in runs if sum(n for _, n, _ in run) >= 5 for _, _, span in run]
-        for start, end, *_ in reversed(spans):
-            text = text[:start] + text[end:]
-        results[doc_id] = text, spans
+        runs = []
+        for line in re.finditer(r"[^\n]+\n?", text):
+            normal = tuple(line[0].lower().split())
+            if normal and normal in seen:
+                continues = runs and runs[-1][1] == line.start()
+                start, _, n = runs.pop() if continues else (*line.span(), 0)
+                runs.append((start, line.end(), n + len(normal)))
+            seen.add(normal)
+        spans = [(start, end) for start, end, n in runs if n >= 5]
+        results[doc_id] = without(text, spans), spans
     return results
 
 
+def without(text, spans):
+    for start, end in reversed(spans):
+        text = text[:start] + text[end:]
+    return text
+
+
 def as_results(found):
     return {n: (row.text, [tuple(span) for span in row.removed]) for n, row in by_id(found).items()}
 
 
-def test_removals_equal_brute_force(spark):
+def test_removed_lines_equal_brute_force(spark):
     dice = random.Random(4)
-    lines = [prose(seed, dice.randrange(1, 9)) + "é😀" for seed in range(300)] + [LINE] * 150
+    lines = [prose(seed, dice.randrange(1, 20)) + "é😀" for seed in range(300)] + [LINE] * 150
     variants = [str, str.upper, lambda line: " " + line.replace(" ", "\t\xa0"), lambda _: " "]
 
     def line():
-        return dice.choice(variants)(dice.choice(lines)) + dice.choice(["\n", "\r\n", "\n\n"])
+        return dice.choice(variants)(dice.choice(lines)) + dice.choice(["\n", "\r\n"])
 
     rows = [(n, "".join(line() for _ in range(dice.randrange(8))).rstrip()) for n in range(200)]
-    with session_settings(spark, NO_BROADCAST):
+    with session_settings(spark, SMALL_BATCHES):
         assert as_results(remove_repeats(documents(spark, rows[::-1]))) == brute_force(rows)
 
 
+def test_a_passage_inside_a_line_goes_and_nothing_around_it(spark):
+    texts, places = [], []
+    for n in range(300):
+        before, passage = f"é {prose(1000 + n, n % 40)} ", prose(n % 50, 30 + 2 * (n % 50))
+        passage = passage.upper().replace(" ", "\n", n % 3) if n % 2 else passage
+        texts.append(f"{before}{passage} {prose(2000 + n, n % 23)}")
+        places.append((len(before), len(before) + len(passage)))
+    with session_settings(spark, SMALL_BATCHES):
+        found = as_results(remove_repeats(documents(spark, enumerate(texts))))
+    assert all(found[n] == (texts[n], []) for n in range(50))
+    for n in range(50, 300):
+        text, (first, last), (cleaned, [(start, end)]) = texts[n], places[n], found[n]
+        assert cleaned == without(text, [(start, end)])
+        assert (first <= start or n % 40 == 0) and end <= last
+        assert len(text[first:start].split()) <= 14 >= len(text[end:last].split())
+
+
+def test_lines_beside_a_repeat_keep_the_words_that_they_share_by_chance(spark):
+    def text(n, *between):
+        return "\n".join([f"{prose(n, 9)} the end", *between, f"In the {prose(-n - 500, 9)}"])
+
+    rows = [(n, text(n, prose(9000 + n % 20, 40))) for n in range(100)]
+    found = as_results(remove_repeats(documents(spark, rows)))
+    assert all(found[n][0] == text(n) for n in range(20, 100))
+
+
 def test_paragraphs_and_another_rank(spark):
     rows = [(1, f"{LINE}\nend\n\nown"), (2, f"{LINE}\nother\n\n{LINE} END")]
-    found = remove_repeats(documents(spark, rows), PARAGRAPHS, rank=[-F.col("doc_id")])
-    assert tuples(found.select("doc_id", "text")) == [(1, "own"), rows[1]]
+    found = remove_repeats(documents(spark, rows), PARAGRAPHS, rank=-F.col("doc_id"))
+    assert tuples(found.select("doc_id", "text")) == [(1, "\nown"), rows[1]]
 
 
 def test_odd_rows(spark):
     rows = [(None, LINE), (1, None), (2, ""), *[(3, f"{LINE}\n{LINE}")] * 2]
     rows += [(4, f"{LINE}\n" * 30_000)]
     found = remove_repeats(documents(spark, rows)).select("doc_id", "text", F.size("removed"))
-    expected = [(None, "", 1), (1, None, 0), (2, "", 0), *[(3, f"{LINE}\n", 1)] * 2]
-    expected += [(4, "", 30_000)]
+    expected = [(None, "", 1), (1, None, 0), (2, "", 0), *[(3, f"{LINE}\n", 1)] * 2, (4, "", 1)]
     assert tuples(found) == in_order(expected)
+    assert tuples(remove_repeats(documents(spark, [(1, " ")]))) == [(1, " ", [])]
     assert remove_repeats(documents(spark, [])).collect() == []
