@@ -1,6 +1,6 @@
 """Between Arrow's variable-length arrays and flat NumPy arrays, inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,14 @@ def slabs(
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for run in runs(starts // n_bytes):
             yield batch[run]
+            # Workers are reused, and Arrow's allocator would keep a task's peak for the next ones.
+            pa.default_memory_pool().release_unused()
+
+
+def map_slabs(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` some strings or binaries, one slab at a time."""
+    parts = slabs([pa.record_batch({"value": values})], "value")
+    return pa.concat_arrays([convert(part["value"]) for part in parts])
 
 
 def runs(keys: np.ndarray) -> list[slice]:

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus, by the ranks of a ``.tiktoken`` file."""
 
 import base64
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -11,10 +11,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import binary_array, flat_bytes, join_lists, offsets_of, slabs
+from cohortlens.llm.arrays import binary_array, flat_bytes, join_lists, map_slabs, offsets_of
 from cohortlens.llm.corpus import unicode_text
 from cohortlens.llm.merges import Merger
-from cohortlens.llm.word_cache import CALL_BYTES, SPLIT_PATTERN, WordCache
+from cohortlens.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # Ids travel as one binary value per text, the form in which training code maps them from disk.
 ID_TYPE = np.dtype("<u4")
@@ -48,7 +48,7 @@ def encode(
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = WordCache(encode_words)
         for texts in batches:
-            yield _by_slab(texts, lambda slab: _packed(cache.encode(slab)))
+            yield map_slabs(texts, lambda slab: _packed(cache.encode(slab)))
 
     return documents.select(*carry, ids_of(unicode_text()).alias("ids"))
 
@@ -74,7 +74,7 @@ def decode(
 
     @F.arrow_udf("binary")
     def bytes_of(packed: pa.Array) -> pa.Array:
-        return _by_slab(packed, decode_slab)
+        return map_slabs(packed, decode_slab)
 
     return encoded.select(*carry, bytes_of(F.coalesce("ids", F.lit(b""))).alias("decoded"))
 
@@ -85,8 +85,3 @@ def token_count(ids: str | Column) -> Column:
 
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:
     return binary_array(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
-
-
-def _by_slab(values: pa.Array, convert: Callable[[pa.Array], pa.BinaryArray]) -> pa.BinaryArray:
-    parts = slabs([pa.record_batch({"value": values})], "value", CALL_BYTES)
-    return pa.concat_arrays([convert(part["value"]) for part in parts])

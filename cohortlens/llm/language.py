@@ -6,6 +6,7 @@ compressed with every dictionary, and belongs to the language that makes it smal
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.arrays import map_slabs
 from cohortlens.llm.corpus import unicode_text
 
 UNDETERMINED = "und"
@@ -75,28 +77,31 @@ def identify_languages(
     Null and repeated ids pass through, other columns are ignored, and no rows give no rows. Nothing
     is shuffled.
     """
-    languages = list(dictionaries)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(content) for content in dictionaries.values()]
-        names = pa.array([*languages, UNDETERMINED])
+        compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
         for texts in batches:
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            best, margin = _closest(texts, compressors)
-            yield pa.StructArray.from_arrays(
-                [
-                    names.take(np.where(lettered, best, len(languages))),
-                    np.where(lettered, margin, 0.0),
-                    ~lettered | (bool(languages) & (margin < min_margin)),
-                ],
-                ["lang_pred", "score", "rejected"],
-            )
+            yield map_slabs(texts, partial(_verdicts, compressors, min_margin))
 
     verdict = classify(unicode_text()).alias("verdict")
     return documents.select(F.struct(*carry).alias("row"), verdict).select("row.*", "verdict.*")
 
 
+def _verdicts(
+    compressors: Mapping[str, zstandard.ZstdCompressor], min_margin: float, texts: pa.Array
+) -> pa.StructArray:
+    lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    best, margin = _closest(texts, list(compressors.values()))
+    names = pa.array([*compressors, UNDETERMINED])
+    verdicts = {
+        "lang_pred": names.take(np.where(lettered, best, len(compressors))),
+        "score": np.where(lettered, margin, 0.0),
+        "rejected": ~lettered | (bool(compressors) & (margin < min_margin)),
+    }
+    return pa.record_batch(verdicts).to_struct_array()
+
+
 def _closest(
     texts: pa.Array, compressors: Sequence[zstandard.ZstdCompressor]
 ) -> tuple[np.ndarray, np.ndarray]:
