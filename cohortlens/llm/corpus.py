@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import files
@@ -31,13 +31,6 @@ def unicode_text(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
 
-def materialise_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """A checkpoint of ``rows`` and how many of them meet ``condition``, from the same pass."""
-    seen = Observation()
-    stored = materialise(rows.observe(seen, F.count_if(condition).alias("n")))
-    return stored, seen.get["n"]
-
-
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Make ``rows``, a few fixed-width columns, ready for a large table to be joined to them.
 
@@ -45,6 +38,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     broadcasts. Otherwise both sides of the join are plain shuffles, which is the one shape in which
     adaptive execution splits a hot key; it can't when a side comes straight from an aggregate.
     """
-    rows, n_rows = materialise_counting(rows, F.lit(True))
+    # An Observation would save the count, but it leaves the session unserialisable, and MLlib's
+    # classifiers carry the session with them.
+    rows = materialise(rows)
     allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(rows) if allowed and n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if allowed and rows.count() <= BROADCAST_ROWS else rows

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import materialise_counting
 from cohortlens.runtime import materialise
 
 GROUPS_PER_LOT = 10_000
@@ -93,8 +92,8 @@ def schedule(sizes: Sequence[int], loads: Sequence[float], turns: Sequence[int])
 
 def _place_groups(groups: DataFrame, total: int, shards: int, groups_per_lot: int) -> DataFrame:
     """Each ``group`` with its ``shard`` and its ``first`` slot."""
-    groups, n_groups = materialise_counting(groups, F.lit(True))
-    lots = max(1, math.ceil(n_groups / groups_per_lot))
+    groups = materialise(groups)
+    lots = max(1, math.ceil(groups.count() / groups_per_lot))
     heavy = F.col("load") > total // min(lots * shards * HEAVY_PER_SHARE, MOST_HEAVY)
     sizes = sorted(groups.where(heavy).select("load").toArrow()["load"].to_pylist(), reverse=True)
     chosen = np.array(schedule(sizes, [0] * shards, range(shards)), int)
