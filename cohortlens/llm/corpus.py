@@ -11,12 +11,20 @@ from cohortlens.runtime import materialise
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BROADCAST_ROWS = 500_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, which lie outside the heap, unless it has a limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder`` or $TOKENIZER_DIR. Only the submitting machine reads it."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.arrays import binary_array, offsets_of, slabs
 from cohortlens.llm.bpe import ID_TYPE
 from cohortlens.llm.corpus import unicode_text
-from cohortlens.llm.word_cache import CALL_BYTES, WordCache
+from cohortlens.llm.word_cache import WordCache
 from cohortlens.llm.word_encoder import WordEncoder
 
 PIECE_SCHEMA = (
@@ -34,6 +34,7 @@ PIECE_SCHEMA = (
 )
 # A sequence's id is its partition's number, followed by this many bits that count within it.
 SEQUENCE_BITS = 32
+PIECES_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -139,42 +140,42 @@ def _pack_partition(
     if (first := next(batches, None)) is None:
         return
     next_sequence = first["part"][0].as_py() << SEQUENCE_BITS
-    cache = WordCache(encoder.start())
-    encoded = (
-        pa.record_batch({"doc_id": slab["doc_id"], "ids": cache.encode(slab["text"])})
-        for slab in slabs(chain([first], batches), "text", CALL_BYTES)
-    )
-    for pool in _pools(encoded, packing.pool_tokens):
-        pieces = _pack_pool(pool, packing, next_sequence)
-        next_sequence = pieces["sequence_id"].to_numpy().max() + 1
-        yield pieces
-
-
-def _pools(encoded: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.RecordBatch]:
-    pool, tokens = [], 0
-    for batch in encoded:
-        pool.append(batch)
-        tokens += len(batch["ids"].values) + len(batch)
-        if tokens >= pool_tokens:
-            yield pa.concat_batches(pool)
-            pool, tokens = [], 0
-    if pool:
-        yield pa.concat_batches(pool)
-
-
-def _pack_pool(pool: pa.RecordBatch, packing: Packing, first_sequence: int) -> pa.RecordBatch:
-    text_offsets = pool["ids"].offsets.to_numpy().astype(np.int64)
-    ids = np.insert(pool["ids"].values.to_numpy().astype(ID_TYPE), text_offsets[1:], packing.end_id)
-    doc_tokens = np.diff(text_offsets) + 1
-    document, start, length, sequence, offset = np.array(balance(doc_tokens.tolist(), packing)).T
-    firsts = offsets_of(doc_tokens)[document] + start
-    cut = np.concatenate([ids[at : at + n] for at, n in zip(firsts.tolist(), length.tolist())])
+    for doc_ids, tokens in _pools(chain([first], batches), WordCache(encoder.start()), packing):
+        pieces = balance(list(map(len, tokens)), packing)
+        for at in range(0, len(pieces), PIECES_PER_BATCH):
+            yield _as_batch(pieces[at : at + PIECES_PER_BATCH], doc_ids, tokens, next_sequence)
+        next_sequence += 1 + max(piece.sequence for piece in pieces)
+
+
+def _pools(
+    batches: Iterable[pa.RecordBatch], cache: WordCache, packing: Packing
+) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """The ids and the tokens of each pool's documents. Both lists are reused for the next pool."""
+    doc_ids, tokens = [], []
+    for slab in slabs(batches, "text"):
+        encoded = cache.encode(slab["text"])
+        ends = encoded.offsets.to_numpy()[1:]
+        closed = np.insert(encoded.values.to_numpy().view(ID_TYPE), ends, packing.end_id)
+        doc_ids += slab["doc_id"].to_pylist()
+        tokens += np.split(closed, ends[:-1] + np.arange(1, len(ends)))
+        if sum(map(len, tokens)) >= packing.pool_tokens:
+            yield doc_ids, tokens
+            del doc_ids[:], tokens[:]
+    if tokens:
+        yield doc_ids, tokens
+
+
+def _as_batch(
+    pieces: list[Piece], doc_ids: list[int | None], tokens: list[np.ndarray], first_sequence: int
+) -> pa.RecordBatch:
+    document, start, length, sequence, offset = np.array(pieces).T
+    cut = np.concatenate([tokens[p.document][p.start : p.start + p.length] for p in pieces])
     return pa.record_batch(
         {
-            "doc_id": pool["doc_id"].take(document),
+            "doc_id": pa.array([doc_ids[n] for n in document], pa.int64()),
             "start": start,
             "length": length,
-            "doc_tokens": doc_tokens[document],
+            "doc_tokens": [len(tokens[n]) for n in document],
             "sequence_id": first_sequence + sequence,
             "offset": offset,
             "ids": binary_array(cut, offsets_of(length)),

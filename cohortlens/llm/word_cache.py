@@ -18,8 +18,6 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 SPACE, LINE_FEED, DELETE = 0x20, 0x0A, 0x7F
 CACHE_BYTES = 24 << 20
-# Each call goes through the whole cache once, so it should bring about this much text.
-CALL_BYTES = 6 << 20
 
 
 class WordCache:
