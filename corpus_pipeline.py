@@ -8,7 +8,7 @@ names. Whole texts are processed, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import DOCUMENT_COLUMNS, read_table
+from cohortlens.llm.corpus import DOCUMENT_COLUMNS, prefer_small_batches, read_table
 from cohortlens.llm.language import fit_dictionaries, identify_languages
 from cohortlens.llm.line_dedup import remove_repeats
 from cohortlens.llm.near_duplicates import drop_near_duplicates
@@ -25,6 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learned from the labelled documents. A null label is filled with the
     prediction. Repeated rows and rows without id are judged like any other.
     """
+    prefer_small_batches(spark)
     judged = identify_languages(docs, fit_dictionaries(docs), carry=DOCUMENT_COLUMNS)
     kept = judged.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(*DOCUMENT_COLUMNS)
@@ -35,14 +36,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Documents without id or without words all stay.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that occurred earlier, and drop the documents that this leaves blank.
+    """Cut out lines and passages that occurred earlier, and drop documents that this leaves blank.
 
     Null and empty texts stay. Rows without id rank last, and repeated rows get the same result.
     """
+    prefer_small_batches(spark)
     cleaned = remove_repeats(docs, carry=BESIDE_TEXT)
     changed = F.size("removed") > 0
     return _recounted(cleaned.where(~changed | F.col("text").rlike(r"(?U)\S")))
@@ -55,6 +58,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences. A null or empty text is just the end id."""
+    prefer_small_batches(spark)
     return packing_manifest(docs)
 
 
