@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, fingerprints, language, line_dedup, packing, warc
-from cohortlens.llm.corpus import read_table, text_or_empty, vocabulary_file
+from cohortlens.llm.corpus import prefer_small_batches, read_table, text_or_empty, vocabulary_file
 from cohortlens.llm.near_duplicates import near_duplicate_classes
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.personal_data import KINDS
@@ -118,6 +118,7 @@ def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document and decode it again, with a digest of either result."""
+    prefer_small_batches(spark)
     ranks = bpe.read_ranks(vocabulary_file(MULTILINGUAL_RANKS, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
     return bpe.decode(encoded, ranks, carry=["doc_id", "ids"]).select(
