@@ -86,17 +86,20 @@ def _repeats(units: DataFrame) -> DataFrame:
 
 
 def _runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the repeats joined where they touch or overlap, as sorted spans ``removed``."""
+    """Per document, the repeats joined where they touch or overlap, as sorted spans ``removed``.
+
+    A repeated row sends its units once from each batch, so a unit that adds no text adds no words.
+    """
     in_order = Window.partitionBy(DOCUMENT).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.withColumn("after_gap", F.col("start") > reach)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
+        repeats.withColumn("reach", F.coalesce(reach, F.lit(0)))
+        .withColumn("run", F.count_if(F.col("start") > F.col("reach")).over(in_order))
         .groupBy(*DOCUMENT, "run")
         .agg(
             F.min(F.col("start") + F.col("head")).alias("start"),
             F.max(F.col("end") - F.col("tail")).alias("end"),
-            F.sum("words").alias("words"),
+            F.sum(F.when(F.col("end") > F.col("reach"), F.col("words"))).alias("words"),
         )
         .where(F.col("words") >= min_words)
         .groupBy(DOCUMENT)

@@ -90,3 +90,10 @@ def test_odd_rows(spark):
     assert tuples(found) == in_order(expected)
     assert tuples(remove_repeats(documents(spark, [(1, " ")]))) == [(1, " ", [])]
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_short_line_stays_however_often_its_row_is_repeated(spark):
+    rows = [(1, "Yes, of course."), *[(2, f"{LINE}\nYes, of course.")] * 6]
+    for partitions in (1, 3):
+        found = remove_repeats(documents(spark, rows).coalesce(partitions))
+        assert tuples(found.select("doc_id", "text")) == rows
