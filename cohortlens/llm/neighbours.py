@@ -17,18 +17,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import list_array, offsets_of, runs
 from cohortlens.llm.centroids import CentroidGraph, balanced_centroids
+from cohortlens.llm.corpus import lookup_table
 from cohortlens.llm.top_matches import MATCH_SCHEMA, Vectors, block_matches, ranked, task_matches
 from cohortlens.matrices import patches, squared_norms, to_matrix
 from cohortlens.runtime import materialise, small_table, spread
 
 BEAM = 32
-# A segment's key is its list's number, followed by this many bits that count within the list.
-SEGMENT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,11 @@ class IndexSettings:
     """There is a list for every ``list_size`` vectors, up to ``max_lists``.
 
     The centroids are fitted on at most ``sample_size`` vectors, and all vectors are indexed. Each
-    is stored in up to ``replicas`` lists within ``boundary_ratio`` times its least distance. A list
-    is hashed into segments of about ``segment_size``, and a query visits them all. The pruning
-    ratio is set so that ``trial_queries`` queries reach ``target_recall``.
+    is stored in up to ``replicas`` lists within ``boundary_ratio`` times its least distance. The
+    pruning ratio is set so that ``trial_queries`` queries reach ``target_recall``.
+
+    A list's vectors are hashed into segments of about ``segment_size``, and its queries into groups
+    of about ``query_group_size``. Each group visits each segment, so neither changes a result.
     """
 
     list_size: int = 128
@@ -47,6 +48,7 @@ class IndexSettings:
     replicas: int = 8
     boundary_ratio: float = 1.1
     segment_size: int = 4096
+    query_group_size: int = 32_768
     trial_queries: int = 256
     target_recall: float = 0.96
 
@@ -74,12 +76,11 @@ class Router:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``vectors`` with their ``lists``. Per list: the vectors nearest to it, and its segments."""
+    """``vectors`` with their ``lists``. ``n_own`` counts the vectors nearest to each list."""
 
     vectors: DataFrame
     router: Router
     n_own: np.ndarray
-    n_segments: np.ndarray
     settings: IndexSettings
 
     @property
@@ -120,15 +121,8 @@ def build_index(
     n_lists = min(math.ceil(shape.n / settings.list_size), settings.max_lists)
     router = Router(CentroidGraph(balanced_centroids(sample, n_lists)), shape.radius)
     posted = materialise(vectors.withColumn("lists", _routed(partial(router.postings, settings))))
-    counts = (
-        posted.select(F.posexplode("lists").alias("replica", "list"))
-        .groupBy("list")
-        .agg(F.count_if(F.col("replica") == 0), F.ceil(F.count("*") / settings.segment_size))
-    )
-    n_own, n_segments = np.zeros((2, len(router.graph.centroids)), int)
-    for number, own, segments in counts.collect():
-        n_own[number], n_segments[number] = own, segments
-    return VectorIndex(posted, router, n_own, np.maximum(n_segments, 1), settings)
+    nearest = posted.select(F.col("lists")[0].alias("list"))
+    return VectorIndex(posted, router, _list_sizes(nearest, len(router.graph.centroids)), settings)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float | None = None) -> DataFrame:
@@ -138,24 +132,39 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float | None =
         return _no_matches(queries)
     if ratio is None:
         ratio = pruning_ratio(index, _sample(queries, n_queries, index.settings.trial_queries), k)
-    n_segments = F.expr(f"array({', '.join(map(str, index.n_segments))})")[F.col("list")]
-    stored = index.vectors.withColumn("list", F.explode("lists")).withColumns(
-        {"segment": F.pmod(F.xxhash64("vec_id"), n_segments), "asks": F.lit(False)}
-    )
-    asked = (
-        queries.withColumn("lists", _routed(partial(index.router.probes, ratio, k, index.n_own)))
-        .withColumn("list", F.explode_outer("lists"))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), n_segments - 1)))
-        .withColumn("asks", F.lit(True))
-    )
-    key = F.shiftleft(F.col("list").cast("long"), SEGMENT_BITS) + F.col("segment")
-    rows = stored.unionByName(asked).select(key.alias("key"), "asks", "vec_id", "embedding")
-    # A segment's vectors come first and are held. Its queries, however many, stream past them.
-    ordered = spread(rows, "key").sortWithinPartitions("key", "asks")
+    # A tile's vectors come first and are held, and its queries stream past them.
+    ordered = spread(tiles(index, queries, k, ratio), "key").sortWithinPartitions("key", "asks")
     matches = ordered.mapInArrow(lambda batches: task_matches(_scan(batches, k), k), MATCH_SCHEMA)
     return ranked(matches, k)
 
 
+def tiles(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+    """The work of a search for usable ``queries``, in parts that are bounded on both sides.
+
+    Rows of equal ``key`` are one segment of a list and, where ``asks`` is set, one group of that
+    list's queries.
+    """
+    n_lists, settings = len(index.n_own), index.settings
+
+    def split(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, Column]:
+        entries = rows.withColumn("list", F.explode("lists"))
+        counts = np.maximum(-(-_list_sizes(entries, n_lists) // size), 1)
+        n_parts = F.expr(f"array({', '.join(map(str, counts))})")[F.col("list")].cast("long")
+        return entries.withColumn(name, F.pmod(F.xxhash64("vec_id"), n_parts)), n_parts
+
+    def each(n_parts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n_parts - 1))
+
+    probes = _routed(partial(index.router.probes, ratio, k, index.n_own))
+    routed = materialise(queries.withColumn("lists", probes))
+    stored, n_segments = split(_contenders(index.vectors, k), settings.segment_size, "segment")
+    asked, n_groups = split(routed, settings.query_group_size, "group")
+    stored = stored.withColumn("group", each(n_groups)).withColumn("asks", F.lit(False))
+    asked = asked.withColumn("segment", each(n_segments)).withColumn("asks", F.lit(True))
+    key = (F.col("group") * n_segments + F.col("segment")) * n_lists + F.col("list")
+    return stored.unionByName(asked).select(key.alias("key"), "asks", "vec_id", "embedding")
+
+
 def pruning_ratio(index: VectorIndex, trial: Vectors, k: int) -> float:
     """The least ratio that reaches a list of the target share of the trial's true neighbours."""
     truth = F.broadcast(exact_neighbours(index, trial, k))
@@ -187,6 +196,31 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     return hits / n_true if (n_true := truth.count()) else 1.0
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The vectors without those copies that can be among no query's ``k`` nearest.
+
+    Ties go to the smaller id, so of equal vectors only the first ``k`` can be found, and one more
+    by a query that is among them. A large group of copies thus isn't compared with itself.
+    """
+    vectors = vectors.withColumn("digest", F.xxhash64("embedding"))
+    # Spark applies a limit on the rank in each task first, so the group is no hot key here either.
+    place = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
+    numbered = vectors.select("digest", F.col("vec_id").alias("last_id"), place.alias("place"))
+    last_ids = numbered.where(F.col("place") == k + 1).drop("place").distinct()
+    return (
+        vectors.join(lookup_table(last_ids), "digest", "left")
+        .where(F.col("last_id").isNull() | (F.col("vec_id") <= F.col("last_id")))
+        .drop("digest", "last_id")
+    )
+
+
+def _list_sizes(entries: DataFrame, n_lists: int) -> np.ndarray:
+    sizes = np.zeros(n_lists, int)
+    for number, size in entries.groupBy("list").count().collect():
+        sizes[number] = size
+    return sizes
+
+
 def _scan(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[np.ndarray]:
     key, parts = None, []
     for batch in batches:

@@ -2,11 +2,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import neighbours
 from cohortlens.llm.centroids import CentroidGraph, balanced_centroids
 from cohortlens.llm.neighbours import IndexSettings, nearest_neighbours
-from tests.llm.support import documents
+from tests.llm.support import NO_BROADCAST, documents
+from tests.support import session_settings
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -51,6 +53,24 @@ def test_recall_against_brute_force(spark, shape):
     assert index.n_own.sum() == len(matrix)
 
 
+def test_a_large_group_of_copies_is_searched_exactly_in_bounded_tiles(spark):
+    matrix = unit_points(3000, 16).astype(np.float32)
+    matrix[::3] = matrix[0]
+    rows = list(enumerate(matrix.tolist()))
+    table = documents(spark, [*rows, *[rows[3]] * 20], SCHEMA)
+    queries = table.where("vec_id % 3 = 0").select("vec_id", "embedding").distinct()
+    index = neighbours.build_index(table, IndexSettings(segment_size=50, query_group_size=100))
+    with session_settings(spark, NO_BROADCAST):
+        found = neighbours.search(index, queries, 10, ratio=1.0).collect()
+    assert recall(found, matrix, range(0, 3000, 3), 10) == 1
+
+    work, asks = neighbours.tiles(index, queries, 10, ratio=1.0), F.col("asks")
+    copies = work.where(~asks & (F.col("vec_id") % 3 == 0))
+    assert {row.vec_id for row in copies.collect()} == set(range(0, 33, 3))
+    sides = work.groupBy("key").agg(F.count_if(~asks), F.count_if(asks)).collect()
+    assert all(n_stored <= 2 * 50 and n_asked <= 2 * 100 for _, n_stored, n_asked in sides)
+
+
 def test_lists_are_balanced_and_the_graph_finds_them_without_a_full_scan():
     points = unit_points(20_000, 6)
     graph = CentroidGraph(balanced_centroids(points, 1000))
