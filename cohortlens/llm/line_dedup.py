@@ -16,6 +16,9 @@ from cohortlens.llm.units import units_of
 # How many line feeds separate two units.
 LINES, PARAGRAPHS = 1, 2
 MIN_WORDS = 5
+MIN_CHARS = 20
+# How often a short line may stand in the corpus and still pass for a coincidence.
+CHANCE_COPIES = 2
 LAST_RANK = 2**63 - 1
 DOCUMENT = ["rank", "version"]
 UNIT_SCHEMA = (
@@ -35,10 +38,13 @@ def remove_repeats(
 
     Units are equal if they differ only in case and white space; they are compared by 64-bit
     digests. The earliest occurrence in the corpus stays: that in the document of lowest integer
-    ``rank``, and there the first. The others go, unless an unbroken run of them has fewer than
-    ``min_words`` words, because a lone "Yes." repeats by chance. A repeated passage of 30 words or
-    more goes wherever it stands in its lines, but for at most 18 words at either end; a shorter one
-    of 16 or more may. Spans have ``start`` and ``end`` in code points of the original text.
+    ``rank``, and there the first. The others go. A repeated passage of 30 words or more goes
+    wherever it stands in its lines, but for at most 18 words at either end; a shorter one of 16 or
+    more may. Spans have ``start`` and ``end`` in code points of the original text.
+
+    Two texts can share a lone "Yes." by chance. So an unbroken run of repeats stays if it has fewer
+    than ``min_words`` words and fewer than ``MIN_CHARS`` code points, and none of its units occurs
+    more than ``CHANCE_COPIES`` times in the corpus. With ``min_words=0`` none stays.
 
     A null text stays null, an empty one stays empty, and long ones are read whole. Null ranks come
     last, and a hash of id and text decides ties. Rows that are equal in id, rank and text are one
@@ -60,7 +66,7 @@ def remove_repeats(
 
 
 def _units(line_breaks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every unit once, marked ``beaten`` if its own batch already has an earlier occurrence."""
+    """Every unit once, marked ``beaten`` if over ``CHANCE_COPIES`` in its batch come before it."""
     for batch in batches:
         parts = []
         for slab in slabs([batch], "text"):
@@ -70,19 +76,25 @@ def _units(line_breaks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         order = ["digest", *DOCUMENT, "start"]
         units = pa.concat_batches(parts).sort_by([(name, "ascending") for name in order])
         new_digest, *new_place = (changes(units[name].to_numpy()) for name in order)
-        units = units.append_column("beaten", pa.array(~new_digest))
-        yield units.filter(np.logical_or.reduce([new_digest, *new_place]))
+        distinct = np.logical_or.reduce([new_digest, *new_place])
+        places = np.arange(distinct.sum())
+        earlier = places - np.maximum.accumulate(np.where(new_digest[distinct], places, 0))
+        yield units.filter(distinct).append_column("beaten", pa.array(earlier > CHANCE_COPIES))
 
 
 def _repeats(units: DataFrame) -> DataFrame:
-    """All occurrences but the earliest of each digest.
+    """All occurrences but the earliest of each digest, and whether it is too ``common`` for chance.
 
-    Only each batch's earliest has to meet the others, so a line that most documents hold is no hot
-    key. Those that are beaten already are dealt out by their documents.
+    Only each batch's first few have to meet the others, so a line that most documents hold is no
+    hot key. Those that are beaten already are dealt out by their documents.
     """
-    salt = F.when(F.col("beaten"), F.col("version"))
-    place = F.rank().over(Window.partitionBy("digest", salt).orderBy(*DOCUMENT, "start"))
-    return units.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
+    copies = Window.partitionBy("digest", "salt")
+    return (
+        units.withColumn("salt", F.when(F.col("beaten"), F.col("version")))
+        .withColumn("place", F.dense_rank().over(copies.orderBy(*DOCUMENT, "start")))
+        .where(F.col("beaten") | (F.col("place") > 1))
+        .withColumn("common", F.col("beaten") | (F.max("place").over(copies) > CHANCE_COPIES))
+    )
 
 
 def _runs(repeats: DataFrame, min_words: int) -> DataFrame:
@@ -92,6 +104,7 @@ def _runs(repeats: DataFrame, min_words: int) -> DataFrame:
     """
     in_order = Window.partitionBy(DOCUMENT).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    long = (F.col("words") >= min_words) | (F.col("end") - F.col("start") >= MIN_CHARS)
     return (
         repeats.withColumn("reach", F.coalesce(reach, F.lit(0)))
         .withColumn("run", F.count_if(F.col("start") > F.col("reach")).over(in_order))
@@ -100,8 +113,9 @@ def _runs(repeats: DataFrame, min_words: int) -> DataFrame:
             F.min(F.col("start") + F.col("head")).alias("start"),
             F.max(F.col("end") - F.col("tail")).alias("end"),
             F.sum(F.when(F.col("end") > F.col("reach"), F.col("words"))).alias("words"),
+            F.bool_or("common").alias("common"),
         )
-        .where(F.col("words") >= min_words)
+        .where(long | F.col("common"))
         .groupBy(DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )

@@ -1,9 +1,10 @@
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cohortlens.llm.line_dedup import PARAGRAPHS, remove_repeats
+from cohortlens.llm.line_dedup import LINES, PARAGRAPHS, remove_repeats
 from tests.llm.support import NO_BROADCAST, by_id, documents, prose
 from tests.support import in_order, session_settings, tuples
 
@@ -13,16 +14,17 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20", **NO_BROA
 
 def brute_force(rows):
     seen, results = set(), {}
+    copies = Counter(tuple(line.lower().split()) for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         runs = []
         for line in re.finditer(r"[^\n]+\n?", text):
             normal = tuple(line[0].lower().split())
             if normal and normal in seen:
                 continues = runs and runs[-1][1] == line.start()
-                start, _, n = runs.pop() if continues else (*line.span(), 0)
-                runs.append((start, line.end(), n + len(normal)))
+                start, _, n, most = runs.pop() if continues else (*line.span(), 0, 0)
+                runs.append((start, line.end(), n + len(normal), max(most, copies[normal])))
             seen.add(normal)
-        spans = [(start, end) for start, end, n in runs if n >= 5]
+        spans = [(a, b) for a, b, n, most in runs if n >= 5 or b - a >= 20 or most > 2]
         results[doc_id] = without(text, spans), spans
     return results
 
@@ -97,3 +99,21 @@ def test_a_short_line_stays_however_often_its_row_is_repeated(spark):
     for partitions in (1, 3):
         found = remove_repeats(documents(spark, rows).coalesce(partitions))
         assert tuples(found.select("doc_id", "text")) == rows
+
+
+def test_short_boilerplate_goes_however_its_copies_are_batched(spark):
+    footers = {n: "Menu" if n % 30 == 1 else "Read more" for n in range(62)}
+    rows = [(n, f"{prose(n, 6)}\n{footer}") for n, footer in footers.items()]
+    expected = rows[:2] + [(n, f"{prose(n, 6)}\n") for n in range(2, 62)]
+    for batch in ("1", "3", "100"):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
+            found = remove_repeats(documents(spark, rows[::-1]).coalesce(1))
+            assert tuples(found.select("doc_id", "text")) == in_order(expected)
+
+
+def test_a_long_unit_without_spaces_goes_at_its_second_copy(spark):
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 40)))
+    rows = [(1, unspaced), (2, f"{LINE}\n\n{unspaced}")]
+    for unit in (LINES, PARAGRAPHS):
+        found = remove_repeats(documents(spark, rows), unit)
+        assert tuples(found.select("doc_id", "text")) == [rows[0], (2, f"{LINE}\n\n")]
