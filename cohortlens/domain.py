@@ -149,8 +149,9 @@ class Settings:
     """How a study splits its rows and fits its models.
 
     A tree tries up to ``tree_bins`` - 1 thresholds per numeric feature: quantiles that MLlib takes
-    from a seeded sample of 10,000 train rows, or ``tree_bins`` squared if that is more. Needing
-    more than ``max_features`` features is an error.
+    from a seeded sample of 10,000 train rows, or ``tree_bins`` squared if that is more. On large
+    tables they are quantiles of all train rows. Needing more than ``max_features`` features is an
+    error.
     """
 
     seed: int = 42

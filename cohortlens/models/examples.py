@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Predictors, Settings, Task
+from cohortlens.models.binned.rows import BinnedRows
 from cohortlens.models.mllib import fitting_layout, tree_vector
 from cohortlens.operators.encoding import FeatureEncoder
 from cohortlens.operators.splitting import TEST, TRAIN, split_column
@@ -34,6 +35,7 @@ class Examples:
     train_classes: tuple[int, ...]
     test_classes: tuple[int, ...]
     _laying_out: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+    _binned: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(
@@ -106,6 +108,15 @@ class Examples:
         with self._laying_out:
             return self._tree_rows
 
+    def binned_rows(self, n_bins: int) -> BinnedRows:
+        """The train rows with up to ``n_bins`` bins per feature, stored once for all trees."""
+        with self._laying_out:
+            if n_bins not in self._binned:
+                train = self.train.select(*self.key, "features", self.label)
+                binned = BinnedRows.of(train, self.key, self.n_train, self.encoder, n_bins)
+                self._binned[n_bins] = binned
+            return self._binned[n_bins]
+
     @cached_property
     def _tree_rows(self) -> DataFrame:
         vector = tree_vector(self.encoder.n_numeric, len(self.encoder.features))

@@ -1,4 +1,4 @@
-"""Random forests and gradient-boosted trees, grown by MLlib."""
+"""Random forests and gradient-boosted trees, by MLlib or, on large tables, from binned rows."""
 
 import random
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import BOOSTING, DEFAULTS, FOREST, Settings
+from cohortlens.models.binned import ensembles
 from cohortlens.models.examples import Examples
 from cohortlens.models.fitted import FittedModel
 from cohortlens.models.mllib import run_fits, tree_vector
@@ -22,6 +23,10 @@ from cohortlens.models.mllib import run_fits, tree_vector
 # independent, so the forest is grown as small groves side by side, which keeps the cores busy.
 TREES_PER_GROVE = 25
 
+# MLlib's passes need no Python worker, but cost much more per row. The models of more train rows
+# than this have the same sizes and losses, with their own quantiles and seeded draws.
+MOST_ROWS_FOR_MLLIB = 50_000
+
 
 @dataclass(frozen=True)
 class Ensemble(FittedModel):
@@ -63,7 +68,9 @@ class Forest(Ensemble):
     """Bootstrapped trees, in groves. The prediction is the mean over all trees."""
 
     @classmethod
-    def fit(cls, examples: Examples, settings: Settings = DEFAULTS) -> "Forest":
+    def fit(cls, examples: Examples, settings: Settings = DEFAULTS) -> FittedModel:
+        if _is_large(examples):
+            return _binned_forest(examples, settings)
         if examples.task.is_classification:
             grove = partial(RandomForestClassifier, impurity="gini", featureSubsetStrategy="sqrt")
         else:
@@ -102,7 +109,9 @@ class Boosting(Ensemble):
     """
 
     @classmethod
-    def fit(cls, examples: Examples, settings: Settings = DEFAULTS) -> "Boosting":
+    def fit(cls, examples: Examples, settings: Settings = DEFAULTS) -> FittedModel:
+        if _is_large(examples):
+            return _binned_boosting(examples, settings)
         task, classes = examples.task, examples.train_classes
         booster = partial(
             GBTClassifier if task.is_classification else GBTRegressor,
@@ -129,6 +138,29 @@ class Boosting(Ensemble):
         return rows, [own / sum(against_rest) for own in against_rest]
 
 
+def _is_large(examples: Examples) -> bool:
+    return examples.can_learn and examples.n_train > MOST_ROWS_FOR_MLLIB
+
+
+def _binned_forest(examples: Examples, settings: Settings) -> FittedModel:
+    task, names, classes = examples.task, examples.encoder.names, examples.train_classes
+    spark, train = examples.rows.sparkSession, examples.binned_rows(settings.tree_bins)
+    trees = ensembles.grow_forest(spark, train, _n_classes(examples), settings)
+    weights = [1.0] * len(trees)
+    return ensembles.BinnedForest(task, FOREST, names, classes, train.binning, [trees], weights)
+
+
+def _binned_boosting(examples: Examples, settings: Settings) -> FittedModel:
+    task, names, classes = examples.task, examples.encoder.names, examples.train_classes
+    train, weights = examples.binned_rows(settings.tree_bins), ensembles.stage_weights(settings)
+    members = ensembles.boost(train, _n_classes(examples), settings)
+    return ensembles.BinnedBoosting(task, BOOSTING, names, classes, train.binning, members, weights)
+
+
+def _n_classes(examples: Examples) -> int:
+    return len(examples.train_classes) if examples.task.is_classification else 0
+
+
 def _fit_members(examples: Examples, members: list[tuple[Estimator, Column]]) -> list[Model]:
     """Fit each estimator to its target, an expression of the train rows' ``label``."""
     if not examples.can_learn:
