@@ -3,13 +3,14 @@
 The click log is by far the largest table, and counting distinct sites is its costliest use.
 Site ids are therefore grouped in blocks of 64, and a block's visited sites are the bits of one
 integer. A course's sites have neighbouring ids, so far fewer rows are shuffled than one per
-visited site. The count is exact for any ids, and since every step combines before its shuffle,
+visited site. The count is exact for any ids, and since the totals combine before their shuffle,
 an account with a third of the log sends only a few rows from each task.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import finite
@@ -23,6 +24,11 @@ SUM_KEY = [*ENROLMENT_KEY, "awaited_assessment"]
 # Selects 1,024 HyperLogLog registers, for which an error of 10% is three standard errors.
 SITE_ESTIMATE_ERROR = 0.035
 
+# Tasks are added early while Spark can write their shuffle unbuffered, and then grow to full size.
+RECORDS_PER_SMALL_TASK = 1_000_000
+RECORDS_PER_TASK = 5_000_000
+UNBUFFERED_TASKS = 200
+
 
 def click_totals() -> list[Column]:
     """Aggregates over click records: their clicks and their number."""
@@ -91,18 +97,40 @@ def activity_per_course_day(clicks: DataFrame) -> DataFrame:
 def activity_per_outcome_and_type(
     clicks: DataFrame, sites: DataFrame, enrolments: DataFrame
 ) -> DataFrame:
-    """The activity of ``enrolments`` by their outcome and the kind of site they visited."""
-    visits = clicks.groupBy(*ENROLMENT_KEY, "id_site").agg(*click_totals())
-    return (
-        visits.join(enrolments.select(*ENROLMENT_KEY, "final_result"), ENROLMENT_KEY)
+    """The activity of ``enrolments`` by their outcome and the kind of site they visited.
+
+    A task that reads the log meets few records twice, so combining there would hold nearly all of
+    them in memory. They are first dealt into as many tasks as their number needs; a very active
+    account is divided by its kinds and blocks of sites.
+    """
+    n_records = clicks.count()
+    n_tasks = max(
+        int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        min(math.ceil(n_records / RECORDS_PER_SMALL_TASK), UNBUFFERED_TASKS),
+        math.ceil(n_records / RECORDS_PER_TASK),
+    )
+    use = [*ENROLMENT_KEY, "activity_type"]
+    blocks = (
+        clicks.select(*ENROLMENT_KEY, "id_site", "sum_click", _site_block())
         .join(sites.select("id_site", "activity_type"), "id_site", "left")
-        .groupBy("final_result", "activity_type")
+        .repartition(n_tasks, *use, "site_block")
+        .groupBy(*use, "site_block")
+        .agg(*_block_totals(F.lit(True)))
+        .repartition(n_tasks, *ENROLMENT_KEY)
+        .withColumn("place", F.row_number().over(Window.partitionBy(use).orderBy("site_block")))
+    )
+    outcomes = enrolments.groupBy(*ENROLMENT_KEY, "final_result").agg(F.count("*").alias("copies"))
+    return (
+        blocks.join(outcomes, ENROLMENT_KEY)
+        .groupBy("final_result", "activity_type", "site_block")
         .agg(
-            F.coalesce(F.sum("vle_total_clics"), F.lit(0)).alias("vle_total_clics"),
-            F.sum("vle_interacciones").alias("vle_interacciones"),
-            F.count_distinct("id_site").alias("vle_sitios"),
-            F.count_distinct(*ENROLMENT_KEY).alias("n_enrolments"),
+            F.coalesce(F.sum(F.col("clicks") * F.col("copies")), F.lit(0)).alias("clicks"),
+            F.sum(F.col("records") * F.col("copies")).alias("records"),
+            F.bit_or("visited").alias("visited"),
+            F.count_if(F.col("place") == 1).alias("users"),
         )
+        .groupBy("final_result", "activity_type")
+        .agg(*_totals_of_blocks(), F.sum("users").alias("n_enrolments"))
     )
 
 

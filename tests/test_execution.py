@@ -1,11 +1,13 @@
 """Properties of the executed plans that matter on a large cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import runtime
+from cohortlens.operators import rollups
 from cohortlens.operators.cleaning import label_cohort
 from cohortlens.operators.statistics import correlations
 from cohortlens.plans import enrolments, evaluation
@@ -49,6 +51,24 @@ def test_a_dominant_student_is_joined_by_many_tasks(spark):
     assert "skew=true" in plan
 
 
+def test_activity_by_outcome_takes_more_tasks_for_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(rollups, "RECORDS_PER_TASK", 100, raising=False)
+    course = "'A' AS code_module", "'B' AS code_presentation"
+    log = spark.range(3000).selectExpr("id % 10 AS id_student", *course, "id DIV 10 AS id_site")
+    sites = spark.range(200).selectExpr("id AS id_site", "'quiz' AS activity_type")
+    # Student 0 is enrolled twice, and student 9 not at all.
+    students = spark.range(10).selectExpr("id % 9 AS id_student", *course, "'Pass' AS final_result")
+    clicks = log.withColumn("sum_click", F.lit(2))
+    result = rollups.activity_per_outcome_and_type(clicks, sites, students)
+    assert set(map(tuple, result.collect())) == {
+        ("Pass", "quiz", 4000, 2000, 200, 9),
+        ("Pass", None, 2000, 1000, 100, 9),
+    }
+    plan = final_plan(result)
+    assert len(re.findall(r"Exchange hashpartitioning\(id_student.*, 30\)", plan)) == 2
+    assert "Expand" not in plan
+
+
 def test_correlations_aggregate_the_rows_without_exploding_them(spark):
     rows = spark.range(100).selectExpr("id AS a", "id * id AS b", "nullif(id % 5, 0) AS c")
     plan = final_plan(correlations(rows, rows.columns))
