@@ -6,16 +6,18 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.numeric import distance
+from cohortlens.models.lloyd import SETTLED_MOVE, settle
 from cohortlens.models.mllib import fitting_layout, run_fits
 
-# A start has settled when no centre moves further than this.
-SETTLED_MOVE = 1e-6
+# MLlib takes a pass per start and round. Of more rows than this it only draws the first centres,
+# and the starts then share their passes.
+MOST_ROWS_FOR_SEPARATE_STARTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -46,18 +48,20 @@ def fit_segmentations(
         return dict.fromkeys(counts, Segmentation([]))
     vectors = fitting_layout(rows, key, n_rows, array_to_vector("features").alias("features"))
     starts = [(k, settings.seed + i) for k in counts for i in range(settings.kmeans_starts)]
-    fits = [partial(_run_start, vectors, k, seed, settings) for k, seed in starts]
-    runs = dict(zip(starts, run_fits(vectors, fits)))
-    return {
-        k: min((run for start, run in runs.items() if start[0] == k), key=lambda run: run[0])[1]
-        for k in counts
-    }
-
-
-def _run_start(
-    vectors: DataFrame, k: int, seed: int, settings: Settings
-) -> tuple[float, Segmentation]:
-    kmeans = KMeans(k=k, seed=seed, maxIter=settings.kmeans_iterations, tol=SETTLED_MOVE)
-    model = kmeans.fit(vectors)
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre.round(6).tolist())
-    return model.summary.trainingCost, Segmentation(centres)
+    share_passes = n_rows > MOST_ROWS_FOR_SEPARATE_STARTS and bool(starts)
+    own_rounds = 0 if share_passes else settings.kmeans_iterations
+    runs = run_fits(vectors, [partial(_run_start, vectors, *start, own_rounds) for start in starts])
+    if share_passes:
+        arrays = vectors.select(vector_to_array("features").alias("features"))
+        runs = settle(arrays, [centres for _, centres in runs], settings.kmeans_iterations)
+    return {k: _best([run for start, run in zip(starts, runs) if start[0] == k]) for k in counts}
+
+
+def _run_start(vectors: DataFrame, k: int, seed: int, rounds: int) -> tuple[float, np.ndarray]:
+    model = KMeans(k=k, seed=seed, maxIter=rounds, tol=SETTLED_MOVE).fit(vectors)
+    return model.summary.trainingCost, np.array(model.clusterCenters())
+
+
+def _best(runs: Sequence[tuple[float, np.ndarray]]) -> Segmentation:
+    _, centres = min(runs, key=lambda run: run[0])
+    return Segmentation(sorted(centres, key=lambda centre: centre.round(6).tolist()))
