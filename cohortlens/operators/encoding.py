@@ -8,6 +8,7 @@ feature's name, and is fitted in a single aggregation.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,6 +23,10 @@ from cohortlens.runtime import small_table
 # side of a tree's threshold a value halfway between two others falls, so they are not kept.
 STEADY_DIGITS = 12
 
+# Up to this many indicators, a category's possible vectors are listed and a row picks its own.
+# Slicing generates far more code, and the JVM doesn't compile very long methods.
+MOST_INDICATORS_LISTED = 32
+
 CATALOG_SCHEMA = (
     "position int, feature string, source_column string, level string, mean double, std double"
 )
@@ -97,20 +102,30 @@ class FeatureEncoder:
     def _vector(self, convert: Callable[[Feature, Value], Value]) -> Column:
         """One expression per source column, so the generated code doesn't grow with the levels."""
         parts = []
-        for column in dict.fromkeys(entry.source_column for entry in self.features):
-            entries = [entry for entry in self.features if entry.source_column == column]
-            if entries[0].level is None:
-                parts.append(F.array(F.lit(convert(entries[0], _number(column)))))
+        for column, entries in groupby(self.features, _category_of):
+            entries = list(entries)
+            if column is None:
+                values = (convert(entry, _number(entry.source_column)) for entry in entries)
+                parts.append(F.array(*map(F.lit, values)))
             else:
                 levels = F.lit([entry.level for entry in entries])
                 place = F.array_position(levels, _category(column)).cast("int")
                 off, on = ([convert(entry, flag) for entry in entries] for flag in (0.0, 1.0))
-                parts.append(_switched_on(place, F.lit(off), F.lit(on)))
+                parts.append(_switched_on(place, off, on))
         return F.concat(*parts).alias("features")
 
 
-def _switched_on(place: Column, off: Column, on: Column) -> Column:
+def _category_of(entry: Feature) -> str | None:
+    return None if entry.level is None else entry.source_column
+
+
+def _switched_on(place: Column, off: list[float], on: list[float]) -> Column:
     """The array ``off`` with the entry at ``place`` taken from ``on``; place 0 is none."""
+    off, on = list(map(F.lit, off)), list(map(F.lit, on))
+    if len(off) <= MOST_INDICATORS_LISTED:
+        vectors = (F.array(*off[:n], on[n], *off[n + 1 :]) for n in range(len(off)))
+        return F.array(F.array(*off), *vectors)[place]
+    off, on = F.array(*off), F.array(*on)
     pieces = F.slice(off, 1, place - 1), F.slice(on, place, 1), F.slice(off, place + 1, F.size(off))
     return F.when(place > 0, F.concat(*pieces)).otherwise(off)
 
