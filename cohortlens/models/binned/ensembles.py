@@ -16,6 +16,7 @@ from cohortlens.domain import Settings
 from cohortlens.matrices import to_lists, to_matrix
 from cohortlens.models.binned.histograms import ClassCounts, Growing, Layout, TargetSums, grow
 from cohortlens.models.binned.rows import BinnedRows, Binning
+from cohortlens.models.binned.tallies import Bundles, ClassTally
 from cohortlens.models.binned.tree import Tree, pick
 from cohortlens.models.fitted import FittedModel
 from cohortlens.runtime import in_parallel
@@ -23,6 +24,8 @@ from cohortlens.runtime import in_parallel
 TREES_PER_PASS = 25
 # A block is worked through in chunks that stay in the processor's cache.
 ROWS_PER_CHUNK = 16_384
+# Trees with so few open nodes between them visit a chunk together, while it is in that cache.
+NODES_PER_VISIT = 1_024
 # Margins are cached every few stages, and a pass adds the trees grown since then.
 STAGES_PER_CACHE = 5
 STAGES_PER_CHECKPOINT = 50
@@ -95,27 +98,42 @@ def grow_forest(
             return TargetSums(binning, tree.n_open)
         return ClassCounts(binning, tree.n_open, n_classes, (seed, number, tree.depth, 1))
 
-    def count(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
+    def sum_targets(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
         block_number, codes, all_labels = block
         chunks = [(part, codes[:, part].copy()) for part in _chunks(len(all_labels))]
         chunks = [(own, binning.bins(own), all_labels[part]) for part, own in chunks]
-        draws = np.searchsorted(_POISSON_SHARES, (np.arange(_LOTS) + 0.5) / _LOTS).astype(np.uint8)
+        draws = _draws()
         for number, (tree, cells) in growing.items():
-            dice, histogram = np.random.default_rng((seed, number, block_number, 2)), cells.empty()
+            dice, histogram = np.random.PCG64((seed, number, block_number, 2)), cells.empty()
             for own, bins, labels in chunks:
-                drawn = pick(draws, dice.integers(_LOTS, size=len(labels), dtype=np.uint16))
-                rows = np.flatnonzero(drawn > 0)
-                weights, labels = pick(drawn, rows).astype(np.int32), pick(labels, rows)
-                places = tree.open_places(bins, rows)
-                if n_classes:
-                    cells.add(histogram, bins, rows, places, labels, weights)
-                else:
-                    cells.add(histogram, own.take(rows, axis=1), places, _amounts(weights, labels))
+                rows, weights = _bootstrap(dice, draws, len(labels))
+                amounts = _amounts(weights, pick(labels, rows))
+                cells.add(histogram, own.take(rows, axis=1), tree.open_places(bins, rows), amounts)
             yield histogram
 
+    def count_classes(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
+        block_number, codes, all_labels = block
+        bundles = Bundles(binning, 1 + max(tree.n_open for tree, _ in growing.values()))
+        all_labels = all_labels.astype(np.min_scalar_type(n_classes))
+        chunks = [(codes[:, part], all_labels[part]) for part in _chunks(len(all_labels))]
+        chunks = [(binning.bins(own), bundles.starts(own), labels) for own, labels in chunks]
+        draws, together = _draws(), max(NODES_PER_VISIT // bundles.n_places, 1)
+        for first in range(0, len(growing), together):
+            visitors = [
+                (tree, ClassTally(cells, bundles), np.random.PCG64((seed, number, block_number, 2)))
+                for number, (tree, cells) in list(growing.items())[first : first + together]
+            ]
+            for bins, starts, labels in chunks:
+                for tree, tally, dice in visitors:
+                    rows, weights = _bootstrap(dice, draws, len(labels))
+                    places = tree.open_places(bins, rows)
+                    tally.add(bins, starts, rows, places, pick(labels, rows), weights)
+            yield from (tally.histogram() for _, tally, _ in visitors)
+
     def grove(first: int) -> list[Tree]:
         numbers = range(settings.forest_trees)[first : first + TREES_PER_PASS]
         roots = dict.fromkeys(numbers, Tree.root(binning, n_classes or 1))
+        count = count_classes if n_classes else sum_targets
         return grow(train.blocks, roots, settings.forest_depth, layout, count)
 
     groves = [partial(grove, first) for first in range(0, settings.forest_trees, TREES_PER_PASS)]
@@ -177,6 +195,18 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
     return list(zip(*stages))
 
 
+def _draws() -> np.ndarray:
+    """For each lot, how often its row is drawn. The blanks come first."""
+    return np.searchsorted(_POISSON_SHARES, (np.arange(_LOTS) + 0.5) / _LOTS).astype(np.uint8)
+
+
+def _bootstrap(dice: np.random.PCG64, draws: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
+    """The drawn rows, and how often each was drawn. A raw random number makes four lots."""
+    lots = dice.random_raw(math.ceil(n_rows / 4)).view(np.uint16)[:n_rows]
+    rows = np.flatnonzero(lots >= int(draws.searchsorted(np.uint8(1))))
+    return rows, pick(draws, pick(lots, rows)).astype(np.int32)
+
+
 def _descent(targets: np.ndarray, margins: np.ndarray, by_log_loss: bool) -> np.ndarray:
     """The negative gradient of the squared error, or of twice the log loss of targets -1 and 1."""
     if by_log_loss:

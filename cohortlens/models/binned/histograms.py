@@ -11,7 +11,7 @@ import numpy as np
 from pyspark import RDD
 
 from cohortlens.models.binned.rows import Binning
-from cohortlens.models.binned.tree import Splits, Tree, pick
+from cohortlens.models.binned.tree import Splits, Tree
 
 # Histograms of more bytes than this are shuffled by tree, and only their splits are collected.
 MOST_BYTES_COLLECTED = 2**21
@@ -88,31 +88,16 @@ class ClassCounts(Layout):
 
     def __init__(self, binning: Binning, n_open: int, n_classes: int, seed: tuple[int, ...]):
         lots = np.random.default_rng(seed).random((n_open + 1, len(binning.n_bins)))
-        self._tried = lots.argsort(axis=1)[:, : math.ceil(math.sqrt(lots.shape[1]))].T.copy()
-        widths = binning.n_bins[self._tried]
-        self._starts = widths.cumsum().reshape(widths.shape) - widths
+        n_tried = math.ceil(math.sqrt(lots.shape[1]))
+        self.tried = np.sort(lots.argsort(axis=1)[:, :n_tried]).T.copy()
+        widths = binning.n_bins[self.tried]
+        self.starts = widths.cumsum().reshape(widths.shape) - widths
         super().__init__(binning, n_open, (n_classes, widths.sum()), np.int32)
 
-    def add(
-        self,
-        histogram: np.ndarray,
-        bins: np.ndarray,
-        rows: np.ndarray,
-        places: np.ndarray,
-        labels: np.ndarray,
-        weights: np.ndarray,
-    ) -> None:
-        of_class = labels.astype(np.intp) * histogram.shape[1]
-        for lines, starts in zip(self._tried * bins.shape[1], self._starts):
-            cells = pick(starts, places)
-            cells += of_class
-            cells += pick(bins, pick(lines, places) + rows)
-            np.add.at(histogram.ravel(), cells, weights)
-
     def _by_feature(self, histogram: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         for feature, n_bins in enumerate(self.binning.n_bins):
-            turns, nodes = np.nonzero(self._tried[:, 1:] == feature)
-            cells = self._starts[turns, nodes + 1] + np.arange(n_bins)[:, None]
+            turns, nodes = np.nonzero(self.tried[:, 1:] == feature)
+            cells = self.starts[turns, nodes + 1] + np.arange(n_bins)[:, None]
             counts = histogram.take(cells, axis=1)
             yield nodes, counts.sum(axis=0), counts
 
