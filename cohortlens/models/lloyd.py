@@ -1,14 +1,17 @@
 """Lloyd's rounds for many k-means starts at once: one pass over the rows moves them all."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from cohortlens.matrices import squared_norms, to_matrix
+from cohortlens.matrices import CANCELLATION, squared_norms, to_matrix
+from cohortlens.runtime import AS_PICKLED
 
 # A start has settled when no centre moves further than this.
 SETTLED_MOVE = 1e-6
@@ -23,8 +26,58 @@ def settle(
 
     As in MLlib, ties go to the earlier centre and a centre without rows stays where it is.
     """
+    with _cached_packs(rows) as packs:
+        return _rounds(packs, starts, rounds)
+
+
+def draw_and_settle(
+    rows: DataFrame, starts: Sequence[tuple[int, int]], rounds: int
+) -> list[tuple[float, np.ndarray]]:
+    """As ``settle``, from centres that k-means++ draws for each start's number of them and seed."""
+    with _cached_packs(rows) as packs:
+        return _rounds(packs, _first_centres(packs, starts), rounds)
+
+
+def _first_centres(packs: RDD, starts: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """A pass gives each start one more centre, unless every row equals one that it has."""
+    centres = [[] for _ in starts]
+    for turn in range(max(k for k, _ in starts)):
+        due = [
+            (own, (seed % 2**64, k, turn)) for own, (k, seed) in zip(centres, starts) if turn < k
+        ]
+        by_partition = packs.mapPartitionsWithIndex(partial(_highest_bids, due)).collect()
+        for (own, _), bids in zip(due, zip(*by_partition)):
+            bid, point = max(bids, key=itemgetter(0))
+            if bid > 0:
+                own.append(point)
+    return [np.array(own) for own in centres]
+
+
+def _highest_bids(
+    starts: Sequence[tuple[list, tuple]], partition: int, packs: Iterable[np.ndarray]
+) -> Iterator[list[tuple]]:
+    """Per start, the highest bid and its row.
+
+    A row bids its squared distance to the nearest centre over an exponential draw, so its chance
+    of winning is in proportion to that distance.
+    """
+    all_dice = [np.random.default_rng((*seed, partition)) for _, seed in starts]
+    highest = [(0.0, None)] * len(starts)
+    for lines in packs:
+        for start, ((centres, _), dice) in enumerate(zip(starts, all_dice)):
+            bids = 1 / dice.standard_exponential(len(lines))
+            if centres:
+                squared = (_distance_terms(np.array(centres)) @ lines.T).min(axis=0)
+                bids *= squared * (squared > CANCELLATION * lines[:, -1])
+            if bids.max() > highest[start][0]:
+                highest[start] = bids.max(), lines[bids.argmax(), :-2].copy()
+    yield highest
+
+
+def _rounds(
+    packs: RDD, starts: Sequence[np.ndarray], rounds: int
+) -> list[tuple[float, np.ndarray]]:
     centres, costs, moving = list(starts), [0.0] * len(starts), list(range(len(starts)))
-    packs = _packs(rows, starts[0].shape[1]).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(rounds):
         if not moving:
             break
@@ -38,11 +91,11 @@ def settle(
             centres[start] = np.divide(sums, sizes, out=old.copy(), where=sizes > 0)
             if squared_norms(centres[start] - old).max() > SETTLED_MOVE**2:
                 moving.append(start)
-    packs.unpersist()
     return list(zip(costs, centres))
 
 
-def _packs(rows: DataFrame, n_features: int) -> RDD:
+@contextmanager
+def _cached_packs(rows: DataFrame) -> Iterator[RDD]:
     """Matrices with a line per row: its features, 1 and its squared norm."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,10 +103,14 @@ def _packs(rows: DataFrame, n_features: int) -> RDD:
             for first in range(0, len(batch), ROWS_PER_PACK):
                 points = to_matrix(batch["features"][first : first + ROWS_PER_PACK])
                 lines = np.column_stack([points, np.ones(len(points)), squared_norms(points)])
-                yield pa.record_batch({"pack": [lines.tobytes()]})
-
-    packed = rows.select("features").mapInArrow(pack, "pack binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row.pack).reshape(-1, n_features + 2))
+                yield pa.record_batch({"pack": [lines.tobytes()], "n_rows": [len(lines)]})
+
+    packed = rows.select("features").mapInArrow(pack, "pack binary, n_rows bigint")
+    packs = packed.rdd.map(lambda row: np.frombuffer(row.pack).reshape(row.n_rows, -1))
+    try:
+        yield packs.persist(AS_PICKLED)
+    finally:
+        packs.unpersist()
 
 
 def _totals(starts: Sequence[np.ndarray], packs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
 from cohortlens.functions.numeric import distance
-from cohortlens.models.lloyd import SETTLED_MOVE, settle
+from cohortlens.models.lloyd import SETTLED_MOVE, draw_and_settle, settle
 from cohortlens.models.mllib import fitting_layout, run_fits
 
 # MLlib takes a pass per start and round. Of more rows than this it only draws the first centres,
 # and the starts then share their passes.
 MOST_ROWS_FOR_SEPARATE_STARTS = 50_000
+# For those first centres MLlib caches a copy of the rows per start, and reads it several times.
+# Of more rows than this the starts share the passes for their draws too, by k-means++.
+MOST_ROWS_FOR_SEPARATE_DRAWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -46,15 +49,26 @@ def fit_segmentations(
     n_rows = rows.count()
     if n_rows == 0:
         return dict.fromkeys(counts, Segmentation([]))
-    vectors = fitting_layout(rows, key, n_rows, array_to_vector("features").alias("features"))
     starts = [(k, settings.seed + i) for k in counts for i in range(settings.kmeans_starts)]
+    if n_rows > MOST_ROWS_FOR_SEPARATE_DRAWS and starts:
+        arrays = fitting_layout(rows, key, n_rows, F.col("features"))
+        runs = draw_and_settle(arrays, starts, settings.kmeans_iterations)
+    else:
+        vectors = fitting_layout(rows, key, n_rows, array_to_vector("features").alias("features"))
+        runs = _runs_from_mllib(vectors, n_rows, starts, settings.kmeans_iterations)
+    return {k: _best([run for start, run in zip(starts, runs) if start[0] == k]) for k in counts}
+
+
+def _runs_from_mllib(
+    vectors: DataFrame, n_rows: int, starts: Sequence[tuple[int, int]], rounds: int
+) -> list[tuple[float, np.ndarray]]:
     share_passes = n_rows > MOST_ROWS_FOR_SEPARATE_STARTS and bool(starts)
-    own_rounds = 0 if share_passes else settings.kmeans_iterations
+    own_rounds = 0 if share_passes else rounds
     runs = run_fits(vectors, [partial(_run_start, vectors, *start, own_rounds) for start in starts])
     if share_passes:
         arrays = vectors.select(vector_to_array("features").alias("features"))
-        runs = settle(arrays, [centres for _, centres in runs], settings.kmeans_iterations)
-    return {k: _best([run for start, run in zip(starts, runs) if start[0] == k]) for k in counts}
+        runs = settle(arrays, [centres for _, centres in runs], rounds)
+    return runs
 
 
 def _run_start(vectors: DataFrame, k: int, seed: int, rounds: int) -> tuple[float, np.ndarray]:

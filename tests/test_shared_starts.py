@@ -1,6 +1,7 @@
 """K-means starts that share their passes over the rows, against MLlib's separate ones."""
 
 import numpy as np
+import pytest
 
 from cohortlens.domain import Settings
 from cohortlens.models import lloyd, segments
@@ -35,3 +36,25 @@ def test_ties_go_to_the_earlier_centre_and_a_centre_without_rows_stays(spark):
         (0.5, [0.5, 2.0, 9.0]),
         (2.0, [1.0]),
     ]
+
+
+def test_the_starts_of_a_very_large_table_draw_their_centres_together(spark, monkeypatch):
+    monkeypatch.delattr(segments, "KMeans")
+    rows = spark.range(250_002).selectExpr("id", "array(100d * (id % 3), id % 2) AS features")
+    fitted = segments.fit_segmentations(rows, ["id"], [3], Settings(kmeans_starts=2))
+    np.testing.assert_allclose(fitted[3].centres, [[0, 0.5], [100, 0.5], [200, 0.5]])
+
+
+def test_a_start_draws_a_lone_vector_and_no_vector_twice(spark):
+    rows = spark.range(0, 6000, 1, 3).where("id >= 2000")
+    rows = rows.selectExpr("array(if(id = 5999, 0.7d, 0.1d), 0.3d) AS features")
+    for _, centres in lloyd.draw_and_settle(rows, [(3, 1), (4, -2)], 0):
+        assert sorted(centres.tolist()) == [[0.1, 0.3], [0.7, 0.3]]
+
+
+def test_a_row_is_drawn_in_proportion_to_its_squared_distance():
+    packs = [np.array([[x, 1, x * x]]) for x in (0.0, 1.0, 2.0)]
+    starts = [([np.zeros(1)], (seed,)) for seed in range(2000)]
+    (highest,) = lloyd._highest_bids(starts, 0, packs)
+    shares = np.bincount([int(point[0]) for _, point in highest]) / len(starts)
+    assert shares[0] == 0 and shares[1:] == pytest.approx([0.2, 0.8], abs=0.03)
