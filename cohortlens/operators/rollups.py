@@ -21,6 +21,9 @@ SCORE_COLUMNS = ["score_medio", "n_evaluaciones", "n_banked"]
 BLOCK_KEY = [*ENROLMENT_KEY, "site_block"]
 SUM_KEY = [*ENROLMENT_KEY, "awaited_assessment"]
 
+# A shelf is eight neighbouring blocks, each in a column of its own.
+SHELF_BITS = 3
+
 # Selects 1,024 HyperLogLog registers, for which an error of 10% is three standard errors.
 SITE_ESTIMATE_ERROR = 0.035
 
@@ -36,8 +39,32 @@ def click_totals() -> list[Column]:
 
 
 def activity_per_enrolment(clicks: DataFrame) -> DataFrame:
-    """Total clicks, records and distinct sites per enrolment key found in the log."""
-    return activity_of_blocks(site_blocks(clicks))
+    """Total clicks, records and distinct sites per enrolment key found in the log.
+
+    Neighbouring blocks share a row, so that a task holds and sends few rows per enrolment.
+    """
+    names = [f"visited_{place}" for place in range(2**SHELF_BITS)]
+    visited = (
+        F.bit_or(F.when(F.col("place") == place, F.col("site_bit")).otherwise(0)).alias(name)
+        for place, name in enumerate(names)
+    )
+    return (
+        clicks.withColumns(
+            {
+                "shelf": F.shiftright(_site_block(), SHELF_BITS),
+                "place": _site_block().bitwiseAND(len(names) - 1),
+                "site_bit": _site_bit(),
+            }
+        )
+        .groupBy(*ENROLMENT_KEY, "shelf")
+        .agg(*click_totals(), *visited)
+        .withColumn("vle_sitios", sum(map(F.bit_count, names)))
+        .groupBy(ENROLMENT_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ACTIVITY_COLUMNS[:2]),
+            F.coalesce(F.sum("vle_sitios"), F.lit(0)).alias("vle_sitios"),
+        )
+    )
 
 
 def site_blocks(clicks: DataFrame) -> DataFrame:
@@ -209,14 +236,17 @@ def _site_block() -> Column:
     return F.shiftright("id_site", 6).alias("site_block")
 
 
+def _site_bit() -> Column:
+    place = F.col("id_site").bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _block_totals(counts: Column) -> list[Column]:
     """Aggregates over one block's records for which ``counts`` holds."""
-    place = F.col("id_site").bitwiseAND(63).cast("int")
-    site_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     return [
         F.sum(F.when(counts, F.col("sum_click"))).alias("clicks"),
         F.count_if(counts).alias("records"),
-        F.bit_or(F.when(counts, site_bit)).alias("visited"),
+        F.bit_or(F.when(counts, _site_bit())).alias("visited"),
     ]
 
 

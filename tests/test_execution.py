@@ -92,3 +92,13 @@ def test_parallel_calls_inherit_the_callers_job_properties(spark):
     seen = runtime.in_parallel(spark, [lambda: context.getLocalProperty("owner")] * 2)
     context.setLocalProperty("owner", None)
     assert seen == ["caller", "caller"]
+
+
+def test_a_task_sends_one_row_for_hundreds_of_an_enrolments_sites(spark, capsys):
+    course = "'A' AS code_module", "'B' AS code_presentation"
+    site = "if(id < 2048, id % 1024 - 512, NULL) AS id_site"
+    log = spark.range(0, 2050, 1, 2).selectExpr("id DIV 2049 AS id_student", *course, site)
+    activity = rollups.activity_per_enrolment(log.withColumn("sum_click", F.lit(2)))
+    assert sorted(activity.collect()) == [(0, "A", "B", 4098, 2049, 1024), (1, "A", "B", 2, 1, 0)]
+    activity.explain("formatted")
+    assert max(map(int, re.findall(r"rowCount=(\d+)\)", capsys.readouterr().out))) == 6
