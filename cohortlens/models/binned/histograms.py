@@ -11,7 +11,7 @@ import numpy as np
 from pyspark import RDD
 
 from cohortlens.models.binned.rows import Binning
-from cohortlens.models.binned.tree import Splits, Tree
+from cohortlens.models.binned.tree import Splits, Tree, pick
 
 # Histograms of more bytes than this are shuffled by tree, and only their splits are collected.
 MOST_BYTES_COLLECTED = 2**21
@@ -30,6 +30,14 @@ class Layout(ABC):
     def empty(self) -> np.ndarray:
         return np.zeros(self._shape, self._dtype)
 
+    def total(self, parts: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
+        """The sum of ``packed`` histograms."""
+        cells = np.zeros(math.prod(self._shape), np.promote_types(self._dtype, float))
+        for is_filled, weights, *sums in parts:
+            filled = np.flatnonzero(np.unpackbits(is_filled).view(bool))
+            np.add.at(cells, filled, weights + 1j * sums[0] if sums else weights.astype(float))
+        return cells.reshape(self._shape)
+
     @abstractmethod
     def _by_feature(self, histogram: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per feature: the nodes that try it, and their weights and sums by bin and node."""
@@ -79,7 +87,7 @@ class TargetSums(Layout):
             if column < len(self.binning.thresholds):
                 yield nodes, cells.real, cells.imag[None]
             else:
-                for off_and_on in np.stack([cells.sum(axis=0) - cells[1:], cells[1:]], axis=1):
+                for off_and_on in _off_and_on(cells):
                     yield nodes, off_and_on.real, off_and_on.imag[None]
 
 
@@ -102,6 +110,20 @@ class ClassCounts(Layout):
             yield nodes, counts.sum(axis=0), counts
 
 
+def _off_and_on(cells: np.ndarray) -> np.ndarray:
+    """From a category's ``cells`` by code to the two bins of each of its indicators."""
+    return np.stack([cells.sum(axis=0) - cells[1:], cells[1:]], axis=1)
+
+
+def packed(histogram: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which cells have rows, their whole weights and any sums. A deep node fills few of them."""
+    is_filled = histogram.real.ravel() > 0
+    cells = pick(histogram, np.flatnonzero(is_filled))
+    weights = cells.real.astype(np.min_scalar_type(int(cells.real.max(initial=0))))
+    sums = [cells.imag.copy()] if np.iscomplexobj(cells) else []
+    return np.packbits(is_filled), weights, *sums
+
+
 # The trees that still have open nodes, by their number.
 Growing = Mapping[int, tuple[Tree, Layout]]
 
@@ -133,12 +155,12 @@ def _best_splits(
 
     def numbered(block: tuple) -> Iterator[tuple]:
         growing = {n: (tree, layout(n, tree)) for n, tree in shapes.items()}
-        return zip([(n, block[0]) for n in growing], count(growing, block))
+        return zip([(n, block[0]) for n in growing], map(packed, count(growing, block)))
 
     def split(histograms: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
         for n, parts in groupby(histograms, lambda entry: entry[0][0]):
-            total = sum((part for _, part in parts), np.zeros(1))
-            yield n, tuple(layout(n, shapes[n]).best_splits(total, n_outputs))
+            cells = layout(n, shapes[n])
+            yield n, tuple(cells.best_splits(cells.total(part for _, part in parts), n_outputs))
 
     histograms = blocks.flatMap(numbered)
     size = blocks.getNumPartitions() * sum(layout(n, tree).n_bytes for n, tree in shapes.items())

@@ -66,10 +66,14 @@ class Tree:
         nodes = pick(self.below_top, answers if rows is None else pick(answers, rows))
         if self.depth > TOP_LEVELS:
             rows = np.arange(len(nodes)) if rows is None else rows
-            lines = self.feature * bins.shape[1]
+            lines, n_bits = self.feature * bins.shape[1], 8 * self.cut.itemsize
+            # Added to these, a bin above the cut carries over into the number of the left node.
+            steps = self.left << n_bits | ~self.cut
             for _ in range(TOP_LEVELS, self.depth):
-                is_above = pick(bins, pick(lines, nodes) + rows) > pick(self.cut, nodes)
-                nodes = pick(self.left, nodes) + is_above
+                places, nodes = pick(lines, nodes), pick(steps, nodes)
+                places += rows
+                nodes += pick(bins, places)
+                nodes >>= n_bits
         return nodes
 
     def open_places(self, bins: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
