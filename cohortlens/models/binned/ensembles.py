@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.domain import Settings
 from cohortlens.matrices import to_lists, to_matrix
 from cohortlens.models.binned.histograms import ClassCounts, Growing, Layout, TargetSums, grow
+from cohortlens.models.binned.joint import JointColumns
 from cohortlens.models.binned.rows import BinnedRows, Binning
 from cohortlens.models.binned.tallies import Bundles, ClassTally
 from cohortlens.models.binned.tree import Tree, pick
@@ -26,6 +27,8 @@ TREES_PER_PASS = 25
 ROWS_PER_CHUNK = 16_384
 # Trees with so few open nodes between them visit a chunk together, while it is in that cache.
 NODES_PER_VISIT = 1_024
+# Up to so many additions per row, counting all features is cheaper than finding the tried ones.
+MOST_ADDITIONS_FOR_ALL_FEATURES = 7
 # Margins are cached every few stages, and a pass adds the trees grown since then.
 STAGES_PER_CACHE = 5
 STAGES_PER_CHECKPOINT = 50
@@ -113,7 +116,26 @@ def grow_forest(
 
     def count_classes(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
         block_number, codes, all_labels = block
-        bundles = Bundles(binning, 1 + max(tree.n_open for tree, _ in growing.values()))
+        n_slots = _most_places(growing) * n_classes
+        joint = JointColumns(binning.n_codes, n_slots, len(all_labels))
+        if not joint.is_compact(MOST_ADDITIONS_FOR_ALL_FEATURES, n_slots):
+            yield from tally_classes(growing, block)
+            return
+        draws, all_labels = _draws(), all_labels.astype(np.min_scalar_type(n_classes))
+        chunks = [(codes[:, part], all_labels[part]) for part in _chunks(len(all_labels))]
+        chunks = [(binning.bins(own), joint.numbers(own), labels) for own, labels in chunks]
+        for number, (tree, cells) in growing.items():
+            dice = np.random.PCG64((seed, number, block_number, 2))
+            counts = joint.empty((tree.n_open + 1) * n_classes, np.int32)
+            for bins, numbers, labels in chunks:
+                rows, weights = _bootstrap(dice, draws, len(labels))
+                slots = tree.open_places(bins, rows) * n_classes + pick(labels, rows)
+                joint.add(counts, [pick(line, rows) for line in numbers], slots, weights)
+            yield cells.of_codes(joint.by_code(counts))
+
+    def tally_classes(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
+        block_number, codes, all_labels = block
+        bundles = Bundles(binning, _most_places(growing))
         all_labels = all_labels.astype(np.min_scalar_type(n_classes))
         chunks = [(codes[:, part], all_labels[part]) for part in _chunks(len(all_labels))]
         chunks = [(binning.bins(own), bundles.starts(own), labels) for own, labels in chunks]
@@ -195,6 +217,10 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
     return list(zip(*stages))
 
 
+def _most_places(growing: Growing) -> int:
+    return 1 + max(tree.n_open for tree, _ in growing.values())
+
+
 def _draws() -> np.ndarray:
     """For each lot, how often its row is drawn. The blanks come first."""
     return np.searchsorted(_POISSON_SHARES, (np.arange(_LOTS) + 0.5) / _LOTS).astype(np.uint8)

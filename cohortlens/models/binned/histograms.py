@@ -102,6 +102,20 @@ class ClassCounts(Layout):
         self.starts = widths.cumsum().reshape(widths.shape) - widths
         super().__init__(binning, n_open, (n_classes, widths.sum()), np.int32)
 
+    def of_codes(self, counts: np.ndarray) -> np.ndarray:
+        """The histogram, from ``counts`` with a line per code and a slot per node and class."""
+        histogram, n_numeric = self.empty(), len(self.binning.thresholds)
+        by_code = counts.reshape(len(counts), self.n_open + 1, -1)
+        columns = np.split(by_code, self.binning.n_codes.cumsum()[:-1])
+        features = columns[:n_numeric]
+        for cells in columns[n_numeric:]:
+            features.extend(_off_and_on(cells))
+        for feature, by_bin in enumerate(features):
+            turns, nodes = np.nonzero(self.tried == feature)
+            cells = self.starts[turns, nodes, None] + np.arange(len(by_bin))
+            histogram[:, cells] = by_bin[:, nodes].T
+        return histogram
+
     def _by_feature(self, histogram: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         for feature, n_bins in enumerate(self.binning.n_bins):
             turns, nodes = np.nonzero(self.tried[:, 1:] == feature)
