@@ -177,16 +177,17 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
 
     def count(recent: list, first: int, growing: Growing, block: tuple) -> list[np.ndarray]:
         _, codes, labels, cached = block
-        histograms = [cells.empty() for _, cells in growing.values()]
+        joint = JointColumns(binning.n_codes, _most_places(growing), len(labels))
+        sums = [joint.empty(tree.n_open + 1, complex) for tree, _ in growing.values()]
         for part in _chunks(len(labels)):
-            bins = binning.bins(codes[:, part])
-            for histogram, (member, (tree, cells)) in zip(histograms, growing.items()):
+            bins, numbers = binning.bins(codes[:, part]), joint.numbers(codes[:, part])
+            for cells, (member, (tree, _)) in zip(sums, growing.items()):
                 targets = 2.0 * (labels[part] == classes[member]) - 1 if n_classes else labels[part]
                 if recent or first:
                     margins = cached[member, part] + margins_of(recent, first, member, bins)
                     targets = _descent(targets, margins, n_classes > 0)
-                cells.add(histogram, codes[:, part], tree.open_places(bins), _amounts(1, targets))
-        return histograms
+                joint.add(cells, numbers, tree.open_places(bins), _amounts(1, targets))
+        return [joint.by_code(cells).T.ravel() for cells in sums]
 
     def advance(recent: list, first: int, block: tuple) -> tuple:
         number, codes, labels, cached = block
