@@ -8,7 +8,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from cohortlens.models.binned.rows import BinnedRows, Binning
 from cohortlens.models.binned.tallies import Bundles, ClassTally
 from cohortlens.models.binned.tree import Tree, pick
 from cohortlens.models.fitted import FittedModel
-from cohortlens.runtime import in_parallel
+from cohortlens.runtime import AS_PICKLED, in_parallel
 
 TREES_PER_PASS = 25
 # A block is worked through in chunks that stay in the processor's cache.
@@ -207,7 +206,7 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
         earlier = blocks
         if stage - n_cached == STAGES_PER_CACHE:
             blocks = blocks.map(partial(advance, stages[n_cached:], n_cached))
-            blocks, n_cached = blocks.persist(StorageLevel.MEMORY_AND_DISK), stage
+            blocks, n_cached = blocks.persist(AS_PICKLED), stage
             if stage % STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
         counter = partial(count, stages[n_cached:], n_cached)

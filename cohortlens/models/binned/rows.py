@@ -7,13 +7,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.matrices import to_matrix
 from cohortlens.operators.encoding import FeatureEncoder
-from cohortlens.runtime import shared_folder
+from cohortlens.runtime import AS_PICKLED, shared_folder
 
 # Every block sends its own histograms, so blocks are as large as a task comfortably holds.
 FEWEST_ROWS_PER_BLOCK = 400_000
@@ -99,7 +99,7 @@ class BinnedRows:
             .rdd.mapPartitionsWithIndex(join)
         )
         shared_folder(rows.sparkSession)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        blocks.persist(AS_PICKLED).checkpoint()
         blocks.count()
         return cls(binning, blocks)
 
