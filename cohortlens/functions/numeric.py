@@ -57,10 +57,5 @@ def linear_function(weights: Column, features: Column) -> Column:
     return _array_sum(F.zip_with(weights, F.array_prepend(features, 1.0), lambda w, x: w * x))
 
 
-def distance(left: Column, right: Column) -> Column:
-    """The Euclidean distance between two arrays."""
-    return F.sqrt(_array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
-
-
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import Settings
 from cohortlens.matrices import to_lists, to_matrix
-from cohortlens.models.binned.histograms import ClassCounts, Growing, Layout, TargetSums, grow
+from cohortlens.models.binned.histograms import ClassCounts, Grower, Growing, Layout, TargetSums
 from cohortlens.models.binned.joint import JointColumns
 from cohortlens.models.binned.rows import BinnedRows, Binning
 from cohortlens.models.binned.tallies import Bundles, ClassTally
@@ -151,11 +151,12 @@ def grow_forest(
                     tally.add(bins, starts, rows, places, pick(labels, rows), weights)
             yield from (tally.histogram() for _, tally, _ in visitors)
 
+    grower = Grower(layout, count_classes if n_classes else sum_targets, long_passes=True)
+
     def grove(first: int) -> list[Tree]:
         numbers = range(settings.forest_trees)[first : first + TREES_PER_PASS]
         roots = dict.fromkeys(numbers, Tree.root(binning, n_classes or 1))
-        count = count_classes if n_classes else sum_targets
-        return grow(train.blocks, roots, settings.forest_depth, layout, count)
+        return grower.grow(train.blocks, roots, settings.forest_depth)
 
     groves = [partial(grove, first) for first in range(0, settings.forest_trees, TREES_PER_PASS)]
     return list(chain.from_iterable(in_parallel(spark, groves)))
@@ -172,7 +173,8 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
     roots = dict.fromkeys(range(len(classes)), Tree.root(binning, 1))
 
     def margins_of(recent: list, first: int, member: int, bins: np.ndarray) -> np.ndarray:
-        return np.ravel(_weighted_sum([trees[member] for trees in recent], weights[first:], bins))
+        trees = [Tree(**fields[member]) for fields in recent]
+        return np.ravel(_weighted_sum(trees, weights[first:], bins))
 
     def count(recent: list, first: int, growing: Growing, block: tuple) -> list[np.ndarray]:
         _, codes, labels, cached = block
@@ -201,16 +203,16 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
         return TargetSums(binning, tree.n_open)
 
     blocks = train.blocks.map(lambda block: (*block, np.zeros((len(classes), len(block[2])))))
-    stages, n_cached = [], 0
+    grower, stages, recent, n_cached = Grower(layout, count), [], [], 0
     for stage in range(settings.boosting_stages):
         earlier = blocks
         if stage - n_cached == STAGES_PER_CACHE:
-            blocks = blocks.map(partial(advance, stages[n_cached:], n_cached))
-            blocks, n_cached = blocks.persist(AS_PICKLED), stage
+            blocks = blocks.map(partial(advance, recent, n_cached))
+            blocks, recent, n_cached = blocks.persist(AS_PICKLED), [], stage
             if stage % STAGES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
-        counter = partial(count, stages[n_cached:], n_cached)
-        stages.append(grow(blocks, roots, settings.boosting_depth, layout, counter))
+        stages.append(grower.grow(blocks, roots, settings.boosting_depth, recent, n_cached))
+        recent = [*recent, [vars(tree) for tree in stages[-1]]]
         if blocks is not earlier:
             earlier.unpersist()
     blocks.unpersist()

@@ -3,7 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import replace
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,6 +12,8 @@ from pyspark import RDD
 
 from cohortlens.models.binned.rows import Binning
 from cohortlens.models.binned.tree import Splits, Tree, pick
+from cohortlens.models.mllib import FitBudget
+from cohortlens.runtime import pickled_once
 
 # Histograms of more bytes than this are shuffled by tree, and only their splits are collected.
 MOST_BYTES_COLLECTED = 2**21
@@ -47,24 +49,39 @@ class Layout(ABC):
 
         Ties go to the earlier feature and the lower cut.
         """
-        gain, means = np.zeros(self.n_open), np.full((self.n_open, 3, n_outputs), np.nan)
-        best = Splits(gain, *np.zeros((2, self.n_open), np.int32), means)
-        for feature, (nodes, weights, sums) in enumerate(self._by_feature(histogram)):
-            with np.errstate(invalid="ignore"):
-                means[nodes, 0] = (sums.sum(axis=1) / weights.sum(axis=0)).T
-            if len(weights) == 1:
-                continue
-            n_left, n_right = weights[:-1].cumsum(0), weights[:0:-1].cumsum(0)[::-1]
-            left = sums[:, :-1].cumsum(1) / np.maximum(n_left, 1)
-            right = sums[:, :0:-1].cumsum(1)[:, ::-1] / np.maximum(n_right, 1)
-            gaps = ((left - right) ** 2).sum(axis=0)
-            gaps *= gaps > NOISE**2 * (left**2).sum(axis=0)
-            gains = gaps * n_left * n_right / np.maximum(n_left + n_right, 1)
-            better = np.flatnonzero(gains.max(axis=0) > gain[nodes])
-            cuts, nodes = gains.argmax(axis=0)[better], nodes[better]
-            gain[nodes], best.feature[nodes], best.cut[nodes] = gains[cuts, better], feature, cuts
-            means[nodes, 1], means[nodes, 2] = left[:, cuts, better].T, right[:, cuts, better].T
-        return best
+        tried, n_bins, found = list(self._by_feature(histogram)), self.binning.n_bins, []
+        for width in np.unique(n_bins):
+            alike = np.flatnonzero(n_bins == width)
+            parts = zip(*(tried[feature] for feature in alike))
+            nodes, weights, sums = (np.concatenate(part, axis=-1) for part in parts)
+            features = alike.repeat([len(tried[feature][0]) for feature in alike])
+            found.append((features, nodes, *_best_cuts(weights, sums)))
+        features, nodes, gains, cuts, means = map(np.concatenate, zip(*found))
+
+        entries, every_node = np.full((len(tried), self.n_open), -1), np.arange(self.n_open)
+        entries[features, nodes] = np.arange(len(nodes))
+        best = entries[np.where(entries >= 0, gains[entries], -1).argmax(axis=0), every_node]
+        last = entries[-1 - (entries[::-1] >= 0).argmax(axis=0), every_node]
+        means[best, 0] = means[last, 0]
+        return Splits(gains[best], features[best], cuts[best], means[best])
+
+
+def _best_cuts(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per column of bins: the highest gain, its cut, and the means of all, left and right rows."""
+    columns = np.arange(weights.shape[1])
+    with np.errstate(invalid="ignore"):
+        whole = (sums.sum(axis=1) / weights.sum(axis=0)).T
+    if len(weights) == 1:
+        return np.zeros(len(columns)), np.zeros_like(columns), np.stack([whole] * 3, axis=1)
+    n_left, n_right = weights[:-1].cumsum(0), weights[:0:-1].cumsum(0)[::-1]
+    left = sums[:, :-1].cumsum(1) / np.maximum(n_left, 1)
+    right = sums[:, :0:-1].cumsum(1)[:, ::-1] / np.maximum(n_right, 1)
+    gaps = ((left - right) ** 2).sum(axis=0)
+    gaps *= gaps > NOISE**2 * (left**2).sum(axis=0)
+    gains = gaps * n_left * n_right / np.maximum(n_left + n_right, 1)
+    cuts = gains.argmax(axis=0)
+    means = np.stack([whole, left[:, cuts, columns].T, right[:, cuts, columns].T], axis=1)
+    return np.fmax(gains[cuts, columns], 0), cuts, means
 
 
 class TargetSums(Layout):
@@ -141,49 +158,70 @@ def packed(histogram: np.ndarray) -> tuple[np.ndarray, ...]:
 # The trees that still have open nodes, by their number.
 Growing = Mapping[int, tuple[Tree, Layout]]
 
-
-def grow(
-    blocks: RDD,
-    trees: Mapping[int, Tree],
-    depth: int,
-    layout: Callable[[int, Tree], Layout],
-    count: Callable[[Growing, tuple], Iterable[np.ndarray]],
-) -> list[Tree]:
-    """Grow numbered ``trees``, a level per pass. ``count`` gives a block's histogram of each."""
-    for _ in range(max(depth, 1)):
-        if not (unfinished := {n: tree for n, tree in trees.items() if tree.n_open}):
-            break
-        splits = _best_splits(blocks, unfinished, layout, count)
-        if depth == 0:
-            splits = [(n, own._replace(gain=0 * own.gain)) for n, own in splits]
-        trees = {**trees, **{n: trees[n].grown(own) for n, own in splits}}
-    return list(trees.values())
-
-
-def _best_splits(
-    blocks: RDD, trees: Mapping[int, Tree], layout: Callable, count: Callable
-) -> list[tuple[int, Splits]]:
-    """Histograms are added in the order of their blocks, so that a rerun rounds alike."""
-    (n_outputs,) = {tree.values.shape[1] for tree in trees.values()}
-    shapes = {n: replace(tree, values=None) for n, tree in trees.items()}
-
-    def numbered(block: tuple) -> Iterator[tuple]:
-        growing = {n: (tree, layout(n, tree)) for n, tree in shapes.items()}
-        return zip([(n, block[0]) for n in growing], map(packed, count(growing, block)))
-
-    def split(histograms: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        for n, parts in groupby(histograms, lambda entry: entry[0][0]):
-            cells = layout(n, shapes[n])
-            yield n, tuple(cells.best_splits(cells.total(part for _, part in parts), n_outputs))
-
-    histograms = blocks.flatMap(numbered)
-    size = blocks.getNumPartitions() * sum(layout(n, tree).n_bytes for n, tree in shapes.items())
-    if size <= MOST_BYTES_COLLECTED:
-        found = split(sorted(histograms.collect(), key=itemgetter(0)))
-    else:
-        n_tasks = min(math.ceil(size / BYTES_PER_TASK), len(shapes))
-        by_tree = histograms.repartitionAndSortWithinPartitions(n_tasks, itemgetter(0))
-        splits = by_tree.mapPartitions(split)
-        found = splits.collect()
-        splits.cleanShuffleDependencies()
-    return [(n, Splits(*fields)) for n, fields in found]
+# A process has one Spark context, so this is the budget of all its forests.
+_LONG_PASSES = FitBudget()
+
+
+def collect_in_turn(results: RDD, n_tasks: int) -> list:
+    """Collect a long pass, queued no earlier than it takes to keep the cores busy.
+
+    Spark serves jobs in order. A model that needs hundreds of short passes, one after the other,
+    would otherwise wait for every grove of every forest before each of them.
+    """
+    room = max(results.context.defaultParallelism, n_tasks) + n_tasks
+    return _LONG_PASSES.run(results.collect, n_tasks, room)
+
+
+class Grower:
+    """Grows numbered trees, a level per pass. ``count`` gives a block's histogram of each."""
+
+    def __init__(
+        self,
+        layout: Callable[[int, Tree], Layout],
+        count: Callable[..., Iterable[np.ndarray]],
+        long_passes: bool = False,
+    ):
+        def numbered(shapes: Mapping[int, dict], context: tuple, block: tuple) -> Iterator[tuple]:
+            trees = {n: Tree(**shape) for n, shape in shapes.items()}
+            growing = {n: (tree, layout(n, tree)) for n, tree in trees.items()}
+            histograms = count(*context, growing, block)
+            return zip([(n, block[0]) for n in growing], map(packed, histograms))
+
+        def split(shapes: Mapping[int, dict], n_outputs: int, histograms: Iterable) -> Iterator:
+            for n, parts in groupby(histograms, lambda entry: entry[0][0]):
+                cells = layout(n, Tree(**shapes[n]))
+                yield n, tuple(cells.best_splits(cells.total(own for _, own in parts), n_outputs))
+
+        self._layout, self._split, self._long_passes = layout, split, long_passes
+        self._count_in_task, self._split_in_task = pickled_once(numbered), pickled_once(split)
+
+    def grow(self, blocks: RDD, trees: Mapping[int, Tree], depth: int, *context) -> list[Tree]:
+        """``count`` is given the plain data in ``context``, the growing trees and a block."""
+        for _ in range(max(depth, 1)):
+            if not (unfinished := {n: tree for n, tree in trees.items() if tree.n_open}):
+                break
+            splits = self._best_splits(blocks, unfinished, context)
+            if depth == 0:
+                splits = [(n, own._replace(gain=0 * own.gain)) for n, own in splits]
+            trees = {**trees, **{n: trees[n].grown(own) for n, own in splits}}
+        return list(trees.values())
+
+    def _best_splits(
+        self, blocks: RDD, trees: Mapping[int, Tree], context: tuple
+    ) -> list[tuple[int, Splits]]:
+        """Histograms are added in the order of their blocks, so that a rerun rounds alike."""
+        (n_outputs,) = {tree.values.shape[1] for tree in trees.values()}
+        shapes = {n: {**vars(tree), "values": None} for n, tree in trees.items()}
+        n_blocks = blocks.getNumPartitions()
+        collect = partial(collect_in_turn, n_tasks=n_blocks) if self._long_passes else RDD.collect
+        histograms = blocks.flatMap(partial(self._count_in_task, shapes, context))
+        size = n_blocks * sum(self._layout(n, tree).n_bytes for n, tree in trees.items())
+        if size <= MOST_BYTES_COLLECTED:
+            found = self._split(shapes, n_outputs, sorted(collect(histograms), key=itemgetter(0)))
+        else:
+            n_tasks = min(math.ceil(size / BYTES_PER_TASK), len(shapes))
+            by_tree = histograms.repartitionAndSortWithinPartitions(n_tasks, itemgetter(0))
+            splits = by_tree.mapPartitions(partial(self._split_in_task, shapes, n_outputs))
+            found = collect(splits)
+            splits.cleanShuffleDependencies()
+        return [(n, Splits(*fields)) for n, fields in found]

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import DEFAULTS, Settings
-from cohortlens.functions.numeric import distance
+from cohortlens.matrices import to_lists, to_matrix
 from cohortlens.models.lloyd import SETTLED_MOVE, draw_and_settle, settle
 from cohortlens.models.mllib import fitting_layout, run_fits
 
@@ -38,8 +39,17 @@ class Segmentation:
         return measured.withColumns({segment: number, to: nearest}).drop("_distances")
 
     def _distances(self, features: Column) -> Column:
-        each = (distance(features, F.lit(centre)) for centre in self.centres)
-        return F.array(*each).cast("array<double>")
+        """Spark would interpret a fold over the arrays element by element, for every centre."""
+        if not len(self.centres):
+            return F.array().cast("array<double>")
+        coordinates = np.array(self.centres).T[..., None]
+
+        @F.arrow_udf("array<double>")
+        def to_centres(vectors: pa.Array) -> pa.Array:
+            squares = ((line - own) ** 2 for line, own in zip(to_matrix(vectors).T, coordinates))
+            return to_lists(np.sqrt(sum(squares)).T)
+
+        return to_centres(features)
 
 
 def fit_segmentations(

@@ -25,6 +25,11 @@ from cohortlens.operators.silhouette.groups import MAX_GROUPS, TOTALS_SCHEMA, Gr
 ANCHORS_PER_GROUP = 256
 SHELLS_PER_ANCHOR = 24
 INNERMOST_SHELL = 1 / 8
+# No point's mean squared distance to a cell is below the cell's variance. Where that is above this
+# share of its squared norms, few digits cancel and single precision is enough.
+WIDE_CELL = 1 / 50
+# Products of two squares between this and its inverse are within the range of single precision.
+LARGEST_SINGLE_SQUARE = 1e12
 
 
 def estimated_silhouette(
@@ -89,7 +94,9 @@ def _cells(vectors: DataFrame, groups: Groups, anchors: Broadcast) -> list[np.nd
 
 
 def _cell_of(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    nearest = np.argmin(squared_norms(anchors) - 2 * points @ anchors.T, axis=1)
+    norms, nearest = squared_norms(anchors), np.empty(len(points), int)
+    for rows in patches(len(points)):
+        nearest[rows] = np.argmin(norms - 2 * points[rows] @ anchors.T, axis=1)
     reach = np.linalg.norm(points - anchors[nearest], axis=1)
     shell = np.log2(np.maximum(reach / INNERMOST_SHELL, 1)).astype(int)
     return nearest * SHELLS_PER_ANCHOR + np.minimum(shell, SHELLS_PER_ANCHOR - 1)
@@ -104,17 +111,43 @@ def _sums_to_cells(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
     sizes = cells[:, 0]
     means, squares = np.hsplit(cells[:, 1:] / sizes[:, None], 2)
     variances = np.maximum(squares - means**2, 0)
+    norms, spread = squares.sum(1), variances.sum(1)
     # Both m and v are linear in a point's powers. Shrunk norms put equal vectors at exactly 0.
     shrunk = 1 - CANCELLATION
-    m_terms = np.column_stack([shrunk * squares.sum(1), -2 * means, np.full_like(means, shrunk)])
+    m_terms = np.column_stack([shrunk * norms, -2 * means, np.full_like(norms, shrunk)])
     v_terms = np.column_stack([(means**2 * variances).sum(1), -2 * means * variances, variances])
-    sums = np.zeros(len(points))
-    for rows in patches(len(points)):
-        powers = _powers(points[rows])
-        for columns in patches(len(cells)):
-            m, quarter_v = powers @ m_terms[columns].T, powers @ v_terms[columns].T
-            m -= np.divide(quarter_v, m, out=quarter_v, where=m > 0)
-            sums[rows] += np.sqrt(np.maximum(m, 0, out=m), out=m) @ sizes[columns]
+    lines = np.column_stack([np.ones(len(points)), points, squared_norms(points)])
+    powers = _powers(points)
+
+    is_point = spread == 0
+    is_wide = spread > np.maximum(WIDE_CELL * norms, 1 / LARGEST_SINGLE_SQUARE)
+    is_wide &= np.maximum(norms, lines[:, -1].max(initial=0)) < LARGEST_SINGLE_SQUARE
+    sums = _summed_roots(sizes[is_point], lines, m_terms[is_point])
+    for kind, precision in ((is_wide, np.float32), (~is_wide & ~is_point, np.float64)):
+        if kind.any():
+            factors = (sizes[kind], lines, m_terms[kind], powers, v_terms[kind])
+            sums += _summed_roots(*(own.astype(precision, copy=False) for own in factors))
+    return sums
+
+
+def _summed_roots(
+    sizes: np.ndarray,
+    lines: np.ndarray,
+    m_terms: np.ndarray,
+    powers: np.ndarray | None = None,
+    v_terms: np.ndarray | None = None,
+) -> np.ndarray:
+    """Per line, the roots of m - v / 4m times the cells' ``sizes``. Without its terms, v is 0."""
+    sums = np.zeros(len(lines))
+    for columns in patches(len(sizes)):
+        for rows in patches(len(lines)):
+            m = lines[rows] @ m_terms[columns].T
+            if v_terms is not None:
+                quarter_v = powers[rows] @ v_terms[columns].T
+                m -= np.divide(quarter_v, m, out=quarter_v, where=True if m.min() > 0 else m > 0)
+            if m.min() < 0:
+                np.maximum(m, 0, out=m)
+            sums[rows] += np.sqrt(m, out=m) @ sizes[columns]
     return sums
 
 

@@ -1,6 +1,7 @@
 """Summed distances to the cells of the estimated silhouette."""
 
 import numpy as np
+import pytest
 
 from cohortlens.operators.silhouette import estimate
 
@@ -10,3 +11,17 @@ def test_cells_of_one_row_give_the_exact_sums():
     found = estimate._sums_to_cells(points, estimate._powers(points[:300]))
     expected = np.linalg.norm(points[:, None] - points[:300], axis=2).sum(axis=1)
     np.testing.assert_allclose(found, expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("scale", [1e-20, 1, 1e20])
+def test_wide_tight_and_far_cells_all_keep_their_second_order_sums(scale):
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(300, 1, 5)) * random.choice([1, 1000], (300, 1, 1))
+    spreads = random.choice([0.01, 1, 1000], (300, 1, 1))
+    members = scale * (centres + spreads * random.normal(size=(300, 4, 5)))
+    points, variances = members[:, 0], members.var(axis=1)
+    gaps = (points[:, None] - members.mean(axis=1)) ** 2
+    squared = (gaps + variances).sum(axis=2)
+    expected = 4 * np.sqrt(squared - (gaps * variances).sum(axis=2) / squared).sum(axis=1)
+    cells = np.array([estimate._powers(own).sum(axis=0) for own in members])
+    np.testing.assert_allclose(estimate._sums_to_cells(points, cells), expected, rtol=1e-6)
