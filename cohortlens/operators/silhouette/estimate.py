@@ -25,11 +25,6 @@ from cohortlens.operators.silhouette.groups import MAX_GROUPS, TOTALS_SCHEMA, Gr
 ANCHORS_PER_GROUP = 256
 SHELLS_PER_ANCHOR = 24
 INNERMOST_SHELL = 1 / 8
-# No point's mean squared distance to a cell is below the cell's variance. Where that is above this
-# share of its squared norms, few digits cancel and single precision is enough.
-WIDE_CELL = 1 / 50
-# Products of two squares between this and its inverse are within the range of single precision.
-LARGEST_SINGLE_SQUARE = 1e12
 
 
 def estimated_silhouette(
@@ -111,23 +106,31 @@ def _sums_to_cells(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
     sizes = cells[:, 0]
     means, squares = np.hsplit(cells[:, 1:] / sizes[:, None], 2)
     variances = np.maximum(squares - means**2, 0)
-    norms, spread = squares.sum(1), variances.sum(1)
+    norms, is_spread = squares.sum(1), variances.any(axis=1)
     # Both m and v are linear in a point's powers. Shrunk norms put equal vectors at exactly 0.
     shrunk = 1 - CANCELLATION
     m_terms = np.column_stack([shrunk * norms, -2 * means, np.full_like(norms, shrunk)])
     v_terms = np.column_stack([(means**2 * variances).sum(1), -2 * means * variances, variances])
     lines = np.column_stack([np.ones(len(points)), points, squared_norms(points)])
-    powers = _powers(points)
-
-    is_point = spread == 0
-    is_wide = spread > np.maximum(WIDE_CELL * norms, 1 / LARGEST_SINGLE_SQUARE)
-    is_wide &= np.maximum(norms, lines[:, -1].max(initial=0)) < LARGEST_SINGLE_SQUARE
-    sums = _summed_roots(sizes[is_point], lines, m_terms[is_point])
-    for kind, precision in ((is_wide, np.float32), (~is_wide & ~is_point, np.float64)):
-        if kind.any():
-            factors = (sizes[kind], lines, m_terms[kind], powers, v_terms[kind])
-            sums += _summed_roots(*(own.astype(precision, copy=False) for own in factors))
-    return sums
+    powers, v_terms = _fewer_powers(points, v_terms[is_spread])
+    to_spread_cells = _summed_roots(sizes[is_spread], lines, m_terms[is_spread], powers, v_terms)
+    return to_spread_cells + _summed_roots(sizes[~is_spread], lines, m_terms[~is_spread])
+
+
+def _fewer_powers(points: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points' ``_powers`` and their ``terms``, with the same product but fewer columns.
+
+    Where a feature has only the values a and b, like an indicator, its square is (a + b) x - a b.
+    """
+    low, high = points.min(axis=0), points.max(axis=0)
+    has_two = ((points == low) | (points == high)).all(axis=0)
+    of_one, of_values, of_squares = np.hsplit(terms, [1, 1 + len(low)])
+    of_one = of_one[:, 0] - of_squares @ (has_two * low * high)
+    of_values = of_values + of_squares * has_two * (low + high)
+    return (
+        np.column_stack([np.ones(len(points)), points, points[:, ~has_two] ** 2]),
+        np.column_stack([of_one, of_values, of_squares[:, ~has_two]]),
+    )
 
 
 def _summed_roots(

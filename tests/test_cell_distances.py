@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortlens.matrices import CANCELLATION
 from cohortlens.operators.silhouette import estimate
 
 
@@ -21,7 +22,19 @@ def test_wide_tight_and_far_cells_all_keep_their_second_order_sums(scale):
     members = scale * (centres + spreads * random.normal(size=(300, 4, 5)))
     points, variances = members[:, 0], members.var(axis=1)
     gaps = (points[:, None] - members.mean(axis=1)) ** 2
-    squared = (gaps + variances).sum(axis=2)
-    expected = 4 * np.sqrt(squared - (gaps * variances).sum(axis=2) / squared).sum(axis=1)
+    shrinkage = CANCELLATION * (points[:, None] ** 2 + (members**2).mean(axis=1))
+    squared = (gaps + variances - shrinkage).sum(axis=2)
+    corrected = (squared > 0) * (squared - (gaps * variances).sum(axis=2) / squared)
+    expected = 4 * np.sqrt(np.maximum(corrected, 0)).sum(axis=1)
     cells = np.array([estimate._powers(own).sum(axis=0) for own in members])
-    np.testing.assert_allclose(estimate._sums_to_cells(points, cells), expected, rtol=1e-6)
+    np.testing.assert_allclose(estimate._sums_to_cells(points, cells), expected, rtol=1e-9)
+
+
+def test_indicators_need_no_columns_for_their_squares():
+    random = np.random.default_rng(0)
+    indicators = random.choice([-0.5, 2.0], (100, 4))
+    points = np.column_stack([random.normal(size=(100, 2)), indicators, np.full(100, 3.0)])
+    terms = random.normal(size=(20, 15))
+    powers, fewer = estimate._fewer_powers(points, terms)
+    assert powers.shape == (100, 10)
+    np.testing.assert_allclose(powers @ fewer.T, estimate._powers(points) @ terms.T, 0, 1e-12)
