@@ -15,6 +15,7 @@ from cohortlens.domain import Settings
 from cohortlens.matrices import to_lists, to_matrix
 from cohortlens.models.binned.histograms import ClassCounts, Grower, Growing, Layout, TargetSums
 from cohortlens.models.binned.joint import JointColumns
+from cohortlens.models.binned.routes import Router
 from cohortlens.models.binned.rows import BinnedRows, Binning
 from cohortlens.models.binned.tallies import Bundles, ClassTally
 from cohortlens.models.binned.tree import Tree, pick
@@ -103,14 +104,15 @@ def grow_forest(
     def sum_targets(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
         block_number, codes, all_labels = block
         chunks = [(part, codes[:, part].copy()) for part in _chunks(len(all_labels))]
-        chunks = [(own, binning.bins(own), all_labels[part]) for part, own in chunks]
-        draws = _draws()
+        chunks = [(part, own, binning.bins(own)) for part, own in chunks]
+        draws, router = _draws(), Router(binning, codes)
         for number, (tree, cells) in growing.items():
             dice, histogram = np.random.PCG64((seed, number, block_number, 2)), cells.empty()
-            for own, bins, labels in chunks:
-                rows, weights = _bootstrap(dice, draws, len(labels))
-                amounts = _amounts(weights, pick(labels, rows))
-                cells.add(histogram, own.take(rows, axis=1), tree.open_places(bins, rows), amounts)
+            route = router.route(tree)
+            for part, own, bins in chunks:
+                rows, weights = _bootstrap(dice, draws, bins.shape[1])
+                amounts = _amounts(weights, pick(all_labels[part], rows))
+                cells.add(histogram, own.take(rows, axis=1), route(part, bins, rows), amounts)
             yield histogram
 
     def count_classes(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
@@ -121,34 +123,39 @@ def grow_forest(
             yield from tally_classes(growing, block)
             return
         draws, all_labels = _draws(), all_labels.astype(np.min_scalar_type(n_classes))
-        chunks = [(codes[:, part], all_labels[part]) for part in _chunks(len(all_labels))]
-        chunks = [(binning.bins(own), joint.numbers(own), labels) for own, labels in chunks]
+        chunks = [(part, codes[:, part]) for part in _chunks(len(all_labels))]
+        chunks = [(part, binning.bins(own), joint.numbers(own)) for part, own in chunks]
+        router = Router(binning, codes)
         for number, (tree, cells) in growing.items():
-            dice = np.random.PCG64((seed, number, block_number, 2))
+            dice, route = np.random.PCG64((seed, number, block_number, 2)), router.route(tree)
             counts = joint.empty((tree.n_open + 1) * n_classes, np.int32)
-            for bins, numbers, labels in chunks:
-                rows, weights = _bootstrap(dice, draws, len(labels))
-                slots = tree.open_places(bins, rows) * n_classes + pick(labels, rows)
+            for part, bins, numbers in chunks:
+                rows, weights = _bootstrap(dice, draws, bins.shape[1])
+                slots = route(part, bins, rows) * n_classes + pick(all_labels[part], rows)
                 joint.add(counts, [pick(line, rows) for line in numbers], slots, weights)
             yield cells.of_codes(joint.by_code(counts))
 
     def tally_classes(growing: Growing, block: tuple) -> Iterator[np.ndarray]:
         block_number, codes, all_labels = block
-        bundles = Bundles(binning, _most_places(growing))
+        bundles, router = Bundles(binning, _most_places(growing)), Router(binning, codes)
         all_labels = all_labels.astype(np.min_scalar_type(n_classes))
-        chunks = [(codes[:, part], all_labels[part]) for part in _chunks(len(all_labels))]
-        chunks = [(binning.bins(own), bundles.starts(own), labels) for own, labels in chunks]
+        chunks = [(part, codes[:, part]) for part in _chunks(len(all_labels))]
+        chunks = [(part, binning.bins(own), bundles.starts(own)) for part, own in chunks]
         draws, together = _draws(), max(NODES_PER_VISIT // bundles.n_places, 1)
         for first in range(0, len(growing), together):
             visitors = [
-                (tree, ClassTally(cells, bundles), np.random.PCG64((seed, number, block_number, 2)))
+                (
+                    router.route(tree),
+                    ClassTally(cells, bundles),
+                    np.random.PCG64((seed, number, block_number, 2)),
+                )
                 for number, (tree, cells) in list(growing.items())[first : first + together]
             ]
-            for bins, starts, labels in chunks:
-                for tree, tally, dice in visitors:
-                    rows, weights = _bootstrap(dice, draws, len(labels))
-                    places = tree.open_places(bins, rows)
-                    tally.add(bins, starts, rows, places, pick(labels, rows), weights)
+            for part, bins, starts in chunks:
+                for route, tally, dice in visitors:
+                    rows, weights = _bootstrap(dice, draws, bins.shape[1])
+                    places = route(part, bins, rows)
+                    tally.add(bins, starts, rows, places, pick(all_labels[part], rows), weights)
             yield from (tally.histogram() for _, tally, _ in visitors)
 
     grower = Grower(layout, count_classes if n_classes else sum_targets, long_passes=True)
@@ -187,7 +194,7 @@ def boost(train: BinnedRows, n_classes: int, settings: Settings) -> list[Sequenc
                 if recent or first:
                     margins = cached[member, part] + margins_of(recent, first, member, bins)
                     targets = _descent(targets, margins, n_classes > 0)
-                joint.add(cells, numbers, tree.open_places(bins), _amounts(1, targets))
+                joint.add(cells, numbers, tree.of_leaves(tree.places(), bins), _amounts(1, targets))
         return [joint.by_code(cells).T.ravel() for cells in sums]
 
     def advance(recent: list, first: int, block: tuple) -> tuple:
@@ -249,7 +256,7 @@ def _amounts(weights: np.ndarray | int, targets: np.ndarray) -> np.ndarray:
 
 
 def _weighted_sum(trees: Sequence[Tree], weights: Sequence[float], bins: np.ndarray) -> np.ndarray:
-    return sum(weight * tree.predict(bins) for tree, weight in zip(trees, weights))
+    return sum(tree.of_leaves(weight * tree.values, bins) for tree, weight in zip(trees, weights))
 
 
 def _chunks(n_rows: int) -> list[slice]:

@@ -57,31 +57,34 @@ class Tree:
         gains = self.gains + np.bincount(splits.feature, splits.gain, len(self.gains))
         return Tree(feature, cut, left, _below_top(left), values, gains, n_new, self.depth + 1)
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The node that each of ``rows``, or every row, ends in."""
+    def of_leaves(self, by_node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """For every row, the entry of ``by_node`` for the node that it ends in."""
         answers = np.zeros(bins.shape[1], np.uint8)
         for node in reversed(range(min(2**TOP_LEVELS - 1, len(self.left) - self.n_open))):
             answers += answers
             answers += (bins[self.feature[node]] > self.cut[node]).view(np.uint8)
-        nodes = pick(self.below_top, answers if rows is None else pick(answers, rows))
-        if self.depth > TOP_LEVELS:
-            rows = np.arange(len(nodes)) if rows is None else rows
-            lines, n_bits = self.feature * bins.shape[1], 8 * self.cut.itemsize
-            # Added to these, a bin above the cut carries over into the number of the left node.
-            steps = self.left << n_bits | ~self.cut
-            for _ in range(TOP_LEVELS, self.depth):
-                places, nodes = pick(lines, nodes), pick(steps, nodes)
-                places += rows
-                nodes += pick(bins, places)
-                nodes >>= n_bits
+        if self.depth <= TOP_LEVELS:
+            return by_node.take(self.below_top, axis=0).take(answers, axis=0)
+        nodes, rows = pick(self.below_top, answers), np.arange(len(answers))
+        return by_node.take(self.descend(nodes, TOP_LEVELS, bins, rows), axis=0)
+
+    def descend(
+        self, nodes: np.ndarray, level: int, bins: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """The node that each of ``rows`` ends in, from the ``nodes`` it has at ``level``."""
+        lines, n_bits = self.feature * bins.shape[1], 8 * self.cut.itemsize
+        # Added to these, a bin above the cut carries over into the number of the left node.
+        steps = self.left << n_bits | ~self.cut
+        for _ in range(level, self.depth):
+            places, nodes = pick(lines, nodes), pick(steps, nodes)
+            places += rows
+            nodes += pick(bins, places)
+            nodes >>= n_bits
         return nodes
 
-    def open_places(self, bins: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """Each row's open node, counted from 1; 0 for a row in a finished leaf."""
-        return np.maximum(self.leaves(bins, rows) - (len(self.left) - self.n_open - 1), 0)
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        return self.values.take(self.leaves(bins), axis=0)
+    def places(self) -> np.ndarray:
+        """Each node's number among the open ones, counted from 1; 0 for a finished node."""
+        return np.maximum(np.arange(self.n_open - len(self.left), self.n_open) + 1, 0)
 
 
 def _below_top(left: np.ndarray) -> np.ndarray:

@@ -28,6 +28,8 @@ Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Total = Callable[[Statistic], np.ndarray]
 
 FEATURES_PER_BLOCK = 128
+# A Hessian reads its rows once per pair of classes. So many of them stay in the processor's cache.
+ROWS_PER_PRODUCT = 512
 # Newton's method ends when its next step would lower the objective by less than this share.
 CONVERGED = 1e-12
 # Conjugate gradients end at this share of their first error. Newton's steps may be rough.
@@ -190,16 +192,30 @@ def _log_loss_terms(
 ) -> np.ndarray:
     """The log loss in the first row, then its gradient, then the blocks of its Hessian."""
     log_shares, truth = _log_shares(weights, x), y[:, None] == np.arange(len(weights))
-    shares, parts = np.exp(log_shares[:, free]), blocks.columns(x)
+    shares = np.exp(log_shares[:, free])
     hessians = np.zeros((blocks.count, *(blocks.n_classes, blocks.width) * 2))
-    for a, b in combinations_with_replacement(range(blocks.n_classes), 2):
-        weighted = parts.swapaxes(1, 2) * (shares[:, a] * ((a == b) - shares[:, b]))
-        hessians[:, a, :, b] = hessians[:, b, :, a] = weighted @ parts
+    pairs = list(combinations_with_replacement(range(blocks.n_classes), 2))
+    curvatures = np.array([shares[:, a] * ((a == b) - shares[:, b]) for a, b in pairs])
+    for (a, b), squares in zip(pairs, _weighted_squares(blocks.columns(x), curvatures)):
+        hessians[:, a, :, b] = hessians[:, b, :, a] = squares
     gradient = blocks.split((shares - truth[:, free]).T @ x)
     loss = np.full_like(gradient[:1], -log_shares[truth].sum())
     return np.vstack([loss, gradient, hessians.reshape(-1, gradient.shape[1])])
 
 
+def _weighted_squares(parts: np.ndarray, weightings: np.ndarray) -> np.ndarray:
+    """Per weighting of the rows and block, the weighted sum of the rows' outer products."""
+    n_blocks, n_rows, width = parts.shape
+    squares = np.zeros((len(weightings), n_blocks, width, width))
+    for block, part in enumerate(parts):
+        for first in range(0, n_rows, ROWS_PER_PRODUCT):
+            rows = slice(first, first + ROWS_PER_PRODUCT)
+            columns = part[rows].T.copy()
+            for square, weighting in zip(squares[:, block], weightings):
+                square += columns * weighting[rows] @ part[rows]
+    return squares
+
+
 def _log_loss_hessian_times(
     weights: np.ndarray, free: slice, vector: np.ndarray, x: np.ndarray, _: np.ndarray
 ) -> np.ndarray:
