@@ -93,6 +93,16 @@ def test_odd_rows(spark):
     ]
 
 
+def test_null_and_repeated_rows_change_no_match_across_many_lists(spark):
+    matrix = unit_points(600, 8).astype(np.float32)
+    rows = list(enumerate(matrix.tolist()))
+    unusable = [(None, [9.0] * 8), (1, None), (2, []), (3, [9.0] * 7 + [None])]
+    table = documents(spark, [*rows, *rows[::2], *unusable], SCHEMA)
+    index = neighbours.build_index(table, IndexSettings(list_size=20))
+    found = neighbours.search(index, table.where("vec_id < 30"), 5, ratio=1000.0).collect()
+    assert recall(found, matrix, range(30), 5) == 1
+
+
 def test_nothing_to_find(spark):
     one, none = documents(spark, [(1, [1.0])], SCHEMA), documents(spark, [], SCHEMA)
     for vectors, queries in ((none, one), (one, none), (one, one)):
