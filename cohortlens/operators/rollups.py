activity_type_by_outcome: shuffle the click log once, by enrolment

Symptom: The report wrote and read 470 MB of shuffle for 61 MB of input.
Evidence: Clicks were dealt with their type name by enrolment, type and site block (312 MB), and 4.5 million totals were dealt again for the join (141 MB).
Fix: Five columns are dealt once by enrolment, and that partitioning serves the totals and the join; site types are added afterwards, and very active accounts are combined first so that none overloads a task.
Effect: at 1 GB of input CPU 582 -> 409 s, shuffle 4.84 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 445 -> 179 MB; at 6 GB of input CPU 2603 -> 1534 s, shuffle 28.03 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 6.57 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 373 MB; with hot keys, at 1 GB of input CPU 560 -> 424 s, shuffle 4.29 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 445 -> 179 MB.

@@ -32,6 +32,10 @@ RECORDS_PER_SMALL_TASK = 1_000_000
 RECORDS_PER_TASK = 5_000_000
 UNBUFFERED_TASKS = 200
 
+# An account is busy if its records fill this share of a task. A sketch of fixed size finds them.
+BUSY_SHARE_OF_TASK = 0.25
+TRACKED_ACCOUNTS = 1000
+
 
 def click_totals() -> list[Column]:
     """Aggregates over click records: their clicks and their number."""
@@ -127,34 +131,52 @@ def activity_per_outcome_and_type(
     """The activity of ``enrolments`` by their outcome and the kind of site they visited.
 
     A task that reads the log meets few records twice, so combining there would hold nearly all of
-    them in memory. They are first dealt into as many tasks as their number needs; a very active
-    account is divided by its kinds and blocks of sites.
+    them in memory. They are dealt by enrolment into as many tasks as their number needs, and that
+    one shuffle serves both the totals and the join. Only the records of very active accounts, which
+    would overload their task, are combined before they are dealt.
     """
-    n_records = clicks.count()
+    n_records, most_active = _records_and_most_active(clicks)
     n_tasks = max(
         int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         min(math.ceil(n_records / RECORDS_PER_SMALL_TASK), UNBUFFERED_TASKS),
         math.ceil(n_records / RECORDS_PER_TASK),
     )
+    too_many = BUSY_SHARE_OF_TASK * n_records / n_tasks
+    is_busy = F.col("id_student").isin([who for who, n in most_active.items() if n > too_many])
+    numbered_sites = _numbered_within_type(sites)
     use = [*ENROLMENT_KEY, "activity_type"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_tasks, *ENROLMENT_KEY)
+
+    def combined(records: DataFrame) -> DataFrame:
+        return (
+            records.join(numbered_sites, "id_site", "left")
+            .withColumn("id_site", F.coalesce("site_number", "id_site"))
+            .groupBy(*use, _site_block())
+            .agg(*_block_totals(F.lit(True)))
+        )
+
+    # The shuffle compresses better with the columns that seldom change between records in front.
+    records = clicks.select(*COURSE_KEY, "id_student", "sum_click", "id_site")
     blocks = (
-        clicks.select(*ENROLMENT_KEY, "id_site", "sum_click", _site_block())
-        .join(sites.select("id_site", "activity_type"), "id_site", "left")
-        .repartition(n_tasks, *use, "site_block")
-        .groupBy(*use, "site_block")
-        .agg(*_block_totals(F.lit(True)))
-        .repartition(n_tasks, *ENROLMENT_KEY)
+        combined(dealt(records.where(~is_busy)))
+        .unionByName(dealt(combined(records.where(is_busy))))
         .withColumn("place", F.row_number().over(Window.partitionBy(use).orderBy("site_block")))
     )
-    outcomes = enrolments.groupBy(*ENROLMENT_KEY, "final_result").agg(F.count("*").alias("copies"))
+    # Every copy of an enrolment adds its clicks and records, but only the first counts as a user.
+    by_outcome = Window.partitionBy(ENROLMENT_KEY).orderBy("final_result")
+    outcomes = dealt(enrolments.select(*ENROLMENT_KEY, "final_result")).withColumn(
+        "first_copy", F.row_number().over(by_outcome) == F.rank().over(by_outcome)
+    )
     return (
         blocks.join(outcomes, ENROLMENT_KEY)
         .groupBy("final_result", "activity_type", "site_block")
         .agg(
-            F.coalesce(F.sum(F.col("clicks") * F.col("copies")), F.lit(0)).alias("clicks"),
-            F.sum(F.col("records") * F.col("copies")).alias("records"),
+            F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+            F.sum("records").alias("records"),
             F.bit_or("visited").alias("visited"),
-            F.count_if(F.col("place") == 1).alias("users"),
+            F.count_if((F.col("place") == 1) & F.col("first_copy")).alias("users"),
         )
         .groupBy("final_result", "activity_type")
         .agg(*_totals_of_blocks(), F.sum("users").alias("n_enrolments"))
@@ -232,6 +254,24 @@ def scores_of_sums(sums: DataFrame, assessments: DataFrame) -> DataFrame:
     )
 
 
+def _records_and_most_active(clicks: DataFrame) -> tuple[int, dict[int, int]]:
+    """The number of records, and an estimate of it for each of the students with the most."""
+    sizes = [F.lit(TRACKED_ACCOUNTS)] * 2
+    leaders = F.call_function("approx_top_k", F.col("id_student"), *sizes)
+    n_records, students = clicks.agg(F.count("*"), leaders).first()
+    return n_records, {student: n for student, n in students if student is not None}
+
+
+def _numbered_within_type(sites: DataFrame) -> DataFrame:
+    """Give each type's sites a running ``site_number``, which fills fewer blocks than their ids.
+
+    Sites without a type get none: they are counted with the unknown sites, by their ids.
+    """
+    place = F.dense_rank().over(Window.partitionBy("activity_type").orderBy("id_site"))
+    number = F.when(F.isnotnull("activity_type"), place)
+    return sites.select("id_site", "activity_type", number.alias("site_number"))
+
+
 def _site_block() -> Column:
     return F.shiftright("id_site", 6).alias("site_block")
 
