metrics_report: rank small groups for the ROC area after one shuffle

Symptom: The report wrote 55 MB and read 67 MB of shuffle for 7 MB of saved predictions.
Evidence: The ROC area moved every score three times, to count, slice and rank it, and read it once more for the slice bounds; that was 39 of the 55 MB, although most models have few cases.
Fix: Groups are sized first, and a small one goes straight to the task that ranks it and computes its area; large groups and heavily tied scores are still counted and sliced, so hot keys stay spread out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 345 s, shuffle 0.63 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 117 MB; at 6 GB of input CPU 885 -> 778 s, shuffle 3.71 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 2.05 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 646 -> 403 MB; with hot keys, at 1 GB of input CPU 324 -> 324 s, shuffle 0.59 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 117 MB.

@@ -4,9 +4,10 @@ Classifier metrics start from ``confusion_counts``, so the cases are read once a
 shrinks to a few cells before the first shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.moments import varies
@@ -14,12 +15,22 @@ from cohortlens.functions.numeric import is_finite, ratio, rounded_ratio, total_
 from cohortlens.operators.combine import join_groups, stack
 from cohortlens.operators.ranking import with_ranks
 from cohortlens.operators.statistics import SKETCH_ACCURACY
+from cohortlens.runtime import materialise
 
 CONFUSION_COLUMNS = ["tp", "fp", "tn", "fn"]
 
 # Evenly spaced quantiles that stand in for one class's scores in the estimated area.
 SCORE_QUANTILES = 1000
 
+# One task ranks a small group whole. It has up to this many scored cases, and no more than a slice.
+SMALL_GROUP_CASES = 100_000
+# The most keys of large groups that are broadcast to tell the two kinds apart.
+BROADCAST_GROUPS = 100_000
+# Beyond this many cases per distinct score, it pays to count the ties before any shuffle.
+CASES_PER_SCORE = 2
+# Selects the smallest HyperLogLog sketch, which is enough for that choice.
+DISTINCT_SCORES_ERROR = 0.3
+
 
 def complete_cases(predictions: DataFrame) -> DataFrame:
     """The cases whose truth and prediction are both ordinary numbers."""
@@ -118,16 +129,22 @@ def error_scores(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
 def roc_area(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact area under the ROC curve; null unless the truth takes exactly two values.
 
-    A group without any usable score keeps its row, with ``n_scored`` 0.
+    A group without any usable score keeps its row, with ``n_scored`` 0. The cases of a small group
+    are shuffled once, to the task that ranks them. The others are counted and ranked in slices.
     """
     usable = is_finite(F.col("y_test")) & is_finite(F.col("y_score"))
-    cell = [F.when(usable, F.col(name)).alias(name) for name in ("y_test", "y_score")]
-    counts = (
-        predictions.select(*group, *cell)
-        .groupBy(*group, "y_test", "y_score")
-        .agg(F.count("y_score").alias("n"))
-    )
-    return _area_from_ranks(counts, group).withColumnRenamed("area", "roc_auc")
+    distinct = F.approx_count_distinct(F.when(usable, F.col("y_score")), DISTINCT_SCORES_ERROR)
+    totals = F.count_if(usable).alias("n_scored"), distinct.alias("n_distinct")
+    sizes = materialise(predictions.groupBy(*group).agg(*totals))
+    cases = predictions.where(usable).select(*group, "y_test", "y_score")
+    whole, sliced = _whole_and_sliced(cases, sizes, group)
+    areas = [sizes.where(F.col("n_scored") == 0).select(*group, "n_scored")]
+    if whole is not None:
+        areas.append(_area_from_ranks(whole.withColumn("n", F.lit(1)), group, small_groups=True))
+    if sliced is not None:
+        counts = sliced.groupBy(cases.columns).agg(F.count("*").alias("n"))
+        areas.append(_area_from_ranks(counts, group))
+    return stack(areas).withColumnRenamed("area", "roc_auc")
 
 
 def estimated_roc_area(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -160,23 +177,61 @@ def estimated_roc_area(predictions: DataFrame, group: Sequence[str]) -> DataFram
 
 
 def classifier_scores(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
-    """``macro_scores`` and ``roc_auc`` side by side. Reads ``predictions`` twice."""
+    """``macro_scores`` and ``roc_auc`` side by side. Reads ``predictions`` several times."""
     macro = macro_scores(confusion_counts(predictions, group), group)
-    return join_groups(macro, roc_area(predictions, group).drop("n_scored"), group)
-
-
-def _area_from_ranks(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    # A group without scores gets its null area from the join.
+    areas = roc_area(predictions.where(F.isnotnull("y_score")), group)
+    return join_groups(macro, areas.drop("n_scored"), group)
+
+
+def _whole_and_sliced(
+    cases: DataFrame, sizes: DataFrame, group: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The cases to rank by whole groups, dealt into tasks, and the rest; None for an unused way."""
+    n_slices = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_cases = (sizes.agg(F.sum("n_scored")).first()[0] or 0) // n_slices
+    is_small = F.col("n_scored") <= min(SMALL_GROUP_CASES, slice_cases)
+    totals = (total_if(is_small, F.col(name)) for name in ("n_scored", "n_distinct"))
+    n_large, n_cases, n_distinct = sizes.agg(F.count_if(~is_small), *totals).first()
+    if not 0 < n_cases <= CASES_PER_SCORE * n_distinct or n_large > BROADCAST_GROUPS:
+        return None, cases
+    # Groups are hashed to tasks unevenly, so the average task gets half of what one can hold.
+    n_tasks = math.ceil(2 * n_cases / SMALL_GROUP_CASES)
+    if not n_large:
+        return cases.repartition(n_tasks, *group), None
+    large = F.broadcast(sizes.where(~is_small).select(*group))
+    whole, sliced = (join_groups(cases, large, group, how) for how in ("anti", "semi"))
+    return whole.repartition(n_tasks, *group), sliced
+
+
+def _area_from_ranks(
+    counts: DataFrame, group: Sequence[str], small_groups: bool = False
+) -> DataFrame:
     """The Mann-Whitney statistic: the positives' mid-ranks count their wins without any pairing."""
-    doubled_rank = F.col("below") + F.col("through")
-    per_class = (
-        with_ranks(counts, group, "y_score")
-        .groupBy(*group, "y_test")
-        .agg(F.sum("n").alias("n"), F.sum(wide(F.col("n")) * wide(doubled_rank)).alias("ranks"))
-    )
-    positives = F.max_by("n", "y_test")
-    doubled_wins = F.max_by("ranks", "y_test") - wide(positives) * wide(positives)
-    pairs = positives.cast("double") * (F.sum("n") - positives)
+    n, truth = F.col("n"), F.col("y_test")
+    ranks = wide(n) * wide(F.col("below") + F.col("through"))
+    ranked = with_ranks(counts, group, "y_score", small_groups).withColumn("ranks", ranks)
+    all_rows = Window.unboundedPreceding, Window.unboundedFollowing
+    whole_group = Window.partitionBy(*group).rowsBetween(*all_rows)
+    if small_groups:
+        # In the order of the ranks, this window shares their pass over the cases.
+        whole_group = whole_group.orderBy("y_score")
+    else:
+        totals = (F.sum(name).alias(name) for name in ("n", "ranks"))
+        ranked = ranked.groupBy(*group, "y_test").agg(*totals)
+    classes = {
+        "is_positive": truth == F.max(truth).over(whole_group),
+        "is_negative": truth == F.min(truth).over(whole_group),
+    }
+    positives, negatives = (total_if(F.col(name), n) for name in classes)
+    positive_ranks = total_if(F.col("is_positive"), F.col("ranks"))
+    doubled_wins = positive_ranks - wide(positives) * wide(positives)
+    pairs = positives.cast("double") * negatives
     area = F.try_divide(doubled_wins.cast("double"), 2 * pairs)
-    return per_class.groupBy(*group).agg(
-        F.sum("n").alias("n_scored"), F.when(F.count("y_test") == 2, area).alias("area")
+    # A single class is counted on both sides, and a third one on neither.
+    has_two_classes = positives + negatives == F.sum(n)
+    return (
+        ranked.withColumns(classes)
+        .groupBy(*group)
+        .agg(F.sum(n).alias("n_scored"), F.when(has_two_classes, area).alias("area"))
     )

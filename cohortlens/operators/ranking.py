@@ -20,31 +20,24 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 VALUES_PER_BUFFER = 200_000
 
 
-def with_ranks(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def with_ranks(
+    counts: DataFrame, group: Sequence[str], value: str, small_groups: bool = False
+) -> DataFrame:
     """Place each row of ``counts``, which stands for ``n`` cases, in its group's value order.
 
     Adds ``below`` and ``through``, the group's cases with a smaller and with no larger value, and
-    ``total``, all its cases.
+    ``total``, all its cases. ``small_groups`` each fit in a task, and are spared the slicing.
     """
-    sliced = materialise(
-        counts.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id())
-    )
-    piece = [*group, "_slice"]
-    whole_group = Window.partitionBy(*group)
-    # Only a slice's first and last group can reach into other slices: two rows per slice at most.
-    seams = (
-        sliced.groupBy(piece)
-        .agg(F.sum("n").alias("n"))
-        .withColumn("_offset", F.sum("n").over(whole_group.orderBy("_slice")) - F.col("n"))
-        .withColumn("_total", F.sum("n").over(whole_group))
-        .where(F.col("_total") > F.col("n"))
-        .drop("n")
-    )
-    whole_piece = Window.partitionBy(*piece)
+    if small_groups:
+        pieces = counts.withColumns({"_offset": F.lit(None), "_total": F.lit(None)})
+        whole_piece = Window.partitionBy(*group)
+    else:
+        pieces = _in_slices(counts, group, value)
+        whole_piece = Window.partitionBy(*group, "_slice")
     in_order = whole_piece.orderBy(value)
     tied = F.sum("n").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     through = F.coalesce("_offset", F.lit(0)) + F.sum("n").over(in_order)
-    return join_groups(sliced, F.broadcast(seams), piece).select(
+    return pieces.select(
         *counts.columns,
         (through - tied).alias("below"),
         through.alias("through"),
@@ -68,6 +61,25 @@ def exact_quantiles(
     )
 
 
+def _in_slices(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add ``_slice`` and, for a group in several, its cases in earlier slices and in all."""
+    sliced = materialise(
+        counts.repartitionByRange(*group, value).withColumn("_slice", F.spark_partition_id())
+    )
+    piece = [*group, "_slice"]
+    whole_group = Window.partitionBy(*group)
+    # Only a slice's first and last group can reach into other slices: two rows per slice at most.
+    seams = (
+        sliced.groupBy(piece)
+        .agg(F.sum("n").alias("n"))
+        .withColumn("_offset", F.sum("n").over(whole_group.orderBy("_slice")) - F.col("n"))
+        .withColumn("_total", F.sum("n").over(whole_group))
+        .where(F.col("_total") > F.col("n"))
+        .drop("n")
+    )
+    return join_groups(sliced, F.broadcast(seams), piece)
+
+
 def _quantile_from_ranks(value: Column, fraction: float) -> Column:
     position = (F.col("total") - 1) * fraction
     lower = F.min(F.when(F.col("through") > F.floor(position), value))
